@@ -1,0 +1,63 @@
+"""A data folder: the shop's tables side by side, each as ``<name>.parquet``.
+
+    feed_customers, feed_products, feed_orders, feed_order_details    a landed delivery, as text
+    db_customers, db_products, db_orders, db_order_details            the operational tables
+    dw_dim_customer, dw_dim_product, dw_dim_location                  the current dimensions
+    csv_files                                                         an archived CSV export
+
+The ``queries`` module of each package runs that package's jobs on such a folder.
+"""
+
+from collections.abc import Iterable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.schema import TABLES, WAREHOUSE_TABLES
+from tillhouse.scratch import scratch_path
+from tillhouse.session import concurrently
+from tillhouse.sources.store import Store
+
+SHOP_TABLES = ("customers", "products", "orders", "order_details")
+DIMENSION_TABLES = ("dim_customer", "dim_product", "dim_location")
+
+
+@dataclass(frozen=True)
+class Dataset:
+    """Read-only access to a data folder."""
+
+    spark: SparkSession
+    folder: str
+
+    def feed(self, name: str) -> DataFrame:
+        """A landed feed with whatever columns it has, so that a missing one is noticed."""
+        return self.spark.read.parquet(f"{self.folder}/feed_{name}.parquet")
+
+    def feeds(self, names: Iterable[str] = SHOP_TABLES) -> dict[str, DataFrame]:
+        return concurrently(self.spark, self.feed, names)
+
+    def table(self, name: str) -> DataFrame:
+        """An operational table or a dimension, in its declared schema."""
+        return self.spark.read.schema(TABLES[name].ddl).parquet(self._table_path(name))
+
+    def tables(self, names: Iterable[str] = SHOP_TABLES) -> dict[str, DataFrame]:
+        return {name: self.table(name) for name in names}
+
+    def csv_files(self) -> DataFrame:
+        """The archived export: ``file_path`` and ``file_text``, one row per file."""
+        reader = self.spark.read.schema("file_path string, file_text string")
+        return reader.parquet(f"{self.folder}/csv_files.parquet")
+
+    def scratch_store(self, *attached: str) -> Store:
+        """A new store in the shared scratch folder that starts with these tables of the folder."""
+        store = Store(self.spark, scratch_path(self.spark, "store"))
+        if attached:
+            draft = store.draft()
+            for name in attached:
+                draft.attach(TABLES[name], self._table_path(name))
+            draft.publish()
+        return store
+
+    def _table_path(self, name: str) -> str:
+        prefix = "dw" if name in WAREHOUSE_TABLES else "db"
+        return f"{self.folder}/{prefix}_{name}.parquet"

@@ -1,7 +1,9 @@
 """Helpers for comparing results."""
 
+import random
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -62,3 +64,17 @@ def final_plan(rows: DataFrame) -> str:
     """The physical plan as it was run, after adaptive execution has had its say."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
+
+
+def random_csv_texts(count: int, longest: int) -> list[str]:
+    """Deliberately chaotic text, made up for the tests from the characters that matter in CSV."""
+    chance = random.Random(1)
+    tokens = ["a", "é", " ", ",", ",", '"', '"', "\n", "\n", "\r\n"]
+    return ["".join(chance.choices(tokens, k=chance.randrange(longest))) for _ in range(count)]
+
+
+def write_files(folder: Path, files: Mapping[str, str]) -> str:
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)

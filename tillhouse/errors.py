@@ -16,6 +16,8 @@ class MissingColumnsError(TillhouseError):
 class MissingTablesError(TillhouseError, KeyError):
     """A job needs tables that the store does not hold."""
 
+    __str__ = TillhouseError.__str__
+
 
 class MalformedExportError(TillhouseError):
     """A feed file of a CSV export cannot be read safely."""

@@ -3,7 +3,7 @@
 Each takes the raw feeds by name and returns its findings as rows.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 from tillhouse.feeds.loading import RECEIVED_AT, UNFIT, checked_fields, clean_values, load, parses
 from tillhouse.functions.text import quoted_name
 from tillhouse.operators.constraints import missing_parents, repeated_keys
-from tillhouse.operators.frames import labelled_union, union_all
+from tillhouse.operators.frames import Frames, labelled_union, union_all
 from tillhouse.schema import FEEDS, ORDER_DETAILS, Feed
 
-Frames = Mapping[str, DataFrame]
-
 # The rule of the lines table, and the rule that keeps a loaded line out of the sales fact.
 _LINE_RULES = {**ORDER_DETAILS.rules, "amount_negative": "total_price < 0"}
 

@@ -105,7 +105,7 @@ def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the rejected rows in full to a quarantine table, and list their ids and reasons."""
     data = Dataset(spark, data_dir)
     draft = data.scratch_store().draft()
-    draft.replace(QUARANTINE, screen(data.feeds()).rejected())
+    draft.replace(QUARANTINE, screen(data.feeds(), read_once=True).rejected())
     stored = draft.publish()[QUARANTINE]
     return stored.select("feed", "reason", "customer_id", "product_id", "order_id")
 

@@ -1,8 +1,16 @@
 """Small files and listings on whichever file system Spark is configured for."""
 
+import threading
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_RENAMING = threading.Lock()
+
+
+def file_uris(rows: DataFrame) -> list[str]:
+    """The files that a frame reads, spelled as Hadoop spells them: ``file:/a``, not ``file:///a``."""
+    return [uri.replace(":///", ":/", 1) for uri in rows.inputFiles()]
 
 
 class Folder:
@@ -34,16 +42,22 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Make a file appear whole or not at all. Raises ``FileExistsError`` if it is there."""
+        """Make a file appear whole or not at all. Raises ``FileExistsError`` if it is there.
+
+        Between applications this needs a rename that refuses to overwrite, as that of HDFS does.
+        """
         pending = self._child(f"{name}.{uuid.uuid4().hex}.pending")
         stream = self._files.create(pending, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._files.rename(pending, self._child(name)):
-            self._files.delete(pending, False)
-            raise FileExistsError(f"{self.location}/{name}")
+        with _RENAMING:
+            if not self.exists(name) and self._files.rename(pending, self._child(name)):
+                return
+        self._files.delete(pending, False)
+        failure = FileExistsError if self.exists(name) else OSError
+        raise failure(f"cannot create {self.location}/{name}")
 
     def temporary_subfolder(self, prefix: str) -> str:
         """Make a subfolder with a fresh name, which is removed when the application ends."""

@@ -45,11 +45,6 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def null_if_empty(text: Column | str) -> Column:
-    """Null for empty text, otherwise the text."""
-    return F.nullif(text, F.lit(""))
-
-
 def null_if_missing(column: str) -> Column:
     """Null where the named column is empty or exactly one of ``MISSING_WORDS``."""
     name = quoted_name(column)
@@ -62,4 +57,8 @@ def cleaned(column: str) -> Column:
     Missing-value words are matched before stripping, so a padded ``' NA'`` is kept as ``'NA'``.
     Only empty text and ``'nan'`` still count as missing afterwards.
     """
-    return F.nullif(null_if_empty(strip(null_if_missing(column))), F.lit("nan"))
+    name = quoted_name(column)
+    # Most values begin and end in visible ASCII, which is far cheaper to test than to strip.
+    is_bare = f"{name} BETWEEN '!' AND '~' AND substring({name}, -1) BETWEEN '!' AND '~'"
+    stripped = F.nullif(F.nullif(strip(F.expr(name)), F.lit("")), F.lit("nan"))
+    return F.when(F.expr(is_bare), null_if_missing(column)).otherwise(stripped)

@@ -9,18 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+Frames = Mapping[str, DataFrame]
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def labelled_union(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
+def labelled_union(frames: Frames, label: str) -> DataFrame:
     """Stack frames under a first column that tells which one each row comes from."""
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 
 
-def count_rows(frames: Mapping[str, DataFrame]) -> dict[str, int]:
+def count_rows(frames: Frames) -> dict[str, int]:
     """Count the rows of several frames in one pass."""
     if not frames:
         return {}
@@ -28,8 +30,8 @@ def count_rows(frames: Mapping[str, DataFrame]) -> dict[str, int]:
     return dict.fromkeys(frames, 0) | dict(labels.groupBy("name").count().collect())
 
 
-def summary_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
-    """A job's few summary rows as a frame, handed over through Arrow without a Python worker."""
+def local_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """Rows held in Python as a frame, handed over through Arrow without a Python worker."""
     columns = StructType.fromDDL(schema)
     records = [dict(zip(columns.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
@@ -53,8 +55,3 @@ def measured(rows: DataFrame) -> DataFrame:
     splits the hot partitions otherwise.
     """
     return rows.hint("rebalance")
-
-
-def with_membership(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
-    """Add a flag that is true where a row's key is one of the distinct ``keys``, else null."""
-    return rows.join(measured(keys).withColumn(flag, F.lit(True)), keys.columns, "left")

@@ -2,17 +2,18 @@
 
 The rows are sorted into range blocks and checkpointed, which fixes each row's place even if
 executors are lost. A row's number is its place in its block plus the sizes of the blocks before.
-Only the block summaries meet in one task and are broadcast, and there is one per partition.
+Only one summary row per block, that is per partition, is collected.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.scratch import checkpointed
 
-_EARLIER_BLOCKS = "ORDER BY _block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+Order = Sequence[Column | str]
 
 
 def greatest_key(rows: DataFrame, key: str) -> Column:
@@ -21,59 +22,62 @@ def greatest_key(rows: DataFrame, key: str) -> Column:
 
 
 def with_consecutive_keys(
-    rows: DataFrame, key: str, order_by: Sequence[Column | str] = (), after: Column | int = 0
+    rows: DataFrame, key: str, order_by: Order = (), after: Column | int = 0
 ) -> DataFrame:
     """Number the rows from ``after + 1`` without gaps, in the given order or else in any order.
 
     Rows that tie in the order share a block, so end it with a column that tells them apart. The
     result reads from a checkpoint and can be used repeatedly.
     """
-    blocks = _blocks(rows, order_by)
-    shifts = (
-        blocks.groupBy("_block")
-        .agg(F.expr("count(*) AS size"), F.expr("min(_place) AS start"))
-        .selectExpr(
-            "_block", f"coalesce(sum(size) OVER ({_EARLIER_BLOCKS}), 0) - start + 1 AS _shift"
-        )
-    )
-    number = F.expr("_place + _shift") + after
-    return blocks.join(F.broadcast(shifts), "_block").select(number.alias(key), *rows.columns)
+    blocks = checkpointed(_in_blocks(rows, order_by).withColumn("_after", F.lit(after)))
+    number = f"_after + ({_rank(_summaries(blocks))})"
+    return blocks.selectExpr(f"{number} AS {key}", *rows.columns)
 
 
-def with_distinct_keys(rows: DataFrame, key: str, order_by: Sequence[Column | str]) -> DataFrame:
+def with_distinct_keys(rows: DataFrame, key: str, order_by: Order) -> DataFrame:
     """Give the rows distinct positive keys, with gaps, at the cost of neither shuffle nor pass.
 
     Each partition is sorted first, so that a task which runs again hands out the same keys.
     """
-    number = F.monotonically_increasing_id() + 1
-    return rows.sortWithinPartitions(*order_by).select(number.alias(key), "*")
-
-
-def with_running_total(rows: DataFrame, amount: str, order_by: Sequence[Column | str]) -> DataFrame:
-    """Add ``rank_no``, the ``running_total`` of an amount up to that rank, and ``grand_total``."""
-    blocks = _blocks(rows, order_by)
-    carried = (
-        blocks.groupBy("_block")
-        .agg(F.expr("count(*) AS size"), F.expr(f"sum({amount}) AS total"))
-        .selectExpr(
-            "_block",
-            f"coalesce(sum(size) OVER ({_EARLIER_BLOCKS}), 0) AS _rows_before",
-            f"coalesce(sum(total) OVER ({_EARLIER_BLOCKS}), 0) AS _total_before",
-            "sum(total) OVER () AS grand_total",
-        )
-    )
-    in_block = Window.partitionBy("_block").orderBy("_place")
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return blocks.join(F.broadcast(carried), "_block").select(
+    number = f"monotonically_increasing_id() + 1 AS {key}"
+    return rows.sortWithinPartitions(*order_by).selectExpr(number, "*")
+
+
+def with_running_total(rows: DataFrame, amount: str, order_by: Order) -> DataFrame:
+    """Add ``rank_no``, the ``running_total`` of an exact amount up to it, and ``grand_total``."""
+    blocks = checkpointed(_in_blocks(rows, order_by))
+    summaries = _summaries(blocks, f"coalesce(sum({amount}), 0) AS total")
+    *carried, grand_total = accumulate((block.total for block in summaries), initial=0)
+    in_block = f"sum({amount}) OVER (PARTITION BY _block ORDER BY _place ROWS UNBOUNDED PRECEDING)"
+    return blocks.selectExpr(
         *rows.columns,
-        (F.col("_rows_before") + F.row_number().over(in_block)).alias("rank_no"),
-        (F.col("_total_before") + F.sum(amount).over(so_far)).alias("running_total"),
-        "grand_total",
+        f"{_rank(summaries)} AS rank_no",
+        f"{_per_block(summaries, carried)} + {in_block} AS running_total",
+        f"{grand_total} AS grand_total",
     )
 
 
-def _blocks(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+def _in_blocks(rows: DataFrame, order_by: Order) -> DataFrame:
     if order_by:
         rows = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     places = ("spark_partition_id() AS _block", "monotonically_increasing_id() AS _place")
-    return checkpointed(rows.selectExpr("*", *places))
+    return rows.selectExpr("*", *places)
+
+
+def _summaries(blocks: DataFrame, *further: str) -> list[Row]:
+    measures = map(F.expr, ("count(*) AS size", "min(_place) AS start", *further))
+    return sorted(blocks.groupBy("_block").agg(*measures).collect())
+
+
+def _rank(summaries: list[Row]) -> str:
+    """SQL for a row's position in the whole table, from 1."""
+    first_ranks = accumulate((block.size for block in summaries), initial=1)
+    shifts = (first - block.start for block, first in zip(summaries, first_ranks))
+    return f"_place + {_per_block(summaries, shifts)}"
+
+
+def _per_block(summaries: list[Row], values: Iterable) -> str:
+    """SQL that looks up the value of a row's block. Empty blocks have no summary."""
+    by_block = {summary["_block"]: value for summary, value in zip(summaries, values)}
+    entries = (str(by_block.get(block, 0)) for block in range(max(by_block, default=0) + 1))
+    return f"array({', '.join(entries)})[_block]"

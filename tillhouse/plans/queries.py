@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.constraints import constraint_report
-from tillhouse.operators.frames import labelled_union, summary_frame
+from tillhouse.operators.frames import labelled_union, local_frame
 from tillhouse.plans import load, refresh
 from tillhouse.plans.report_run import write_reports
 from tillhouse.plans.restate import apply_late_lines
@@ -38,7 +38,7 @@ def create_store(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, count in snapshot.row_counts(TABLES).items()
     ]
     schema = "table_name string, created boolean, column_count int, row_count bigint"
-    return summary_frame(spark, rows, schema)
+    return local_frame(spark, rows, schema)
 
 
 def full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def reload_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = load.reload(feeds, store, quarantine=True, run_id="rehearsal").snapshot
     measures = ("count(*) AS row_count", "count(DISTINCT key) AS distinct_keys", "sum(amount) amount")
     totals = _keys_and_amounts(snapshot, TABLES).groupBy("table_name").agg(*map(F.expr, measures))
-    names = summary_frame(spark, [(name,) for name in TABLES], "table_name string")
+    names = local_frame(spark, [(name,) for name in TABLES], "table_name string")
     return names.join(totals, "table_name", "left").fillna(0, ["row_count", "distinct_keys"])
 
 
@@ -73,7 +73,7 @@ def append_load(spark: SparkSession, data_dir: str) -> DataFrame:
     before = store.snapshot().row_counts([*SHOP_TABLES, "invoices"])
     result = load.append_delivery(data.feeds(), store)
     after = result.row_counts
-    counts = summary_frame(
+    counts = local_frame(
         spark,
         [(t, before[t], after[t] - before[t], result.rejected.get(t, 0), after[t]) for t in before],
         "table_name string, rows_before long, rows_added long, rows_rejected long, rows_after long",
@@ -127,7 +127,7 @@ def late_lines_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 def business_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a warehouse, write the thirty business reports from it, and count their rows."""
     counts = write_reports(_refreshed_store(spark, data_dir), scratch_path(spark, "reports"))
-    return summary_frame(spark, list(counts.items()), "report string, row_count bigint")
+    return local_frame(spark, list(counts.items()), "report string, row_count bigint")
 
 
 def fact_selective_reads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ def apply_late_lines(raw_lines: DataFrame, store: Store) -> DataFrame:
     """
     draft = store.draft()
     draft.require(TABLES)
-    screening = screen({"order_details": raw_lines}, stored=draft).computed()
+    screening = screen({"order_details": raw_lines}, stored=draft)
     lines = with_next_line_ids(screening.accepted("order_details"), draft["order_details"])
     invoices = restate_invoices(draft["invoices"], draft["orders"], lines)
     draft.upsert("invoices", invoices, "order_id")

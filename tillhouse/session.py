@@ -1,7 +1,7 @@
 """Working with the Spark session: building one, scoping settings and running jobs side by side."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
@@ -41,15 +41,20 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.set(key, value)
 
 
-def concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> dict[Item, Result]:
-    """Run a Spark action per item at the same time, so that small tables leave no cores idle.
+@contextmanager
+def background_jobs(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Yield ``start(action, *arguments)``, which runs a Spark action in a thread of its own.
 
-    The caller's job group carries over. A failure is raised once every action has ended.
+    The caller's job group carries over, and the block ends only when every action has.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = {
-            item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
-        }
+        yield lambda action, *args: pool.submit(inheritable_thread_target(spark)(action), *args)
+
+
+def concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> dict[Item, Result]:
+    """Run a Spark action per item at the same time, so that small tables leave no cores idle."""
+    with background_jobs(spark) as start:
+        running = {item: start(action, item) for item in items}
     return {item: future.result() for item, future in running.items()}

@@ -3,7 +3,7 @@
 Data files are never modified or removed. A job writes new folders into a ``Draft`` and then
 publishes one small manifest that lists the paths of every table. Readers go by the newest
 manifest, so they see all of a change or none of it, and a job that dies leaves nothing to clean
-up. One job may write to a store at a time.
+up. Jobs may run side by side as long as they write different tables.
 
     <store>/_versions/<number>.json     the published manifests
     <store>/_drafts/<run id>.json       the progress of a resumable run
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import ConcurrentWriteError, MissingTablesError
-from tillhouse.folder import Folder
+from tillhouse.folder import Folder, file_uris
 from tillhouse.operators.frames import count_rows
 from tillhouse.schema import TABLES, Table
 
@@ -34,6 +34,13 @@ class Entry(TypedDict):
     paths: list[str]
 
 
+class Manifest(TypedDict):
+    """A version: its tables, and the last batch that each stream had written to them."""
+
+    tables: dict[str, Entry]
+    marks: dict[str, int]
+
+
 class Store:
     """The store at a location, which need not exist yet."""
 
@@ -44,11 +51,11 @@ class Store:
 
     def snapshot(self) -> "Snapshot":
         """The tables as last published. Later changes to the store do not affect the result."""
-        return Snapshot(self, self._latest_version())
+        return Snapshot(self, *self._latest())
 
     def draft(self) -> "Draft":
         """Begin a change to the tables as last published."""
-        return Draft(self, self._latest_version())
+        return Draft(self, *self._latest())
 
     def create_missing(self, schemas: Mapping[str, str]) -> list[str]:
         """Publish, empty, those of these tables that the store lacks, and return their names."""
@@ -60,7 +67,7 @@ class Store:
             draft.publish()
         return missing
 
-    def _latest_version(self) -> int:
+    def _latest(self) -> tuple[int, Manifest]:
         """Versions have no gaps, so the last is found by bisection without listing them all."""
 
         def absent(version: int) -> bool:
@@ -69,22 +76,23 @@ class Store:
         bound = 1
         while not absent(bound):
             bound *= 2
-        return bisect_left(range(bound), True, lo=bound // 2 + 1, key=absent) - 1
+        if bound == 1:
+            return 0, Manifest(tables={}, marks={})
+        version = bisect_left(range(bound), True, lo=bound // 2, key=absent) - 1
+        return version, json.loads(self.folder.read_text(_version_file(version)))
 
 
 class Snapshot(Mapping[str, DataFrame]):
-    """One version of a store, as a mapping from table name to rows.
+    """One version of a store, as a mapping from table name to rows."""
 
-    ``marks`` records how far each stream had come, in the same manifest as the rows it wrote.
-    """
-
-    def __init__(self, store: Store, version: int):
+    def __init__(self, store: Store, version: int, manifest: Manifest):
         self.store = store
         self.spark = store.spark
         self.version = version
-        manifest = json.loads(store.folder.read_text(_version_file(version))) if version else {}
-        self.marks: dict[str, int] = manifest.get("marks", {})
-        self._entries: dict[str, Entry] = manifest.get("tables", {})
+        self.marks = dict(manifest["marks"])
+        self._published = manifest
+        self._entries = dict(manifest["tables"])
+        self._opened: dict[tuple[str, ...], DataFrame] = {}
 
     def __iter__(self) -> Iterator[str]:
         return iter(self._entries)
@@ -97,7 +105,7 @@ class Snapshot(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         rows = self.with_partition_columns(name)
-        return rows.select(TABLES[name].columns) if _partitions(name) else rows
+        return rows.selectExpr(*TABLES[name].columns) if _partitions(name) else rows
 
     def with_partition_columns(self, name: str) -> DataFrame:
         """A table with the columns that name its folders, for filters that skip whole folders."""
@@ -129,15 +137,21 @@ class Snapshot(Mapping[str, DataFrame]):
         return [f"{folder.location}/{path}" for path in sorted(written - used)]
 
     def _read(self, name: str, paths: Iterable[str]) -> DataFrame:
-        root, schema = self.store.location, self._entries[name]["schema"]
-        locations = [path if urlparse(path).scheme else f"{root}/{path}" for path in paths]
-        if not _partitions(name):
-            return self.spark.read.schema(schema).parquet(*locations)
-        derived = [f"{level} int" for level in _partitions(name) if level not in TABLES[name].columns]
-        reader = self.spark.read.schema(", ".join([schema, *derived]))
-        if locations:
-            reader = reader.option("basePath", f"{root}/{name}")
-        return reader.parquet(*locations).drop("write")
+        """Some paths of a table. Their files never change, so they are listed only once."""
+        root, levels = self.store.location, _partitions(name)
+        locations = tuple(path if urlparse(path).scheme else f"{root}/{path}" for path in paths)
+        derived = (f"{level} int" for level in levels if level not in TABLES[name].columns)
+        reader = self.spark.read.schema(", ".join([self._entries[name]["schema"], *derived]))
+        if not locations:
+            # The limit lets Spark see that the table is empty and drop the joins against it.
+            return reader.parquet().limit(0)
+        if locations not in self._opened:
+            if levels:
+                rows = reader.option("basePath", f"{root}/{name}").parquet(*locations).drop("write")
+            else:
+                rows = reader.parquet(*locations)
+            self._opened[locations] = rows
+        return self._opened[locations]
 
 
 class Draft(Snapshot):
@@ -163,7 +177,10 @@ class Draft(Snapshot):
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table by column name, creating it if needed; return them as stored."""
-        self._write(name, rows, kept=self._entries[name]["paths"] if name in self else [])
+        if name in self:
+            self._write(name, self._as_stored(name, rows), kept=self._entries[name]["paths"])
+        else:
+            self.replace(name, rows)
         return self._read(name, self._entries[name]["paths"][-1:])
 
     def upsert(self, name: str, rows: DataFrame, key: str) -> None:
@@ -172,9 +189,9 @@ class Draft(Snapshot):
         Only files that hold one of the keys are rewritten. The rows are read three times, so
         pass rows that are already computed.
         """
-        files = [unquote(uri) for uri in self[name].inputFiles()] if name in self else []
+        files = [unquote(uri) for uri in file_uris(self[name])] if name in self else []
         if not files:
-            self.replace(name, rows)
+            self.append(name, rows)
             return
         keys = rows.select(key)
         holders = self[name].select(key, "_metadata.file_name").join(keys, key, "left_semi")
@@ -182,7 +199,7 @@ class Draft(Snapshot):
         rewritten = [file for file in files if posixpath.basename(file) in touched]
         kept = [file for file in files if posixpath.basename(file) not in touched]
         unchanged = self._read(name, rewritten).join(keys, key, "left_anti")
-        merged = rows.select(self[name].columns).unionByName(unchanged).hint("rebalance", key)
+        merged = self._as_stored(name, rows).unionByName(unchanged, allowMissingColumns=True)
         self._write(name, merged, [file.removeprefix(f"{self.store.location}/") for file in kept])
 
     def save_progress(self, run_id: str) -> None:
@@ -198,14 +215,31 @@ class Draft(Snapshot):
         return True
 
     def publish(self) -> Snapshot:
-        """Show all changes to readers at once."""
-        manifest = json.dumps({"tables": self._entries, "marks": self.marks}, indent=1)
-        try:
-            self.store.folder.create_text(_version_file(self.version + 1), manifest)
-        except FileExistsError as error:
-            message = f"{self.store.location} has moved on from version {self.version}"
-            raise ConcurrentWriteError(message) from error
-        return Snapshot(self.store, self.version + 1)
+        """Show all changes to readers at once, on top of whatever others have published since.
+
+        Raises ``ConcurrentWriteError`` if they changed a table that this draft changes too.
+        """
+        base = self._published
+        tables, marks = _changes(base["tables"], self._entries), _changes(base["marks"], self.marks)
+        latest = Snapshot(self.store, self.version, base)
+        while True:
+            if clashes := sorted(tables.keys() & _changes(base["tables"], latest._entries)):
+                raise ConcurrentWriteError(f"another job has changed {', '.join(clashes)}")
+            manifest = Manifest(tables=latest._entries | tables, marks=latest.marks | marks)
+            version = latest.version + 1
+            try:
+                self.store.folder.create_text(_version_file(version), json.dumps(manifest, indent=1))
+            except FileExistsError:
+                latest = self.store.snapshot()
+            else:
+                published = Snapshot(self.store, version, manifest)
+                published._opened = self._opened
+                return published
+
+    def _as_stored(self, name: str, rows: DataFrame) -> DataFrame:
+        if name in TABLES:
+            return TABLES[name].conform(rows)
+        return rows.selectExpr(*(f"CAST({c} AS {kind}) AS {c}" for c, kind in self[name].dtypes))
 
     def _write(self, name: str, rows: DataFrame, kept: list[str]) -> None:
         table = TABLES.get(name)
@@ -216,6 +250,10 @@ class Draft(Snapshot):
         self._entries[name] = Entry(schema=schema, paths=[*kept, path])
 
 
+def _changes(before: dict, after: dict) -> dict:
+    return {name: value for name, value in after.items() if before.get(name) != value}
+
+
 def _partitions(name: str) -> list[str]:
     return list(TABLES[name].partitions) if name in TABLES else []
 

@@ -26,7 +26,7 @@ def maintain_invoices(
 
     def stage(batch: DataFrame, draft: Draft) -> None:
         changed = restate_invoices(draft[INVOICES.name], draft["orders"], batch)
-        draft.upsert(INVOICES.name, changed.drop("previous_amount"), "order_id")
+        draft.upsert(INVOICES.name, changed, "order_id")
 
     return publish_batches(lines, store, INVOICES.name, stage, options)
 

@@ -118,8 +118,7 @@ def _keyed_sales(tables: Mapping[str, DataFrame], lines: DataFrame, source_type:
             "order_id AS order_id_source",
             "invoice_id AS invoice_id_source",
             "quantity",
-            f"{UNIT_PRICE} AS unit_price",
-            "total_price AS sales_amount",
+            "total_price",
             "order_detail_id",
         )
     )
@@ -145,7 +144,13 @@ def _keyed_orders(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _clustered(sales: DataFrame) -> DataFrame:
-    """Range-partition by month and product. The line id spreads a best seller over many files."""
-    levels = {**FACT_SALES.partitions, "month_key": "date_key DIV 100"}
-    labelled = sales.withColumns({name: F.expr(sql) for name, sql in levels.items()})
-    return labelled.repartitionByRange("month_key", "product_key", "order_detail_id")
+    """Range-partition by month and product. The line id spreads a best seller over many files.
+
+    Finding the ranges takes a pass of its own, so derived columns are added only afterwards.
+    """
+    derived = {"unit_price": UNIT_PRICE, "sales_amount": "total_price", **FACT_SALES.partitions}
+    return (
+        sales.selectExpr("*", "date_key DIV 100 AS month_key")
+        .repartitionByRange("month_key", "product_key", "order_detail_id")
+        .withColumns({name: F.expr(sql) for name, sql in derived.items()})
+    )

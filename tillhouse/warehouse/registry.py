@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import summary_frame
+from tillhouse.operators.frames import local_frame
 from tillhouse.operators.numbering import greatest_key
 from tillhouse.schema import DATA_SOURCES
 
@@ -18,5 +18,5 @@ SOURCES = (
 def source_rows(stored: DataFrame) -> DataFrame:
     """The registry rows that a load adds, under ids that continue after the stored ones."""
     rows = [(number, *source) for number, source in enumerate(SOURCES, 1)]
-    sources = summary_frame(stored.sparkSession, rows, DATA_SOURCES.ddl)
+    sources = local_frame(stored.sparkSession, rows, DATA_SOURCES.ddl).coalesce(1)
     return sources.withColumn("source_id", F.col("source_id") + greatest_key(stored, "source_id"))

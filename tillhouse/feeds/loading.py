@@ -22,10 +22,6 @@ RECEIVED_AT = "received_at"
 # A struct with the text of each value that does not fit its column; null if all of them fit.
 UNFIT = "unfit_text"
 
-# A hash of the cleaned text. It tells apart loaded rows that have become equal, so that any
-# number of them can be spread over partitions in a way that a repeated task reproduces.
-TEXT_HASH = "text_hash"
-
 # A row whose price or date does not parse is dropped. Other misfits stay, to be reported.
 _PARSERS = {MONEY: parse_money, "date": parse_date}
 
@@ -47,7 +43,7 @@ def clean(raw: DataFrame, feed: Feed) -> DataFrame:
     return complete_rows(raw.drop(RECEIVED_AT), feed).distinct()
 
 
-def convert(text: DataFrame, feed: Feed, *carried: Column | str) -> DataFrame:
+def convert(text: DataFrame, feed: Feed, *carried: str) -> DataFrame:
     """Type cleaned rows: the feed's columns, ``UNFIT`` and the ``carried`` columns."""
     typed = {f"typed_{f.name}": _typed(f) for f in feed.fields if f.type != "string"}
     values = (f"typed_{name}" if f"typed_{name}" in typed else name for name in feed.columns)
@@ -63,8 +59,8 @@ def convert(text: DataFrame, feed: Feed, *carried: Column | str) -> DataFrame:
 
 
 def load(raw: DataFrame, feed: Feed) -> DataFrame:
-    """Clean and type a feed: its columns, ``UNFIT`` and ``TEXT_HASH``. No constraint is checked."""
-    return convert(clean(raw, feed).withColumn(TEXT_HASH, F.expr("xxhash64(*)")), feed, TEXT_HASH)
+    """Clean and type a feed: its columns and ``UNFIT``. No constraint is checked."""
+    return convert(clean(raw, feed), feed)
 
 
 def parses(feed: Feed) -> Column:
@@ -94,10 +90,8 @@ def with_line_ids(lines: DataFrame) -> DataFrame:
 
 def with_next_line_ids(lines: DataFrame, stored: DataFrame) -> DataFrame:
     """Loaded lines under consecutive ids after the stored ones, in the order of their values."""
-    order = [*FEEDS["order_details"].columns, TEXT_HASH]
-    key = ORDER_DETAILS.key
-    numbered = with_consecutive_keys(lines.select(order), key, order, greatest_key(stored, key))
-    return numbered.drop(TEXT_HASH)
+    columns, key = FEEDS["order_details"].columns, ORDER_DETAILS.key
+    return with_consecutive_keys(lines.select(columns), key, columns, greatest_key(stored, key))
 
 
 def checked_fields(feed: Feed) -> list[Field]:

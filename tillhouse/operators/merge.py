@@ -49,7 +49,7 @@ def insert_missing(
     the greatest surrogate, in key order with nulls first.
     """
     comparable = [f"coalesce({key}, '') AS {key}" for key in keys]
-    new = _absent(incoming.selectExpr(*comparable), stored.selectExpr(*comparable)).distinct()
+    new = _absent(incoming.selectExpr(*comparable).distinct(), stored.selectExpr(*comparable))
     numbered = with_consecutive_keys(new, surrogate, keys, greatest_key(stored, surrogate))
     return stored.unionByName(numbered.replace("", None, list(keys)))
 

@@ -26,8 +26,7 @@ def with_consecutive_keys(
 ) -> DataFrame:
     """Number the rows from ``after + 1`` without gaps, in the given order or else in any order.
 
-    Rows that tie in the order share a block, so end it with a column that tells them apart. The
-    result reads from a checkpoint and can be used repeatedly.
+    The result reads from a checkpoint and can be used repeatedly.
     """
     blocks = checkpointed(_in_blocks(rows, order_by).withColumn("_after", F.lit(after)))
     number = f"_after + ({_rank(_summaries(blocks))})"
@@ -59,7 +58,10 @@ def with_running_total(rows: DataFrame, amount: str, order_by: Order) -> DataFra
 
 def _in_blocks(rows: DataFrame, order_by: Order) -> DataFrame:
     if order_by:
-        rows = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+        # The partition of origin breaks ties, so any number of equal rows can span several blocks.
+        ranges = rows.selectExpr("*", "spark_partition_id() AS _origin")
+        rows = ranges.repartitionByRange(*order_by, "_origin").drop("_origin")
+        rows = rows.sortWithinPartitions(*order_by)
     places = ("spark_partition_id() AS _block", "monotonically_increasing_id() AS _place")
     return rows.selectExpr("*", *places)
 

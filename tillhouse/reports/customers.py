@@ -36,10 +36,15 @@ def customer_avg_sale(sales: Sales) -> DataFrame:
 
 def top_customer_share(sales: Sales, count: int = 5) -> DataFrame:
     """The percentage of all revenue that the largest customers bring. Namesakes stay apart."""
-    revenues = sales.totals("customer_id").select("revenue")
-    total = revenues.agg(F.sum("revenue")).scalar()
-    largest = revenues.orderBy(F.desc("revenue")).limit(count).selectExpr("sum(revenue) AS top")
-    return largest.select(percentage(F.col("top"), total).alias(f"porcentaje_top_{count}_clientes"))
+    # The grand total rides along as one more row, so that the sales are read only once.
+    revenues = sales.totals("customer_key").rollup("customer_key")
+    leading = (
+        revenues.agg(F.expr("grouping_id() = 1 AS is_total"), F.expr("sum(revenue) AS revenue"))
+        .orderBy(F.desc("is_total"), F.desc("revenue"))
+        .limit(count + 1)
+    )
+    top, total = (F.expr(f"sum(revenue) FILTER (WHERE {c})") for c in ("NOT is_total", "is_total"))
+    return leading.agg(percentage(top, total).alias(f"porcentaje_top_{count}_clientes"))
 
 
 def customer_concentration(sales: Sales) -> DataFrame:

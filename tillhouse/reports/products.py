@@ -1,10 +1,11 @@
 """Sales by product."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import percentage, ratio
 from tillhouse.reports.sales import Sales
+from tillhouse.scratch import checkpointed
 
 _UNITS_AND_REVENUE = ("product_name", "units AS unidades_vendidas", "revenue AS ingreso_total")
 
@@ -56,25 +57,27 @@ def product_seasonality(sales: Sales) -> DataFrame:
 
 def best_seller_seasonality(sales: Sales, count: int = 5) -> DataFrame:
     """Each month's share of a best seller's units, beside that month's share of all units."""
-    months = [f"month_{month}" for month in range(1, 13)]
-    sums = (F.expr(f"sum(IF(month = {n}, units, 0)) AS {name}") for n, name in enumerate(months, 1))
-    profiles = sales.totals("product_name", "month").groupBy("product_name").agg(*sums)
-    overall = profiles.agg(F.array(*map(F.sum, months))).scalar()
-    overall_share = percentage(
-        F.expr("overall[position]"), F.expr("aggregate(overall, 0L, (sum, units) -> sum + units)")
+    by_month = ", ".join(f"sum(IF(month = {month}, units, 0))" for month in range(1, 13))
+    # The profile of all products rides along as one more row, so the sales are read only once.
+    leading = (
+        sales.totals("product_name", "month")
+        .rollup("product_name")
+        .agg(
+            F.expr("grouping_id() = 1 AS is_total"),
+            F.expr("sum(units) AS all_units"),
+            F.expr(f"array({by_month}) AS by_month"),
+        )
+        .orderBy(F.desc("is_total"), F.desc("all_units"), "product_name")
+        .limit(count + 1)
     )
+    overall = F.max(F.expr("IF(is_total, share_pct, NULL)")).over(Window.partitionBy("position"))
     return (
-        profiles.withColumn("all_units", F.expr(" + ".join(months)))
-        .orderBy(F.desc("all_units"), "product_name")
-        .limit(count)
-        .withColumn("overall", overall)
-        .select("*", F.posexplode(F.array(*months)).alias("position", "units"))
-        .select(
-            "product_name",
-            F.expr("position + 1 AS month"),
-            "units",
-            percentage(F.col("units"), F.col("all_units")).alias("share_pct"),
-            overall_share.alias("overall_share_pct"),
+        leading.selectExpr("*", "posexplode(by_month) AS (position, units)")
+        .withColumn("share_pct", percentage(F.col("units"), F.col("all_units")))
+        .withColumn("overall_share_pct", overall)
+        .where("NOT is_total")
+        .selectExpr(
+            "product_name", "position + 1 AS month", "units", "share_pct", "overall_share_pct"
         )
     )
 
@@ -84,8 +87,8 @@ def stock_rotation(sales: Sales, days: int = 365) -> DataFrame:
 
     Recent means within the ``days`` that end with the latest sale. Namesakes stay apart.
     """
-    last_sales = sales.totals("product_id").select("product_id", "last_sale_date")
-    before = last_sales.agg(F.date_sub(F.max("last_sale_date"), days)).scalar()
+    last_sales = checkpointed(sales.totals("product_id").select("product_id", "last_sale_date"))
+    (before,) = last_sales.agg(F.date_sub(F.max("last_sale_date"), days)).first()
     recent = sales.totals("product_id", where=F.col("full_date") > before)
     return (
         sales.tables["products"]

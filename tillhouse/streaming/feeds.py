@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.feeds.loading import RECEIVED_AT, UNFIT, complete_rows, convert, latest_versions, versions
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import measured, union_all
 from tillhouse.operators.numbering import greatest_key, with_consecutive_keys
 from tillhouse.schema import DIM_CUSTOMER, FEEDS
 from tillhouse.scratch import checkpointed
@@ -72,7 +72,7 @@ def match_lines_with_orders(
 
 def lines_with_orders(snapshot: Snapshot) -> DataFrame:
     """The pairs found so far, and with ``matched`` false the lines that still wait."""
-    order_ids = snapshot[ARRIVED_ORDERS].select("order_id").distinct()
+    order_ids = measured(snapshot[ARRIVED_ORDERS].select("order_id").distinct())
     waiting = snapshot[ARRIVED_LINES].join(order_ids, "order_id", "left_anti")
     matched = snapshot[MATCHED_LINES].withColumn("matched", F.lit(True))
     return union_all([matched, waiting.withColumn("matched", F.lit(False))])

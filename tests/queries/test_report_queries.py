@@ -6,7 +6,16 @@ import pytest
 
 from tests.support import assert_close_count, assert_matches_sql, sql_rows
 from tillhouse.plans.refresh import create_tables, refresh_warehouse
-from tillhouse.reports import categories, customers, overview, places, products, queries, sql, summaries
+from tillhouse.reports import (
+    categories,
+    customers,
+    overview,
+    places,
+    products,
+    queries,
+    sql,
+    summaries,
+)
 from tillhouse.reports.catalog import business_reports
 from tillhouse.reports.sales import WarehouseSales
 from tillhouse.sources.dataset import SHOP_TABLES, Dataset
@@ -51,7 +60,7 @@ def test_report_from_warehouse(warehouse, awkward_dir, name):
 
 
 def test_invoices_without_an_order_are_not_listed(warehouse):
-    tables = {"invoices": warehouse["invoices"], "orders": warehouse["orders"].where("order_id < 0")}
+    tables = {**warehouse, "orders": warehouse["orders"].where("order_id < 0")}
     assert [row[:2] for row in overview.invoice_listing(tables).collect()] == [(1, -7)]
 
 
@@ -66,7 +75,8 @@ def test_estimated_buyers_and_orders_are_close(spark, data_dir):
 
 
 def test_percentiles_are_amounts_near_their_rank(spark, data_dir):
-    found = {row.category: row for row in queries.approx_sale_percentiles(spark, data_dir).collect()}
+    estimates = queries.approx_sale_percentiles(spark, data_dir)
+    found = {row.category: row for row in estimates.collect()}
     exact = dict(sql_rows(sql.SORTED_AMOUNTS_BY_CATEGORY, data_dir))
     assert found.keys() == exact.keys()
     for category, amounts in exact.items():

@@ -20,7 +20,7 @@ ORDERS_HEADER = "OrderID,CustomerID,OrderDate,Status\n"
 def test_columns_are_matched_by_header_in_each_file(spark, tmp_path, caplog):
     files = {
         "orders.csv": ORDERS_HEADER + '1, 2,x,"a,""b""\nc"\n\n3,"NA"',
-        "a/b/orders.csv": '\N{BYTE ORDER MARK}"Status",OrderDate,CustomerID,OrderID\r\n12",,5,4\r\n',
+        "a/orders.csv": '\N{BYTE ORDER MARK}"Status",OrderDate,CustomerID,OrderID\r\n12",,5,4\r\n',
         "orders_draft.csv": "OrderID\n9,9",
     }
     feeds = read_feeds(export_files(spark, write_files(tmp_path, files)))
@@ -54,17 +54,18 @@ def test_a_malformed_feed_file_fails_the_read(spark, tmp_path, text):
 
 
 def test_files_read_in_blocks_hold_the_same_records_as_files_read_whole(spark, tmp_path):
-    texts = [*random_csv_texts(25, longest=400), "\n\r\n", 'a\n"' + "b,\n" * 60, 'a\n"' + "\n" * 99 + '"']
+    texts = random_csv_texts(25, longest=400)
+    texts += ["\n\r\n", 'a\n"' + "b,\n" * 60, 'a\n"' + "\n" * 99 + '"']
     folder = write_files(tmp_path / "an export", {f"{n}.csv": text for n, text in enumerate(texts)})
-    tiny_blocks = {"spark.sql.files.maxPartitionBytes": "40", "spark.sql.files.openCostInBytes": "1"}
-    with scoped_settings(spark, tiny_blocks):
+    tiny = {"spark.sql.files.maxPartitionBytes": "40", "spark.sql.files.openCostInBytes": "1"}
+    with scoped_settings(spark, tiny):
         pieces = export_files(spark, folder, whole_file_bytes=0, piece_records=3)
     shapes = check_files(export_files(spark, folder)).collect()
     assert len(shapes) == len(texts)
     assert_same_rows(check_files(pieces), shapes)
 
     def closed_records(number, text):
-        records = [record for record in csv.reader(io.StringIO(text + "\nend", newline="")) if record]
+        records = list(filter(None, csv.reader(io.StringIO(text + "\nend", newline=""))))
         return [(number, *record) for record in records[1:-1]]
 
     found = [closed_records(int(PurePosixPath(path).stem), text) for path, text in pieces.collect()]

@@ -71,7 +71,8 @@ def test_money(apply):
     }
     junk = [None, "", "$", ".", "(5.00)", "inf", "nan", "1_000", "€9", "--8", "- 8", "1d", "٣"]
     too_large = ["1e17", "1e999999999999", "9999999999999999.995"]
-    cases = {text: Decimal(value) for text, value in prices.items()} | dict.fromkeys(junk + too_large)
+    cases = {text: Decimal(value) for text, value in prices.items()}
+    cases |= dict.fromkeys(junk + too_large)
     assert apply(parse_money("text"), cases) == cases
 
 

@@ -239,7 +239,10 @@ def test_late_lines_give_what_a_rebuild_gives_without_rewriting_stored_sales(spa
     schema = "order_id string, product_id string, quantity string, total_price string"
     before = shop.snapshot()
     changes = apply_late_lines(local_frame(spark, lines, schema), shop)
-    assert as_text(changes.orderBy("order_id")) == ["1001 1 63.96 65.96 65.96", "1006 1 None 5.00 5.00"]
+    assert as_text(changes.orderBy("order_id")) == [
+        "1001 1 63.96 65.96 65.96",
+        "1006 1 None 5.00 5.00",
+    ]
 
     after = shop.snapshot()
     assert set(before["fact_sales"].inputFiles()) < set(after["fact_sales"].inputFiles())

@@ -37,7 +37,8 @@ def best_spread_of_plain_k_means(points, restarts=40):
 
 def test_duplicate_groups_equal_a_flood_fill(spark, data_dir):
     holders, contacts = defaultdict(set), {}
-    for customer, email, phone in sql_rows("SELECT customer_id, email, phone FROM db_customers", data_dir):
+    customers = sql_rows("SELECT customer_id, email, phone FROM db_customers", data_dir)
+    for customer, email, phone in customers:
         contacts[customer] = list(filter(None, [email and email.encode().lower(), phone]))
         for contact in contacts[customer]:
             holders[contact].add(customer)
@@ -46,7 +47,8 @@ def test_duplicate_groups_equal_a_flood_fill(spark, data_dir):
         group, reached = set(), {customer}
         while reached:
             group |= reached
-            reached = {other for one in reached for c in contacts[one] for other in holders[c]} - group
+            reached = {b for a in reached for shared in contacts[a] for b in holders[shared]}
+            reached -= group
         expected.append((customer, min(group), len(group)))
     assert_same_rows(queries.duplicate_customer_groups(spark, data_dir), expected)
 
@@ -104,7 +106,8 @@ def test_forecast_beats_the_mean_of_the_last_year(spark, sample_data, size, allo
 def test_forecast_does_not_see_the_held_out_months(spark, sample_data, first_day):
     tables = Dataset(spark, str(sample_data / "sf0.001")).tables()
     tables["orders"] = tables["orders"].where(F.col("order_date") >= first_day)
-    held_out = F.col("order_id").isin(tables["orders"].where("year(order_date) = 2026")[["order_id"]])
+    latest_orders = tables["orders"].where("year(order_date) = 2026").select("order_id")
+    held_out = F.col("order_id").isin(latest_orders)
     lines = tables["order_details"]
     inflated = lines.union(lines.where(held_out).withColumn("quantity", F.lit(1000)))
     plain, altered = (

@@ -51,10 +51,12 @@ def test_running_totals_carry_over_between_partitions(spark):
 
 
 def test_upsert_overwrites_with_nulls_keeps_keys_and_can_be_repeated(spark):
-    stored = [(7, 1, "old"), (3, 1, "twin"), (9, 2, "gone")]
+    rows = [(7, 1, "old"), (3, 1, "twin"), (9, 2, "gone")]
+    stored = local_frame(spark, rows, "key long, id long, name string")
     incoming = local_frame(spark, [(1, None), (5, "b"), (4, "a")], "id long, name string")
-    merged = upsert(local_frame(spark, stored, "key long, id long, name string"), incoming, "id", "key")
-    assert_same_rows(merged, [(7, 1, None), (3, 1, None), (9, 2, "gone"), (10, 4, "a"), (11, 5, "b")])
+    merged = upsert(stored, incoming, "id", "key")
+    expected = [(7, 1, None), (3, 1, None), (9, 2, "gone"), (10, 4, "a"), (11, 5, "b")]
+    assert_same_rows(merged, expected)
     assert_same_rows(upsert(merged, incoming, "id", "key"), merged)
 
 

@@ -50,7 +50,8 @@ def skewed(spark, tmp_path_factory):
         "orders": f"""SELECT id AS order_id, IF(id % 3 = 0, 0, id % 2999) AS customer_id,
                              DATE '{date(2025, 12, 1)}' + int(id % 61) AS order_date, NULL AS status
                       FROM range(20000)""",
-        "order_details": f"""SELECT id AS order_detail_id, IF(id % 3 = 0, 1, id % 19997) AS order_id,
+        "order_details": f"""SELECT id AS order_detail_id,
+                                    IF(id % 3 = 0, 1, id % 19997) AS order_id,
                                     IF(id % 3 = 1, 0, id % 997) AS product_id,
                                     1 + pmod(hash(id), 9999) AS quantity, id / 100 AS total_price
                              FROM range({LINES})""",

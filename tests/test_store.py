@@ -48,7 +48,8 @@ def test_writers_clash_only_over_the_same_table(store):
     unrelated.publish()
     with pytest.raises(ConcurrentWriteError):
         rival.publish()
-    assert {name: rows.columns for name, rows in store.snapshot().items()} == {"a": ["id"], "b": ["id"]}
+    columns = {name: rows.columns for name, rows in store.snapshot().items()}
+    assert columns == {"a": ["id"], "b": ["id"]}
 
 
 def test_a_missing_table_is_named(store):

@@ -92,7 +92,8 @@ def test_lines_wait_for_their_order_and_meet_later_ones(spark, store, tmp_path,
         return feeds.match_lines_with_orders(lines.stream(), orders.stream(), store, OPTIONS)
 
     def outcome():
-        return feeds.lines_with_orders(store.snapshot()).select("order_id", "customer_id", "matched")
+        found = feeds.lines_with_orders(store.snapshot())
+        return found.select("order_id", "customer_id", "matched")
 
     lines.land(("1", "1", "1", "5"), ("2", "1", "1", "5"), ("x", "1", "1", "5"))
     orders.land(("1", "7", "2026-01-05", None), ("3", "9", "2026-01-05", None))
@@ -125,10 +126,11 @@ def test_an_older_customer_row_does_not_win_by_arriving_later(
     customers.land(version("5", "new@example.com", 9), version("6", "old@example.com", 1))
     start().awaitTermination()
     before = stored()
-    customers.land(version("05", "old@example.com", 1), version("6", None, 2), version("1", None, 1))
+    customers.land(version("05", "a@example.com", 1), version("6", None, 2), version("1", None, 1))
     run_with_crash(start)
     after = stored()
-    assert {key: row.email for key, row in after.items()} == {1: None, 5: "new@example.com", 6: None}
+    emails = {customer_id: row.email for customer_id, row in after.items()}
+    assert emails == {1: None, 5: "new@example.com", 6: None}
     for customer_id, row in before.items():
         assert after[customer_id].customer_key == row.customer_key < after[1].customer_key
 

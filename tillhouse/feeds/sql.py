@@ -184,7 +184,9 @@ LOAD_AUDIT = f"WITH {LOADED_FEEDS}" + _for_each_feed("""
     SELECT '{feed}' AS feed, n[1] AS rows_read, n[1] - n[2] AS incomplete, n[2] - n[3] AS repeated,
            n[3] - n[4] AS unparseable, n[4] AS rows_loaded
     FROM (SELECT [(SELECT count(*) FROM feed_{feed}), (SELECT count(*) FROM complete_{feed}),
-                  (SELECT count(*) FROM distinct_{feed}), (SELECT count(*) FROM loaded_{feed})] n)""")
+                  (SELECT count(*) FROM distinct_{feed}),
+                  (SELECT count(*) FROM loaded_{feed})] AS n)
+""")
 
 CHECK_UNIQUE_KEYS = f"""
     WITH {LOADED_FEEDS}

@@ -9,7 +9,7 @@ _RENAMING = threading.Lock()
 
 
 def file_uris(rows: DataFrame) -> list[str]:
-    """The files that a frame reads, spelled as Hadoop spells them: ``file:/a``, not ``file:///a``."""
+    """The files that a frame reads, in Hadoop's spelling: ``file:/a``, not ``file:///a``."""
     return [uri.replace(":///", ":/", 1) for uri in rows.inputFiles()]
 
 

@@ -85,12 +85,11 @@ def _standard_scores(buyers: DataFrame) -> list[str]:
 
 def _grid_cells(buyers: DataFrame, scores: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The mean point and the number of customers of each occupied cell, in a fixed order."""
-    edge = _OUTERMOST_CELL
-    cell = (f"greatest(-{edge}, least({edge}, rint(asinh({z}) * {_CELLS_PER_UNIT})))" for z in scores)
-    means = (F.expr(f"double(avg(CAST({z} AS {_EXACT}))) AS mean_{i}") for i, z in enumerate(scores))
-    grouped = buyers.groupBy(F.expr(f"array({', '.join(cell)}) AS cell"))
-    cells = grouped.agg(F.expr("count(*) AS weight"), *means).drop("cell").collect()
-    table = np.array(sorted(cells), dtype=float).reshape(-1, len(scores) + 1)
+    steps = (f"rint(asinh({score}) * {_CELLS_PER_UNIT})" for score in scores)
+    cell = (f"int(greatest(-{_OUTERMOST_CELL}, least({_OUTERMOST_CELL}, {s})))" for s in steps)
+    measures = ("count(*)", *(f"double(avg(CAST({score} AS {_EXACT})))" for score in scores))
+    cells = buyers.groupBy(*map(F.expr, cell)).agg(*map(F.expr, measures)).collect()
+    table = np.array([row[len(scores) :] for row in sorted(cells)]).reshape(-1, len(measures))
     return table[:, 1:], table[:, 0]
 
 
@@ -119,7 +118,7 @@ def _spread_out_start(
 def _refine(
     points: np.ndarray, weights: np.ndarray, centres: np.ndarray
 ) -> tuple[float, np.ndarray]:
-    """Move each centre to the mean of its points until the cost settles; return cost and centres."""
+    """Move each centre to the mean of its points until the cost settles, and return both."""
     cost = np.inf
     for _ in range(_MAX_ITERATIONS):
         distances = _squared_distances(points, centres)

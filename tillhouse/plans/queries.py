@@ -60,8 +60,12 @@ def reload_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds, store = data.feeds(), data.scratch_store()
     load.stage_reload(feeds, store, quarantine=True, run_id="rehearsal")
     snapshot = load.reload(feeds, store, quarantine=True, run_id="rehearsal").snapshot
-    measures = ("count(*) AS row_count", "count(DISTINCT key) AS distinct_keys", "sum(amount) amount")
-    totals = _keys_and_amounts(snapshot, TABLES).groupBy("table_name").agg(*map(F.expr, measures))
+    by_table = _keys_and_amounts(snapshot, TABLES).groupBy("table_name")
+    totals = by_table.agg(
+        F.expr("count(*) AS row_count"),
+        F.expr("count(DISTINCT key) AS distinct_keys"),
+        F.expr("sum(amount) AS amount"),
+    )
     names = local_frame(spark, [(name,) for name in TABLES], "table_name string")
     return names.join(totals, "table_name", "left").fillna(0, ["row_count", "distinct_keys"])
 

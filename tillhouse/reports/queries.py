@@ -196,7 +196,7 @@ def period_place_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_buyers_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct buyers and orders per country and year, with totals over either or both."""
+    """Estimated distinct buyers and orders per country and year, with totals over both."""
     return summaries.approx_buyers_by_segment(folder_sales(spark, data_dir))
 
 

@@ -10,7 +10,7 @@ A report names the attributes that it groups by and gets only the joins that tho
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +39,15 @@ _CUSTOMER = (
     "customer_type",
 )
 
+_BUYER_KEYS = ("customer_key", "location_key")
+_SALE_COLUMNS = (
+    "order_id",
+    "product_id AS product_key",
+    "quantity",
+    f"{UNIT_PRICE} AS unit_price",
+    "total_price AS sales_amount",
+)
+
 # Each measure as an aggregate over sales, and as an aggregate over subtotals of itself.
 _MEASURES = {
     "line_count": ("count(*)", "sum(line_count)"),
@@ -57,9 +66,8 @@ class Sales(ABC):
 
     def lines(self, *attributes: str) -> DataFrame:
         """One row per sale: the attributes, ``quantity``, ``unit_price`` and ``sales_amount``."""
-        keys = _dimension_keys(attributes)
-        described = self._with_dimensions(self._dated_fact(keys), keys)
-        return described.selectExpr(*attributes, "quantity", "unit_price", "sales_amount")
+        sales = self._sales(_dimension_keys(attributes)).selectExpr("*", *_CALENDAR)
+        return sales.selectExpr(*attributes, "quantity", "unit_price", "sales_amount")
 
     def totals(self, *attributes: str, where: Column | None = None) -> DataFrame:
         """One row per combination of the attributes that has sales; one row if there are none.
@@ -69,15 +77,16 @@ class Sales(ABC):
         calendar attributes or be a condition from ``of_product``.
         """
         keys = _dimension_keys(attributes)
-        fact = self._dated_fact(keys)
+        # If one dimension decides the groups, summing by its key first makes even a best seller a
+        # single row in the join. Finer groups repeat too rarely to pay for a second aggregation.
+        by_key = len(keys) == 1 and all(name in _KEY_OF for name in attributes)
+        sales = self._sales([], joined_later=keys) if by_key else self._sales(keys)
+        sales = sales.selectExpr("*", *_CALENDAR)
         if where is not None:
-            fact = fact.where(where)
-        if len(keys) != 1:
-            return _aggregate(self._with_dimensions(fact, keys), attributes)
-        # Summing by the key first makes a best seller one row in the join. Pairs of keys hardly
-        # repeat, so with several dimensions that would only add a shuffle.
-        grain = [*keys, *(name for name in attributes if name not in _KEY_OF)]
-        subtotals = self._with_dimensions(_aggregate(fact, grain), keys)
+            sales = sales.where(where)
+        if not by_key:
+            return _aggregate(sales, attributes)
+        subtotals = _aggregate(sales, keys).join(self._dimension(*keys), keys)
         return _aggregate(subtotals, attributes, from_subtotals=True)
 
     def of_product(self, product_name: str) -> Column:
@@ -94,21 +103,16 @@ class Sales(ABC):
         """Rows whose ``amount`` adds up to everything that was invoiced."""
 
     @abstractmethod
-    def _fact(self, joined: Collection[str]) -> DataFrame:
-        """Sales with their keys, order and date, before the inner joins on the keys ``joined``."""
+    def _sales(self, keys: Sequence[str], joined_later: Sequence[str] = ()) -> DataFrame:
+        """Sales with their keys, order and date, and with the attributes of the given ``keys``.
+
+        ``joined_later`` names the keys on which the caller will join the dimension itself.
+        """
 
     @abstractmethod
     def _dimension(self, key: str) -> DataFrame:
         """A key of the fact with the attributes that it stands for."""
 
-    def _dated_fact(self, joined: Collection[str]) -> DataFrame:
-        return self._fact(joined).selectExpr("*", *_CALENDAR)
-
-    def _with_dimensions(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        for key in keys:
-            rows = rows.join(self._dimension(key), key)
-        return rows
-
 
 class WarehouseSales(Sales):
     """Sales from the star schema of a store's snapshot. Use this for repeated reporting."""
@@ -119,9 +123,12 @@ class WarehouseSales(Sales):
     def invoiced_amounts(self) -> DataFrame:
         return self.tables["invoices"].selectExpr("total_amount AS amount")
 
-    def _fact(self, joined: Collection[str]) -> DataFrame:
+    def _sales(self, keys: Sequence[str], joined_later: Sequence[str] = ()) -> DataFrame:
         columns = {"order_id": F.expr("order_id_source"), "full_date": date_of_key("date_key")}
-        return self.tables["fact_sales"].withColumns(columns)
+        sales = self.tables["fact_sales"].withColumns(columns)
+        for key in keys:
+            sales = sales.join(self._dimension(key), key)
+        return sales
 
     def _dimension(self, key: str) -> DataFrame:
         if key == "product_key":
@@ -144,24 +151,23 @@ class OperationalSales(Sales):
         lines = self.tables["order_details"].join(self.tables["orders"], "order_id", "left_semi")
         return lines.selectExpr("total_price AS amount")
 
-    def _fact(self, joined: Collection[str]) -> DataFrame:
-        # A sale needs its customer and its product. A later join on the key already sees to that.
-        orders = self.tables["orders"]
-        if "customer_key" not in joined and "location_key" not in joined:
-            orders = orders.join(self.tables["customers"], "customer_id", "left_semi")
-        sales = self.tables["order_details"].where(IS_SALE).join(orders, "order_id")
-        if "product_key" not in joined:
-            sales = sales.join(self.tables["products"], "product_id")
-        return sales.selectExpr(
-            "product_id AS product_key",
-            "customer_id AS customer_key",
-            "customer_id AS location_key",
-            "order_id",
-            "order_date AS full_date",
-            "quantity",
-            f"{UNIT_PRICE} AS unit_price",
-            "total_price AS sales_amount",
+    def _sales(self, keys: Sequence[str], joined_later: Sequence[str] = ()) -> DataFrame:
+        orders = self.tables["orders"].selectExpr(
+            "order_id", "order_date AS full_date", *(f"customer_id AS {key}" for key in _BUYER_KEYS)
         )
+        lines = self.tables["order_details"].where(IS_SALE).selectExpr(*_SALE_COLUMNS)
+        # A sale needs its customer and its product, so each is joined once: here or by the caller.
+        # Customers meet the orders, which are far fewer than the lines.
+        for key in _BUYER_KEYS:
+            if key in keys:
+                orders = orders.join(self._dimension(key), key)
+        if {*keys, *joined_later}.isdisjoint(_BUYER_KEYS):
+            is_buyer = F.expr("customer_key = customer_id")
+            orders = orders.join(self.tables["customers"], is_buyer, "left_semi")
+        sales = lines.join(orders, "order_id")
+        if "product_key" in joined_later:
+            return sales
+        return sales.join(self._dimension("product_key"), "product_key")
 
     def _dimension(self, key: str) -> DataFrame:
         if key == "product_key":

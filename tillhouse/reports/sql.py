@@ -26,7 +26,7 @@ _UNITS = "sum(quantity)::BIGINT"
 
 def _ratio(numerator: str, denominator: str) -> str:
     """A quotient to six places in integer arithmetic, as DuckDB divides decimals as floats."""
-    top, bottom = (f"(({value})::DECIMAL(34,2) * 100)::HUGEINT" for value in (numerator, denominator))
+    top, bottom = (f"(({x})::DECIMAL(34,2) * 100)::HUGEINT" for x in (numerator, denominator))
     millionths = f"sign({top}) * ((2000000 * abs({top}) + {bottom}) // (2 * nullif({bottom}, 0)))"
     return f"(({millionths})::DECIMAL(30,0) * 0.000001)::DECIMAL(22,6)"
 

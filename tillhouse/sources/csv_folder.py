@@ -16,6 +16,7 @@ from tillhouse.functions.csv_text import ends_in_quotes
 from tillhouse.operators.frames import local_frame, measured, union_all
 from tillhouse.scratch import materialized
 
+_CASES = ("from_outside", "from_inside")
 _LINES = "PARTITION BY file_path, block ORDER BY place"
 _BLOCKS = "PARTITION BY file_path ORDER BY block"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -67,8 +68,8 @@ def _with_record_numbers(lines: DataFrame) -> DataFrame:
     )
     ends = "IF(starts_inside, ends_from_inside, ends_from_outside)"
     blocks = lines.groupBy("file_path", "block").agg(
-        *(F.max_by(name, "place").alias(name) for name in ("open_from_outside", "open_from_inside")),
-        *(F.sum(name).alias(name) for name in ("ends_from_outside", "ends_from_inside")),
+        *(F.expr(f"max_by(open_{case}, place) AS open_{case}") for case in _CASES),
+        *(F.expr(f"sum(ends_{case}) AS ends_{case}") for case in _CASES),
     )
     starts = (
         _chained(blocks, _BLOCKS)
@@ -82,8 +83,8 @@ def _with_record_numbers(lines: DataFrame) -> DataFrame:
         )
     )
     ends_so_far = {
-        name: F.expr(f"coalesce(sum({name}) OVER ({_LINES} {_BEFORE}), 0)")
-        for name in ("ends_from_outside", "ends_from_inside")
+        f"ends_{case}": F.expr(f"coalesce(sum(ends_{case}) OVER ({_LINES} {_BEFORE}), 0)")
+        for case in _CASES
     }
     return (
         lines.withColumns(ends_so_far)

@@ -14,6 +14,15 @@ from tillhouse.scratch import runs_in_one_process, scratch_path
 
 SETTINGS_PREFIX = "spark.tillhouse.jdbc."
 
+# Derby reads these when it starts a database. One that is thrown away needs no durable log.
+_THROWAWAY_SETTINGS = {
+    "derby.system.durability": "test",
+    "derby.storage.rowLocking": "false",
+    "derby.storage.logBufferSize": str(2**20),
+    "derby.storage.pageCacheSize": "16000",
+    "derby.locks.waitTimeout": "-1",
+}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -44,8 +53,10 @@ class Database:
         location = urlparse(scratch_path(spark, "database"))
         if not runs_in_one_process(spark) or location.scheme != "file":
             raise TillhouseError(f"name a database that executors reach in {SETTINGS_PREFIX}url")
-        spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{location.path}.log")
-        return cls(spark, f"jdbc:derby:{location.path};create=true")
+        database = cls(spark, f"jdbc:derby:{location.path};create=true")
+        settings = _THROWAWAY_SETTINGS | {"derby.stream.error.file": f"{location.path}.log"}
+        with _system_properties(spark, settings), database._connection():
+            return database
 
     def create(self, name: str, table: Table) -> None:
         """Create an empty table with the declared columns, unless one of that name exists."""
@@ -114,3 +125,17 @@ class Database:
             yield connection
         finally:
             connection.close()
+
+
+@contextmanager
+def _system_properties(spark: SparkSession, properties: Mapping[str, str]) -> Iterator[None]:
+    """Set those JVM properties that the user has not, for the length of a ``with`` block."""
+    system = spark._jvm.java.lang.System
+    unset = [name for name in properties if system.getProperty(name) is None]
+    try:
+        for name in unset:
+            system.setProperty(name, properties[name])
+        yield
+    finally:
+        for name in unset:
+            system.clearProperty(name)

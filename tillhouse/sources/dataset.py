@@ -31,14 +31,14 @@ class Dataset:
 
     def feed(self, name: str) -> DataFrame:
         """A landed feed with whatever columns it has, so that a missing one is noticed."""
-        return self.spark.read.parquet(f"{self.folder}/feed_{name}.parquet")
+        return self.spark.read.parquet(self.feed_path(name))
 
     def feeds(self, names: Iterable[str] = SHOP_TABLES) -> dict[str, DataFrame]:
         return concurrently(self.spark, self.feed, names)
 
     def table(self, name: str) -> DataFrame:
         """An operational table or a dimension, in its declared schema."""
-        return self.spark.read.schema(TABLES[name].ddl).parquet(self._table_path(name))
+        return self.spark.read.schema(TABLES[name].ddl).parquet(self.table_path(name))
 
     def tables(self, names: Iterable[str] = SHOP_TABLES) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in names}
@@ -54,10 +54,13 @@ class Dataset:
         if attached:
             draft = store.draft()
             for name in attached:
-                draft.attach(TABLES[name], self._table_path(name))
+                draft.attach(TABLES[name], self.table_path(name))
             draft.publish()
         return store
 
-    def _table_path(self, name: str) -> str:
+    def feed_path(self, name: str) -> str:
+        return f"{self.folder}/feed_{name}.parquet"
+
+    def table_path(self, name: str) -> str:
         prefix = "dw" if name in WAREHOUSE_TABLES else "db"
         return f"{self.folder}/{prefix}_{name}.parquet"

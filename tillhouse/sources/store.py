@@ -226,9 +226,9 @@ class Draft(Snapshot):
             if clashes := sorted(tables.keys() & _changes(base["tables"], latest._entries)):
                 raise ConcurrentWriteError(f"another job has changed {', '.join(clashes)}")
             manifest = Manifest(tables=latest._entries | tables, marks=latest.marks | marks)
-            version = latest.version + 1
+            version, text = latest.version + 1, json.dumps(manifest, indent=1)
             try:
-                self.store.folder.create_text(_version_file(version), json.dumps(manifest, indent=1))
+                self.store.folder.create_text(_version_file(version), text)
             except FileExistsError:
                 latest = self.store.snapshot()
             else:

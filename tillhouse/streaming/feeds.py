@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.feeds.loading import RECEIVED_AT, UNFIT, complete_rows, convert, latest_versions, versions
+from tillhouse.feeds.loading import (
+    RECEIVED_AT,
+    UNFIT,
+    complete_rows,
+    convert,
+    latest_versions,
+    versions,
+)
 from tillhouse.operators.frames import measured, union_all
 from tillhouse.operators.numbering import greatest_key, with_consecutive_keys
 from tillhouse.schema import DIM_CUSTOMER, FEEDS

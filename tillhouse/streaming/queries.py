@@ -18,7 +18,7 @@ def stream_load_order_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines as loaded batch by batch, with repeats dropped across batches."""
     data = Dataset(spark, data_dir)
     store = data.scratch_store()
-    lines = replayed(data.feed("order_details"))
+    lines = replayed(spark, data.feed_path("order_details"))
     feeds.load_lines(lines, store, _one_partition_per_core(spark)).awaitTermination()
     return store.snapshot()[feeds.LOADED_LINES]
 
@@ -27,7 +27,8 @@ def stream_lines_meet_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving line with its order, whichever came first, and the lines that still wait."""
     data = Dataset(spark, data_dir)
     store = data.scratch_store()
-    lines, orders = replayed(data.feed("order_details")), replayed(data.feed("orders"))
+    lines = replayed(spark, data.feed_path("order_details"))
+    orders = replayed(spark, data.feed_path("orders"))
     options = _one_partition_per_core(spark)
     feeds.match_lines_with_orders(lines, orders, store, options).awaitTermination()
     return feeds.lines_with_orders(store.snapshot())
@@ -37,7 +38,7 @@ def stream_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension after the arriving rows, with ``is_new`` on inserted customers."""
     data = Dataset(spark, data_dir)
     store = data.scratch_store("dim_customer")
-    feeds.upsert_customers(replayed(data.feed("customers")), store).awaitTermination()
+    feeds.upsert_customers(replayed(spark, data.feed_path("customers")), store).awaitTermination()
     is_new = F.col("customer_key") > greatest_key(data.table("dim_customer"), "customer_key")
     return store.snapshot()["dim_customer"].withColumn("is_new", is_new)
 
@@ -46,7 +47,8 @@ def stream_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoices table as kept current while the order lines arrive."""
     data = Dataset(spark, data_dir)
     store = data.scratch_store("orders")
-    sales.maintain_invoices(replayed(data.table("order_details")), store).awaitTermination()
+    lines = replayed(spark, data.table_path("order_details"))
+    sales.maintain_invoices(lines, store).awaitTermination()
     return store.snapshot()["invoices"]
 
 
@@ -54,7 +56,8 @@ def stream_sales_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily transactions and revenue as kept current while the order lines arrive."""
     data = Dataset(spark, data_dir)
     store = data.scratch_store("customers", "products", "orders")
-    sales.maintain_daily_sales(replayed(data.table("order_details")), store).awaitTermination()
+    lines = replayed(spark, data.table_path("order_details"))
+    sales.maintain_daily_sales(lines, store).awaitTermination()
     return store.snapshot()[sales.DAILY_SALES]
 
 

@@ -1,19 +1,23 @@
-"""Playing stored rows through a streaming job, to backfill its tables or to rehearse it."""
+"""Playing a stored table through a streaming job, to backfill its tables or to rehearse it."""
 
 from math import ceil
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.scratch import scratch_path
 from tillhouse.streaming.batches import landed_files
 
 
-def replayed(rows: DataFrame, batches: int = 3) -> DataFrame:
-    """All the rows, unchanged and in no particular order, as a stream of about so many batches."""
-    spark = rows.sparkSession
-    folder = scratch_path(spark, "landing")
-    part = F.expr(f"pmod(xxhash64(*), {batches})")
-    rows.withColumn("part", part).write.partitionBy("part").parquet(folder)
-    files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return landed_files(spark, folder, rows.schema, max(1, ceil(files / batches)))
+def replayed(spark: SparkSession, location: str, batches: int = 3) -> DataFrame:
+    """All rows of a Parquet table, unchanged, as a stream of about so many batches.
+
+    The table's own files are streamed. It is copied first only if it has too few of them, or if
+    some of its columns exist only in the names of partition folders.
+    """
+    table = spark.read.parquet(location)
+    files = table.inputFiles()
+    if len(files) < batches or "=" in files[0].split("/")[-2]:
+        location = scratch_path(spark, "landing")
+        table.write.option("maxRecordsPerFile", ceil(table.count() / batches)).parquet(location)
+        table = spark.read.schema(table.schema).parquet(location)
+    return landed_files(spark, location, table.schema, ceil(len(table.inputFiles()) / batches))

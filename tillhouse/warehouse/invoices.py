@@ -32,8 +32,8 @@ def restate_invoices(invoices: DataFrame, orders: DataFrame, new_lines: DataFram
     """
     stored = invoices.selectExpr("order_id", "invoice_id", "total_amount AS previous_amount")
     touched = invoice_totals(orders, new_lines).join(stored, "order_id", "left")
-    numbered = with_consecutive_keys(touched, "spare_id", after=greatest_key(invoices, "invoice_id"))
-    return numbered.selectExpr(
+    last_id = greatest_key(invoices, "invoice_id")
+    return with_consecutive_keys(touched, "spare_id", after=last_id).selectExpr(
         "coalesce(invoice_id, spare_id) AS invoice_id",
         "order_id",
         "invoice_date",

@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import assert_close_count, assert_matches_sql, sql_rows
 from tillhouse.plans.refresh import create_tables, refresh_warehouse
+from tillhouse.plans.report_run import write_reports
 from tillhouse.reports import (
     categories,
     customers,
@@ -19,6 +20,7 @@ from tillhouse.reports import (
 from tillhouse.reports.catalog import business_reports
 from tillhouse.reports.sales import WarehouseSales
 from tillhouse.sources.dataset import SHOP_TABLES, Dataset
+from tillhouse.sources.store import Store
 
 STANDARD = business_reports()
 FURTHER = {
@@ -59,6 +61,12 @@ def test_report_from_warehouse(warehouse, awkward_dir, name):
     assert_matches_sql(report, getattr(sql, name.upper()), awkward_dir, ordered=name in STANDARD)
 
 
+def test_written_reports_hold_the_same_rows(spark, warehouse, awkward_dir, tmp_path):
+    assert write_reports(warehouse.store, str(tmp_path)).keys() == STANDARD.keys()
+    for name, report in Store(spark, str(tmp_path)).snapshot().items():
+        assert_matches_sql(report, getattr(sql, name.upper()), awkward_dir)
+
+
 def test_invoices_without_an_order_are_not_listed(warehouse):
     tables = {**warehouse, "orders": warehouse["orders"].where("order_id < 0")}
     assert [row[:2] for row in overview.invoice_listing(tables).collect()] == [(1, -7)]

@@ -83,7 +83,7 @@ def test_components_of_a_long_chain_a_hub_and_many_small_groups(spark):
 def test_nulls_collide_in_unique_keys_but_are_no_orphans(spark):
     rows = local_frame(spark, [(None,), (None,), (1,), (2,), (2,)], "id long")
     assert_same_rows(repeated_keys(rows, ["id"]), [(None, 2), (2, 2)])
-    assert_same_rows(missing_parents(rows, "id", spark.range(2), "id"), [(2, 2)])
+    assert_same_rows(missing_parents(rows, spark.range(2)), [(2, 2)])
 
 
 def test_conforming_picks_columns_by_name_and_fills_in_defaults(spark):

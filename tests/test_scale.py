@@ -83,7 +83,7 @@ def scanned_rows(rows):
     ("report", "hot_joins"),
     [
         (overview.total_sales, {"customer", "order", "product"}),
-        (products.best_seller_seasonality, {"customer", "order"}),
+        (products.best_seller_seasonality, {"customer", "order", "product"}),
         (customers.top_customer_share, {"customer", "order", "product"}),
         (customers.customer_revenue, {"order", "product"}),
         (summaries.sales_by_product_customer_month, {"customer", "order", "product"}),

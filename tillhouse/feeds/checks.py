@@ -40,13 +40,15 @@ def key_conflicts(feeds: Frames) -> DataFrame:
 def orphans(feeds: Frames) -> DataFrame:
     """The ids that loaded rows point to and that no loaded parent has, with the number of rows."""
     loaded = {name: load(feeds[name], feed) for name, feed in FEEDS.items()}
-    return union_all(
-        missing_parents(loaded[name], column, loaded[parent], FEEDS[parent].table.key).selectExpr(
-            f"'{name}' AS feed", f"'{column}' AS column_name", "*"
-        )
-        for name, feed in FEEDS.items()
-        for column, parent in feed.table.foreign_keys.items()
-    )
+    named, held = [], []
+    for name, feed in FEEDS.items():
+        if columns := list(feed.table.foreign_keys):
+            labelled = loaded[name].withColumn("feed", F.lit(name))
+            named.append(labelled.unpivot("feed", columns, "column_name", "missing_id"))
+        for column, parent in feed.table.foreign_keys.items():
+            ids = loaded[parent].select(F.lit(name), F.lit(column), FEEDS[parent].table.key)
+            held.append(ids.toDF("feed", "column_name", "missing_id"))
+    return missing_parents(union_all(named), union_all(held))
 
 
 def missing_required_values(feeds: Frames) -> DataFrame:

@@ -45,17 +45,14 @@ def clean(raw: DataFrame, feed: Feed) -> DataFrame:
 
 def convert(text: DataFrame, feed: Feed, *carried: str) -> DataFrame:
     """Type cleaned rows: the feed's columns, ``UNFIT`` and the ``carried`` columns."""
-    typed = {f"typed_{f.name}": _typed(f) for f in feed.fields if f.type != "string"}
-    values = (f"typed_{name}" if f"typed_{name}" in typed else name for name in feed.columns)
-    return (
-        evaluated(text.withColumns(typed))
-        .where(" AND ".join(["true", *(f"typed_{f.name} IS NOT NULL" for f in _parsed(feed))]))
-        .select(
-            *(F.expr(f"{value} AS {name}") for value, name in zip(values, feed.columns)),
-            _unfit_text(feed),
-            *carried,
-        )
-    )
+    parsed = {f.name: _PARSERS[f.type](f.name) for f in _parsed(feed)}
+    if parsed:
+        text = evaluated(text.withColumns(parsed)).dropna(subset=list(parsed))
+    numbers = (field for field in checked_fields(feed) if field.type != "string")
+    whole = {field.name: parse_whole_number(field.name, field.type) for field in numbers}
+    values = (f"typed_{name} AS {name}" if name in whole else name for name in feed.columns)
+    typed = text.withColumns({f"typed_{name}": number for name, number in whole.items()})
+    return typed.selectExpr(*values, _unfit_text(feed), *carried)
 
 
 def load(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -67,7 +64,7 @@ def parses(feed: Feed) -> Column:
     """Whether ``convert`` keeps a cleaned row of this feed."""
     kept = F.lit(True)
     for field in _parsed(feed):
-        kept &= F.isnotnull(_typed(field))
+        kept &= F.isnotnull(_PARSERS[field.type](field.name))
     return kept
 
 
@@ -103,13 +100,7 @@ def _parsed(feed: Feed) -> list[Field]:
     return [field for field in feed.fields if field.type in _PARSERS]
 
 
-def _typed(field: Field) -> Column:
-    if field.type in _PARSERS:
-        return _PARSERS[field.type](field.name)
-    return parse_whole_number(field.name, field.type)
-
-
-def _unfit_text(feed: Feed) -> Column:
+def _unfit_text(feed: Feed) -> str:
     misfits = {
         f.name: f"IF(length({f.name}) > {f.width}, {f.name}, NULL)"
         if f.width
@@ -118,4 +109,4 @@ def _unfit_text(feed: Feed) -> Column:
     }
     members = ", ".join(f"{text} AS {name}" for name, text in misfits.items())
     any_misfit = f"coalesce({', '.join(misfits.values())}) IS NOT NULL"
-    return F.expr(f"IF({any_misfit}, struct({members}), NULL) AS {UNFIT}")
+    return f"IF({any_misfit}, struct({members}), NULL) AS {UNFIT}"

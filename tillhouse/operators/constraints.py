@@ -1,11 +1,11 @@
 """Database constraints as queries that return their violations."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import labelled_union, union_all
+from tillhouse.operators.frames import Frames, labelled_union, union_all
 from tillhouse.schema import TABLES, Table
 
 
@@ -14,23 +14,23 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.expr("count(*) AS row_count")).where("row_count > 1")
 
 
-def missing_parents(children: DataFrame, column: str, parents: DataFrame, key: str) -> DataFrame:
-    """Each ``missing_id`` that children name and no parent holds, with the children's count.
+def missing_parents(named: DataFrame, held: DataFrame) -> DataFrame:
+    """The keys that are ``named`` but not ``held``, each with its ``row_count``. Nulls pass.
 
-    Both sides go through one aggregation in place of a join, so hot ids collapse in each task.
+    Both sides go through one aggregation in place of a join, so hot keys collapse in each task.
     """
-    uses = children.selectExpr(f"{column} AS missing_id", "false AS is_parent")
-    holders = parents.selectExpr(f"{key} AS missing_id", "true AS is_parent")
+    keys = named.columns
     return (
-        uses.union(holders)
-        .groupBy("missing_id")
-        .agg(F.expr("count(*) AS row_count"), F.expr("bool_or(is_parent) AS held"))
-        .where("missing_id IS NOT NULL AND NOT held")
-        .drop("held")
+        named.selectExpr("*", "false AS is_held")
+        .union(held.selectExpr("*", "true"))
+        .groupBy(*keys)
+        .agg(F.expr(f"count({', '.join(keys)}) AS row_count"), F.expr("any(is_held) AS is_held"))
+        .where("row_count > 0 AND NOT is_held")
+        .drop("is_held")
     )
 
 
-def constraint_report(tables: Mapping[str, DataFrame]) -> DataFrame:
+def constraint_report(tables: Frames) -> DataFrame:
     """One row per declared constraint of the twelve tables, with the rows that break it.
 
     The columns are ``table_name``, ``kind``, ``subject`` (the columns or the rule's name) and
@@ -55,13 +55,13 @@ def _row_violations(table: Table, rows: DataFrame) -> DataFrame:
     return rows.selectExpr(f"stack({len(checks)}, {counts}) AS (kind, subject, violations)")
 
 
-def _key_violations(table: Table, frames: Mapping[str, DataFrame]) -> list[DataFrame]:
+def _key_violations(table: Table, frames: Frames) -> list[DataFrame]:
     rows = frames[table.name]
     found = [("primary_key", table.key, repeated_keys(rows, [table.key]))]
     if table.unique:
         found.append(("unique", ", ".join(table.unique), repeated_keys(rows, table.unique)))
     for column, parent in table.foreign_keys.items():
-        orphans = missing_parents(rows, column, frames[parent], TABLES[parent].key)
+        orphans = missing_parents(rows.select(column), frames[parent].select(TABLES[parent].key))
         found.append(("foreign_key", column, orphans))
     total = "coalesce(sum(row_count), 0) AS violations"
     return [

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -37,6 +37,15 @@ def local_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 
 
+def key_range(rows: DataFrame, key: str) -> Column:
+    """The condition that a key lies between the least and the greatest key of these rows.
+
+    Applied to a large table before it is joined with a batch, this lets the scan skip every file
+    outside the range.
+    """
+    return F.col(key).between(*rows.selectExpr(f"min({key})", f"max({key})").first())
+
+
 def evaluated(rows: DataFrame) -> DataFrame:
     """The same rows, with every column computed once before later filters see it.
 

@@ -1,20 +1,26 @@
 """Writing the whole set of business reports."""
 
 from tillhouse.plans.refresh import report_rows
-from tillhouse.reports.catalog import DEFAULT_PRODUCT, business_reports
+from tillhouse.reports.catalog import DEFAULT_PRODUCT, Grain, business_reports, reports_by_grain
 from tillhouse.reports.sales import WarehouseSales
 from tillhouse.session import concurrently
 from tillhouse.sources.store import Store
 
 
 def write_reports(store: Store, output: str, product_name: str = DEFAULT_PRODUCT) -> dict[str, int]:
-    """Write the thirty business reports, all from one version of the warehouse.
+    """Write the thirty business reports from one version of the warehouse, in four fact scans.
 
     ``output`` becomes a store with a table per report, so a later run replaces the set as a whole.
     ``product_name`` is the product whose demand is traced. Returns the rows of each report.
     """
-    sales = WarehouseSales(store.snapshot())
-    reports = business_reports(product_name)
+    warehouse = WarehouseSales(store.snapshot())
+    groups = reports_by_grain(product_name)
     draft = Store(store.spark, output).draft()
-    concurrently(store.spark, lambda name: draft.replace(name, reports[name](sales)), reports)
-    return report_rows(draft.publish(), reports)
+
+    def write_group(grain: Grain) -> None:
+        sales = warehouse.summarized(grain) if grain else warehouse
+        reports = groups[grain]
+        concurrently(store.spark, lambda name: draft.replace(name, reports[name](sales)), reports)
+
+    concurrently(store.spark, write_group, groups)
+    return report_rows(draft.publish(), business_reports())

@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.feeds.loading import with_next_line_ids
 from tillhouse.feeds.screening import QUARANTINE, screen
+from tillhouse.functions.dates import date_key
+from tillhouse.operators.frames import key_range
+from tillhouse.operators.numbering import greatest_key
 from tillhouse.schema import MONEY_TOTAL, TABLES
 from tillhouse.session import concurrently
-from tillhouse.sources.store import Store
-from tillhouse.warehouse.fact import added_fact_rows
+from tillhouse.sources.store import Draft, Store
+from tillhouse.warehouse.fact import added_fact_rows, read_fact
 from tillhouse.warehouse.invoices import restate_invoices
 
 
@@ -25,15 +28,26 @@ def apply_late_lines(raw_lines: DataFrame, store: Store) -> DataFrame:
     draft.require(TABLES)
     screening = screen({"order_details": raw_lines}, stored=draft)
     lines = with_next_line_ids(screening.accepted("order_details"), draft["order_details"])
-    invoices = restate_invoices(draft["invoices"], draft["orders"], lines)
-    draft.upsert("invoices", invoices, "order_id")
+    invoices = stage_invoice_changes(draft, lines)
     additions = {
         "order_details": lines,
         "fact_sales": added_fact_rows(draft, lines),
         QUARANTINE: screening.rejected(),
     }
-    concurrently(store.spark, lambda name: draft.append(name, additions[name]), additions)
-    return _restatement(lines, invoices, draft.publish()["fact_sales"])
+    added = concurrently(store.spark, lambda name: draft.append(name, additions[name]), additions)
+    days = invoices.select(*(date_key(end("invoice_date")) for end in (F.min, F.max))).na.fill(0)
+    fact = read_fact(draft.publish(), date_keys=days.first())
+    return _restatement(added["order_details"], invoices, fact)
+
+
+def stage_invoice_changes(draft: Draft, new_lines: DataFrame) -> DataFrame:
+    """Add new lines to the draft's invoices; return the changed ones with ``previous_amount``."""
+    nearby = key_range(new_lines, "order_id")
+    last_id = greatest_key(draft["invoices"], "invoice_id")
+    invoices, orders = draft["invoices"].where(nearby), draft["orders"].where(nearby)
+    changed = restate_invoices(invoices, orders, new_lines, last_id)
+    draft.upsert("invoices", changed, "order_id", within=nearby)
+    return changed
 
 
 def _restatement(lines: DataFrame, invoices: DataFrame, fact: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The thirty standard business reports, by name."""
+"""The thirty standard business reports."""
 
 from collections.abc import Callable
 from functools import partial
@@ -10,44 +10,62 @@ from tillhouse.reports.sales import Sales
 
 Report = Callable[[Sales], DataFrame]
 
+# The columns to which sales can be summed without changing a report; None if they cannot be.
+Grain = tuple[str, ...] | None
+
 # The product whose demand is traced unless the caller names another.
 DEFAULT_PRODUCT = "Statement"
 
-_WITHOUT_PARAMETERS = (
-    overview.total_sales,
-    overview.avg_sale_per_line,
-    overview.total_invoiced,
-    periods.sales_by_day,
-    periods.sales_by_month,
-    periods.sales_by_year,
-    periods.monthly_trend,
-    periods.peak_months,
-    periods.revenue_year_to_date,
-    periods.monthly_growth,
-    periods.quarterly_growth,
-    periods.yearly_growth,
-    products.top_products,
-    products.top_products_latest_year,
-    products.product_revenue,
-    products.slow_moving_products,
-    products.product_avg_price,
-    products.product_seasonality,
-    categories.category_gap,
-    categories.category_share,
-    customers.top_customers,
-    customers.customer_revenue,
-    customers.customer_avg_units,
-    customers.customer_avg_sale,
-    customers.top_customer_share,
-    customers.sales_by_segment,
-    places.sales_by_location,
-    places.region_performance,
-    summaries.sales_by_product_customer_month,
-)
+
+def reports_by_grain(product_name: str = DEFAULT_PRODUCT) -> dict[Grain, dict[str, Report]]:
+    """The reports by name, grouped so that each group can share one summary of the sales."""
+    demand = {"product_demand": partial(products.product_demand, product_name=product_name)}
+    by_period = _named(
+        overview.total_sales,
+        overview.avg_sale_per_line,
+        periods.sales_by_day,
+        periods.sales_by_month,
+        periods.sales_by_year,
+        periods.monthly_trend,
+        periods.peak_months,
+        periods.revenue_year_to_date,
+        periods.monthly_growth,
+        periods.quarterly_growth,
+        periods.yearly_growth,
+    )
+    by_product = _named(
+        products.top_products,
+        products.top_products_latest_year,
+        products.product_revenue,
+        products.slow_moving_products,
+        products.product_avg_price,
+        products.product_seasonality,
+        categories.category_gap,
+        categories.category_share,
+    )
+    by_buyer = _named(
+        customers.top_customers,
+        customers.customer_revenue,
+        customers.customer_avg_units,
+        customers.customer_avg_sale,
+        customers.top_customer_share,
+        customers.sales_by_segment,
+        places.sales_by_location,
+        places.region_performance,
+    )
+    return {
+        None: _named(summaries.sales_by_product_customer_month, overview.total_invoiced),
+        ("full_date", "year", "quarter", "month"): by_period,
+        ("customer_key", "location_key"): by_buyer,
+        ("product_key", "year", "month"): by_product | demand,
+    }
 
 
 def business_reports(product_name: str = DEFAULT_PRODUCT) -> dict[str, Report]:
-    """Every standard report as a function of the sales alone."""
-    reports: dict[str, Report] = {report.__name__: report for report in _WITHOUT_PARAMETERS}
-    reports["product_demand"] = partial(products.product_demand, product_name=product_name)
-    return reports
+    """Every report by name, as a function of the sales alone."""
+    groups = reports_by_grain(product_name).values()
+    return {name: report for group in groups for name, report in group.items()}
+
+
+def _named(*reports: Report) -> dict[str, Report]:
+    return {report.__name__: report for report in reports}

@@ -1,11 +1,10 @@
 """Headline figures, and the listings that are used to check a load."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import ratio
+from tillhouse.operators.frames import Frames
 from tillhouse.reports.sales import Sales
 from tillhouse.schema import MONEY_TOTAL
 from tillhouse.warehouse.fact import IS_SALE
@@ -27,7 +26,7 @@ def total_invoiced(sales: Sales) -> DataFrame:
     return sales.invoiced_amounts().selectExpr("sum(amount) AS total_ventas_facturadas")
 
 
-def sales_detail(tables: Mapping[str, DataFrame]) -> DataFrame:
+def sales_detail(tables: Frames) -> DataFrame:
     """Every order line, refunds too, with its customer, product, date and status."""
     orders = tables["orders"].join(tables["customers"], "customer_id")
     return (
@@ -47,13 +46,13 @@ def sales_detail(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def invoice_listing(tables: Mapping[str, DataFrame]) -> DataFrame:
+def invoice_listing(tables: Frames) -> DataFrame:
     """The stored invoices whose order exists."""
     invoices = tables["invoices"]
     return invoices.join(tables["orders"], "order_id", "left_semi").select(invoices.columns)
 
 
-def invoice_reconciliation(tables: Mapping[str, DataFrame]) -> DataFrame:
+def invoice_reconciliation(tables: Frames) -> DataFrame:
     """Per month, the invoiced total split into revenue, refunds and other excluded lines.
 
     ``other_excluded`` holds the lines without a positive quantity, a product or a customer, and

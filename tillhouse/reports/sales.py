@@ -10,13 +10,15 @@ A report names the attributes that it groups by and gets only the joins that tho
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_of_key
+from tillhouse.operators.frames import Frames
 from tillhouse.schema import MONEY_TOTAL
+from tillhouse.scratch import materialized
 from tillhouse.warehouse.dimensions import customer_members
 from tillhouse.warehouse.fact import IS_SALE, UNIT_PRICE
 
@@ -61,12 +63,14 @@ _MEASURES = {
 class Sales(ABC):
     """The sales of the shop, to be listed or totalled by any attributes."""
 
-    def __init__(self, tables: Mapping[str, DataFrame]):
+    _holds_subtotals = False
+
+    def __init__(self, tables: Frames):
         self.tables = tables
 
     def lines(self, *attributes: str) -> DataFrame:
         """One row per sale: the attributes, ``quantity``, ``unit_price`` and ``sales_amount``."""
-        sales = self._sales(_dimension_keys(attributes)).selectExpr("*", *_CALENDAR)
+        sales = self._sales(_dimension_keys(attributes))
         return sales.selectExpr(*attributes, "quantity", "unit_price", "sales_amount")
 
     def totals(self, *attributes: str, where: Column | None = None) -> DataFrame:
@@ -81,13 +85,13 @@ class Sales(ABC):
         # single row in the join. Finer groups repeat too rarely to pay for a second aggregation.
         by_key = len(keys) == 1 and all(name in _KEY_OF for name in attributes)
         sales = self._sales([], joined_later=keys) if by_key else self._sales(keys)
-        sales = sales.selectExpr("*", *_CALENDAR)
         if where is not None:
             sales = sales.where(where)
         if not by_key:
-            return _aggregate(sales, attributes)
-        subtotals = _aggregate(sales, keys).join(self._dimension(*keys), keys)
-        return _aggregate(subtotals, attributes, from_subtotals=True)
+            return _aggregate(sales, attributes, self._holds_subtotals)
+        subtotals = _aggregate(sales, keys, self._holds_subtotals)
+        described = subtotals.join(self._dimension(*keys), keys)
+        return _aggregate(described, attributes, from_subtotals=True)
 
     def of_product(self, product_name: str) -> Column:
         """The condition that a sale is of a product with exactly this name."""
@@ -104,7 +108,7 @@ class Sales(ABC):
 
     @abstractmethod
     def _sales(self, keys: Sequence[str], joined_later: Sequence[str] = ()) -> DataFrame:
-        """Sales with their keys, order and date, and with the attributes of the given ``keys``.
+        """Sales with their keys, order and period, and with the attributes of the given ``keys``.
 
         ``joined_later`` names the keys on which the caller will join the dimension itself.
         """
@@ -117,6 +121,10 @@ class Sales(ABC):
 class WarehouseSales(Sales):
     """Sales from the star schema of a store's snapshot. Use this for repeated reporting."""
 
+    def summarized(self, grain: Sequence[str]) -> Sales:
+        """The sales summed once by some keys and calendar attributes, for many ``totals``."""
+        return _Summary(self.tables, materialized(self.totals(*grain)))
+
     def order_years(self) -> DataFrame:
         return self.tables["dim_date"].select("year")
 
@@ -124,8 +132,7 @@ class WarehouseSales(Sales):
         return self.tables["invoices"].selectExpr("total_amount AS amount")
 
     def _sales(self, keys: Sequence[str], joined_later: Sequence[str] = ()) -> DataFrame:
-        columns = {"order_id": F.expr("order_id_source"), "full_date": date_of_key("date_key")}
-        sales = self.tables["fact_sales"].withColumns(columns)
+        sales = self._fact()
         for key in keys:
             sales = sales.join(self._dimension(key), key)
         return sales
@@ -137,6 +144,23 @@ class WarehouseSales(Sales):
             return self.tables["dim_customer"].selectExpr(key, *_CUSTOMER)
         return self.tables["dim_location"].selectExpr(key, *_PLACE)
 
+    def _fact(self) -> DataFrame:
+        dated = self.tables["fact_sales"].withColumn("full_date", date_of_key("date_key"))
+        return dated.selectExpr("*", "order_id_source AS order_id", *_CALENDAR)
+
+
+class _Summary(WarehouseSales):
+    """A warehouse with subtotals in place of its fact."""
+
+    _holds_subtotals = True
+
+    def __init__(self, tables: Frames, subtotals: DataFrame):
+        super().__init__(tables)
+        self._subtotals = subtotals
+
+    def _fact(self) -> DataFrame:
+        return self._subtotals
+
 
 class OperationalSales(Sales):
     """Sales from customers, products, orders and order_details, with ids standing in for keys.
@@ -164,7 +188,7 @@ class OperationalSales(Sales):
         if {*keys, *joined_later}.isdisjoint(_BUYER_KEYS):
             is_buyer = F.expr("customer_key = customer_id")
             orders = orders.join(self.tables["customers"], is_buyer, "left_semi")
-        sales = lines.join(orders, "order_id")
+        sales = lines.join(orders, "order_id").selectExpr("*", *_CALENDAR)
         if "product_key" in joined_later:
             return sales
         return sales.join(self._dimension("product_key"), "product_key")
@@ -181,7 +205,7 @@ def _dimension_keys(attributes: Sequence[str]) -> list[str]:
     return list(dict.fromkeys(_KEY_OF[name] for name in attributes if name in _KEY_OF))
 
 
-def _aggregate(rows: DataFrame, by: Sequence[str], from_subtotals: bool = False) -> DataFrame:
+def _aggregate(rows: DataFrame, by: Sequence[str], from_subtotals: bool) -> DataFrame:
     measures = (
         F.expr(f"{over_subtotals if from_subtotals else over_sales} AS {name}")
         for name, (over_sales, over_subtotals) in _MEASURES.items()

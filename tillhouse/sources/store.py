@@ -18,7 +18,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from typing import TypedDict
 from urllib.parse import quote, unquote, urlparse
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import ConcurrentWriteError, MissingTablesError
@@ -183,18 +183,19 @@ class Draft(Snapshot):
             self.replace(name, rows)
         return self._read(name, self._entries[name]["paths"][-1:])
 
-    def upsert(self, name: str, rows: DataFrame, key: str) -> None:
+    def upsert(self, name: str, rows: DataFrame, key: str, within: Column | str = "true") -> None:
         """Put rows in place of the stored rows with the same key, and add the others.
 
-        Only files that hold one of the keys are rewritten. The rows are read three times, so
-        pass rows that are already computed.
+        Only files that hold one of the keys are rewritten, and a condition that all those keys
+        meet narrows the search for them. The rows are read three times, so compute them first.
         """
         files = [unquote(uri) for uri in file_uris(self[name])] if name in self else []
         if not files:
             self.append(name, rows)
             return
         keys = rows.select(key)
-        holders = self[name].select(key, "_metadata.file_name").join(keys, key, "left_semi")
+        candidates = self[name].select(key, "_metadata.file_name").where(within)
+        holders = candidates.join(keys, key, "left_semi")
         touched = {unquote(row.file_name) for row in holders.drop(key).distinct().collect()}
         rewritten = [file for file in files if posixpath.basename(file) in touched]
         kept = [file for file in files if posixpath.basename(file) not in touched]

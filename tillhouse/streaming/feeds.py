@@ -1,6 +1,6 @@
 """Streaming jobs over raw feeds. Their results do not depend on batches or on arrival order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,7 +12,7 @@ from tillhouse.feeds.loading import (
     latest_versions,
     versions,
 )
-from tillhouse.operators.frames import measured, union_all
+from tillhouse.operators.frames import key_range, measured, union_all
 from tillhouse.operators.numbering import greatest_key, with_consecutive_keys
 from tillhouse.schema import DIM_CUSTOMER, FEEDS
 from tillhouse.scratch import checkpointed
@@ -65,14 +65,17 @@ def match_lines_with_orders(
     def stage(batch: DataFrame, draft: Draft) -> None:
         batch = checkpointed(batch)
 
-        def keep(table: str) -> DataFrame:
+        def keep(table: str) -> tuple[DataFrame, Column]:
             text = batch.where(f"{table} IS NOT NULL").select(f"{table}.*")
-            return draft.append(table, convert(text, inputs[table][1]).drop(UNFIT))
+            new = draft.append(table, convert(text, inputs[table][1]))
+            return new, key_range(new, "order_id")
 
         earlier_lines = draft[ARRIVED_LINES]
-        new = concurrently(store.spark, keep, inputs)
-        of_new_lines = _pairs(new[ARRIVED_LINES], draft[ARRIVED_ORDERS])
-        draft.append(MATCHED_LINES, of_new_lines.union(_pairs(earlier_lines, new[ARRIVED_ORDERS])))
+        kept = concurrently(store.spark, keep, inputs)
+        (lines, near_lines), (orders, near_orders) = kept[ARRIVED_LINES], kept[ARRIVED_ORDERS]
+        of_new_lines = lines.join(draft[ARRIVED_ORDERS].where(near_lines), "order_id")
+        of_new_orders = earlier_lines.where(near_orders).join(orders, "order_id")
+        draft.append(MATCHED_LINES, of_new_lines.union(of_new_orders))
 
     return publish_batches(first_arrivals(arrivals), store, MATCHED_LINES, stage, options)
 
@@ -114,7 +117,3 @@ def upsert_customers(
         concurrently(store.spark, lambda table: draft.upsert(table, *changes[table]), changes)
 
     return publish_batches(versions(raw_customers, feed), store, DIM_CUSTOMER.name, stage, options)
-
-
-def _pairs(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    return lines.join(orders.drop("status"), "order_id")

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.operators.frames import key_range
+from tillhouse.plans.restate import stage_invoice_changes
 from tillhouse.reports.periods import sales_by_day
 from tillhouse.reports.sales import OperationalSales
 from tillhouse.schema import INVOICES, MONEY_TOTAL
 from tillhouse.sources.store import Draft, Store
 from tillhouse.streaming.batches import StreamOptions, publish_batches
-from tillhouse.warehouse.invoices import restate_invoices
 
 DAILY_SALES = "sales_by_day"
 
@@ -25,8 +26,7 @@ def maintain_invoices(
     store.create_missing({INVOICES.name: INVOICES.ddl})
 
     def stage(batch: DataFrame, draft: Draft) -> None:
-        changed = restate_invoices(draft[INVOICES.name], draft["orders"], batch)
-        draft.upsert(INVOICES.name, changed, "order_id")
+        stage_invoice_changes(draft, batch)
 
     return publish_batches(lines, store, INVOICES.name, stage, options)
 
@@ -39,8 +39,13 @@ def maintain_daily_sales(
     store.create_missing({DAILY_SALES: schema})
 
     def stage(batch: DataFrame, draft: Draft) -> None:
-        parents = {name: draft[name] for name in ("customers", "products", "orders")}
-        days = sales_by_day(OperationalSales({**parents, "order_details": batch}))
+        tables = {
+            "customers": draft["customers"],
+            "products": draft["products"],
+            "orders": draft["orders"].where(key_range(batch, "order_id")),
+            "order_details": batch,
+        }
+        days = sales_by_day(OperationalSales(tables))
         by_day = days.unionByName(draft[DAILY_SALES]).groupBy("full_date")
         totals = by_day.agg(
             F.expr("sum(total_transacciones) AS total_transacciones"),

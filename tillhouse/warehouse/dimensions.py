@@ -1,12 +1,12 @@
 """The five dimensions. They keep no history, lose no row and never change a key once given."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.dates import date_key
-from tillhouse.operators.frames import labelled_union
+from tillhouse.operators.frames import Frames, labelled_union
 from tillhouse.operators.merge import first_per_key, insert_missing, upsert, upsert_preview
 
 
@@ -95,7 +95,7 @@ DIMENSIONS = {
 }
 
 
-def pending_changes(tables: Mapping[str, DataFrame]) -> DataFrame:
+def pending_changes(tables: Frames) -> DataFrame:
     """The customer and product rows that a refresh would insert or overwrite, or find stale."""
     customers = customer_members(tables["customers"])
     products = product_members(tables["products"])

@@ -8,13 +8,11 @@ In place of indexes, each access path has a level of the layout:
     customer    within a file, rows sorted by customer, so pages can be skipped; a bloom filter
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_key
-from tillhouse.operators.frames import measured
+from tillhouse.operators.frames import Frames, measured
 from tillhouse.operators.numbering import greatest_key, with_consecutive_keys, with_distinct_keys
 from tillhouse.schema import FACT_SALES, MONEY
 from tillhouse.sources.store import Snapshot
@@ -29,14 +27,14 @@ _PLACE = ("coalesce(city, '') AS city", "coalesce(country, '') AS country")
 _FILE_ORDER = (*FACT_SALES.partitions, "month_key", "customer_key", "order_detail_id")
 
 
-def rebuilt_fact(tables: Mapping[str, DataFrame], source_type: str = "CSV") -> DataFrame:
+def rebuilt_fact(tables: Frames, source_type: str = "CSV") -> DataFrame:
     """The whole fact, from the operational tables and up-to-date dimensions."""
     sales = _keyed_sales(tables, tables["order_details"], source_type)
     return with_distinct_keys(_clustered(sales), FACT_SALES.key, _FILE_ORDER)
 
 
 def added_fact_rows(
-    tables: Mapping[str, DataFrame], new_lines: DataFrame, source_type: str = "CSV"
+    tables: Frames, new_lines: DataFrame, source_type: str = "CSV"
 ) -> DataFrame:
     """The fact rows of new lines, under keys that continue after the stored ones."""
     last_key = greatest_key(tables["fact_sales"], FACT_SALES.key)
@@ -68,7 +66,7 @@ def read_fact(
     return fact.selectExpr(*FACT_SALES.columns)
 
 
-def described_sales(tables: Mapping[str, DataFrame]) -> DataFrame:
+def described_sales(tables: Frames) -> DataFrame:
     """The fact with ids and names in place of its keys, for checking a load by eye."""
     return (
         tables["fact_sales"]
@@ -95,7 +93,7 @@ def described_sales(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _keyed_sales(tables: Mapping[str, DataFrame], lines: DataFrame, source_type: str) -> DataFrame:
+def _keyed_sales(tables: Frames, lines: DataFrame, source_type: str) -> DataFrame:
     """Sales with their dimension keys; none if no source has this type.
 
     Everything that an order determines is looked up per order, so the lines, by far the largest
@@ -124,7 +122,7 @@ def _keyed_sales(tables: Mapping[str, DataFrame], lines: DataFrame, source_type:
     )
 
 
-def _keyed_orders(tables: Mapping[str, DataFrame]) -> DataFrame:
+def _keyed_orders(tables: Frames) -> DataFrame:
     """Each order with its invoice, day, customer, and that customer's current place."""
     places = tables["dim_location"].where("coalesce(region, '') = ''")
     members = tables["dim_customer"].selectExpr("customer_id_source AS customer_id", "customer_key")

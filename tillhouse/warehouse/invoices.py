@@ -4,10 +4,10 @@ An invoice sums every line of its order, refunds included, so invoices can add u
 sales fact, which leaves refunds out.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.numbering import greatest_key, with_consecutive_keys
+from tillhouse.operators.numbering import with_consecutive_keys
 from tillhouse.schema import MONEY
 
 
@@ -24,15 +24,16 @@ def derive_invoices(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return with_consecutive_keys(invoice_totals(orders, lines), "invoice_id", ["order_id"])
 
 
-def restate_invoices(invoices: DataFrame, orders: DataFrame, new_lines: DataFrame) -> DataFrame:
+def restate_invoices(
+    invoices: DataFrame, orders: DataFrame, new_lines: DataFrame, last_id: Column | int
+) -> DataFrame:
     """The invoices that new lines change or create, each with its ``previous_amount``.
 
     A stored invoice keeps its id and grows by the new lines, so earlier lines are not read again.
-    The result is already computed.
+    New invoices get distinct ids above ``last_id``. The result is already computed.
     """
     stored = invoices.selectExpr("order_id", "invoice_id", "total_amount AS previous_amount")
     touched = invoice_totals(orders, new_lines).join(stored, "order_id", "left")
-    last_id = greatest_key(invoices, "invoice_id")
     return with_consecutive_keys(touched, "spare_id", after=last_id).selectExpr(
         "coalesce(invoice_id, spare_id) AS invoice_id",
         "order_id",

@@ -24,6 +24,7 @@ from tillhouse.feeds import queries, sql
         queries.check_value_rules,
         queries.check_types_and_widths,
         queries.quarantine_rows,
+        queries.blocked_amounts_by_fault,
     ],
 )
 def test_query_matches_sql(spark, data_dir, query):

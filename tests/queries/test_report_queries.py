@@ -26,6 +26,7 @@ STANDARD = business_reports()
 FURTHER = {
     report.__name__: report
     for report in (
+        overview.revenue_by_order_status,
         products.best_seller_seasonality,
         products.stock_rotation,
         categories.category_same_month_last_year,

@@ -116,3 +116,10 @@ def test_forecast_does_not_see_the_held_out_months(spark, sample_data, first_day
     )
     assert plain.where("forecast_units IS NULL").isEmpty()
     assert_same_rows(altered, plain)
+
+
+def test_forecast_is_zero_when_all_history_is_ancient(spark, awkward_dir):
+    tables = Dataset(spark, awkward_dir).tables()
+    tables["orders"] = tables["orders"].where("year(order_date) IN (1500, 2026)")
+    forecast = backtest_demand(OperationalSales(tables))
+    assert [row.forecast_units for row in forecast.collect()] == [0] * 6

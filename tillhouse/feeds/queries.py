@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.feeds import checks, loading, values
+from tillhouse.feeds import checks, impact, loading, values
 from tillhouse.feeds.screening import QUARANTINE, screen
 from tillhouse.operators.frames import labelled_union
 from tillhouse.schema import FEEDS
@@ -110,6 +110,11 @@ def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("feed", "reason", "customer_id", "product_id", "order_id")
 
 
+def blocked_amounts_by_fault(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The faulty customers, products and orders, ranked by the amount that each keeps out."""
+    return impact.blocked_amounts(screen(Dataset(spark, data_dir).feeds(), read_once=True))
+
+
 def _loaded(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     return loading.load(Dataset(spark, data_dir).feed(feed), FEEDS[feed])
 

@@ -242,3 +242,25 @@ QUARANTINE_ROWS = f"""
           UNION ALL BY NAME SELECT 'orders' AS feed, * FROM judged_orders
           UNION ALL BY NAME SELECT 'order_details' AS feed, * FROM judged_order_details)
     WHERE reason NOTNULL"""
+
+BLOCKED_AMOUNTS_BY_FAULT = f"""
+    WITH {ACCEPTED_FEEDS},
+    orphans AS (FROM judged_order_details WHERE reason = 'orphan'),
+    stranded AS (FROM judged_orders WHERE reason = 'orphan'),
+    blocked AS (
+        SELECT 'products' AS feed, product_id AS key_value, total_price
+        FROM orphans ANTI JOIN products USING (product_id)
+        UNION ALL SELECT 'orders', order_id, total_price
+        FROM orphans SEMI JOIN products USING (product_id) ANTI JOIN stranded USING (order_id)
+        UNION ALL SELECT 'customers', customer_id, total_price
+        FROM orphans SEMI JOIN products USING (product_id) JOIN stranded USING (order_id)),
+    claims AS (
+        SELECT 'products' AS feed, product_id AS key_value, findings FROM loaded_products
+        UNION ALL SELECT 'orders', order_id, findings FROM loaded_orders
+        UNION ALL SELECT 'customers', customer_id, findings FROM loaded_customers)
+    SELECT feed, key_value,
+           (SELECT CASE WHEN count(*) = 0 THEN 'missing' WHEN max(len(findings)) > 0 THEN 'type'
+                        ELSE 'key' END
+            FROM claims c WHERE c.feed = b.feed AND c.key_value = b.key_value) AS fault,
+           count(*) AS line_count, sum(total_price)::DECIMAL(28,2) AS amount
+    FROM blocked b GROUP BY feed, key_value ORDER BY amount DESC, feed, key_value"""

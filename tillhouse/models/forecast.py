@@ -16,6 +16,9 @@ from tillhouse.scratch import checkpointed
 # The expected past units at which a category's own season and the shop's weigh the same.
 _EVEN_WEIGHT_UNITS = 300
 
+# Older years say little about the next one, and a single back-dated order would tilt the trend.
+_TEACHING_YEARS = 5
+
 
 def backtest_demand(sales: Sales, months: int = 6) -> DataFrame:
     """Forecast the last ``months`` (1 to 12) with sales from the earlier ones only.
@@ -33,7 +36,7 @@ def backtest_demand(sales: Sales, months: int = 6) -> DataFrame:
     first, last = monthly.selectExpr("nvl(min(period), 0)", "nvl(max(period), 0)").first()
     start = last - months + 1
     # The very first month is probably incomplete, so it does not count towards a whole year.
-    years = max(1, (start - first - 1) // 12)
+    years = max(1, min((start - first - 1) // 12, _TEACHING_YEARS))
     monthly = monthly.selectExpr(
         "*", f"period - {start} AS ahead", f"ahead BETWEEN {-12 * years} AND -1 AS teaches"
     )
@@ -82,7 +85,7 @@ def _forecast(shop: Row) -> Column:
     trust = expected / (expected + _EVEN_WEIGHT_UNITS)
     blended = trust * F.col("season_units")[ahead] + (1 - trust) * expected
     seasonal_share = F.try_divide(blended, F.lit(shop.season_level)[ahead])
-    return F.round(shop.next_level * F.coalesce(seasonal_share, usual_share), 3)
+    return F.round(shop.next_level * F.coalesce(seasonal_share, usual_share, F.lit(0)), 3)
 
 
 def _per_month(value: str, month: str, months: int) -> Column:

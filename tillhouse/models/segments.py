@@ -22,10 +22,13 @@ _FEATURES = ("-unix_date(last_sale_date)", "ln(purchases)", "ln(1 + revenue)")
 # Sums of this type are exact, and so the same in whatever order the rows are added.
 _EXACT = "decimal(17,9)"
 
-# Cells are an eighth of a standard deviation wide at the mean and widen outwards. There are at
-# most 49 per feature, so at most 49^3 = 117,649 are collected, however many customers there are.
-_CELLS_PER_UNIT = 8
-_OUTERMOST_CELL = 24
+# Cells are a quarter of a standard deviation wide at the mean and widen outwards. There are at
+# most 25 per feature, so at most 25^3 = 15,625 are collected, however many customers there are.
+_CELLS_PER_UNIT = 4
+_OUTERMOST_CELL = 12
+
+# Up to so many different points, each is a cell of its own, as close ones may belong apart.
+_FEW_POINTS = 500
 
 _RESTARTS = 16
 _MAX_ITERATIONS = 100
@@ -42,16 +45,18 @@ def customer_segments(sales: Sales, segments: int = 4) -> DataFrame:
             "customer_id", "last_sale_date", "line_count AS purchases", "revenue"
         )
     )
-    scores = _standard_scores(buyers)
-    centres = fit_centres(*_grid_cells(buyers, scores), segments)
+    scores, distinct_points = _standard_scores(buyers)
+    cell = scores if distinct_points <= _FEW_POINTS else list(map(_grid_position, scores))
+    centres = fit_centres(*_cells(buyers, cell, scores), segments)
     clustered = buyers.withColumn("cluster", _nearest(scores, centres))
 
-    clusters = clustered.groupBy("cluster").agg(F.avg("revenue"), F.max("last_sale_date")).collect()
+    measures = (F.avg("revenue"), F.unix_date(F.max("last_sale_date")))
+    clusters = clustered.groupBy("cluster").agg(*measures).collect()
     ranking = [cluster for cluster, _, _ in sorted(clusters, key=lambda row: (-row[1], row[0]))]
-    latest_sale = max((day for _, _, day in clusters), default=None)
+    latest_day = max((day for _, _, day in clusters), default=0)
     return clustered.select(
         "customer_id",
-        F.datediff(F.lit(latest_sale), "last_sale_date").alias("recency_days"),
+        (latest_day - F.unix_date("last_sale_date")).alias("recency_days"),
         "purchases",
         "revenue",
         F.array_position(F.lit(ranking), F.col("cluster")).cast("int").alias("segment_no"),
@@ -70,23 +75,27 @@ def fit_centres(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndarr
     return min(runs, key=lambda run: run[0])[1]
 
 
-def _standard_scores(buyers: DataFrame) -> list[str]:
-    """Each feature as a SQL expression with mean 0 and variance 1, or 0 if it is constant."""
+def _standard_scores(buyers: DataFrame) -> tuple[list[str], int]:
+    """SQL for each feature at mean 0 and variance 1, and about how many different points exist."""
     values = [f"CAST({feature} AS {_EXACT})" for feature in _FEATURES]
+    counts = ("count(*)", "approx_count_distinct(xxhash64(last_sale_date, purchases, revenue))")
     sums = (f"struct(sum({value}), sum({value} * {value}))" for value in values)
-    size, *moments = buyers.selectExpr("count(*)", *sums).first()
+    size, distinct_points, *moments = buyers.selectExpr(*counts, *sums).first()
     scores = []
     for value, (total, squares) in zip(values, moments):
         mean = Fraction(total) / size if size else 0
         variance = Fraction(squares) / size - mean**2 if size else 0
         scores.append(f"({value} - {float(mean)}D) / {sqrt(variance)}D" if variance else "0D")
-    return scores
+    return scores, distinct_points
+
+
+def _grid_position(score: str) -> str:
+    steps = f"rint(asinh({score}) * {_CELLS_PER_UNIT})"
+    return f"int(greatest(-{_OUTERMOST_CELL}, least({_OUTERMOST_CELL}, {steps})))"
 
 
-def _grid_cells(buyers: DataFrame, scores: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def _cells(buyers: DataFrame, cell: list[str], scores: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The mean point and the number of customers of each occupied cell, in a fixed order."""
-    steps = (f"rint(asinh({score}) * {_CELLS_PER_UNIT})" for score in scores)
-    cell = (f"int(greatest(-{_OUTERMOST_CELL}, least({_OUTERMOST_CELL}, {s})))" for s in steps)
     measures = ("count(*)", *(f"double(avg(CAST({score} AS {_EXACT})))" for score in scores))
     cells = buyers.groupBy(*map(F.expr, cell)).agg(*map(F.expr, measures)).collect()
     table = np.array([row[len(scores) :] for row in sorted(cells)]).reshape(-1, len(measures))

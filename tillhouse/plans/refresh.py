@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Iterable
 
-from tillhouse.schema import OPERATIONAL_TABLES, TABLES, WAREHOUSE_TABLES
+from tillhouse.schema import TABLES
 from tillhouse.session import concurrently
 from tillhouse.sources.store import Draft, Snapshot, Store
 from tillhouse.warehouse.dimensions import DIMENSIONS
@@ -36,30 +36,26 @@ def merge_dimension(store: Store, name: str) -> Snapshot:
 def refresh_warehouse(store: Store, *, reinvoice: bool = False) -> int:
     """Merge the five dimensions and rebuild the fact as one change; return the fact's row count.
 
-    With ``reinvoice`` the invoices are derived anew in the same change. Raises
-    ``MissingTablesError`` if the store lacks a table.
+    With ``reinvoice`` the invoices are derived anew in the same change. An empty source registry
+    is filled first, since every sale needs a source. Raises ``MissingTablesError`` if the store
+    lacks a table.
     """
     draft = store.draft()
-    draft.require([*WAREHOUSE_TABLES, *OPERATIONAL_TABLES])
+    draft.require(TABLES)
+    if draft["data_sources"].isEmpty():
+        draft.replace("data_sources", source_rows(draft["data_sources"]))
     stage_warehouse(draft, reinvoice=reinvoice)
     return report_rows(draft.publish(), ["fact_sales"])["fact_sales"]
 
 
-def stage_sources(draft: Draft) -> None:
-    """Add the three kinds of source to the draft's registry."""
-    draft.append("data_sources", source_rows(draft["data_sources"]))
-
-
 def stage_invoices(draft: Draft) -> None:
     """Replace the draft's invoices."""
     draft.replace("invoices", derive_invoices(draft["orders"], draft["order_details"]))
 
 
 def stage_dimension(draft: Draft, name: str) -> None:
-    """Merge one dimension of the draft. A registry that was never written is filled first."""
+    """Merge its operational table into one dimension of the draft."""
     source, merge = DIMENSIONS[name]
-    if source == "data_sources" and not draft[source].inputFiles():
-        stage_sources(draft)
     draft.replace(name, merge(draft[name], draft[source]))
 
 

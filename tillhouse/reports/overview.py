@@ -1,9 +1,9 @@
 """Headline figures, and the listings that are used to check a load."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import ratio
+from tillhouse.functions.numbers import percentage, ratio
 from tillhouse.operators.frames import Frames
 from tillhouse.reports.sales import Sales
 from tillhouse.schema import MONEY_TOTAL
@@ -26,6 +26,25 @@ def total_invoiced(sales: Sales) -> DataFrame:
     return sales.invoiced_amounts().selectExpr("sum(amount) AS total_ventas_facturadas")
 
 
+def revenue_by_order_status(sales: Sales) -> DataFrame:
+    """How much of each year's revenue belongs to orders of each status.
+
+    All other reports count every order, so this shows what cancelled and returned ones add to
+    them. Statuses are trimmed and in lower case; an empty one is null.
+    """
+    status = "nullif(lower(trim(status)), '') AS status"
+    statuses = sales.tables["orders"].selectExpr("order_id", status)
+    of_year = F.sum("revenue").over(Window.partitionBy("year"))
+    return (
+        sales.totals("order_id", "year")
+        .join(statuses, "order_id")
+        .groupBy("year", "status")
+        .agg(F.expr("count(*) AS order_count"), F.sum("revenue").cast(MONEY_TOTAL).alias("revenue"))
+        .withColumn("share_pct", percentage(F.col("revenue"), of_year))
+        .orderBy("year", "status")
+    )
+
+
 def sales_detail(tables: Frames) -> DataFrame:
     """Every order line, refunds too, with its customer, product, date and status."""
     orders = tables["orders"].join(tables["customers"], "customer_id")

@@ -30,6 +30,11 @@ def total_invoiced(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview.total_invoiced(OperationalSales(tables))
 
 
+def revenue_by_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each year's revenue belongs to orders of each status."""
+    return overview.revenue_by_order_status(folder_sales(spark, data_dir))
+
+
 def sales_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions and revenue per day."""
     return periods.sales_by_day(folder_sales(spark, data_dir))

@@ -49,6 +49,12 @@ TOTAL_INVOICED = f"""
     SELECT {_REVENUE} AS total_ventas_facturadas
     FROM db_order_details JOIN db_orders USING (order_id)"""
 
+REVENUE_BY_ORDER_STATUS = f"""{_WITH_SALES}
+    SELECT *, {_ratio("100 * revenue", "sum(revenue) OVER (PARTITION BY year)")} AS share_pct
+    FROM (SELECT year, nullif(lower(trim(o.status, ' ')), '') AS status,
+                 count(DISTINCT order_id) AS order_count, {_REVENUE} AS revenue
+          FROM sales JOIN orders o USING (order_id) GROUP BY 1, 2)"""
+
 SALES_BY_DAY = f"""{_WITH_SALES}
     SELECT order_date AS full_date, count(*) AS total_transacciones, {_REVENUE} AS total_ventas
     FROM sales GROUP BY ALL ORDER BY full_date"""

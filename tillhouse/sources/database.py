@@ -50,10 +50,11 @@ class Database:
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
         """A throwaway Derby database inside the session's own process, for trials in local mode."""
-        location = urlparse(scratch_path(spark, "database"))
-        if not runs_in_one_process(spark) or location.scheme != "file":
+        if not runs_in_one_process(spark):
             raise TillhouseError(f"name a database that executors reach in {SETTINGS_PREFIX}url")
-        database = cls(spark, f"jdbc:derby:{location.path};create=true")
+        location = urlparse(scratch_path(spark, "database"))
+        medium = "directory" if location.scheme == "file" else "memory"
+        database = cls(spark, f"jdbc:derby:{medium}:{location.path};create=true")
         settings = _THROWAWAY_SETTINGS | {"derby.stream.error.file": f"{location.path}.log"}
         with _system_properties(spark, settings), database._connection():
             return database

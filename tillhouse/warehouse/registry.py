@@ -18,5 +18,5 @@ SOURCES = (
 def source_rows(stored: DataFrame) -> DataFrame:
     """The registry rows that a load adds, under ids that continue after the stored ones."""
     rows = [(number, *source) for number, source in enumerate(SOURCES, 1)]
-    sources = local_frame(stored.sparkSession, rows, DATA_SOURCES.ddl).coalesce(1)
+    sources = local_frame(stored.sparkSession, rows, DATA_SOURCES.ddl)
     return sources.withColumn("source_id", F.col("source_id") + greatest_key(stored, "source_id"))

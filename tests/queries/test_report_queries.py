@@ -19,7 +19,7 @@ from tillhouse.reports import (
 )
 from tillhouse.reports.catalog import business_reports
 from tillhouse.reports.sales import WarehouseSales
-from tillhouse.sources.dataset import SHOP_TABLES, Dataset
+from tillhouse.sources.data_folder import SHOP_TABLES, DataFolder
 from tillhouse.sources.store import Store
 
 STANDARD = business_reports()
@@ -40,7 +40,7 @@ OF_TABLES = ["sales_detail", "invoice_reconciliation", "feeds_to_monthly_growth"
 
 @pytest.fixture(scope="module")
 def warehouse(spark, awkward_dir):
-    store = Dataset(spark, awkward_dir).scratch_store(*SHOP_TABLES)
+    store = DataFolder(spark, awkward_dir).scratch_store(*SHOP_TABLES)
     create_tables(store)
     refresh_warehouse(store, reinvoice=True)
     return store.snapshot()

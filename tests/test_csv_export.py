@@ -2,7 +2,7 @@
 
 import csv
 import io
-from pathlib import PurePosixPath
+from pathlib import Path
 
 import pytest
 
@@ -68,7 +68,7 @@ def test_files_read_in_blocks_hold_the_same_records_as_files_read_whole(spark, t
         records = list(filter(None, csv.reader(io.StringIO(text + "\nend", newline=""))))
         return [(number, *record) for record in records[1:-1]]
 
-    found = [closed_records(int(PurePosixPath(path).stem), text) for path, text in pieces.collect()]
+    found = [closed_records(int(Path(name).stem), text) for _, name, text in pieces.collect()]
     expected = [closed_records(number, text) for number, text in enumerate(texts)]
     assert max(map(len, found)) == 3
     assert_same_rows(sum(found, []), sum(expected, []))

@@ -266,7 +266,9 @@ def test_the_command_line_runs_a_store_through_its_life(spark, export, store, tm
 
     assert "has no table" in run("refresh-warehouse", status=1)
     assert json.loads(run("create"))["created"] == list(TABLES)
-    run("append", "--export", export)
+    assert json.loads(run("append", "--export", export, "--run-id", "a"))["rejected"]["orders"] == 0
+    assert "already been applied" in run("append", "--export", export, "--run-id", "a", status=1)
+    assert store.snapshot().row_counts(TABLES) == ROW_COUNTS
     again = json.loads(run("append", "--export", export))
     assert again["rejected"] == {"customers": 4, "products": 4, "orders": 6, "order_details": 0}
     assert json.loads(run("refresh-warehouse")) == {"fact_sales": 12}

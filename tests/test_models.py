@@ -12,7 +12,7 @@ from tillhouse.models import queries, sql
 from tillhouse.models.forecast import backtest_demand
 from tillhouse.models.segments import customer_segments, fit_centres
 from tillhouse.reports.sales import OperationalSales
-from tillhouse.sources.dataset import Dataset
+from tillhouse.sources.data_folder import DataFolder
 
 
 def spread(points, labels):
@@ -69,12 +69,12 @@ def test_segments_are_tight_ordered_and_repeatable(spark, sample_data, awkward_d
     means = [revenue[labels == number].mean() for number in (1, 2, 3, 4)]
     assert means == sorted(means, reverse=True)
 
-    shuffled = {name: t.repartition(5) for name, t in Dataset(spark, data_dir).tables().items()}
+    shuffled = {name: t.repartition(5) for name, t in DataFolder(spark, data_dir).tables().items()}
     assert_same_rows(customer_segments(OperationalSales(shuffled)), rows)
 
 
 def test_a_single_buyer_is_segment_one(spark, awkward_dir):
-    tables = Dataset(spark, awkward_dir).tables()
+    tables = DataFolder(spark, awkward_dir).tables()
     tables["customers"] = tables["customers"].where("customer_id = 0")
     assert_same_rows(customer_segments(OperationalSales(tables)), [(0, 0, 1, 0, 1)])
 
@@ -104,7 +104,7 @@ def test_forecast_beats_the_mean_of_the_last_year(spark, sample_data, size, allo
 
 @pytest.mark.parametrize("first_day", ["2000-01-01", "2025-11-01"])
 def test_forecast_does_not_see_the_held_out_months(spark, sample_data, first_day):
-    tables = Dataset(spark, str(sample_data / "sf0.001")).tables()
+    tables = DataFolder(spark, str(sample_data / "sf0.001")).tables()
     tables["orders"] = tables["orders"].where(F.col("order_date") >= first_day)
     latest_orders = tables["orders"].where("year(order_date) = 2026").select("order_id")
     held_out = F.col("order_id").isin(latest_orders)
@@ -119,7 +119,7 @@ def test_forecast_does_not_see_the_held_out_months(spark, sample_data, first_day
 
 
 def test_forecast_is_zero_when_all_history_is_ancient(spark, awkward_dir):
-    tables = Dataset(spark, awkward_dir).tables()
+    tables = DataFolder(spark, awkward_dir).tables()
     tables["orders"] = tables["orders"].where("year(order_date) IN (1500, 2026)")
     forecast = backtest_demand(OperationalSales(tables))
     assert [row.forecast_units for row in forecast.collect()] == [0] * 6

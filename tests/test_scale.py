@@ -87,15 +87,22 @@ def scanned_rows(rows):
         (customers.top_customer_share, {"customer", "order", "product"}),
         (customers.customer_revenue, {"order", "product"}),
         (summaries.sales_by_product_customer_month, {"customer", "order", "product"}),
-        (summaries.period_place_subtotals, {"location", "order", "product"}),
+        (summaries.period_place_subtotals, {"location", "product"}),
     ],
 )
 def test_reports_split_every_join_that_meets_a_hot_key(skewed, large_tables, report, hot_joins):
     assert split_joins(report(OperationalSales(skewed))) == hot_joins
 
 
-def test_the_fact_build_splits_every_hot_join(skewed, large_tables):
-    assert split_joins(rebuilt_fact(skewed)) >= {"customer", "order", "product"}
+@pytest.mark.parametrize("small", [(), ("dim_location", "dim_date")])
+def test_the_fact_build_splits_every_hot_join(skewed, large_tables, small):
+    tables = {**skewed, **{name: skewed[name].hint("broadcast") for name in small}}
+    assert split_joins(rebuilt_fact(tables)) >= {"customer", "order", "product"}
+
+
+def test_a_huge_order_is_summed_before_it_is_joined(skewed, large_tables):
+    plan = final_plan(OperationalSales(skewed).orders("city"))
+    assert plan.index("Join [order_id") < plan.index("HashAggregate(keys=[order_id")
 
 
 def test_a_join_with_an_aggregate_is_split_only_behind_the_boundary(skewed, large_tables):

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_same_rows, rows_of
 from tillhouse.operators.frames import local_frame
-from tillhouse.schema import DIM_CUSTOMER, FEEDS, ORDER_DETAILS, TABLES
+from tillhouse.schema import FEEDS, ORDER_DETAILS, TABLES
 from tillhouse.sources.store import Draft
 from tillhouse.streaming import feeds, sales
 from tillhouse.streaming.batches import StreamOptions, landed_files
@@ -112,7 +112,6 @@ def test_an_older_customer_row_does_not_win_by_arriving_later(
 ):
     schema = text_schema("customers", "received_at timestamp_ntz")
     customers = Landing(spark, tmp_path / "customers", schema)
-    store.create_missing({DIM_CUSTOMER.name: DIM_CUSTOMER.ddl})
 
     def version(customer_id, email, day):
         return (customer_id, "Ana", "Ruiz", email, None, None, None, datetime(2026, 1, day))

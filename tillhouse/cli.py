@@ -26,7 +26,7 @@ _OPTIONS = {
     "export": {"required": True, "help": "folder of the CSV export"},
     "output": {"required": True, "help": "location for the reports"},
     "quarantine": {"action": "store_true", "help": "set bad rows aside instead of failing"},
-    "run_id": {"help": "name under which a stopped run can be resumed"},
+    "run_id": {"help": "name of the run, so that a retry does not repeat finished work"},
     "reinvoice": {"action": "store_true", "help": "derive the invoices anew as well"},
     "name": {"required": True, "choices": sorted(business_reports()), "metavar": "REPORT"},
     "product": {"default": DEFAULT_PRODUCT, "help": "the product of product_demand"},
@@ -52,16 +52,17 @@ def reload(
     return {"rows": result.row_counts, "rejected": result.rejected}
 
 
-def append(spark: SparkSession, export: str, store: str) -> dict:
-    """Add a further CSV export to the operational tables."""
-    result = load.append_delivery(read_feeds(export_files(spark, export)), Store(spark, store))
+def append(spark: SparkSession, export: str, store: str, run_id: str | None) -> dict:
+    """Add a further CSV export to the tables."""
+    feeds = read_feeds(export_files(spark, export))
+    result = load.append_delivery(feeds, Store(spark, store), run_id=run_id)
     return {"rows": result.row_counts, "rejected": result.rejected}
 
 
-def late_lines(spark: SparkSession, export: str, store: str) -> DataFrame:
+def late_lines(spark: SparkSession, export: str, store: str, run_id: str | None) -> DataFrame:
     """Apply the order lines of a CSV export to stored orders, invoices and sales."""
     lines = read_feeds(export_files(spark, export))["order_details"]
-    return apply_late_lines(lines, Store(spark, store))
+    return apply_late_lines(lines, Store(spark, store), run_id=run_id)
 
 
 def refresh_warehouse(spark: SparkSession, store: str, reinvoice: bool) -> dict:

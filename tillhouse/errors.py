@@ -24,7 +24,11 @@ class MalformedExportError(TillhouseError):
 
 
 class ConcurrentWriteError(TillhouseError):
-    """Another job published to the store while this one was preparing its change."""
+    """Another job changed a table while this one was preparing a change to it."""
+
+
+class AlreadyAppliedError(TillhouseError):
+    """A run that adds rows was started again after it had been published."""
 
 
 class LoadRefusedError(TillhouseError):

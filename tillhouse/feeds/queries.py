@@ -6,18 +6,18 @@ from tillhouse.feeds import checks, impact, loading, values
 from tillhouse.feeds.screening import QUARANTINE, screen
 from tillhouse.operators.frames import labelled_union
 from tillhouse.schema import FEEDS
-from tillhouse.sources.dataset import Dataset
+from tillhouse.sources.data_folder import DataFolder
 
 
 def clean_feed_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines as cleaned text, without incomplete and repeated rows."""
-    return loading.clean(Dataset(spark, data_dir).feed("order_details"), FEEDS["order_details"])
+    return loading.clean(DataFolder(spark, data_dir).feed("order_details"), FEEDS["order_details"])
 
 
 def normalize_money(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product price and line total that is a price, beside its exact amount."""
     columns = {"products": "price", "order_details": "total_price"}
-    feeds = Dataset(spark, data_dir).feeds(columns)
+    feeds = DataFolder(spark, data_dir).feeds(columns)
     texts = {name: raw.selectExpr(f"{columns[name]} AS raw_text") for name, raw in feeds.items()}
     return values.with_amounts(labelled_union(texts, "feed"), "raw_text", "amount")
 
@@ -54,56 +54,56 @@ def load_order_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_line_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded lines under consecutive, repeatable ids that continue after the stored ones."""
-    stored = Dataset(spark, data_dir).table("order_details")
+    stored = DataFolder(spark, data_dir).table("order_details")
     return loading.with_next_line_ids(_loaded(spark, data_dir, "order_details"), stored)
 
 
 def dedupe_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per customer id, the one received last."""
     feed = FEEDS["customers"]
-    versions = loading.versions(Dataset(spark, data_dir).feed(feed.name), feed)
+    versions = loading.versions(DataFolder(spark, data_dir).feed(feed.name), feed)
     return loading.latest_versions(versions, feed).drop(loading.RECEIVED_AT)
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed, the rows read, dropped at each stage, and loaded."""
-    return checks.audit(Dataset(spark, data_dir).feeds())
+    return checks.audit(DataFolder(spark, data_dir).feeds())
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The primary keys that more than one loaded row claims."""
     keyed = [name for name, feed in FEEDS.items() if feed.has_key]
-    return checks.key_conflicts(Dataset(spark, data_dir).feeds(keyed))
+    return checks.key_conflicts(DataFolder(spark, data_dir).feeds(keyed))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers, orders and products that loaded rows name but that were not loaded."""
-    return checks.orphans(Dataset(spark, data_dir).feeds())
+    return checks.orphans(DataFolder(spark, data_dir).feeds())
 
 
 def check_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of missing values in every required feed column."""
-    return checks.missing_required_values(Dataset(spark, data_dir).feeds())
+    return checks.missing_required_values(DataFolder(spark, data_dir).feeds())
 
 
 def check_value_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded lines with a quantity of zero or less, or a negative amount."""
-    return checks.broken_line_rules(Dataset(spark, data_dir).feed("order_details"))
+    return checks.broken_line_rules(DataFolder(spark, data_dir).feed("order_details"))
 
 
 def check_types_and_widths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed values that do not fit their column's type or width."""
-    return checks.unfit_values(Dataset(spark, data_dir).feeds())
+    return checks.unfit_values(DataFolder(spark, data_dir).feeds())
 
 
 def approx_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing values and the estimated distinct values of every feed column."""
-    return checks.profile(Dataset(spark, data_dir).feeds())
+    return checks.profile(DataFolder(spark, data_dir).feeds())
 
 
 def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the rejected rows in full to a quarantine table, and list their ids and reasons."""
-    data = Dataset(spark, data_dir)
+    data = DataFolder(spark, data_dir)
     draft = data.scratch_store().draft()
     draft.replace(QUARANTINE, screen(data.feeds(), read_once=True).rejected())
     stored = draft.publish()[QUARANTINE]
@@ -112,12 +112,13 @@ def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blocked_amounts_by_fault(spark: SparkSession, data_dir: str) -> DataFrame:
     """The faulty customers, products and orders, ranked by the amount that each keeps out."""
-    return impact.blocked_amounts(screen(Dataset(spark, data_dir).feeds(), read_once=True))
+    return impact.blocked_amounts(screen(DataFolder(spark, data_dir).feeds()))
 
 
 def _loaded(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    return loading.load(Dataset(spark, data_dir).feed(feed), FEEDS[feed])
+    return loading.load(DataFolder(spark, data_dir).feed(feed), FEEDS[feed])
 
 
 def _order_date_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Dataset(spark, data_dir).feed("orders").selectExpr("order_id", "order_date AS raw_text")
+    orders = DataFolder(spark, data_dir).feed("orders")
+    return orders.selectExpr("order_id", "order_date AS raw_text")

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models import duplicates, forecast, segments
 from tillhouse.reports.queries import folder_sales
-from tillhouse.sources.dataset import Dataset
+from tillhouse.sources.data_folder import DataFolder
 
 
 def duplicate_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer with the group of accounts that shared emails and phones tie it to."""
-    return duplicates.duplicate_groups(Dataset(spark, data_dir).table("customers"))
+    return duplicates.duplicate_groups(DataFolder(spark, data_dir).table("customers"))
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:

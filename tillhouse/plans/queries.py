@@ -17,7 +17,7 @@ from tillhouse.plans.restate import apply_late_lines
 from tillhouse.schema import MONEY, TABLES
 from tillhouse.scratch import scratch_path
 from tillhouse.sources.csv_export import read_feeds
-from tillhouse.sources.dataset import DIMENSION_TABLES, SHOP_TABLES, Dataset
+from tillhouse.sources.data_folder import DIMENSION_TABLES, SHOP_TABLES, DataFolder
 from tillhouse.sources.store import Snapshot, Store
 from tillhouse.warehouse.fact import described_sales, read_fact
 
@@ -30,7 +30,7 @@ _AMOUNT_COLUMNS = {
 
 def create_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete a store that holds only three dimensions, and describe its twelve tables."""
-    store = Dataset(spark, data_dir).scratch_store(*DIMENSION_TABLES)
+    store = DataFolder(spark, data_dir).scratch_store(*DIMENSION_TABLES)
     created = refresh.create_tables(store)
     snapshot = store.snapshot()
     rows = [
@@ -43,20 +43,20 @@ def create_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all tables from the archived CSV export, and list the stored sales."""
-    data = Dataset(spark, data_dir)
+    data = DataFolder(spark, data_dir)
     return described_sales(load.reload(read_feeds(data.csv_files()), data.scratch_store()).snapshot)
 
 
 def reload_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all tables from the delivery's acceptable rows, and list the stored sales."""
-    data = Dataset(spark, data_dir)
+    data = DataFolder(spark, data_dir)
     result = load.reload(data.feeds(), data.scratch_store(), quarantine=True)
     return described_sales(result.snapshot)
 
 
 def reload_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Abandon a reload once its order lines are written, start it again, and total each table."""
-    data = Dataset(spark, data_dir)
+    data = DataFolder(spark, data_dir)
     feeds, store = data.feeds(), data.scratch_store()
     load.stage_reload(feeds, store, quarantine=True, run_id="rehearsal")
     snapshot = load.reload(feeds, store, quarantine=True, run_id="rehearsal").snapshot
@@ -72,7 +72,7 @@ def reload_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the delivery to the operational tables, and account for the rows of each."""
-    data = Dataset(spark, data_dir)
+    data = DataFolder(spark, data_dir)
     store = data.scratch_store(*SHOP_TABLES)
     before = store.snapshot().row_counts([*SHOP_TABLES, "invoices"])
     result = load.append_delivery(data.feeds(), store)
@@ -89,26 +89,26 @@ def append_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def generate_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one invoice per order that has lines, and list them."""
-    store = Dataset(spark, data_dir).scratch_store("orders", "order_details")
+    store = DataFolder(spark, data_dir).scratch_store("orders", "order_details")
     refresh.generate_invoices(store)
     return store.snapshot()["invoices"]
 
 
 def merge_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension as stored after the customers are merged into it."""
-    store = Dataset(spark, data_dir).scratch_store("customers", "dim_customer")
+    store = DataFolder(spark, data_dir).scratch_store("customers", "dim_customer")
     return refresh.merge_dimension(store, "dim_customer")["dim_customer"]
 
 
 def merge_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension as stored after the products are merged into it."""
-    store = Dataset(spark, data_dir).scratch_store("products", "dim_product")
+    store = DataFolder(spark, data_dir).scratch_store("products", "dim_product")
     return refresh.merge_dimension(store, "dim_product")["dim_product"]
 
 
 def merge_dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location dimension as stored after the customers' new places are added to it."""
-    store = Dataset(spark, data_dir).scratch_store("customers", "dim_location")
+    store = DataFolder(spark, data_dir).scratch_store("customers", "dim_location")
     return refresh.merge_dimension(store, "dim_location")["dim_location"]
 
 
@@ -124,7 +124,7 @@ def check_store_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_lines_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the delivery's lines for stored orders to a built warehouse, and show each change."""
-    raw_lines = Dataset(spark, data_dir).feed("order_details")
+    raw_lines = DataFolder(spark, data_dir).feed("order_details")
     return apply_late_lines(raw_lines, _refreshed_store(spark, data_dir))
 
 
@@ -159,7 +159,7 @@ def fact_selective_reads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _refreshed_store(spark: SparkSession, data_dir: str, *dimensions: str) -> Store:
-    store = Dataset(spark, data_dir).scratch_store(*SHOP_TABLES, *dimensions)
+    store = DataFolder(spark, data_dir).scratch_store(*SHOP_TABLES, *dimensions)
     refresh.create_tables(store)
     refresh.refresh_warehouse(store, reinvoice=True)
     return store

@@ -15,17 +15,20 @@ from tillhouse.warehouse.fact import added_fact_rows, read_fact
 from tillhouse.warehouse.invoices import restate_invoices
 
 
-def apply_late_lines(raw_lines: DataFrame, store: Store) -> DataFrame:
+def apply_late_lines(raw_lines: DataFrame, store: Store, *, run_id: str | None = None) -> DataFrame:
     """Add late lines to a refreshed store and restate only what they touch.
 
     Lines of stored orders and products are appended, and the others quarantined. Their invoices
-    keep their ids, and their fact rows go into new files, so no stored sale is rewritten.
+    keep their ids, and their fact rows go into new files, so no stored sale is rewritten. A
+    ``run_id`` keeps a retry from adding the lines twice.
 
     Returns one row per touched order: ``lines_added``, ``invoice_before``, ``invoice_after`` and
     the order's ``revenue_after`` in the fact.
     """
     draft = store.draft()
     draft.require(TABLES)
+    if run_id:
+        draft.claim(run_id)
     screening = screen({"order_details": raw_lines}, stored=draft)
     lines = with_next_line_ids(screening.accepted("order_details"), draft["order_details"])
     invoices = stage_invoice_changes(draft, lines)
@@ -35,8 +38,9 @@ def apply_late_lines(raw_lines: DataFrame, store: Store) -> DataFrame:
         QUARANTINE: screening.rejected(),
     }
     added = concurrently(store.spark, lambda name: draft.append(name, additions[name]), additions)
-    days = invoices.select(*(date_key(end("invoice_date")) for end in (F.min, F.max))).na.fill(0)
-    fact = read_fact(draft.publish(), date_keys=days.first())
+    day = date_key("invoice_date")
+    touched_days = invoices.agg(F.min(day).alias("first"), F.max(day).alias("last")).fillna(0)
+    fact = read_fact(draft.publish(), date_keys=touched_days.first())
     return _restatement(added["order_details"], invoices, fact)
 
 
@@ -55,7 +59,7 @@ def _restatement(lines: DataFrame, invoices: DataFrame, fact: DataFrame) -> Data
     revenue = (
         fact.groupBy(F.col("order_id_source").alias("order_id"))
         .agg(F.expr("sum(sales_amount) AS revenue"))
-        .join(invoices, "order_id", "left_semi")
+        .join(added, "order_id", "left_semi")
     )
     return (
         added.join(invoices, "order_id")

@@ -36,7 +36,7 @@ def revenue_by_order_status(sales: Sales) -> DataFrame:
     statuses = sales.tables["orders"].selectExpr("order_id", status)
     of_year = F.sum("revenue").over(Window.partitionBy("year"))
     return (
-        sales.totals("order_id", "year")
+        sales.orders("year")
         .join(statuses, "order_id")
         .groupBy("year", "status")
         .agg(F.expr("count(*) AS order_count"), F.sum("revenue").cast(MONEY_TOTAL).alias("revenue"))

@@ -6,12 +6,12 @@ from tillhouse.feeds.screening import screen
 from tillhouse.reports import categories, customers, overview, periods, places, products, summaries
 from tillhouse.reports.catalog import DEFAULT_PRODUCT
 from tillhouse.reports.sales import OperationalSales, Sales
-from tillhouse.sources.dataset import SHOP_TABLES, Dataset
+from tillhouse.sources.data_folder import SHOP_TABLES, DataFolder
 
 
 def folder_sales(spark: SparkSession, data_dir: str) -> Sales:
     """The sales in the operational tables of a data folder."""
-    return OperationalSales(Dataset(spark, data_dir).tables())
+    return OperationalSales(DataFolder(spark, data_dir).tables())
 
 
 def total_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def avg_sale_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def total_invoiced(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value of all invoices. Refunds lower it, so it can be below ``total_sales``."""
-    tables = Dataset(spark, data_dir).tables(["orders", "order_details"])
+    tables = DataFolder(spark, data_dir).tables(["orders", "order_details"])
     return overview.total_invoiced(OperationalSales(tables))
 
 
@@ -214,16 +214,16 @@ def product_demand(
 
 def sales_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order line, refunds too, with its customer, product, date and status."""
-    return overview.sales_detail(Dataset(spark, data_dir).tables())
+    return overview.sales_detail(DataFolder(spark, data_dir).tables())
 
 
 def invoice_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the invoiced total of each month differs from its revenue."""
-    return overview.invoice_reconciliation(Dataset(spark, data_dir).tables())
+    return overview.invoice_reconciliation(DataFolder(spark, data_dir).tables())
 
 
 def feeds_to_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue and growth of the delivery's acceptable rows, without loading a store."""
-    screening = screen(Dataset(spark, data_dir).feeds(), read_once=True)
+    screening = screen(DataFolder(spark, data_dir).feeds(), read_once=True)
     sales = OperationalSales({name: screening.accepted(name) for name in SHOP_TABLES})
     return periods.period_growth(sales, "year", "month")

@@ -10,7 +10,7 @@ A report names the attributes that it groups by and gets only the joins that tho
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,19 +51,26 @@ _SALE_COLUMNS = (
 )
 
 # Each measure as an aggregate over sales, and as an aggregate over subtotals of itself.
-_MEASURES = {
-    "line_count": ("count(*)", "sum(line_count)"),
-    "units": ("sum(quantity)", "sum(units)"),
-    "revenue": ("sum(sales_amount)", f"CAST(sum(revenue) AS {MONEY_TOTAL})"),
-    "unit_price_sum": ("sum(unit_price)", "sum(unit_price_sum)"),
-    "last_sale_date": ("max(full_date)", "max(last_sale_date)"),
+_OF_SALES = {
+    "line_count": "count(*)",
+    "units": "sum(quantity)",
+    "revenue": "sum(sales_amount)",
+    "unit_price_sum": "sum(unit_price)",
+    "last_sale_date": "max(full_date)",
+}
+_OF_SUBTOTALS = {
+    "line_count": "sum(line_count)",
+    "units": "sum(units)",
+    "revenue": f"CAST(sum(revenue) AS {MONEY_TOTAL})",
+    "unit_price_sum": "sum(unit_price_sum)",
+    "last_sale_date": "max(last_sale_date)",
 }
 
 
 class Sales(ABC):
     """The sales of the shop, to be listed or totalled by any attributes."""
 
-    _holds_subtotals = False
+    _measures = _OF_SALES
 
     def __init__(self, tables: Frames):
         self.tables = tables
@@ -74,7 +81,7 @@ class Sales(ABC):
         return sales.selectExpr(*attributes, "quantity", "unit_price", "sales_amount")
 
     def totals(self, *attributes: str, where: Column | None = None) -> DataFrame:
-        """One row per combination of the attributes that has sales; one row if there are none.
+        """One row per combination of the attributes that has sales; without any, the total.
 
         The measures are ``line_count``, ``units``, ``revenue``, ``unit_price_sum`` and
         ``last_sale_date``, and Spark computes only those that are used. ``where`` may test
@@ -88,10 +95,17 @@ class Sales(ABC):
         if where is not None:
             sales = sales.where(where)
         if not by_key:
-            return _aggregate(sales, attributes, self._holds_subtotals)
-        subtotals = _aggregate(sales, keys, self._holds_subtotals)
+            return _aggregate(sales, attributes, self._measures)
+        subtotals = _aggregate(sales, keys, self._measures)
         described = subtotals.join(self._dimension(*keys), keys)
-        return _aggregate(described, attributes, from_subtotals=True)
+        return _aggregate(described, attributes, _OF_SUBTOTALS)
+
+    def orders(self, *attributes: str) -> DataFrame:
+        """One row per order with sales: ``line_count``, ``units``, ``revenue`` and attributes.
+
+        The attributes must be ones that an order determines, so none of a product.
+        """
+        return self.totals("order_id", *attributes)
 
     def of_product(self, product_name: str) -> Column:
         """The condition that a sale is of a product with exactly this name."""
@@ -152,7 +166,7 @@ class WarehouseSales(Sales):
 class _Summary(WarehouseSales):
     """A warehouse with subtotals in place of its fact."""
 
-    _holds_subtotals = True
+    _measures = _OF_SUBTOTALS
 
     def __init__(self, tables: Frames, subtotals: DataFrame):
         super().__init__(tables)
@@ -175,23 +189,35 @@ class OperationalSales(Sales):
         lines = self.tables["order_details"].join(self.tables["orders"], "order_id", "left_semi")
         return lines.selectExpr("total_price AS amount")
 
+    def orders(self, *attributes: str) -> DataFrame:
+        lines = self._lines().join(self._dimension("product_key"), "product_key")
+        sums = (F.expr(_OF_SALES[name]).alias(name) for name in ("line_count", "units", "revenue"))
+        totals = lines.groupBy("order_id").agg(*sums)
+        orders = self._orders(_dimension_keys(attributes)).selectExpr("*", *_CALENDAR)
+        return totals.join(orders.selectExpr("order_id", *attributes), "order_id")
+
     def _sales(self, keys: Sequence[str], joined_later: Sequence[str] = ()) -> DataFrame:
+        # A sale needs its customer and its product, so each is joined once: here or by the caller.
+        sales = self._lines().join(self._orders(keys, joined_later), "order_id")
+        if "product_key" not in joined_later:
+            sales = sales.join(self._dimension("product_key"), "product_key")
+        return sales.selectExpr("*", *_CALENDAR)
+
+    def _lines(self) -> DataFrame:
+        return self.tables["order_details"].where(IS_SALE).selectExpr(*_SALE_COLUMNS)
+
+    def _orders(self, keys: Sequence[str], joined_later: Sequence[str] = ()) -> DataFrame:
+        """Customers are joined to the orders, which are far fewer than the lines."""
         orders = self.tables["orders"].selectExpr(
             "order_id", "order_date AS full_date", *(f"customer_id AS {key}" for key in _BUYER_KEYS)
         )
-        lines = self.tables["order_details"].where(IS_SALE).selectExpr(*_SALE_COLUMNS)
-        # A sale needs its customer and its product, so each is joined once: here or by the caller.
-        # Customers meet the orders, which are far fewer than the lines.
+        if {*keys, *joined_later}.isdisjoint(_BUYER_KEYS):
+            is_buyer = F.expr("customer_key = customer_id")
+            return orders.join(self.tables["customers"], is_buyer, "left_semi")
         for key in _BUYER_KEYS:
             if key in keys:
                 orders = orders.join(self._dimension(key), key)
-        if {*keys, *joined_later}.isdisjoint(_BUYER_KEYS):
-            is_buyer = F.expr("customer_key = customer_id")
-            orders = orders.join(self.tables["customers"], is_buyer, "left_semi")
-        sales = lines.join(orders, "order_id").selectExpr("*", *_CALENDAR)
-        if "product_key" in joined_later:
-            return sales
-        return sales.join(self._dimension("product_key"), "product_key")
+        return orders
 
     def _dimension(self, key: str) -> DataFrame:
         if key == "product_key":
@@ -205,9 +231,5 @@ def _dimension_keys(attributes: Sequence[str]) -> list[str]:
     return list(dict.fromkeys(_KEY_OF[name] for name in attributes if name in _KEY_OF))
 
 
-def _aggregate(rows: DataFrame, by: Sequence[str], from_subtotals: bool) -> DataFrame:
-    measures = (
-        F.expr(f"{over_subtotals if from_subtotals else over_sales} AS {name}")
-        for name, (over_sales, over_subtotals) in _MEASURES.items()
-    )
-    return rows.groupBy(*by).agg(*measures)
+def _aggregate(rows: DataFrame, by: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
+    return rows.groupBy(*by).agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_session_folder(spark, shared)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialized(rows: DataFrame) -> DataFrame:
+def materialized(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once into a scratch Parquet table.
 
     For wide rows with several readers: each reads only its columns, and joins are planned from
@@ -33,7 +34,7 @@ def materialized(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
     # Dictionaries cost more to build than they save on a table that is read a few times.
-    rows.write.option("parquet.enable.dictionary", False).parquet(path)
+    rows.write.option("parquet.enable.dictionary", False).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

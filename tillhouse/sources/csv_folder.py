@@ -16,6 +16,7 @@ from tillhouse.functions.csv_text import ends_in_quotes
 from tillhouse.operators.frames import local_frame, measured, union_all
 from tillhouse.scratch import materialized
 
+_FILE_NAME = "substring_index(file_path, '/', -1) AS file_name"
 _CASES = ("from_outside", "from_inside")
 _LINES = "PARTITION BY file_path, block ORDER BY place"
 _BLOCKS = "PARTITION BY file_path ORDER BY block"
@@ -23,9 +24,9 @@ _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 def export_files(
-    spark: SparkSession, folder: str, whole_file_bytes: int = 2**25, piece_records: int = 10_000
+    spark: SparkSession, folder: str, whole_file_bytes: int = 2**25, piece_records: int = 2000
 ) -> DataFrame:
-    """The ``file_path`` and ``file_text`` of the CSV files under a folder, at any depth.
+    """``file_path``, ``file_name`` and ``file_text`` of the CSV files at any depth of a folder.
 
     A file of more than ``whole_file_bytes`` gives one row per ``piece_records`` records.
     """
@@ -37,7 +38,8 @@ def export_files(
         return files.selectExpr("*", "_metadata.*")
 
     small = read("text", wholetext=True).where(f"file_size <= {whole_file_bytes}")
-    parts = [small.selectExpr("file_path", "value AS file_text"), _empty_files(read("binaryFile"))]
+    whole = small.selectExpr("file_path", _FILE_NAME, "value AS file_text")
+    parts = [whole, _empty_files(read("binaryFile"))]
     lines = read("text", lineSep="\n").where(f"file_size > {whole_file_bytes}")
     if not lines.isEmpty():
         parts.append(_pieces(_with_record_numbers(lines), piece_records))
@@ -48,7 +50,8 @@ def _empty_files(files: DataFrame) -> DataFrame:
     """Spark lists files of no bytes but gives them no row, which would hide a failed export."""
     paths = [(uri,) for uri in file_uris(files)]
     listed = local_frame(files.sparkSession, paths, "file_path string")
-    return listed.join(files, "file_path", "left_anti").withColumn("file_text", F.lit(""))
+    empty = listed.join(files, "file_path", "left_anti")
+    return empty.selectExpr("file_path", _FILE_NAME, "'' AS file_text")
 
 
 def _with_record_numbers(lines: DataFrame) -> DataFrame:
@@ -120,8 +123,9 @@ def _chained(rows: DataFrame, window: str) -> DataFrame:
 def _pieces(lines: DataFrame, piece_records: int) -> DataFrame:
     text = r"array_join(sort_array(collect_list(struct(block, place, line))).line, '\n') || '\n'"
     piece = F.expr(f"(record_no + {piece_records - 1}) DIV {piece_records} AS piece")
-    pieces = materialized(lines.groupBy("file_path", piece).agg(F.expr(f"{text} AS text")))
+    joined = lines.groupBy("file_path", piece).agg(F.expr(f"{text} AS text"))
+    pieces = materialized(joined.selectExpr("*", _FILE_NAME), partition_by=["file_name"])
     headers = materialized(pieces.where("piece = 0").selectExpr("file_path", "text AS header"))
     return pieces.join(headers, "file_path").selectExpr(
-        "file_path", "IF(piece = 0, header, header || text) AS file_text"
+        "file_path", "file_name", "IF(piece = 0, header, header || text) AS file_text"
     )

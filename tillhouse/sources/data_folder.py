@@ -23,7 +23,7 @@ DIMENSION_TABLES = ("dim_customer", "dim_product", "dim_location")
 
 
 @dataclass(frozen=True)
-class Dataset:
+class DataFolder:
     """Read-only access to a data folder."""
 
     spark: SparkSession
@@ -44,9 +44,10 @@ class Dataset:
         return {name: self.table(name) for name in names}
 
     def csv_files(self) -> DataFrame:
-        """The archived export: ``file_path`` and ``file_text``, one row per file."""
+        """The archived export: ``file_path``, ``file_text`` and ``file_name``, one row per file."""
         reader = self.spark.read.schema("file_path string, file_text string")
-        return reader.parquet(f"{self.folder}/csv_files.parquet")
+        files = reader.parquet(f"{self.folder}/csv_files.parquet")
+        return files.selectExpr("*", "substring_index(file_path, '/', -1) AS file_name")
 
     def scratch_store(self, *attached: str) -> Store:
         """A new store in the shared scratch folder that starts with these tables of the folder."""

@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.schema import ORDER_DETAILS
 from tillhouse.sources import csv_export
+from tillhouse.sources.data_folder import DataFolder
 from tillhouse.sources.database import Database
-from tillhouse.sources.dataset import Dataset
 
 
 def read_csv_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the four feeds in the archived CSV export, as text, by header name."""
-    return csv_export.read_records(Dataset(spark, data_dir).csv_files())
+    return csv_export.read_records(DataFolder(spark, data_dir).csv_files())
 
 
 def check_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header and record shape of every file in the archived CSV export."""
-    return csv_export.check_files(Dataset(spark, data_dir).csv_files())
+    return csv_export.check_files(DataFolder(spark, data_dir).csv_files())
 
 
 def database_append_and_read(
@@ -30,5 +30,5 @@ def database_append_and_read(
     database = database or Database.from_settings(spark) or Database.embedded(spark)
     name = f"order_details_{uuid.uuid4().hex[:12]}"
     database.create(name, ORDER_DETAILS)
-    database.append(name, Dataset(spark, data_dir).table("order_details"))
+    database.append(name, DataFolder(spark, data_dir).table("order_details"))
     return database.read(name, ORDER_DETAILS.key, ["order_detail_id", "order_id", "total_price"])

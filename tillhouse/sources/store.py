@@ -21,9 +21,9 @@ from urllib.parse import quote, unquote, urlparse
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.errors import ConcurrentWriteError, MissingTablesError
+from tillhouse.errors import AlreadyAppliedError, ConcurrentWriteError, MissingTablesError
 from tillhouse.folder import Folder, file_uris
-from tillhouse.operators.frames import count_rows
+from tillhouse.operators.frames import count_rows, local_frame
 from tillhouse.schema import TABLES, Table
 
 
@@ -35,7 +35,7 @@ class Entry(TypedDict):
 
 
 class Manifest(TypedDict):
-    """A version: its tables, and the last batch that each stream had written to them."""
+    """A version: its tables, and marks for the stream batches and named runs that they hold."""
 
     tables: dict[str, Entry]
     marks: dict[str, int]
@@ -141,11 +141,11 @@ class Snapshot(Mapping[str, DataFrame]):
         root, levels = self.store.location, _partitions(name)
         locations = tuple(path if urlparse(path).scheme else f"{root}/{path}" for path in paths)
         derived = (f"{level} int" for level in levels if level not in TABLES[name].columns)
-        reader = self.spark.read.schema(", ".join([self._entries[name]["schema"], *derived]))
+        schema = ", ".join([self._entries[name]["schema"], *derived])
         if not locations:
-            # The limit lets Spark see that the table is empty and drop the joins against it.
-            return reader.parquet().limit(0)
+            return local_frame(self.spark, [], schema)
         if locations not in self._opened:
+            reader = self.spark.read.schema(schema)
             if levels:
                 rows = reader.option("basePath", f"{root}/{name}").parquet(*locations).drop("write")
             else:
@@ -203,6 +203,13 @@ class Draft(Snapshot):
         merged = self._as_stored(name, rows).unionByName(unchanged, allowMissingColumns=True)
         self._write(name, merged, [file.removeprefix(f"{self.store.location}/") for file in kept])
 
+    def claim(self, run_id: str) -> None:
+        """Record that this change is the named run, so that it cannot be applied a second time."""
+        mark = f"run {run_id}"
+        if mark in self.marks:
+            raise AlreadyAppliedError(f"{mark} has already been applied to {self.store.location}")
+        self.marks[mark] = self.version
+
     def save_progress(self, run_id: str) -> None:
         """Remember the tables written so far, for a later ``resume`` of the same run."""
         self.store.folder.create_text(_draft_file(run_id), json.dumps(self._entries, indent=1))

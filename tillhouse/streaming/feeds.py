@@ -25,7 +25,7 @@ LOADED_LINES = "loaded_lines"
 ARRIVED_LINES = "arrived_lines"
 ARRIVED_ORDERS = "arrived_orders"
 MATCHED_LINES = "matched_lines"
-LATEST_CUSTOMERS = "latest_customers"
+CUSTOMER_VERSIONS = "customer_versions"
 
 
 def load_lines(
@@ -93,27 +93,21 @@ def upsert_customers(
 ) -> StreamingQuery:
     """Merge arriving customers into the store's ``dim_customer``; the row received last wins.
 
-    The winning row of each customer is kept in ``latest_customers``, so that an older row which
-    arrives late cannot replace it.
+    Each batch's candidates are kept in ``customer_versions``, so that an older row which arrives
+    late cannot replace a newer one.
     """
     feed = FEEDS["customers"]
+    store.create_missing({DIM_CUSTOMER.name: DIM_CUSTOMER.ddl})
 
     def stage(batch: DataFrame, draft: Draft) -> None:
-        if LATEST_CUSTOMERS in draft:
-            ids = batch.select("customer_id").distinct()
-            batch = batch.unionByName(draft[LATEST_CUSTOMERS].join(ids, "customer_id", "left_semi"))
-        stored = draft[DIM_CUSTOMER.name]
+        arrived = draft.append(CUSTOMER_VERSIONS, latest_versions(batch, feed))
+        candidates = draft[CUSTOMER_VERSIONS].join(arrived, "customer_id", "left_semi")
+        members = customer_members(latest_versions(candidates, feed))
+        stored = draft[DIM_CUSTOMER.name].select("customer_id_source", "customer_key")
+        matched = members.join(stored, "customer_id_source", "left")
         last_key = greatest_key(stored, "customer_key")
-        winners = with_consecutive_keys(latest_versions(batch, feed), "spare_key", after=last_key)
-        members = (
-            customer_members(winners, "spare_key")
-            .join(stored.select("customer_id_source", "customer_key"), "customer_id_source", "left")
-            .withColumn("customer_key", F.coalesce("customer_key", "spare_key"))
-        )
-        changes = {
-            LATEST_CUSTOMERS: (winners.drop("spare_key"), "customer_id"),
-            DIM_CUSTOMER.name: (members, "customer_id_source"),
-        }
-        concurrently(store.spark, lambda table: draft.upsert(table, *changes[table]), changes)
+        numbered = with_consecutive_keys(matched, "spare_key", after=last_key)
+        changed = numbered.withColumn("customer_key", F.coalesce("customer_key", "spare_key"))
+        draft.upsert(DIM_CUSTOMER.name, changed, "customer_key")
 
     return publish_batches(versions(raw_customers, feed), store, DIM_CUSTOMER.name, stage, options)

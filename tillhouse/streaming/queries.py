@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.numbering import greatest_key
-from tillhouse.sources.dataset import Dataset
+from tillhouse.sources.data_folder import DataFolder
 from tillhouse.streaming import feeds, sales
 from tillhouse.streaming.batches import StreamOptions
 from tillhouse.streaming.replay import replayed
@@ -16,7 +16,7 @@ from tillhouse.streaming.replay import replayed
 
 def stream_load_order_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines as loaded batch by batch, with repeats dropped across batches."""
-    data = Dataset(spark, data_dir)
+    data = DataFolder(spark, data_dir)
     store = data.scratch_store()
     lines = replayed(spark, data.feed_path("order_details"))
     feeds.load_lines(lines, store, _one_partition_per_core(spark)).awaitTermination()
@@ -25,7 +25,7 @@ def stream_load_order_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_lines_meet_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving line with its order, whichever came first, and the lines that still wait."""
-    data = Dataset(spark, data_dir)
+    data = DataFolder(spark, data_dir)
     store = data.scratch_store()
     lines = replayed(spark, data.feed_path("order_details"))
     orders = replayed(spark, data.feed_path("orders"))
@@ -36,7 +36,7 @@ def stream_lines_meet_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension after the arriving rows, with ``is_new`` on inserted customers."""
-    data = Dataset(spark, data_dir)
+    data = DataFolder(spark, data_dir)
     store = data.scratch_store("dim_customer")
     feeds.upsert_customers(replayed(spark, data.feed_path("customers")), store).awaitTermination()
     is_new = F.col("customer_key") > greatest_key(data.table("dim_customer"), "customer_key")
@@ -45,7 +45,7 @@ def stream_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoices table as kept current while the order lines arrive."""
-    data = Dataset(spark, data_dir)
+    data = DataFolder(spark, data_dir)
     store = data.scratch_store("orders")
     lines = replayed(spark, data.table_path("order_details"))
     sales.maintain_invoices(lines, store).awaitTermination()
@@ -54,7 +54,7 @@ def stream_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sales_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily transactions and revenue as kept current while the order lines arrive."""
-    data = Dataset(spark, data_dir)
+    data = DataFolder(spark, data_dir)
     store = data.scratch_store("customers", "products", "orders")
     lines = replayed(spark, data.table_path("order_details"))
     sales.maintain_daily_sales(lines, store).awaitTermination()

@@ -10,7 +10,7 @@ from tillhouse.operators.frames import Frames, labelled_union
 from tillhouse.operators.merge import first_per_key, insert_missing, upsert, upsert_preview
 
 
-def customer_members(customers: DataFrame, *carried: str) -> DataFrame:
+def customer_members(customers: DataFrame) -> DataFrame:
     """Customers as the dimension describes them. The shop records no region and no type."""
     return customers.selectExpr(
         "customer_id AS customer_id_source",
@@ -22,7 +22,6 @@ def customer_members(customers: DataFrame, *carried: str) -> DataFrame:
         "country",
         "'General' AS customer_type",
         "true AS is_active",
-        *carried,
     )
 
 

@@ -137,7 +137,7 @@ def _keyed_orders(tables: Frames) -> DataFrame:
         .withColumn("date_key", date_key("order_date"))
         .join(tables["dim_date"], "date_key", "left_semi")
         .join(tables["invoices"], "order_id", "left")
-        .join(buyers, "customer_id")
+        .join(measured(buyers), "customer_id")
     )
 
 

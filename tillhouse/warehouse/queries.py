@@ -3,23 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.feeds.screening import screen
-from tillhouse.sources.dataset import Dataset
+from tillhouse.sources.data_folder import DataFolder
 from tillhouse.warehouse.dimensions import date_members, pending_changes
 from tillhouse.warehouse.invoices import derive_invoices
 
 
 def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date dimension of the days on which orders were placed."""
-    return date_members(Dataset(spark, data_dir).table("orders"))
+    return date_members(DataFolder(spark, data_dir).table("orders"))
 
 
 def dimension_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a refresh would insert into and overwrite in the dimensions, and what is stale there."""
     names = ("customers", "products", "dim_customer", "dim_product")
-    return pending_changes(Dataset(spark, data_dir).tables(names))
+    return pending_changes(DataFolder(spark, data_dir).tables(names))
 
 
 def invoice_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoices that the accepted rows of the delivery produce."""
-    screening = screen(Dataset(spark, data_dir).feeds(), read_once=True)
+    screening = screen(DataFolder(spark, data_dir).feeds(), read_once=True)
     return derive_invoices(screening.accepted("orders"), screening.accepted("order_details"))

@@ -30,7 +30,7 @@ def test_consecutive_keys_follow_the_order(spark, size):
     values = random.Random(size).choices([None, -(2**62), *range(40)], k=size)
     rows = local_frame(spark, [(value,) for value in values], "value bigint")
     ordered = sorted(values, key=lambda value: (value is not None, value or 0))
-    numbered = with_consecutive_keys(rows, "key", ["value"], after=2**40)
+    numbered = with_consecutive_keys(rows, "key", ["value"], after=spark.range(0, 2**40 + 1, 2**39))
     assert_same_rows(numbered, enumerate(ordered, 2**40 + 1))
 
 

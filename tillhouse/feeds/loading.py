@@ -14,7 +14,7 @@ from tillhouse.functions.numbers import parse_money, parse_whole_number
 from tillhouse.functions.text import cleaned
 from tillhouse.operators.frames import evaluated
 from tillhouse.operators.merge import first_per_key
-from tillhouse.operators.numbering import greatest_key, with_consecutive_keys, with_distinct_keys
+from tillhouse.operators.numbering import with_consecutive_keys, with_distinct_keys
 from tillhouse.schema import FEEDS, MONEY, ORDER_DETAILS, Feed, Field
 
 RECEIVED_AT = "received_at"
@@ -88,7 +88,7 @@ def with_line_ids(lines: DataFrame) -> DataFrame:
 def with_next_line_ids(lines: DataFrame, stored: DataFrame) -> DataFrame:
     """Loaded lines under consecutive ids after the stored ones, in the order of their values."""
     columns, key = FEEDS["order_details"].columns, ORDER_DETAILS.key
-    return with_consecutive_keys(lines.select(columns), key, columns, greatest_key(stored, key))
+    return with_consecutive_keys(lines.select(columns), key, columns, stored.select(key))
 
 
 def checked_fields(feed: Feed) -> list[Field]:

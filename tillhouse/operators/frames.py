@@ -37,6 +37,11 @@ def local_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 
 
+def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+    """A frame that Spark knows to be empty, so that joins against it drop out of a plan."""
+    return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
+
+
 def key_range(rows: DataFrame, key: str) -> Column:
     """The condition that a key lies between the least and the greatest key of these rows.
 

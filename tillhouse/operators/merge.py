@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.numbering import greatest_key, with_consecutive_keys
+from tillhouse.operators.numbering import with_consecutive_keys
 
 
 def first_per_key(
@@ -36,7 +36,7 @@ def upsert(
     )
     new = _absent(incoming, stored.select(key))
     if surrogate:
-        new = with_consecutive_keys(new, surrogate, [key], greatest_key(stored, surrogate))
+        new = with_consecutive_keys(new, surrogate, [key], stored.select(surrogate))
     return updated.unionByName(new)
 
 
@@ -50,7 +50,7 @@ def insert_missing(
     """
     comparable = [f"coalesce({key}, '') AS {key}" for key in keys]
     new = _absent(incoming.selectExpr(*comparable).distinct(), stored.selectExpr(*comparable))
-    numbered = with_consecutive_keys(new, surrogate, keys, greatest_key(stored, surrogate))
+    numbered = with_consecutive_keys(new, surrogate, keys, stored.select(surrogate))
     return stored.unionByName(numbered.replace("", None, list(keys)))
 
 

@@ -22,15 +22,21 @@ def greatest_key(rows: DataFrame, key: str) -> Column:
 
 
 def with_consecutive_keys(
-    rows: DataFrame, key: str, order_by: Order = (), after: Column | int = 0
+    rows: DataFrame, key: str, order_by: Order = (), after: DataFrame | None = None
 ) -> DataFrame:
-    """Number the rows from ``after + 1`` without gaps, in the given order or else in any order.
+    """Number the rows without gaps, in the given order or else in any order.
 
-    The result reads from a checkpoint and can be used repeatedly.
+    The numbers continue from the greatest of the keys in the one-column frame ``after``, or start
+    at 1. The result reads from a checkpoint and can be used repeatedly.
     """
-    blocks = checkpointed(_in_blocks(rows, order_by).withColumn("_after", F.lit(after)))
-    number = f"_after + ({_rank(_summaries(blocks))})"
-    return blocks.selectExpr(f"{number} AS {key}", *rows.columns)
+    blocks = checkpointed(_in_blocks(rows, order_by))
+    places = blocks.selectExpr("_block", "_place")
+    if after is not None:
+        # The keys in use are summarized in the same pass, as a block before all others.
+        places = places.union(after.selectExpr("-1", "*"))
+    summaries = _summaries(places, "max(_place) AS end")
+    last_key = summaries.pop(0).end if summaries and summaries[0]["_block"] < 0 else 0
+    return blocks.selectExpr(f"{_rank(summaries)} + {last_key} AS {key}", *rows.columns)
 
 
 def with_distinct_keys(rows: DataFrame, key: str, order_by: Order) -> DataFrame:

@@ -7,7 +7,6 @@ from tillhouse.feeds.loading import with_next_line_ids
 from tillhouse.feeds.screening import QUARANTINE, screen
 from tillhouse.functions.dates import date_key
 from tillhouse.operators.frames import key_range
-from tillhouse.operators.numbering import greatest_key
 from tillhouse.schema import MONEY_TOTAL, TABLES
 from tillhouse.session import concurrently
 from tillhouse.sources.store import Draft, Store
@@ -47,9 +46,8 @@ def apply_late_lines(raw_lines: DataFrame, store: Store, *, run_id: str | None =
 def stage_invoice_changes(draft: Draft, new_lines: DataFrame) -> DataFrame:
     """Add new lines to the draft's invoices; return the changed ones with ``previous_amount``."""
     nearby = key_range(new_lines, "order_id")
-    last_id = greatest_key(draft["invoices"], "invoice_id")
     invoices, orders = draft["invoices"].where(nearby), draft["orders"].where(nearby)
-    changed = restate_invoices(invoices, orders, new_lines, last_id)
+    changed = restate_invoices(invoices, orders, new_lines, draft["invoices"].select("invoice_id"))
     draft.upsert("invoices", changed, "order_id", within=nearby)
     return changed
 

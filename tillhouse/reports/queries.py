@@ -224,6 +224,6 @@ def invoice_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feeds_to_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue and growth of the delivery's acceptable rows, without loading a store."""
-    screening = screen(DataFolder(spark, data_dir).feeds(), read_once=True)
+    screening = screen(DataFolder(spark, data_dir).feeds())
     sales = OperationalSales({name: screening.accepted(name) for name in SHOP_TABLES})
     return periods.period_growth(sales, "year", "month")

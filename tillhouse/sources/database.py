@@ -9,7 +9,7 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 
 from tillhouse.errors import TillhouseError
-from tillhouse.operators.frames import local_frame
+from tillhouse.operators.frames import empty_frame
 from tillhouse.schema import Table
 from tillhouse.scratch import runs_in_one_process, scratch_path
 
@@ -62,7 +62,7 @@ class Database:
 
     def create(self, name: str, table: Table) -> None:
         """Create an empty table with the declared columns, unless one of that name exists."""
-        self._write(name, local_frame(self.spark, [], table.ddl), "ignore")
+        self._write(name, empty_frame(self.spark, table.ddl), "ignore")
 
     def append(self, name: str, rows: DataFrame) -> int:
         """Add rows that have a unique key to a table, by column name, and return their number.

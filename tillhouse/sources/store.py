@@ -23,9 +23,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import AlreadyAppliedError, ConcurrentWriteError, MissingTablesError
 from tillhouse.folder import Folder, file_uris
-from tillhouse.operators.frames import count_rows, local_frame
+from tillhouse.operators.frames import count_rows, empty_frame
 from tillhouse.schema import TABLES, Table
 
+# An upsert rewrites a table of so few files outright, which costs less than searching them first.
+_FEW_FILES = 3
+
 
 class Entry(TypedDict):
     """A table in a manifest. Paths inside the store are relative, so the store can be moved."""
@@ -138,20 +141,10 @@ class Snapshot(Mapping[str, DataFrame]):
 
     def _read(self, name: str, paths: Iterable[str]) -> DataFrame:
         """Some paths of a table. Their files never change, so they are listed only once."""
-        root, levels = self.store.location, _partitions(name)
-        locations = tuple(path if urlparse(path).scheme else f"{root}/{path}" for path in paths)
-        derived = (f"{level} int" for level in levels if level not in TABLES[name].columns)
-        schema = ", ".join([self._entries[name]["schema"], *derived])
-        if not locations:
-            return local_frame(self.spark, [], schema)
-        if locations not in self._opened:
-            reader = self.spark.read.schema(schema)
-            if levels:
-                rows = reader.option("basePath", f"{root}/{name}").parquet(*locations).drop("write")
-            else:
-                rows = reader.parquet(*locations)
-            self._opened[locations] = rows
-        return self._opened[locations]
+        key = (name, self._entries[name]["schema"], *paths)
+        if key not in self._opened:
+            self._opened[key] = _open(self.store, *key)
+        return self._opened[key]
 
 
 class Draft(Snapshot):
@@ -194,12 +187,9 @@ class Draft(Snapshot):
             self.append(name, rows)
             return
         keys = rows.select(key)
-        candidates = self[name].select(key, "_metadata.file_name").where(within)
-        holders = candidates.join(keys, key, "left_semi")
-        touched = {unquote(row.file_name) for row in holders.drop(key).distinct().collect()}
-        rewritten = [file for file in files if posixpath.basename(file) in touched]
-        kept = [file for file in files if posixpath.basename(file) not in touched]
-        unchanged = self._read(name, rewritten).join(keys, key, "left_anti")
+        touched = files if len(files) <= _FEW_FILES else _files_holding(self[name], keys, within)
+        kept = sorted(set(files) - set(touched))
+        unchanged = self._read(name, touched).join(keys, key, "left_anti")
         merged = self._as_stored(name, rows).unionByName(unchanged, allowMissingColumns=True)
         self._write(name, merged, [file.removeprefix(f"{self.store.location}/") for file in kept])
 
@@ -258,6 +248,26 @@ class Draft(Snapshot):
         self._entries[name] = Entry(schema=schema, paths=[*kept, path])
 
 
+def _open(store: Store, name: str, schema: str, *paths: str) -> DataFrame:
+    levels = _partitions(name)
+    derived = (f"{level} int" for level in levels if level not in TABLES[name].columns)
+    schema = ", ".join([schema, *derived])
+    if not paths:
+        return empty_frame(store.spark, schema)
+    locations = [path if urlparse(path).scheme else f"{store.location}/{path}" for path in paths]
+    reader = store.spark.read.schema(schema)
+    if not levels:
+        return reader.parquet(*locations)
+    return reader.option("basePath", f"{store.location}/{name}").parquet(*locations).drop("write")
+
+
+def _files_holding(table: DataFrame, keys: DataFrame, within: Column | str) -> list[str]:
+    candidates = table.select(*keys.columns, "_metadata.file_name").where(within)
+    holders = candidates.join(keys, keys.columns, "left_semi").select("file_name").distinct()
+    names = {unquote(row.file_name) for row in holders.collect()}
+    return [file for file in map(unquote, file_uris(table)) if posixpath.basename(file) in names]
+
+
 def _changes(before: dict, after: dict) -> dict:
     return {name: value for name, value in after.items() if before.get(name) != value}
 

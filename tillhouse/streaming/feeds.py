@@ -13,7 +13,7 @@ from tillhouse.feeds.loading import (
     versions,
 )
 from tillhouse.operators.frames import key_range, measured, union_all
-from tillhouse.operators.numbering import greatest_key, with_consecutive_keys
+from tillhouse.operators.numbering import with_consecutive_keys
 from tillhouse.schema import DIM_CUSTOMER, FEEDS
 from tillhouse.scratch import checkpointed
 from tillhouse.session import concurrently
@@ -105,8 +105,7 @@ def upsert_customers(
         members = customer_members(latest_versions(candidates, feed))
         stored = draft[DIM_CUSTOMER.name].select("customer_id_source", "customer_key")
         matched = members.join(stored, "customer_id_source", "left")
-        last_key = greatest_key(stored, "customer_key")
-        numbered = with_consecutive_keys(matched, "spare_key", after=last_key)
+        numbered = with_consecutive_keys(matched, "spare_key", after=stored.select("customer_key"))
         changed = numbered.withColumn("customer_key", F.coalesce("customer_key", "spare_key"))
         draft.upsert(DIM_CUSTOMER.name, changed, "customer_key")
 

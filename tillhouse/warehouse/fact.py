@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_key
 from tillhouse.operators.frames import Frames, measured
-from tillhouse.operators.numbering import greatest_key, with_consecutive_keys, with_distinct_keys
+from tillhouse.operators.numbering import with_consecutive_keys, with_distinct_keys
 from tillhouse.schema import FACT_SALES, MONEY
 from tillhouse.sources.store import Snapshot
 
@@ -37,9 +37,9 @@ def added_fact_rows(
     tables: Frames, new_lines: DataFrame, source_type: str = "CSV"
 ) -> DataFrame:
     """The fact rows of new lines, under keys that continue after the stored ones."""
-    last_key = greatest_key(tables["fact_sales"], FACT_SALES.key)
+    stored_keys = tables["fact_sales"].select(FACT_SALES.key)
     sales = _keyed_sales(tables, new_lines, source_type)
-    numbered = with_consecutive_keys(_clustered(sales), FACT_SALES.key, after=last_key)
+    numbered = with_consecutive_keys(_clustered(sales), FACT_SALES.key, after=stored_keys)
     return numbered.sortWithinPartitions(*_FILE_ORDER)
 
 

@@ -21,5 +21,5 @@ def dimension_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invoice_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoices that the accepted rows of the delivery produce."""
-    screening = screen(DataFolder(spark, data_dir).feeds(), read_once=True)
+    screening = screen(DataFolder(spark, data_dir).feeds())
     return derive_invoices(screening.accepted("orders"), screening.accepted("order_details"))

@@ -1,12 +1,15 @@
 """Appending to and reading from a database, using the one embedded in the session's process."""
 
+from datetime import date
 from decimal import Decimal
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from tests.support import assert_same_rows
+from tillhouse.errors import MissingColumnsError
 from tillhouse.operators.frames import local_frame
+from tillhouse.plans.transfer import copy_from_database, copy_to_database
 from tillhouse.schema import ORDER_DETAILS, PRODUCTS
 from tillhouse.session import scoped_settings
 from tillhouse.sources.database import SETTINGS_PREFIX, Database
@@ -59,6 +62,21 @@ def test_an_append_that_the_database_refuses_adds_nothing(database, lines):
     assert database.read("guarded", ORDER_DETAILS.key).isEmpty()
 
 
+def test_tables_move_from_a_database_into_a_store_and_back(database, store):
+    database._execute("CREATE TABLE Sold (Status VARCHAR(9), OrderDate DATE, OrderID INT)")
+    with pytest.raises(MissingColumnsError, match="customer_id"):
+        copy_from_database(database, store, {"orders": "Sold"})
+    database._execute("ALTER TABLE Sold ADD CustomerID SMALLINT")
+    database._execute("INSERT INTO Sold VALUES (NULL, '2026-01-10', 7, 1)")
+    database._execute("INSERT INTO Sold VALUES ('', '2026-02-01', 9, 2)")
+    expected = [(7, 1, date(2026, 1, 10), None), (9, 2, date(2026, 2, 1), "")]
+
+    assert copy_from_database(database, store, {"orders": "Sold"}) == {"orders": 2}
+    assert_same_rows(store.snapshot()["orders"], expected)
+    assert copy_to_database(store, database, ["orders"]) == {"orders": 2}
+    assert_same_rows(database.read("orders", "order_id"), expected)
+
+
 def test_connection_settings_come_from_the_session(spark):
     # The address and the password are made up for the test.
     settings = {f"{SETTINGS_PREFIX}url": "jdbc:none:shop", f"{SETTINGS_PREFIX}password": "made-up"}

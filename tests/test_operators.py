@@ -1,6 +1,7 @@
 """Numbering, merging, grouping and constraint checks, against plain Python."""
 
 import random
+import re
 from decimal import Decimal
 from itertools import accumulate
 
@@ -78,6 +79,8 @@ def test_components_of_a_long_chain_a_hub_and_many_small_groups(spark):
     labels = connected_components(local_frame(spark, edges, "source long, target long"))
     found = labels.groupBy("component").agg(F.sort_array(F.collect_list("node"))).drop("component")
     assert_same_rows(found, [(sorted(group),) for group in (chain, spokes, *triangles)])
+    size_estimate = labels._jdf.queryExecution().optimizedPlan().stats().simpleString()
+    assert not re.search(r"E\+\d{3}", size_estimate), "estimates compound from pass to pass"
 
 
 def test_nulls_collide_in_unique_keys_but_are_no_orphans(spark):

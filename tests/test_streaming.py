@@ -1,5 +1,6 @@
 """The streaming jobs under stops, restarts and late arrivals. All rows are made up."""
 
+import os
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -11,7 +12,8 @@ from tillhouse.operators.frames import local_frame
 from tillhouse.schema import FEEDS, ORDER_DETAILS, TABLES
 from tillhouse.sources.store import Draft
 from tillhouse.streaming import feeds, sales
-from tillhouse.streaming.batches import StreamOptions, landed_files
+from tillhouse.streaming.batches import StreamOptions, landed_files, publish_batches
+from tillhouse.streaming.replay import replayed
 
 OPTIONS = StreamOptions(state_partitions=2)
 JANUARY, JUNE = date(2026, 1, 5), date(2026, 6, 1)
@@ -159,6 +161,29 @@ def test_a_late_line_corrects_its_day(spark, shop, tmp_path, run_with_crash):
     assert_same_rows(shop.snapshot()[sales.DAILY_SALES], [(JANUARY, 2, 9), (JUNE, 1, 2)])
 
 
+def test_a_file_with_an_old_timestamp_is_still_read(spark, shop, tmp_path):
+    lines = Landing(spark, tmp_path / "lines", ORDER_DETAILS.ddl)
+    for line_id in (1, 2):
+        earlier = set((tmp_path / "lines").iterdir())
+        lines.land((line_id, 10, 1, 1, Decimal(5)))
+        if earlier:
+            for file in set((tmp_path / "lines").iterdir()) - earlier:
+                os.utime(file, (10**9, 10**9))
+        sales.maintain_daily_sales(lines.stream(), shop).awaitTermination()
+    assert rows_of(shop.snapshot()[sales.DAILY_SALES]) == [(JANUARY, 2, 10)]
+
+
+@pytest.mark.parametrize(("files", "folders"), [(1, []), (6, []), (6, ["half"])])
+def test_a_replay_delivers_every_row_once_in_three_batches(spark, store, tmp_path, files, folders):
+    table = spark.range(0, 30, 1, files).selectExpr("id", "int(id % 2) AS half")
+    table.write.partitionBy(*folders).parquet(str(tmp_path / "table"))
+    stream = replayed(spark, str(tmp_path / "table"))
+    job = publish_batches(stream, store, "copy", lambda batch, draft: draft.append("copy", batch))
+    job.awaitTermination()
+    assert store.snapshot().marks == {"copy": 2}
+    assert_same_rows(store.snapshot()["copy"], table)
+
+
 def test_jobs_that_write_different_tables_share_a_store(spark, shop, tmp_path):
     lines = Landing(spark, tmp_path / "lines", ORDER_DETAILS.ddl)
     options = StreamOptions(interval="1 second")

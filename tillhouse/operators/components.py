@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.scratch import checkpointed
+from tillhouse.scratch import checkpointed, materialized
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -28,7 +28,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes: list[DataFrame] = []
     while not passes or not edges.isEmpty():
         passes.append(checkpointed(_leaders(edges, seed=len(passes))))
-        edges = checkpointed(_contracted(edges, passes[-1]))
+        # A checkpoint would keep the joins' size estimate, whose digits triple with every pass
+        # until planning stalls. A table starts again from its real size.
+        edges = materialized(_contracted(edges, passes[-1]))
 
     # Resolving from the last and smallest pass backwards joins each table once.
     labels = passes.pop()

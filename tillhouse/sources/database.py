@@ -84,6 +84,10 @@ class Database:
             self._execute(f"DROP TABLE {staging}")
         return expected
 
+    def columns(self, name: str) -> list[str]:
+        """The column names of a table, as the database spells them."""
+        return self._reader().option("dbtable", name).load().columns
+
     def read(self, name: str, key: str, columns: Sequence[str] = ("*",)) -> DataFrame:
         """Read columns of a table in parallel, each task a range of its numeric key."""
         (quoted,) = self._quoted([key])

@@ -41,8 +41,9 @@ class StreamOptions:
 def landed_files(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1000
 ) -> DataFrame:
-    """The Parquet files that land under a folder, as a stream."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    """The Parquet files that land under a folder, as a stream, however old their timestamps."""
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    reader = spark.readStream.schema(schema).options(**options)
     return reader.parquet(folder, recursiveFileLookup=True)
 
 

@@ -161,6 +161,16 @@ def test_a_late_line_corrects_its_day(spark, shop, tmp_path, run_with_crash):
     assert_same_rows(shop.snapshot()[sales.DAILY_SALES], [(JANUARY, 2, 9), (JUNE, 1, 2)])
 
 
+def test_a_job_that_has_lost_its_checkpoint_stops(spark, shop, tmp_path):
+    draft = shop.draft()
+    draft.marks[sales.DAILY_SALES] = 5
+    draft.publish()
+    lines = Landing(spark, tmp_path / "lines", ORDER_DETAILS.ddl)
+    lines.land((1, 10, 1, 1, Decimal(5)))
+    with pytest.raises(StreamingQueryException, match="does not belong"):
+        sales.maintain_daily_sales(lines.stream(), shop).awaitTermination()
+
+
 def test_a_file_with_an_old_timestamp_is_still_read(spark, shop, tmp_path):
     lines = Landing(spark, tmp_path / "lines", ORDER_DETAILS.ddl)
     for line_id in (1, 2):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillhouse.errors import TillhouseError
 from tillhouse.functions.text import quoted_name
 from tillhouse.session import scoped_settings
 from tillhouse.sources.store import Draft, Store
@@ -80,7 +81,10 @@ def publish_batches(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         draft = store.draft()
-        if batch_id <= draft.marks.get(name, -1):
+        last_published = draft.marks.get(name, -1)
+        if batch_id not in (last_published, last_published + 1):
+            raise TillhouseError(f"the checkpoint of {name} does not belong to this store's tables")
+        if batch_id == last_published:
             log.info("%s had already published batch %d", name, batch_id)
             # Spark saves the state of a batch only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()

@@ -2,9 +2,12 @@
 
 import csv
 import io
+import random
 import sys
+from calendar import monthrange
 from datetime import date
-from decimal import ROUND_HALF_UP, Decimal, localcontext
+from decimal import ROUND_HALF_UP, Decimal, InvalidOperation, localcontext
+from itertools import product
 
 import pandas as pd
 import pytest
@@ -76,6 +79,21 @@ def test_money(apply):
     assert apply(parse_money("text"), cases) == cases
 
 
+def test_random_money_text_agrees_with_decimal_arithmetic(apply):
+    chance = random.Random(7)
+    texts = {"".join(chance.choices("0145599..,$-+e ", k=n % 9)) for n in range(20_000)}
+
+    def amount(text):
+        try:
+            exact = Decimal(text.replace("$", "").replace(",", "").strip())
+            cents = exact.quantize(Decimal("0.01"), ROUND_HALF_UP)
+        except InvalidOperation:
+            return None
+        return cents if abs(cents) < 10**16 else None
+
+    assert apply(parse_money("text"), texts) == {text: amount(text) for text in texts}
+
+
 def test_whole_numbers(apply):
     cases = {"007": 7, "+7.00": 7, "7.": 7, "-0": 0, "-2147483648": -(2**31), "0" * 50 + "1": 1}
     cases |= dict.fromkeys([None, "2.5", "2147483648", "1e2", ".0", "1,000", "7\n", "٣"])
@@ -115,6 +133,16 @@ def test_dates_take_the_first_layout_that_gives_a_real_date(apply):
     assert apply(parse_date("text"), cases) == cases
 
 
+def test_every_pair_of_numbers_is_read_day_first_where_that_is_a_date(apply):
+    expected = {}
+    for first, second, year, mark in product(range(33), range(33), (1900, 2024), "/-"):
+        readings = [(first, second), (second, first)]
+        real = [(d, m) for d, m in readings if 1 <= m <= 12 and 1 <= d <= monthrange(year, m)[1]]
+        text = f"{first}{mark}{second:02}{mark}{year}"
+        expected[text] = next((date(year, month, day) for day, month in real), None)
+    assert apply(parse_date("text"), expected) == expected
+
+
 def test_callers_can_name_their_own_layouts(apply):
     cases = {"5.1.2026": date(2026, 1, 5), "5 Jan 2026": date(2026, 1, 5), "2026-01-05": None}
     layouts = [r"<day>\.<month>\.<year>", "<day> <month name> <year>"]

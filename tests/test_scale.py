@@ -4,7 +4,6 @@ The skewed tables are made up for the test.
 """
 
 import re
-from datetime import date
 
 import pytest
 
@@ -47,9 +46,9 @@ def skewed(spark, tmp_path_factory):
                         FROM range(3000)""",
         "products": """SELECT id AS product_id, id AS product_name, id % 5 AS category, 1 AS price,
                               1 AS stock FROM range(1000)""",
-        "orders": f"""SELECT id AS order_id, IF(id % 3 = 0, 0, id % 2999) AS customer_id,
-                             DATE '{date(2025, 12, 1)}' + int(id % 61) AS order_date, NULL AS status
-                      FROM range(20000)""",
+        "orders": """SELECT id AS order_id, IF(id % 3 = 0, 0, id % 2999) AS customer_id,
+                            DATE '2025-12-01' + int(id % 61) AS order_date, NULL AS status
+                     FROM range(20000)""",
         "order_details": f"""SELECT id AS order_detail_id,
                                     IF(id % 3 = 0, 1, id % 19997) AS order_id,
                                     IF(id % 3 = 1, 0, id % 997) AS product_id,
@@ -120,6 +119,16 @@ def test_equal_rows_are_numbered_by_many_tasks(spark, large_tables):
     assert numbered.selectExpr("count(DISTINCT key)", "max(key)").first() == (8000, 8000)
 
 
+def test_keys_survive_the_loss_of_all_shuffle_output(spark, skewed, large_tables):
+    totals = skewed["order_details"].groupBy("order_id").count()
+    numbered = with_consecutive_keys(totals, "key")
+    before = numbered.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert numbered.collect() == before
+    assert "Exchange" not in final_plan(numbered)
+
+
 @pytest.mark.parametrize(
     ("selection", "condition", "most_scanned"),
     [

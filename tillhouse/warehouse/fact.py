@@ -24,13 +24,15 @@ IS_SALE = "quantity > 0 AND total_price >= 0"
 UNIT_PRICE = f"CAST(try_divide(total_price, quantity) AS {MONEY})"
 
 _PLACE = ("coalesce(city, '') AS city", "coalesce(country, '') AS country")
-_FILE_ORDER = (*FACT_SALES.partitions, "month_key", "customer_key", "order_detail_id")
+
+# The order begins with the expressions of the folder levels, or the writer would sort again.
+_FILE_ORDER = (*FACT_SALES.partitions.values(), "month_key", "customer_key", "order_detail_id")
 
 
 def rebuilt_fact(tables: Frames, source_type: str = "CSV") -> DataFrame:
     """The whole fact, from the operational tables and up-to-date dimensions."""
     sales = _keyed_sales(tables, tables["order_details"], source_type)
-    return with_distinct_keys(_clustered(sales), FACT_SALES.key, _FILE_ORDER)
+    return with_distinct_keys(_clustered(sales), FACT_SALES.key, list(map(F.expr, _FILE_ORDER)))
 
 
 def added_fact_rows(
@@ -40,7 +42,7 @@ def added_fact_rows(
     stored_keys = tables["fact_sales"].select(FACT_SALES.key)
     sales = _keyed_sales(tables, new_lines, source_type)
     numbered = with_consecutive_keys(_clustered(sales), FACT_SALES.key, after=stored_keys)
-    return numbered.sortWithinPartitions(*_FILE_ORDER)
+    return numbered.sortWithinPartitions(*map(F.expr, _FILE_ORDER))
 
 
 def read_fact(
@@ -144,11 +146,10 @@ def _keyed_orders(tables: Frames) -> DataFrame:
 def _clustered(sales: DataFrame) -> DataFrame:
     """Range-partition by month and product. The line id spreads a best seller over many files.
 
-    Finding the ranges takes a pass of its own, so derived columns are added only afterwards.
+    Finding the ranges takes a pass of its own, so the unit price is computed only afterwards.
     """
-    derived = {"unit_price": UNIT_PRICE, "sales_amount": "total_price", **FACT_SALES.partitions}
     return (
         sales.selectExpr("*", "date_key DIV 100 AS month_key")
         .repartitionByRange("month_key", "product_key", "order_detail_id")
-        .withColumns({name: F.expr(sql) for name, sql in derived.items()})
+        .selectExpr("*", f"{UNIT_PRICE} AS unit_price", "total_price AS sales_amount")
     )

@@ -1,19 +1,22 @@
 """The streaming jobs under stops, restarts and late arrivals. All rows are made up."""
 
 import os
+import shutil
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, rows_of
+from tillhouse import cli
 from tillhouse.operators.frames import local_frame
 from tillhouse.schema import FEEDS, ORDER_DETAILS, TABLES
 from tillhouse.sources.store import Draft
 from tillhouse.streaming import feeds, sales
 from tillhouse.streaming.batches import StreamOptions, landed_files, publish_batches
 from tillhouse.streaming.replay import replayed
+from tillhouse.streaming.sql import STREAM_LINES_MEET_ORDERS
 
 OPTIONS = StreamOptions(state_partitions=2)
 JANUARY, JUNE = date(2026, 1, 5), date(2026, 6, 1)
@@ -194,6 +197,16 @@ def test_a_replay_delivers_every_row_once_in_three_batches(spark, store, tmp_pat
     assert_same_rows(store.snapshot()["copy"], table)
 
 
+def test_the_command_line_streams_a_landing_zone(spark, store, awkward_dir, tmp_path):
+    for name in ("orders", "order_details"):
+        (tmp_path / name).mkdir()
+        shutil.copy(f"{awkward_dir}/feed_{name}.parquet", tmp_path / name)
+    places = ["--landing", str(tmp_path), "--store", store.location]
+    assert cli.main(["stream", "--table", "matched_lines", *places], spark) == 0
+    found = feeds.lines_with_orders(store.snapshot())
+    assert_matches_sql(found, STREAM_LINES_MEET_ORDERS, awkward_dir)
+
+
 def test_jobs_that_write_different_tables_share_a_store(spark, shop, tmp_path):
     lines = Landing(spark, tmp_path / "lines", ORDER_DETAILS.ddl)
     options = StreamOptions(interval="1 second")

@@ -1,4 +1,4 @@
-"""The command line: one subcommand per batch job."""
+"""The command line: one subcommand per job."""
 
 import argparse
 import inspect
@@ -20,6 +20,8 @@ from tillhouse.session import build_session
 from tillhouse.sources.csv_export import check_files, read_feeds
 from tillhouse.sources.csv_folder import export_files
 from tillhouse.sources.store import Store
+from tillhouse.streaming.batches import StreamOptions
+from tillhouse.streaming.landing import JOBS, keep_current
 
 _OPTIONS = {
     "store": {"required": True, "help": "location of the store"},
@@ -30,6 +32,9 @@ _OPTIONS = {
     "reinvoice": {"action": "store_true", "help": "derive the invoices anew as well"},
     "name": {"required": True, "choices": sorted(business_reports()), "metavar": "REPORT"},
     "product": {"default": DEFAULT_PRODUCT, "help": "the product of product_demand"},
+    "table": {"required": True, "choices": sorted(JOBS)},
+    "landing": {"required": True, "help": "folder in which files land, one subfolder per input"},
+    "interval": {"help": "time between batches, such as '5 minutes'; without it, catch up and end"},
     "query": {"required": True, "help": "Spark SQL over the tables of the store"},
 }
 
@@ -70,6 +75,13 @@ def refresh_warehouse(spark: SparkSession, store: str, reinvoice: bool) -> dict:
     return {"fact_sales": refresh.refresh_warehouse(Store(spark, store), reinvoice=reinvoice)}
 
 
+def stream(spark: SparkSession, table: str, landing: str, store: str, interval: str | None) -> dict:
+    """Keep a table current with the files of a landing zone."""
+    target = Store(spark, store)
+    keep_current(table, landing, target, StreamOptions(interval)).awaitTermination()
+    return target.snapshot().row_counts([table])
+
+
 def verify(spark: SparkSession, store: str) -> dict:
     """Check every constraint of every table, and fail if one is broken."""
     checks = constraint_report(Store(spark, store).snapshot()).collect()
@@ -101,6 +113,7 @@ _COMMANDS: tuple[Callable, ...] = (
     append,
     late_lines,
     refresh_warehouse,
+    stream,
     verify,
     report,
     reports,

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import strip
+from tillhouse.functions.text import ascii_lower, strip
 
 # The accepted spellings of an order date. The first to give a real date wins, so 03/04/2026 is
 # 3 April while 03/04/2026 10:00 is 4 March.
@@ -68,8 +68,10 @@ def _iso_text(text: Column, layout: str) -> Column:
     def rewritten(template: str) -> Column:
         return F.regexp_replace(text, pattern, template)
 
-    if "<month name>" in layout:
-        abbreviation = F.lower(F.substring(rewritten("${month}"), 1, 3))
+    if layout == "<year>-<month>-<day>":
+        iso = text
+    elif "<month name>" in layout:
+        abbreviation = ascii_lower(F.substring(rewritten("${month}"), 1, 3))
         month = F.find_in_set(abbreviation, F.lit(",".join(_MONTH_ABBREVIATIONS)))
         iso = F.concat_ws("-", rewritten("${year}"), month, rewritten("${day}"))
     else:

@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import parse_date
+from tillhouse.functions.text import ascii_lower
 
 _CLOCK_12 = r"(1[0-2]|0?[1-9])(:[0-5]?\d){0,2} ?[ap]\.?m\.?"
 _CLOCK_24 = r"(2[0-3]|[01]?\d)(:[0-5]?\d){1,2}([.,]\d+)?"
@@ -48,7 +49,7 @@ _PERIODS = (
 
 def date_words(text: Column | str) -> Column:
     """The text in lower case without time, weekday, filler words and punctuation."""
-    words = F.lower(text)
+    words = ascii_lower(text)
     for pattern, replacement in _REDUCTIONS:
         words = F.regexp_replace(words, pattern, replacement)
     return words

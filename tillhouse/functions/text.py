@@ -1,4 +1,6 @@
-"""Missing values and white space in feed text."""
+"""Missing values, white space and case in feed text."""
+
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,6 +47,11 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def ascii_lower(text: Column | str) -> Column:
+    """The text with A to Z in lower case and every other character as it is."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def null_if_missing(column: str) -> Column:
     """Null where the named column is empty or exactly one of ``MISSING_WORDS``."""
     name = quoted_name(column)

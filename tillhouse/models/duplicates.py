@@ -1,10 +1,9 @@
 """Duplicate customers: accounts tied together, directly or in chains, by an email or a phone."""
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import ascii_lower
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.frames import measured
 
@@ -28,9 +27,8 @@ def duplicate_groups(customers: DataFrame) -> DataFrame:
 
 def _links(customers: DataFrame) -> DataFrame:
     """Link each holder of a contact to its lowest holder, so n holders give n - 1 edges."""
-    email = F.translate("email", ascii_uppercase, ascii_lowercase)
     contacts = (
-        customers.withColumn("email", email)
+        customers.withColumn("email", ascii_lower("email"))
         .unpivot("customer_id", ["email", "phone"], "kind", "contact")
         .where("contact <> ''")
     )

@@ -53,6 +53,11 @@ def test_a_malformed_feed_file_fails_the_read(spark, tmp_path, text):
         read_feeds(export_files(spark, folder))
 
 
+def test_a_folder_that_does_not_exist_is_no_empty_export(spark, tmp_path):
+    with pytest.raises(MalformedExportError, match="no export"):
+        export_files(spark, str(tmp_path / "mistyped"))
+
+
 def test_files_read_in_blocks_hold_the_same_records_as_files_read_whole(spark, tmp_path):
     texts = random_csv_texts(25, longest=400)
     texts += ["\n\r\n", 'a\n"' + "b,\n" * 60, 'a\n"' + "\n" * 99 + '"']

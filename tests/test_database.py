@@ -7,7 +7,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from tests.support import assert_same_rows
-from tillhouse.errors import MissingColumnsError
+from tillhouse.errors import MissingColumnsError, TillhouseError
 from tillhouse.operators.frames import local_frame
 from tillhouse.plans.transfer import copy_from_database, copy_to_database
 from tillhouse.schema import ORDER_DETAILS, PRODUCTS
@@ -54,6 +54,19 @@ def test_a_task_that_commits_twice_doubles_nothing(database, lines, monkeypatch)
     assert_same_rows(database.read("repeated", ORDER_DETAILS.key), LINES)
 
 
+def test_an_append_that_loses_rows_adds_nothing(database, lines, monkeypatch):
+    database.create("short", ORDER_DETAILS)
+    write = Database._write
+
+    def write_only_some_rows(self, name, rows, mode):
+        write(self, name, rows.where("order_id < 0"), mode)
+
+    monkeypatch.setattr(Database, "_write", write_only_some_rows)
+    with pytest.raises(TillhouseError, match="none was added"):
+        database.append("short", lines)
+    assert database.read("short", ORDER_DETAILS.key).isEmpty()
+
+
 def test_an_append_that_the_database_refuses_adds_nothing(database, lines):
     database.create("guarded", ORDER_DETAILS)
     database._execute('ALTER TABLE guarded ADD CHECK ("order_id" < 19)')

@@ -100,7 +100,7 @@ def test_whole_numbers(apply):
     assert apply(parse_whole_number("text", "int"), cases) == cases
 
 
-@settings(max_examples=5, deadline=None, database=None)
+@settings(max_examples=5, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(st.integers(-(10**15), 10**15), st.integers(1, 10**20)), min_size=50))
 def test_ratio_is_exact_to_six_places(spark, pairs):
     just_under_a_half = (5 * 10**17 - 1, 10**24)

@@ -20,7 +20,7 @@ class MissingTablesError(TillhouseError, KeyError):
 
 
 class MalformedExportError(TillhouseError):
-    """A feed file of a CSV export cannot be read safely."""
+    """A CSV export is not there, or one of its feed files cannot be read safely."""
 
 
 class ConcurrentWriteError(TillhouseError):

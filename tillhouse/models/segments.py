@@ -65,8 +65,8 @@ def customer_segments(sales: Sales, segments: int = 4) -> DataFrame:
 
 def fit_centres(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
     """The best of several seeded runs of weighted k-means; the points themselves if few enough."""
-    if len(points) <= count:
-        return points
+    if len(distinct := np.unique(points, axis=0)) <= count:
+        return distinct
     random = np.random.default_rng(0)
     runs = (
         _refine(points, weights, _spread_out_start(points, weights, count, random))

@@ -11,12 +11,14 @@ blocks of a file are chained to see which case holds, and then each line knows i
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.folder import file_uris
+from tillhouse.errors import MalformedExportError
+from tillhouse.folder import Folder, file_uris
 from tillhouse.functions.csv_text import ends_in_quotes
 from tillhouse.operators.frames import local_frame, measured, union_all
 from tillhouse.scratch import materialized
 
 _FILE_NAME = "substring_index(file_path, '/', -1) AS file_name"
+_BLANK = r"line IN ('', '\r')"
 _CASES = ("from_outside", "from_inside")
 _LINES = "PARTITION BY file_path, block ORDER BY place"
 _BLOCKS = "PARTITION BY file_path ORDER BY block"
@@ -30,6 +32,8 @@ def export_files(
 
     A file of more than ``whole_file_bytes`` gives one row per ``piece_records`` records.
     """
+    if not Folder(spark, folder).exists():
+        raise MalformedExportError(f"there is no export at {folder}")
 
     def read(source: str, **options: object) -> DataFrame:
         files = spark.read.load(
@@ -65,9 +69,7 @@ def _with_record_numbers(lines: DataFrame) -> DataFrame:
         ends_in_quotes(F.concat(F.lit('"'), "value")).alias("open_from_inside"),
     )
     lines = _chained(lines, _LINES).selectExpr(
-        "*",
-        r"int(NOT open_from_outside AND line NOT IN ('', '\r')) AS ends_from_outside",
-        r"int(NOT open_from_inside AND line NOT IN ('', '\r')) AS ends_from_inside",
+        "*", *(f"int(NOT open_{case} AND NOT {_BLANK}) AS ends_{case}" for case in _CASES)
     )
     ends = "IF(starts_inside, ends_from_inside, ends_from_outside)"
     blocks = lines.groupBy("file_path", "block").agg(
@@ -95,8 +97,7 @@ def _with_record_numbers(lines: DataFrame) -> DataFrame:
         .withColumn("record_no", F.expr(f"earlier_records + {ends}"))
         # An unclosed quote swallows the rest of the file, which then cannot be loaded anyway. The
         # lines with quotes are enough to show that, and to count the fields of that record.
-        .where("""record_no < closed_records OR record_no = 0 AND line IN ('', '\r')
-                  OR contains(line, '"')""")
+        .where(f"""record_no < closed_records OR {_BLANK} OR contains(line, '"')""")
     )
 
 

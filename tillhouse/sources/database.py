@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from tillhouse.errors import TillhouseError
 from tillhouse.operators.frames import empty_frame
@@ -76,10 +76,7 @@ class Database:
         self._write(staging, rows.limit(0), "errorifexists")
         try:
             self._write(staging, rows, "append")
-            (staged,) = self._single_row(f"SELECT COUNT(*) AS staged FROM {staging}")
-            columns = ", ".join(self._quoted(rows.columns))
-            select = "SELECT" if staged == expected else "SELECT DISTINCT"
-            self._execute(f"INSERT INTO {name} ({columns}) {select} {columns} FROM {staging}")
+            self._move(staging, name, ", ".join(self._quoted(rows.columns)), expected)
         finally:
             self._execute(f"DROP TABLE {staging}")
         return expected
@@ -92,7 +89,7 @@ class Database:
         """Read columns of a table in parallel, each task a range of its numeric key."""
         (quoted,) = self._quoted([key])
         bounds = f"SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {name}"
-        lowest, highest = self._single_row(bounds)
+        lowest, highest = self._reader().option("query", bounds).load().first()
         reader = self._reader().option("dbtable", name)
         if lowest is not None:
             reader = reader.options(partitionColumn=key, lowerBound=lowest, upperBound=highest)
@@ -109,8 +106,19 @@ class Database:
     def _write(self, name: str, rows: DataFrame, mode: str) -> None:
         rows.write.format("jdbc").options(dbtable=name, **self._spark_options).mode(mode).save()
 
-    def _single_row(self, query: str) -> Row:
-        return self._reader().option("query", query).load().first()
+    def _move(self, staging: str, name: str, columns: str, expected: int) -> None:
+        """Commit exactly the expected rows, paying for DISTINCT only if some were staged twice."""
+        with self._connection() as connection:
+            connection.setAutoCommit(False)
+            for select in ("SELECT", "SELECT DISTINCT"):
+                insert = f"INSERT INTO {name} ({columns}) {select} {columns} FROM {staging}"
+                try:
+                    if connection.createStatement().executeLargeUpdate(insert) == expected:
+                        connection.commit()
+                        return
+                finally:
+                    connection.rollback()
+        raise TillhouseError(f"the rows for {name} changed while they were sent; none was added")
 
     def _quoted(self, columns: Sequence[str]) -> list[str]:
         with self._connection() as connection:

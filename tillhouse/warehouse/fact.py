@@ -35,9 +35,7 @@ def rebuilt_fact(tables: Frames, source_type: str = "CSV") -> DataFrame:
     return with_distinct_keys(_clustered(sales), FACT_SALES.key, list(map(F.expr, _FILE_ORDER)))
 
 
-def added_fact_rows(
-    tables: Frames, new_lines: DataFrame, source_type: str = "CSV"
-) -> DataFrame:
+def added_fact_rows(tables: Frames, new_lines: DataFrame, source_type: str = "CSV") -> DataFrame:
     """The fact rows of new lines, under keys that continue after the stored ones."""
     stored_keys = tables["fact_sales"].select(FACT_SALES.key)
     sales = _keyed_sales(tables, new_lines, source_type)

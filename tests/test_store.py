@@ -2,13 +2,14 @@
 
 import shutil
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
 
 from tests.support import assert_same_rows, rows_of
 from tillhouse import scratch
-from tillhouse.errors import ConcurrentWriteError, MissingTablesError
+from tillhouse.errors import ConcurrentWriteError, MissingTablesError, TillhouseError
 from tillhouse.session import scoped_settings
 from tillhouse.sources.store import Store
 
@@ -90,6 +91,14 @@ def test_scratch_tables_go_to_the_shared_folder_of_the_session(spark):
     assert all(shared in file for file in scratch.materialized(spark.range(3)).inputFiles())
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(TillhouseError, match=scratch.SHARED_FOLDER_SETTING):
+        scratch.scratch_path(cluster, "table")
+
+
 def test_scoped_settings_are_restored(spark):
     with scoped_settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.tillhouse.x": "1"}):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"

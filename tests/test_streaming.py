@@ -89,6 +89,17 @@ def test_repeated_lines_are_dropped_across_batches(spark, store, tmp_path, run_w
     assert_same_rows(store.snapshot()[feeds.LOADED_LINES], expected)
 
 
+def test_copies_collapse_before_they_reach_the_state_on_disk(spark, store, tmp_path):
+    lines = Landing(spark, tmp_path / "lines", text_schema("order_details"))
+    lines.land(*[("1", "1", "1", "5")] * 1000)
+    job = feeds.load_lines(lines.stream(), store, OPTIONS)
+    job.awaitTermination()
+    (state,) = job.recentProgress[0].stateOperators
+    assert (state.numRowsUpdated, state.numShufflePartitions) == (1, 2)
+    assert any(name.startswith("rocksdb") for name in state.customMetrics)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_lines_wait_for_their_order_and_meet_later_ones(spark, store, tmp_path, run_with_crash):
     lines = Landing(spark, tmp_path / "lines", text_schema("order_details"))
     orders = Landing(spark, tmp_path / "orders", text_schema("orders"))

@@ -123,3 +123,17 @@ def test_forecast_is_zero_when_all_history_is_ancient(spark, awkward_dir):
     tables["orders"] = tables["orders"].where("year(order_date) IN (1500, 2026)")
     forecast = backtest_demand(OperationalSales(tables))
     assert [row.forecast_units for row in forecast.collect()] == [0] * 6
+
+
+def test_one_enormous_order_does_not_become_a_season(spark, sample_data):
+    tables = DataFolder(spark, str(sample_data / "sf0.01")).tables()
+    order_id = tables["orders"].where("trunc(order_date, 'month') = '2025-03-01'").first().order_id
+    lines = tables["order_details"]
+    enormous = {"order_id": F.lit(order_id), "quantity": F.lit(10**6)}
+    inflated = lines.union(lines.where("total_price > 0").limit(1).withColumns(enormous))
+    plain, altered = (
+        backtest_demand(OperationalSales(tables | {"order_details": rows})).collect()
+        for rows in (lines, inflated)
+    )
+    total = sum(row.forecast_units for row in plain)
+    assert sum(row.forecast_units for row in altered) == pytest.approx(total, rel=0.1)

@@ -4,10 +4,15 @@ The history is cut into whole years that end where the forecast begins. A straig
 the shop's monthly units by year gives the level of the coming year. A category's season is the
 share of the level that it reached in the same calendar month of those years. Where it sold little,
 that share is noisy, and is drawn towards the category's usual share in the shop's own season.
-Months in which the whole shop sold nothing are taken as closures and teach nothing.
+
+Months are numbered by how far ``ahead`` of the first forecast month they lie, so the past is
+negative. Only the shop's monthly totals are collected; the categories stay in Spark.
 """
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from dataclasses import dataclass
+from statistics import fmean, linear_regression, median
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.reports.sales import Sales
@@ -19,6 +24,38 @@ _EVEN_WEIGHT_UNITS = 300
 # Older years say little about the next one, and a single back-dated order would tilt the trend.
 _TEACHING_YEARS = 5
 
+# A month with so many times the shop's usual units is a one-off, such as one enormous order.
+_ONE_OFF_FACTOR = 5
+
+
+@dataclass(frozen=True)
+class _ShopHistory:
+    """The whole shop's units in the months that teach: neither closures nor one-offs."""
+
+    units: dict[int, int]
+
+    @classmethod
+    def before(cls, start: int, totals: dict[int, int]) -> "_ShopHistory":
+        # The very first month is probably incomplete, so it does not count towards a whole year.
+        whole_years = (start - min(totals, default=start) - 1) // 12
+        earliest = start - 12 * max(1, min(whole_years, _TEACHING_YEARS))
+        past = {period - start: n for period, n in totals.items() if earliest <= period < start}
+        most = _ONE_OFF_FACTOR * median(past.values() or [0])
+        return cls({ahead: units for ahead, units in sorted(past.items()) if units <= most})
+
+    def levels(self) -> dict[int, float]:
+        """For each month, the mean monthly units of its year."""
+        return {
+            ahead: fmean(units for other, units in self.units.items() if other // 12 == ahead // 12)
+            for ahead in self.units
+        }
+
+    def next_level(self) -> float:
+        years, units = [ahead // 12 for ahead in self.units], list(self.units.values())
+        if len(set(years)) < 2:
+            return fmean(units or [0])
+        return max(0.0, linear_regression(years, units).intercept)
+
 
 def backtest_demand(sales: Sales, months: int = 6) -> DataFrame:
     """Forecast the last ``months`` (1 to 12) with sales from the earlier ones only.
@@ -33,21 +70,19 @@ def backtest_demand(sales: Sales, months: int = 6) -> DataFrame:
             "category", "year * 12 + month - 1 AS period", "units"
         )
     )
-    first, last = monthly.selectExpr("nvl(min(period), 0)", "nvl(max(period), 0)").first()
-    start = last - months + 1
-    # The very first month is probably incomplete, so it does not count towards a whole year.
-    years = max(1, min((start - first - 1) // 12, _TEACHING_YEARS))
-    monthly = monthly.selectExpr(
-        "*", f"period - {start} AS ahead", f"ahead BETWEEN {-12 * years} AND -1 AS teaches"
-    )
+    totals = dict(monthly.groupBy("period").sum("units").collect())
+    start = max(totals, default=0) - months + 1
+    shop = _ShopHistory.before(start, totals)
 
     categories = (
-        monthly.groupBy("category")
+        monthly.withColumn("ahead", F.col("period") - start)
+        .withColumn("teaches", F.col("ahead").isin(list(shop.units)))
+        .groupBy("category")
         .agg(
             F.expr("min(ahead) < 0 AS has_history"),
             F.expr("sum(IF(teaches, units, 0)) AS past_units"),
-            _per_month("units", "teaches AND pmod(ahead, 12)", months).alias("season_units"),
-            _per_month("units", "ahead", months).alias("actuals"),
+            _units_per_month("teaches AND pmod(ahead, 12) = {}", months).alias("season_units"),
+            _units_per_month("ahead = {}", months).alias("actuals"),
         )
         .where("has_history")
         .selectExpr("*", "posexplode(actuals) AS (ahead, actual_units)")
@@ -57,38 +92,25 @@ def backtest_demand(sales: Sales, months: int = 6) -> DataFrame:
         F.expr(f"int(({start} + ahead) DIV 12) AS year"),
         F.expr(f"({start} + ahead) % 12 + 1 AS month"),
         "actual_units",
-        _forecast(_shop_pattern(monthly, months)).alias("forecast_units"),
+        _forecast(shop, months).alias("forecast_units"),
     )
 
 
-def _shop_pattern(monthly: DataFrame, months: int) -> Row:
-    """The shop's coming level, and its past units and levels, in all and per forecast month."""
-    shop = (
-        monthly.where("teaches")
-        .groupBy("ahead")
-        .agg(F.expr("double(sum(units)) AS units"))
-        .withColumn("year_no", F.expr("floor(ahead / 12)"))
-        .withColumn("level", F.avg("units").over(Window.partitionBy("year_no")))
-    )
-    return shop.agg(
-        F.expr("greatest(0, nvl(regr_intercept(units, year_no), avg(units))) AS next_level"),
-        F.expr("sum(level) AS past_level"),
-        _per_month("units", "pmod(ahead, 12)", months).alias("season_units"),
-        _per_month("level", "pmod(ahead, 12)", months).alias("season_level"),
-    ).first()
-
-
-def _forecast(shop: Row) -> Column:
-    ahead = F.col("ahead")
-    usual_share = F.col("past_units") / F.lit(shop.past_level)
-    expected = usual_share * F.lit(shop.season_units)[ahead]
+def _forecast(shop: _ShopHistory, months: int) -> Column:
+    def in_this_season(by_month: dict[int, float]) -> Column:
+        seasons = ((n for past, n in by_month.items() if past % 12 == m) for m in range(months))
+        return F.get(F.lit([float(sum(season)) for season in seasons]), "ahead")
+
+    levels = shop.levels()
+    usual_share = F.try_divide("past_units", F.lit(sum(levels.values())))
+    expected = usual_share * in_this_season(shop.units)
     trust = expected / (expected + _EVEN_WEIGHT_UNITS)
-    blended = trust * F.col("season_units")[ahead] + (1 - trust) * expected
-    seasonal_share = F.try_divide(blended, F.lit(shop.season_level)[ahead])
-    return F.round(shop.next_level * F.coalesce(seasonal_share, usual_share, F.lit(0)), 3)
+    blended = trust * F.get("season_units", "ahead") + (1 - trust) * expected
+    seasonal_share = F.try_divide(blended, in_this_season(levels))
+    return F.round(shop.next_level() * F.coalesce(seasonal_share, usual_share, F.lit(0)), 3)
 
 
-def _per_month(value: str, month: str, months: int) -> Column:
-    """An array with, for each forecast month, the sum of a value over the rows of that month."""
-    sums = ", ".join(f"sum(IF({month} = {ahead}, {value}, 0))" for ahead in range(months))
-    return F.expr(f"array({sums})")
+def _units_per_month(belongs_to: str, months: int) -> Column:
+    """An array with, for each forecast month, the units of the rows that belong to it."""
+    sums = (f"sum(IF({belongs_to.format(month)}, units, 0))" for month in range(months))
+    return F.expr(f"array({', '.join(sums)})")

@@ -8,7 +8,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.feeds.loading import RECEIVED_AT, UNFIT, checked_fields, clean_values, load, parses
+from tillhouse.feeds.loading import (
+    RECEIVED_AT,
+    UNFIT,
+    checked_fields,
+    clean_values,
+    load,
+    load_where,
+    parses,
+)
 from tillhouse.functions.text import quoted_name
 from tillhouse.operators.constraints import missing_parents, repeated_keys
 from tillhouse.operators.frames import Frames, labelled_union, union_all
@@ -74,7 +82,7 @@ def broken_line_rules(raw_lines: DataFrame) -> DataFrame:
     feed = FEEDS["order_details"]
     verdicts = ", ".join(f"IF({broken}, '{name}', NULL)" for name, broken in _LINE_RULES.items())
     return (
-        load(raw_lines, feed)
+        load_where(raw_lines, feed, " OR ".join(_LINE_RULES.values()))
         .selectExpr(f"explode(array({verdicts})) AS rule_name", *feed.columns)
         .dropna(subset="rule_name")
     )
@@ -122,4 +130,4 @@ def _unfit_values(raw: DataFrame, feed: Feed) -> DataFrame:
         for f in checked_fields(feed)
     ]
     unpivot = f"stack({len(findings)}, {', '.join(findings)}) AS (column_name, problem, bad_text)"
-    return load(raw, feed).where(f"{UNFIT} IS NOT NULL").selectExpr(unpivot).dropna()
+    return load_where(raw, feed, f"{UNFIT} IS NOT NULL").selectExpr(unpivot).dropna()

@@ -60,6 +60,12 @@ def load(raw: DataFrame, feed: Feed) -> DataFrame:
     return convert(clean(raw, feed), feed)
 
 
+def load_where(raw: DataFrame, feed: Feed, condition: str) -> DataFrame:
+    """The rows of ``load`` that meet a rare condition. Only these are shuffled to drop repeats."""
+    text = complete_rows(raw.drop(RECEIVED_AT), feed).selectExpr("*", "struct(*) AS _text")
+    return evaluated(convert(text, feed, "_text")).where(condition).distinct().drop("_text")
+
+
 def parses(feed: Feed) -> Column:
     """Whether ``convert`` keeps a cleaned row of this feed."""
     kept = F.lit(True)

@@ -158,7 +158,7 @@ class Draft(Snapshot):
         self._entries[name] = Entry(schema=schema, paths=[])
 
     def attach(self, table: Table, location: str) -> None:
-        """Adopt existing Parquet data as an unpartitioned table, without copying or changing it."""
+        """Adopt Parquet data with the declared columns as an unpartitioned table, uncopied."""
         if table.partitions:
             raise ValueError(f"{table.name} has a layout of its own and must be written")
         path = Folder(self.spark, location).location

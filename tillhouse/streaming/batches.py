@@ -42,7 +42,10 @@ class StreamOptions:
 def landed_files(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1000
 ) -> DataFrame:
-    """The Parquet files that land under a folder, as a stream, however old their timestamps."""
+    """The Parquet files that land under a folder, as a stream, however old their timestamps.
+
+    Columns outside the schema are ignored, and one that a file lacks is null in its rows.
+    """
     options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
     reader = spark.readStream.schema(schema).options(**options)
     return reader.parquet(folder, recursiveFileLookup=True)

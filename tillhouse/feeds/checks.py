@@ -3,7 +3,7 @@
 Each takes the raw feeds by name and returns its findings as rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from tillhouse.functions.text import quoted_name
 from tillhouse.operators.constraints import missing_parents, repeated_keys
 from tillhouse.operators.frames import Frames, labelled_union, union_all
 from tillhouse.schema import FEEDS, ORDER_DETAILS, Feed
+from tillhouse.session import concurrently
 
 # The rule of the lines table, and the rule that keeps a loaded line out of the sales fact.
 _LINE_RULES = {**ORDER_DETAILS.rules, "amount_negative": "total_price < 0"}
@@ -32,22 +33,22 @@ _DISTINCT_VALUES = "hll_sketch_estimate(hll_sketch_agg(string({column}), 14)) AS
 
 def audit(feeds: Frames) -> DataFrame:
     """Per feed, the rows read and how many are incomplete, repeated, unparseable and loaded."""
-    return labelled_union({name: _audit(raw, FEEDS[name]) for name, raw in feeds.items()}, "feed")
+    return labelled_union(_per_feed(feeds, _audit), "feed")
 
 
 def key_conflicts(feeds: Frames) -> DataFrame:
     """The ids that more than one loaded row of a feed claims, with the number of those rows."""
+    keyed = {name: raw for name, raw in feeds.items() if FEEDS[name].has_key}
     claims = {
-        name: load(raw, FEEDS[name]).selectExpr(f"{FEEDS[name].table.key} AS key_value")
-        for name, raw in feeds.items()
-        if FEEDS[name].has_key
+        name: rows.selectExpr(f"{FEEDS[name].table.key} AS key_value")
+        for name, rows in _per_feed(keyed, load).items()
     }
     return repeated_keys(labelled_union(claims, "feed").dropna(), ["feed", "key_value"])
 
 
 def orphans(feeds: Frames) -> DataFrame:
     """The ids that loaded rows point to and that no loaded parent has, with the number of rows."""
-    loaded = {name: load(feeds[name], feed) for name, feed in FEEDS.items()}
+    loaded = _per_feed(feeds, load)
     named, held = [], []
     for name, feed in FEEDS.items():
         if columns := list(feed.table.foreign_keys):
@@ -61,20 +62,12 @@ def orphans(feeds: Frames) -> DataFrame:
 
 def missing_required_values(feeds: Frames) -> DataFrame:
     """For each required column, the rows checked and the rows without a value."""
-    measures = ["count(*) AS rows_checked", _MISSING_ROWS]
-    counts = {
-        name: _per_column(clean_values(raw, FEEDS[name]), FEEDS[name].required, measures)
-        for name, raw in feeds.items()
-    }
-    return labelled_union(counts, "feed")
+    return labelled_union(_per_feed(feeds, _missing_required_values), "feed")
 
 
 def profile(feeds: Frames) -> DataFrame:
     """For every column, exact numbers of rows and missing values, and estimated distinct values."""
-    measures = ["count(*) AS rows_read", _MISSING_ROWS, _DISTINCT_VALUES]
-    values = {name: clean_values(raw.drop(RECEIVED_AT), FEEDS[name]) for name, raw in feeds.items()}
-    profiles = {name: _per_column(rows, rows.columns, measures) for name, rows in values.items()}
-    return labelled_union(profiles, "feed")
+    return labelled_union(_per_feed(feeds, _profile), "feed")
 
 
 def broken_line_rules(raw_lines: DataFrame) -> DataFrame:
@@ -90,8 +83,13 @@ def broken_line_rules(raw_lines: DataFrame) -> DataFrame:
 
 def unfit_values(feeds: Frames) -> DataFrame:
     """One row per value of a loaded row that is no whole number or is wider than its column."""
-    found = {name: _unfit_values(raw, FEEDS[name]) for name, raw in feeds.items()}
-    return labelled_union(found, "feed")
+    return labelled_union(_per_feed(feeds, _unfit_values), "feed")
+
+
+def _per_feed(feeds: Frames, step: Callable[[DataFrame, Feed], DataFrame]) -> Frames:
+    """Apply a step to each feed. Their plans are large, so Spark analyzes them side by side."""
+    spark = next(iter(feeds.values())).sparkSession
+    return concurrently(spark, lambda name: step(feeds[name], FEEDS[name]), feeds)
 
 
 def _audit(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -111,6 +109,17 @@ def _audit(raw: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def _missing_required_values(raw: DataFrame, feed: Feed) -> DataFrame:
+    measures = ["count(*) AS rows_checked", _MISSING_ROWS]
+    return _per_column(clean_values(raw, feed), feed.required, measures)
+
+
+def _profile(raw: DataFrame, feed: Feed) -> DataFrame:
+    values = clean_values(raw.drop(RECEIVED_AT), feed)
+    measures = ["count(*) AS rows_read", _MISSING_ROWS, _DISTINCT_VALUES]
+    return _per_column(values, values.columns, measures)
+
+
 def _per_column(rows: DataFrame, columns: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Aggregate many columns in one scan, and give each column's results a row."""
     summaries = (

@@ -67,5 +67,8 @@ def cleaned(column: str) -> Column:
     name = quoted_name(column)
     # Most values begin and end in visible ASCII, which is far cheaper to test than to strip.
     is_bare = f"{name} BETWEEN '!' AND '~' AND substring({name}, -1) BETWEEN '!' AND '~'"
-    stripped = F.nullif(F.nullif(strip(F.expr(name)), F.lit("")), F.lit("nan"))
-    return F.when(F.expr(is_bare), null_if_missing(column)).otherwise(stripped)
+    stripped = f"btrim({name}, '{WHITE_SPACE}')"
+    return F.expr(
+        f"CASE WHEN {name} IN ({_MISSING_SQL_LIST}) THEN NULL WHEN {is_bare} THEN {name}"
+        f" WHEN {stripped} NOT IN ('', 'nan') THEN {stripped} END"
+    )

@@ -17,8 +17,12 @@ from pyspark.sql import functions as F
 from tillhouse.llm.frames import over_texts
 from tillhouse.scratch import materialized
 
-# How byte-level BPE vocabularies in the manner of GPT-2 split a text before merging.
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# How byte-level BPE vocabularies in the manner of GPT-2 split a text before merging. Taking white
+# space by the thousand changes no match, but keeps a huge run from overflowing the matcher's stack.
+SPLIT_PATTERN = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
+    r"|(?:(?>\s{1000})(?=\s\s))*+\s+(?!\S)|\s+"
+)
 
 _LENGTHS_PER_BLOCK = 4096
 

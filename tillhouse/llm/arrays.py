@@ -88,4 +88,5 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     powers = np.cumprod(np.full(len(values) + 1, _HASH_BASE, np.uint64))
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * powers[:-1], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * powers[len(values) - starts])
+    to_origin = powers[len(values) - starts] * np.uint64(pow(_HASH_BASE, -len(values), 2**64))
+    return mixed((sums[ends] - sums[starts]) * to_origin)

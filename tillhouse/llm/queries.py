@@ -8,22 +8,52 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import pieces, repeats, simhash, token_lengths, top_k
+from tillhouse.llm import mixing, pieces, pii, repeats, simhash, token_lengths, top_k, toxicity
+from tillhouse.llm.domains import DomainClassifier, train_domain_classifier
 from tillhouse.llm.frames import tokenizer_file
+from tillhouse.llm.pii_examples import starter_examples
+from tillhouse.llm.span_tagger import SpanTagger
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_PAIR_RANKS = "byte_bpe_50k.tiktoken"
+LANGUAGE_EXAMPLES = 20_000
+# Square roots lift small languages and sources without making them as large as the largest.
+TARGET_MIX = mixing.Targets(domains=mixing.tempered(0.5), sources=mixing.tempered(0.5))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def piece_model(tokenizer_dir: str | None = None) -> pieces.PieceModel:
+    return pieces.PieceModel(tokenizer_file(PIECE_MODEL, tokenizer_dir))
+
+
+def starter_tagger(spark: SparkSession) -> SpanTagger:
+    return pii.train_tagger(starter_examples(spark))
+
+
+def language_classifier(
+    docs: DataFrame, labels: DataFrame, examples: int = LANGUAGE_EXAMPLES
+) -> DomainClassifier:
+    """Learn ``lang`` from at most ``examples`` documents that the labels vouch for."""
+    good = labels.where("quality = 1").select("doc_id")
+    sample = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples)
+    return train_domain_classifier(docs.join(F.broadcast(sample), "doc_id", "semi"), "lang")
+
+
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language posteriors, and the rate and copies that give the target mix."""
+    docs = read_table(spark, data_dir, "documents")
+    classifier = language_classifier(docs, read_table(spark, data_dir, "labels"))
+    return mixing.fit_mixture(docs, classifier, TARGET_MIX, keep=("doc_id", "source")).rates()
+
+
 def dropout_encoding(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's piece ids under merge dropout, and whether they decode to its text."""
-    model = pieces.PieceModel(tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    model = piece_model(tokenizer_dir)
     encoded = pieces.encode_documents(read_table(spark, data_dir, "documents"), model)
     return encoded.select("doc_id", "token_ids", "n_tokens", "lossless")
 
@@ -34,6 +64,15 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, from a model that never saw the labels of the held-out fifth."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    machine = toxicity.train_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = toxicity.with_toxicity(docs, machine)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth id, the twenty other vectors with the highest inner product in 64ths."""
     embeddings = read_table(spark, data_dir, "embeddings")
@@ -58,3 +97,15 @@ def token_length_histogram(
     """Each encoded length with its documents, its quantile and the tokens a cut there leaves."""
     encoding = token_lengths.load_encoding(tokenizer_file(BYTE_PAIR_RANKS, tokenizer_dir))
     return token_lengths.length_histogram(read_table(spark, data_dir, "documents"), encoding)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's checked matches, counted by kind and as a checksum, and all its spans."""
+    found = pii.with_personal_data(read_table(spark, data_dir, "documents"), starter_tagger(spark))
+    found = found.withColumn("matched", F.filter("spans", lambda span: ~span.learned))
+    counts = (
+        F.expr(f"bigint(size(filter(matched, span -> span.kind = '{kind}'))) AS n_{kind}")
+        for kind in pii.PATTERNS
+    )
+    checksum = F.sha2(pii.listed("matched"), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, checksum, pii.listed("spans").alias("spans"))

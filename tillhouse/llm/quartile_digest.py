@@ -8,6 +8,7 @@ the hash is another, so the digests are not interchangeable with those of TLSH.
 A digest has 70 hex digits: two for the length, two for each ratio, and two bits per bucket.
 """
 
+from collections.abc import Callable
 from itertools import combinations
 
 import numpy as np
@@ -41,17 +42,17 @@ def digest(text: Column | str) -> Column:
 def difference(left: Column | str, right: Column | str) -> Column:
     """How far two digests are apart, from 0 (equal) to ``MAX_DIFFERENCE``; null if one is null."""
 
-    def field(digest: Column | str, first_byte: Column, size: int) -> Column:
-        digits = F.substring(digest, 2 * first_byte + 1, F.lit(2 * size))
-        return F.conv(digits, 16, 10).cast("bigint")
+    def total(skipped: int, fields: int, digits: int, cost: Callable) -> Column:
+        def numbers(digest: Column | str) -> Column:
+            part = F.substring(digest, skipped + 1, fields * digits)
+            cut = F.regexp_extract_all(part, F.lit("." * digits), 0)
+            return F.transform(cut, lambda field: F.conv(field, 16, 10).cast("bigint"))
 
-    def total(places: range, cost) -> Column:
-        firsts = F.lit(list(places))
-        fields = (F.transform(firsts, lambda at: field(d, at, places.step)) for d in (left, right))
-        return F.aggregate(F.zip_with(*fields, cost), F.lit(0).cast("bigint"), lambda a, b: a + b)
+        costs = F.zip_with(numbers(left), numbers(right), cost)
+        return F.aggregate(costs, F.lit(0).cast("bigint"), lambda so_far, more: so_far + more)
 
-    header = total(range(_HEADER_BYTES), _header_cost)
-    body = total(range(_HEADER_BYTES, _HEADER_BYTES + BUCKETS // 4, 4), _bucket_costs)
+    header = total(0, _HEADER_BYTES, 2, _header_cost)
+    body = total(2 * _HEADER_BYTES, BUCKETS // 16, 8, _bucket_costs)
     bounded = F.least(header + body, F.lit(MAX_DIFFERENCE)).cast("int")
     return F.when(F.isnotnull(left) & F.isnotnull(right), bounded)
 

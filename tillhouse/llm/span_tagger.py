@@ -136,10 +136,10 @@ class SpanTagger:
 
 def _classes(points: np.ndarray) -> np.ndarray:
     """Each character as it appears in a shape, and all white space as a blank."""
-    seen = np.flatnonzero(np.bincount(points, minlength=1))
+    seen = np.flatnonzero(np.bincount(points))
     text = seen.astype("<u4").view("<U1")
     tests = (np.strings.isdigit, np.strings.isupper, np.strings.isalnum, np.strings.isspace)
-    table = np.zeros(seen[-1] + 1, np.uint32)
+    table = np.zeros(seen.max(initial=0) + 1, np.uint32)
     classes = (_DIGIT, _CAPITAL, _LETTER, _BLANK)
     table[seen] = np.select([test(text) for test in tests], classes, seen)
     return table[points]

@@ -1,6 +1,8 @@
 """Duplicate groups against a flood fill, segments against plain k-means, forecasts held out."""
 
 from collections import defaultdict
+from datetime import date, timedelta
+from decimal import Decimal
 from itertools import product
 
 import numpy as np
@@ -10,8 +12,11 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, assert_same_rows, sql_rows
 from tillhouse.models import queries, sql
 from tillhouse.models.forecast import backtest_demand
-from tillhouse.models.segments import customer_segments, fit_centres
+from tillhouse.models.kmeans import KMeans
+from tillhouse.models.segments import customer_segments
+from tillhouse.operators.frames import local_frame
 from tillhouse.reports.sales import OperationalSales
+from tillhouse.schema import TABLES
 from tillhouse.sources.data_folder import DataFolder
 
 
@@ -35,6 +40,33 @@ def best_spread_of_plain_k_means(points, restarts=40):
     return best
 
 
+def standardized(rows):
+    """The points and the labels of segmented customers."""
+    _, recency, purchases, revenue, labels = np.array(rows, dtype=float).T
+    features = np.column_stack([recency, np.log(purchases), np.log1p(revenue)])
+    features = features[:, np.ptp(features, axis=0) > 0]
+    return (features - features.mean(axis=0)) / features.std(axis=0), labels
+
+
+def shop_of(spark, purchases):
+    """A made-up shop in which each ``(day, quantity)`` is the only purchase of its buyer."""
+    numbers = range(len(purchases))
+    tables = {
+        "customers": [(n, "A", "B", None, None, None, None) for n in numbers],
+        "products": [(1, "Clip", "Office", Decimal(1), 1)],
+        "orders": [(n, n, purchases[n][0], None) for n in numbers],
+        "order_details": [(n, n, 1, purchases[n][1], Decimal(1)) for n in numbers],
+    }
+    return OperationalSales({n: local_frame(spark, t, TABLES[n].ddl) for n, t in tables.items()})
+
+
+def forecast_of(spark, months, units):
+    """January to June 2026 as forecast after so many months of ``units(year, month)``."""
+    periods = (divmod(2026 * 12 + ahead, 12) for ahead in range(-months, 6))
+    sales = shop_of(spark, [(date(y, m + 1, 1), units(y, m + 1)) for y, m in periods])
+    return [row.forecast_units for row in sorted(backtest_demand(sales).collect())]
+
+
 def test_duplicate_groups_equal_a_flood_fill(spark, data_dir):
     holders, contacts = defaultdict(set), {}
     customers = sql_rows("SELECT customer_id, email, phone FROM db_customers", data_dir)
@@ -62,9 +94,8 @@ def test_segments_carry_the_exact_features(spark, data_dir):
 def test_segments_are_tight_ordered_and_repeatable(spark, sample_data, awkward_dir, folder):
     data_dir = awkward_dir if folder == "awkward" else str(sample_data / "sf0.01")
     rows = queries.customer_segments(spark, data_dir).collect()
-    _, recency, purchases, revenue, labels = np.array(rows, dtype=float).T
-    features = np.column_stack([recency, np.log(purchases), np.log1p(revenue)])
-    points = (features - features.mean(axis=0)) / features.std(axis=0)
+    points, labels = standardized(rows)
+    revenue = np.array([row.revenue for row in rows], dtype=float)
     assert spread(points, labels) <= 1.02 * best_spread_of_plain_k_means(points)
     means = [revenue[labels == number].mean() for number in (1, 2, 3, 4)]
     assert means == sorted(means, reverse=True)
@@ -73,6 +104,14 @@ def test_segments_are_tight_ordered_and_repeatable(spark, sample_data, awkward_d
     assert_same_rows(customer_segments(OperationalSales(shuffled)), rows)
 
 
+def test_one_ancient_buyer_does_not_merge_all_the_others(spark):
+    days = [date(1500, 1, 1), *(date(2024, 1, 1) + timedelta(n) for n in range(700))]
+    rows = customer_segments(shop_of(spark, [(day, 1) for day in days])).collect()
+    points, labels = standardized(sorted(rows))
+    thirds = np.array([3, *(n * 3 // 700 for n in range(700))])
+    assert spread(points, labels) <= 1.02 * spread(points, thirds)
+
+
 def test_a_single_buyer_is_segment_one(spark, awkward_dir):
     tables = DataFolder(spark, awkward_dir).tables()
     tables["customers"] = tables["customers"].where("customer_id = 0")
@@ -80,10 +119,13 @@ def test_a_single_buyer_is_segment_one(spark, awkward_dir):
 
 
 @pytest.mark.parametrize("seed", range(5))
-def test_centres_of_a_few_points_come_close_to_the_best_of_all_splits(seed):
+def test_centres_of_a_few_points_come_close_to_the_best_of_all_splits(spark, seed):
     points = np.random.default_rng(seed).standard_cauchy((7, 3))
     best = min(spread(points, np.array((0, *labels))) for labels in product(range(4), repeat=6))
-    assert spread(points, nearest(points, fit_centres(points, np.ones(7), 4))) <= 1.05 * best
+    rows = [(number, *point) for number, point in enumerate(points)]
+    frame = local_frame(spark, rows, "id int, x double, y double, z double")
+    centres = KMeans("id", ["x", "y", "z"], 4).fit(frame)
+    assert spread(points, nearest(points, centres)) <= 1.05 * best
 
 
 def test_forecast_covers_the_held_out_months(spark, data_dir):
@@ -118,11 +160,27 @@ def test_forecast_does_not_see_the_held_out_months(spark, sample_data, first_day
     assert_same_rows(altered, plain)
 
 
-def test_forecast_is_zero_when_all_history_is_ancient(spark, awkward_dir):
-    tables = DataFolder(spark, awkward_dir).tables()
-    tables["orders"] = tables["orders"].where("year(order_date) IN (1500, 2026)")
-    forecast = backtest_demand(OperationalSales(tables))
-    assert [row.forecast_units for row in forecast.collect()] == [0] * 6
+def test_ancient_history_teaches_if_there_is_no_other(spark):
+    sales = shop_of(spark, [(date(1500, 3, 1), 40), (date(2026, 6, 1), 7)])
+    assert [row.forecast_units for row in backtest_demand(sales).collect()] == [40] * 6
+
+
+@pytest.mark.parametrize("months", [12, 23, 48])
+def test_a_peak_that_comes_every_year_is_forecast(spark, months):
+    forecast = forecast_of(spark, months, lambda _, month: 6000 if month == 3 else 1000)
+    assert forecast == pytest.approx([1000, 1000, 6000, 1000, 1000, 1000], rel=0.02)
+
+
+@pytest.mark.parametrize(("months", "year"), [(23, 2024), (96, 2018)])
+def test_part_years_and_old_years_teach(spark, months, year):
+    forecast = forecast_of(spark, months, lambda *month: 1800 if month == (year, 4) else 1000)
+    assert forecast[3] > 1.02 * forecast[4]
+
+
+@pytest.mark.parametrize("months", [12, 23])
+def test_a_one_off_month_is_damped_in_a_short_history_too(spark, months):
+    forecast = forecast_of(spark, months, lambda *month: 10**7 if month == (2025, 3) else 1000)
+    assert forecast == pytest.approx([1000] * 6, rel=0.1)
 
 
 def test_one_enormous_order_does_not_become_a_season(spark, sample_data):

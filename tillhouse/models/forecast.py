@@ -1,60 +1,83 @@
 """Monthly demand per category: the shop's trend times the category's season.
 
-The history is cut into whole years that end where the forecast begins. A straight line through
-the shop's monthly units by year gives the level of the coming year. A category's season is the
-share of the level that it reached in the same calendar month of those years. Where it sold little,
-that share is noisy, and is drawn towards the category's usual share in the shop's own season.
+The history is cut into years that end where the forecast begins; the earliest may be a part year.
+The shop's monthly units are split into a level for each year and a factor for each calendar month,
+and a straight line through the levels gives that of the coming year. A category's season is the
+share of the level that it reached in the same calendar month. Where it sold little, that share is
+noisy, and is drawn towards the category's usual share in the shop's own season.
+
+Every month with sales teaches, with a weight. The weight fades with age, and is damped if the month
+lies far above the same calendar month of other years, as one enormous order would make it. A peak
+that comes every year keeps its full weight.
 
 Months are numbered by how far ``ahead`` of the first forecast month they lie, so the past is
 negative. Only the shop's monthly totals are collected; the categories stay in Spark.
 """
 
 from dataclasses import dataclass
-from statistics import fmean, linear_regression, median
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import local_frame
 from tillhouse.reports.sales import Sales
 from tillhouse.scratch import checkpointed
 
 # The expected past units at which a category's own season and the shop's weigh the same.
-_EVEN_WEIGHT_UNITS = 300
+_EVEN_WEIGHT_UNITS = 200
+
+# What a month keeps of its weight for each year of its age.
+_YEARLY_FADE = 0.8
 
-# Older years say little about the next one, and a single back-dated order would tilt the trend.
-_TEACHING_YEARS = 5
+# A month is damped beyond so many times what the same month of other years suggests. With no other
+# year to go by, it is held against its own year instead, more leniently.
+_USUAL_FACTOR = 2
+_UNSEEN_FACTOR = 10
 
-# A month with so many times the shop's usual units is a one-off, such as one enormous order.
-_ONE_OFF_FACTOR = 5
+# A calendar month speaks for itself with this share of the best-known month's weight.
+_LEAST_SEEN = 0.25
+
+_FITTING_SWEEPS = 10
 
 
 @dataclass(frozen=True)
 class _ShopHistory:
-    """The whole shop's units in the months that teach: neither closures nor one-offs."""
+    """The shop's past months with sales: ``ahead``, ``units``, ``weight`` and the year's ``level``."""
 
-    units: dict[int, int]
+    months: pd.DataFrame
 
     @classmethod
     def before(cls, start: int, totals: dict[int, int]) -> "_ShopHistory":
-        # The very first month is probably incomplete, so it does not count towards a whole year.
-        whole_years = (start - min(totals, default=start) - 1) // 12
-        earliest = start - 12 * max(1, min(whole_years, _TEACHING_YEARS))
-        past = {period - start: n for period, n in totals.items() if earliest <= period < start}
-        most = _ONE_OFF_FACTOR * median(past.values() or [0])
-        return cls({ahead: units for ahead, units in sorted(past.items()) if units <= most})
-
-    def levels(self) -> dict[int, float]:
-        """For each month, the mean monthly units of its year."""
-        return {
-            ahead: fmean(units for other, units in self.units.items() if other // 12 == ahead // 12)
-            for ahead in self.units
-        }
+        rows = sorted((period - start, units) for period, units in totals.items() if period < start)
+        past = pd.DataFrame(rows, columns=["ahead", "units"], dtype="int64")
+        past["year"], past["season"] = divmod(past.ahead, 12)
+        past["weight"] = _YEARLY_FADE ** (past.year.max() - past.year) * _damping(past)
+
+        def ratio_by(group: str, base: pd.Series | float) -> pd.Series:
+            sums = past.assign(sold=past.weight * past.units, base=past.weight * base).groupby(group)
+            return sums.sold.transform("sum") / sums.base.transform("sum")
+
+        past["level"] = 1.0
+        for _ in range(_FITTING_SWEEPS):
+            past["level"] = ratio_by("year", ratio_by("season", past.level)).fillna(0)
+        return cls(past)
+
+    def by_season(self, column: str) -> list[float]:
+        """The weighted sum of a column for each calendar month, counted from the first forecast."""
+        past = self.months
+        return np.bincount(past.season, past.weight * past[column], 12).astype(float).tolist()
 
     def next_level(self) -> float:
-        years, units = [ahead // 12 for ahead in self.units], list(self.units.values())
-        if len(set(years)) < 2:
-            return fmean(units or [0])
-        return max(0.0, linear_regression(years, units).intercept)
+        past = self.months
+        if past.empty:
+            return 0.0
+        year, level = (np.average(past[name], weights=past.weight) for name in ("year", "level"))
+        # The one month's weight in the divisor keeps a sliver of a second year from setting a trend.
+        spread = (past.weight * (past.year - year) ** 2).sum() + 1
+        slope = (past.weight * (past.year - year) * (past.level - level)).sum() / spread
+        return float(max(0, level + slope * (past.year.max() + 1 - year)))
 
 
 def backtest_demand(sales: Sales, months: int = 6) -> DataFrame:
@@ -73,16 +96,19 @@ def backtest_demand(sales: Sales, months: int = 6) -> DataFrame:
     totals = dict(monthly.groupBy("period").sum("units").collect())
     start = max(totals, default=0) - months + 1
     shop = _ShopHistory.before(start, totals)
+    weights = list(zip(shop.months.ahead, shop.months.weight))
 
     categories = (
         monthly.withColumn("ahead", F.col("period") - start)
-        .withColumn("teaches", F.col("ahead").isin(list(shop.units)))
+        .join(local_frame(monthly.sparkSession, weights, "ahead int, weight double"), "ahead", "left")
+        # Decimals add up the same in any order, so the forecast repeats.
+        .withColumn("weighted", F.expr("CAST(units * nvl(weight, 0) AS decimal(28,9))"))
         .groupBy("category")
         .agg(
             F.expr("min(ahead) < 0 AS has_history"),
-            F.expr("sum(IF(teaches, units, 0)) AS past_units"),
-            _units_per_month("teaches AND pmod(ahead, 12) = {}", months).alias("season_units"),
-            _units_per_month("ahead = {}", months).alias("actuals"),
+            F.expr("double(sum(weighted)) AS past_units"),
+            _per_month("weighted", "pmod(ahead, 12)", months).alias("season_units"),
+            _per_month("units", "ahead", months).alias("actuals"),
         )
         .where("has_history")
         .selectExpr("*", "posexplode(actuals) AS (ahead, actual_units)")
@@ -92,25 +118,39 @@ def backtest_demand(sales: Sales, months: int = 6) -> DataFrame:
         F.expr(f"int(({start} + ahead) DIV 12) AS year"),
         F.expr(f"({start} + ahead) % 12 + 1 AS month"),
         "actual_units",
-        _forecast(shop, months).alias("forecast_units"),
+        _forecast(shop).alias("forecast_units"),
     )
 
 
-def _forecast(shop: _ShopHistory, months: int) -> Column:
-    def in_this_season(by_month: dict[int, float]) -> Column:
-        seasons = ((n for past, n in by_month.items() if past % 12 == m) for m in range(months))
-        return F.get(F.lit([float(sum(season)) for season in seasons]), "ahead")
-
-    levels = shop.levels()
-    usual_share = F.try_divide("past_units", F.lit(sum(levels.values())))
-    expected = usual_share * in_this_season(shop.units)
+def _damping(past: pd.DataFrame) -> pd.Series:
+    """From 0 to 1 for each month, by a median polish of the logarithms of years and seasons."""
+    whole = past[1:]
+    logs, usual = np.log(whole.units), 0
+    for _ in range(_FITTING_SWEEPS):
+        lift = logs - (logs - usual).groupby(whole.year).transform("quantile", 0.5, "lower")
+        usual = lift.groupby(whole.season).transform("quantile", 0.5, "lower")
+    is_alone = ~whole.season.duplicated(keep=False)
+    limit = (usual + np.log(_USUAL_FACTOR)).mask(is_alone, np.log(_UNSEEN_FACTOR))
+    # The very first month may be incomplete. It sets no standard, and is damped if it is low too.
+    opening = (np.log(past.units[:1]) - logs[:11].median()).fillna(0)
+    excess = pd.concat([np.maximum(-opening, opening - np.log(_UNSEEN_FACTOR)), lift - limit])
+    return np.exp(-2 * excess.clip(lower=0))
+
+
+def _forecast(shop: _ShopHistory) -> Column:
+    units, levels = shop.by_season("units"), shop.by_season("level")
+    usual_share = F.try_divide("past_units", F.lit(sum(levels)))
+    expected = F.try_divide("past_units", F.lit(sum(units))) * F.get(F.lit(units), "ahead")
     trust = expected / (expected + _EVEN_WEIGHT_UNITS)
     blended = trust * F.get("season_units", "ahead") + (1 - trust) * expected
-    seasonal_share = F.try_divide(blended, in_this_season(levels))
-    return F.round(shop.next_level() * F.coalesce(seasonal_share, usual_share, F.lit(0)), 3)
+    # A calendar month that is unseen, or seen only damped, is topped up with the usual share.
+    seen = F.get(F.lit(levels), "ahead")
+    unseen = F.greatest(max(levels) * _LEAST_SEEN - seen, F.lit(0))
+    share = F.try_divide(blended + usual_share * unseen, seen + unseen)
+    return F.round(shop.next_level() * F.coalesce(share, F.lit(0)), 3)
 
 
-def _units_per_month(belongs_to: str, months: int) -> Column:
-    """An array with, for each forecast month, the units of the rows that belong to it."""
-    sums = (f"sum(IF({belongs_to.format(month)}, units, 0))" for month in range(months))
+def _per_month(value: str, month_of_row: str, months: int) -> Column:
+    """An array with, for each forecast month, the sum over the rows that belong to it."""
+    sums = (f"sum(IF({month_of_row} = {month}, {value}, 0))" for month in range(months))
     return F.expr(f"array({', '.join(sums)})")

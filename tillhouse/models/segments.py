@@ -1,39 +1,25 @@
-"""Customer segments by recency, purchases and revenue, learned with k-means.
-
-Spark condenses all customers into the cells of a fixed grid, each with its weight and exact mean.
-The centres are fitted to those cells, and Spark then assigns every customer to the nearest one.
-Many restarts thus cost one pass over the data, where k-means over the rows needs a pass per
-iteration, and the result does not depend on how the data is partitioned.
-"""
+"""Customer segments by recency, purchases and revenue, learned with k-means over all buyers."""
 
 from fractions import Fraction
 from math import sqrt
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.models.kmeans import KMeans
 from tillhouse.reports.sales import Sales
 from tillhouse.scratch import checkpointed
 
 # Recency differs from the negated day number only by a constant, which scaling removes.
-_FEATURES = ("-unix_date(last_sale_date)", "ln(purchases)", "ln(1 + revenue)")
+_FEATURES = {
+    "recency_score": "-unix_date(last_sale_date)",
+    "purchases_score": "ln(purchases)",
+    "revenue_score": "ln(1 + revenue)",
+}
 
 # Sums of this type are exact, and so the same in whatever order the rows are added.
 _EXACT = "decimal(17,9)"
 
-# Cells are a quarter of a standard deviation wide at the mean and widen outwards. There are at
-# most 25 per feature, so at most 25^3 = 15,625 are collected, however many customers there are.
-_CELLS_PER_UNIT = 4
-_OUTERMOST_CELL = 12
-
-# Up to so many different points, each is a cell of its own, as close ones may belong apart.
-_FEW_POINTS = 500
-
-_RESTARTS = 16
-_MAX_ITERATIONS = 100
-_TOLERANCE = 1e-4
-
 
 def customer_segments(sales: Sales, segments: int = 4) -> DataFrame:
     """Each buyer's ``recency_days``, ``purchases``, ``revenue`` and ``segment_no``.
@@ -45,10 +31,9 @@ def customer_segments(sales: Sales, segments: int = 4) -> DataFrame:
             "customer_id", "last_sale_date", "line_count AS purchases", "revenue"
         )
     )
-    scores, distinct_points = _standard_scores(buyers)
-    cell = scores if distinct_points <= _FEW_POINTS else list(map(_grid_position, scores))
-    centres = fit_centres(*_cells(buyers, cell, scores), segments)
-    clustered = buyers.withColumn("cluster", _nearest(scores, centres))
+    buyers = checkpointed(buyers.withColumns(_standard_scores(buyers)))
+    model = KMeans("customer_id", list(_FEATURES), segments)
+    clustered = buyers.withColumn("cluster", model.nearest(model.fit(buyers)))
 
     measures = (F.avg("revenue"), F.unix_date(F.max("last_sale_date")))
     clusters = clustered.groupBy("cluster").agg(*measures).collect()
@@ -63,83 +48,15 @@ def customer_segments(sales: Sales, segments: int = 4) -> DataFrame:
     )
 
 
-def fit_centres(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
-    """The best of several seeded runs of weighted k-means; the points themselves if few enough."""
-    if len(distinct := np.unique(points, axis=0)) <= count:
-        return distinct
-    random = np.random.default_rng(0)
-    runs = (
-        _refine(points, weights, _spread_out_start(points, weights, count, random))
-        for _ in range(_RESTARTS)
-    )
-    return min(runs, key=lambda run: run[0])[1]
-
-
-def _standard_scores(buyers: DataFrame) -> tuple[list[str], int]:
-    """SQL for each feature at mean 0 and variance 1, and about how many different points exist."""
-    values = [f"CAST({feature} AS {_EXACT})" for feature in _FEATURES]
-    counts = ("count(*)", "approx_count_distinct(xxhash64(last_sale_date, purchases, revenue))")
-    sums = (f"struct(sum({value}), sum({value} * {value}))" for value in values)
-    size, distinct_points, *moments = buyers.selectExpr(*counts, *sums).first()
-    scores = []
-    for value, (total, squares) in zip(values, moments):
+def _standard_scores(buyers: DataFrame) -> dict[str, Column]:
+    """Each feature at mean 0 and variance 1, or 0 if it is constant."""
+    values = {name: f"CAST({feature} AS {_EXACT})" for name, feature in _FEATURES.items()}
+    sums = (f"struct(sum({value}), sum({value} * {value}))" for value in values.values())
+    size, *moments = buyers.selectExpr("count(*)", *sums).first()
+    scores = {}
+    for (name, value), (total, squares) in zip(values.items(), moments):
         mean = Fraction(total) / size if size else 0
         variance = Fraction(squares) / size - mean**2 if size else 0
-        scores.append(f"({value} - {float(mean)}D) / {sqrt(variance)}D" if variance else "0D")
-    return scores, distinct_points
-
-
-def _grid_position(score: str) -> str:
-    steps = f"rint(asinh({score}) * {_CELLS_PER_UNIT})"
-    return f"int(greatest(-{_OUTERMOST_CELL}, least({_OUTERMOST_CELL}, {steps})))"
-
-
-def _cells(buyers: DataFrame, cell: list[str], scores: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The mean point and the number of customers of each occupied cell, in a fixed order."""
-    measures = ("count(*)", *(f"double(avg(CAST({score} AS {_EXACT})))" for score in scores))
-    cells = buyers.groupBy(*map(F.expr, cell)).agg(*map(F.expr, measures)).collect()
-    table = np.array([row[len(scores) :] for row in sorted(cells)]).reshape(-1, len(measures))
-    return table[:, 1:], table[:, 0]
-
-
-def _nearest(scores: list[str], centres: np.ndarray) -> Column:
-    """The number of the closest centre, from 1."""
-    distances = [
-        " + ".join(f"pow({score} - {coordinate}D, 2)" for score, coordinate in zip(scores, centre))
-        for centre in centres.tolist()
-    ]
-    all_distances = F.expr(f"CAST(array({', '.join(distances)}) AS array<double>)")
-    return F.array_position(all_distances, F.array_min(all_distances))
-
-
-def _spread_out_start(
-    points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
-) -> np.ndarray:
-    """The k-means++ start: each further centre is likelier the farther it is from the others."""
-    chosen: list[int] = []
-    odds = weights
-    for _ in range(count):
-        chosen.append(random.choice(len(points), p=odds / odds.sum()))
-        odds = weights * _squared_distances(points, points[chosen]).min(axis=0)
-    return points[chosen]
-
-
-def _refine(
-    points: np.ndarray, weights: np.ndarray, centres: np.ndarray
-) -> tuple[float, np.ndarray]:
-    """Move each centre to the mean of its points until the cost settles, and return both."""
-    cost = np.inf
-    for _ in range(_MAX_ITERATIONS):
-        distances = _squared_distances(points, centres)
-        earlier, cost = cost, float(distances.min(axis=0) @ weights)
-        if earlier - cost <= _TOLERANCE * cost:
-            break
-        shares = (distances.argmin(axis=0) == np.arange(len(centres))[:, None]) * weights
-        masses = shares.sum(axis=1, keepdims=True)
-        centres = np.divide(shares @ points, masses, out=centres.copy(), where=masses > 0)
-    return cost, centres
-
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """One row per centre and one column per point."""
-    return sum((axis - at[:, None]) ** 2 for axis, at in zip(points.T, centres.T))
+        score = f"({value} - {float(mean)}D) / {sqrt(variance)}D" if variance else "0D"
+        scores[name] = F.expr(score)
+    return scores

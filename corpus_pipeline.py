@@ -16,7 +16,7 @@ from tillhouse.scratch import materialized
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model trained on the folder's labels finds toxic.
 
-    Null and empty texts are scored as texts without known terms, and repeated rows share their fate.
+    Null and empty texts score as texts without known terms, and repeated rows share their fate.
     """
     labels = queries.read_table(spark, sf_dir, "labels")
     machine = toxicity.train_toxicity(queries.read_table(spark, sf_dir, "documents"), labels)

@@ -15,7 +15,7 @@ from tillhouse.llm.merge_agenda import ID_BITS, is_skipped
 from tillhouse.llm.pieces import decode_documents, encode_documents
 from tillhouse.operators.frames import local_frame
 
-FRAGMENTS = st.sampled_from(["the", "ing", "aa", "a" * 30, " ", " " * 25, "é", "\n", "梦", "\U0001f9ec"])
+FRAGMENTS = st.sampled_from(["the", "ing", "aa", "a" * 30, " " * 25, *" é\n梦\U0001f9ec"])
 TEXTS = st.lists(FRAGMENTS | st.text(max_size=3), max_size=12).map("".join)
 
 

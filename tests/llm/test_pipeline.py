@@ -50,7 +50,7 @@ def ids(docs):
 
 
 def test_all_stages_but_the_last_keep_the_columns(stages):
-    assert {str(docs.dtypes) for docs in list(stages.values())[:-1]} == {str(stages["input"].dtypes)}
+    assert all(docs.dtypes == stages["input"].dtypes for docs in list(stages.values())[:-1])
 
 
 def test_only_toxic_documents_go_labelled_or_not(stages):
@@ -83,7 +83,7 @@ def test_the_tokens_spell_the_mixed_documents(stages):
     assert sorted(row.text for row in decoded) == sorted(expected)
 
 
-@pytest.mark.parametrize("docs", [[], [(1, ODD_TEXTS[-1], None, None, None)]], ids=["empty", "long"])
+@pytest.mark.parametrize("docs", [[], [(1, ODD_TEXTS[-1], None, None, None)]], ids=["none", "long"])
 def test_a_run_without_labels(spark, tmp_path, docs):
     encoded = corpus_pipeline.run(spark, write_folder(spark, tmp_path, docs, [])).collect()
     assert [(row.doc_id, row.lossless) for row in encoded] == [(1, True)] * len(docs)

@@ -20,7 +20,8 @@ def plain_digest(text):
     data, counts = bytes(4) + (text or "").encode(), [0] * 128
     for at in range(len(data) - 4):
         for (first, second), factor in zip(combinations(range(4), 2), FACTORS):
-            value = (data[at + first] << 16 | data[at + second] << 8 | data[at + 4]) * factor % 2**32
+            triplet = data[at + first] << 16 | data[at + second] << 8 | data[at + 4]
+            value = triplet * factor % 2**32
             counts[(value ^ value >> 15) * factor % 2**32 >> 25] += 1
     quartiles = [sorted(counts)[at] for at in (31, 63, 95)]
     header = [int(math.log(len(data) - 3, 1.5))]
@@ -59,7 +60,7 @@ def test_likeness_falls_as_more_is_replaced(spark):
     text, other = prose(1, 600), prose(1, 600, "south")
     edits = [(other[:cut] + text[cut:],) for cut in (0, 100, 800, len(text))]
     alike = likeness(digest("text"), digest(F.lit(text)))
-    scores = [score for (score,) in local_frame(spark, edits, "text string").select(alike).collect()]
+    scores = [row[0] for row in local_frame(spark, edits, "text string").select(alike).collect()]
     assert 1 == scores[0] > scores[1] > scores[2] > scores[3] >= 0
     assert scores[1] > 0.85 and scores[3] < 0.4
 

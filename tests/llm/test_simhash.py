@@ -1,6 +1,7 @@
 """SimHash groups against fingerprints, links and components found by brute force."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -15,7 +16,7 @@ from tillhouse.operators.frames import local_frame
 
 def plain_fingerprint(text, shingle_words=3):
     lowered = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
-    words = [word for word in lowered.translate(dict.fromkeys(range(9, 14), " ")).split(" ") if word]
+    words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
     count = max(len(words) - shingle_words + 1, 1) if words else 0
     shingles = (" ".join(words[at : at + shingle_words]) for at in range(count))
     hashes = [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
@@ -33,7 +34,8 @@ def plain_components(ids, prints, distance):
 def clustered_prints(count, seed=0):
     """Random walks of one to three bits a step, and a crowd that differs only in its low bits."""
     chance = random.Random(seed)
-    prints = [0, 2**64 - 1, 2**63, *((0xABC << 52) + chance.getrandbits(16) for _ in range(count // 3))]
+    crowd = ((0xABC << 52) + chance.getrandbits(16) for _ in range(count // 3))
+    prints = [0, 2**64 - 1, 2**63, *crowd]
     while len(prints) < count:
         flips = sum(1 << bit for bit in chance.sample(range(64), chance.randint(0, 3)))
         prints.append(chance.getrandbits(64) if chance.random() < 0.1 else prints[-1] ^ flips)

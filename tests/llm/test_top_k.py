@@ -47,7 +47,7 @@ def test_ties_and_odd_vectors_over_many_tiles(spark, k, largest, bins):
 def test_tables_of_at_most_one_vector(spark, rows, skip_own_id):
     vectors = local_frame(spark, rows, VECTORS)
     found = top_k_by_inner_product(vectors, vectors, 3, skip_own_id)
-    assert found.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:bigint>"
+    assert [kind for _, kind in found.dtypes] == ["bigint", "int", "bigint", "bigint"]
     assert_same_rows(found, plain_top_k(rows, rows, 3, skip_own_id))
 
 

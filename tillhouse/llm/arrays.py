@@ -1,4 +1,4 @@
-"""Numpy helpers for ragged data: many rows laid end to end, with the offsets at which they start."""
+"""Numpy helpers for ragged data: rows laid end to end, with the offsets at which they start."""
 
 from collections.abc import Iterator
 

@@ -102,7 +102,7 @@ class _BlindTries:
             arriving, ends = arriving[more] + 1, ends[more]
 
     def leaf_order(self) -> np.ndarray:
-        """For each string, its trie and the turns to its leaf as one number that sorts as it does."""
+        """For each string, its trie and the turns to its leaf as a number that sorts as it does."""
         paths = self.root_links << TRIE_LEAVES
         strings, nodes = np.arange(len(paths)), self.links[self.root_links]
         for level in reversed(range(TRIE_LEAVES)):

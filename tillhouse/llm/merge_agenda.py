@@ -76,7 +76,7 @@ def _merge_together(
     keys: np.ndarray,
     dropout: float,
 ) -> None:
-    """Advance many agendas in step. Units are the columns of a grid with an empty row at each end."""
+    """Advance many agendas in step. Units are columns of a grid with an empty row at each end."""
     count, width = len(starts), int(lengths.max())
     places = np.arange(width)[:, None]
     inside = places < lengths

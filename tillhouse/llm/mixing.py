@@ -60,7 +60,7 @@ class Mixture:
     miss: float
 
     def rates(self, seed: int = 0) -> DataFrame:
-        """Each input row with ``n_tokens``, ``posteriors``, its ``rate`` and its drawn ``copies``."""
+        """Each input row with ``n_tokens``, ``posteriors``, ``rate`` and its drawn ``copies``."""
         added = {
             "n_tokens": F.col("n_tokens"),
             "posteriors": F.map_from_arrays(_text_array(self.domains), "posterior"),

@@ -82,7 +82,7 @@ def link_replies(messages: DataFrame, min_evidence: int = MIN_EVIDENCE) -> DataF
 def format_chats(
     linked: DataFrame, template: str = CHAT_TEMPLATE, turns_per_chat: int = TURNS_PER_CHAT
 ) -> DataFrame:
-    """Render what ``link_replies`` returns: ``conversation_id``, ``part``, ``message_ids``, ``chat``.
+    """Render linked messages as rows of ``conversation_id``, ``part``, ``message_ids``, ``chat``.
 
     The template takes the role, ``user`` if there is none, and the text. A conversation of more
     than ``turns_per_chat`` messages goes on in further parts, so that no row grows without bound.

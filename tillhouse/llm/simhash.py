@@ -125,10 +125,10 @@ def _links(distinct: DataFrame, max_distance: int, block_size: int) -> DataFrame
         raise ValueError("the distance must be between 0 and 63 bits")
     turns = max_distance + 1
     stretch = 64 // turns
-    shift = f"turn * {stretch}"
+    shift = f"(turn * {stretch})"
     entries = (
         distinct.selectExpr("fingerprint", f"explode(sequence(0, {max_distance})) AS turn")
-        .withColumn("code", F.expr(f"(fingerprint << ({shift})) | (fingerprint >>> (64 - {shift}))"))
+        .withColumn("code", F.expr(f"(fingerprint << {shift}) | (fingerprint >>> (64 - {shift}))"))
         .withColumns({"rank": F.expr(_GRAY_RANK), "front": F.expr(f"code >>> {64 - stretch}")})
     )
     blocks = entries.repartitionByRange(distinct.count() * turns // block_size + 1, "turn", "rank")

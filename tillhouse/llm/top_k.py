@@ -85,7 +85,7 @@ def top_k_by_inner_product(
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<bigint>) AS vector")
+    typed = vectors.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
     return typed.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
 
 
@@ -114,12 +114,13 @@ def _over_tiles(
 
 
 def _narrowed(searches: DataFrame, counts: DataFrame, width: int) -> DataFrame:
-    """Move each range to the bin of its last wanted score, or to its lowest if there are too few."""
+    """Move each range to the bin of its last wanted score, or its lowest if there are too few."""
     histogram = counts.groupBy("query_id", "bin").agg(F.sum("hits").alias("hits"))
     from_top = Window.partitionBy("query_id").orderBy(F.desc("bin"))
     better = histogram.withColumn("better", F.sum("hits").over(from_top) - F.col("hits"))
-    reached = better.join(searches.select("query_id", "wanted"), "query_id").where("better < wanted")
-    chosen = reached.groupBy("query_id").agg(F.min("bin").alias("bin"), F.max("better").alias("won"))
+    wants = better.join(searches.select("query_id", "wanted"), "query_id")
+    reached = wants.where("better < wanted").groupBy("query_id")
+    chosen = reached.agg(F.min("bin").alias("bin"), F.max("better").alias("won"))
     return searches.join(chosen, "query_id").selectExpr(
         "query_id", "vector", f"low + bin * {width}L AS low", "wanted - won AS wanted"
     )

@@ -2,15 +2,22 @@
 
 import random
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.datasets import TABLE_NAMES
 
-_SPARK_TYPES = {"VARCHAR": "string", "VARCHAR[]": "array<string>", "INTEGER": "int"}
+_SPARK_TYPES = {
+    "VARCHAR": "string",
+    "VARCHAR[]": "array<string>",
+    "INTEGER": "int",
+    "TIMESTAMP": "timestamp_ntz",
+}
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -66,6 +73,35 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, once the block has ended, holds the plans of all queries that ran within it."""
+    plans, history = [], spark._jsparkSession.sharedState().statusStore()
+    marker = spark._jvm.System.currentTimeMillis()
+    yield plans
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = history.executionsList().reverseIterator()
+    while executions.hasNext() and (execution := executions.next()).submissionTime() >= marker:
+        plans.append(execution.physicalPlanDescription())
+
+
+def rows_read_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that all stages of an action read from files and checkpoints."""
+    context = spark._jsc.sc()
+
+    def stages() -> Iterator:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        found = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        while found.hasNext():
+            yield found.next()
+
+    latest = next((stage.stageId() for stage in stages()), -1)
+    action()
+    ran = takewhile(lambda stage: stage.stageId() > latest, stages())
+    return sum(stage.inputRecords() for stage in ran)
+
+
 def random_csv_texts(count: int, longest: int) -> list[str]:
     """Deliberately chaotic text, made up for the tests from the characters that matter in CSV."""
     chance = random.Random(1)

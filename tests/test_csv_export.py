@@ -6,13 +6,15 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, random_csv_texts, write_files
+from tests.support import assert_same_rows, executed_plans, random_csv_texts, write_files
 from tillhouse.errors import MalformedExportError
 from tillhouse.feeds.loading import clean
+from tillhouse.operators.frames import count_rows
 from tillhouse.schema import FEEDS
 from tillhouse.session import scoped_settings
 from tillhouse.sources.csv_export import check_files, read_feeds
 from tillhouse.sources.csv_folder import export_files
+from tillhouse.sources.data_folder import DataFolder
 
 ORDERS_HEADER = "OrderID,CustomerID,OrderDate,Status\n"
 
@@ -53,6 +55,21 @@ def test_a_malformed_feed_file_fails_the_read(spark, tmp_path, text):
         read_feeds(export_files(spark, folder))
 
 
+def test_files_in_folders_with_hidden_or_odd_names_are_read_once(spark, tmp_path):
+    folders = ["a", "_late", ".b", "a/_x/.y/z", "_day=1", "c[1]/_{d}"]
+    files = {f"{name}/orders.csv": f"{ORDERS_HEADER}1,2,x,{name}" for name in folders}
+    export = export_files(spark, write_files(tmp_path / "_ex*port [2]", files | {"_SUCCESS": ""}))
+    assert sorted(row.status for row in read_feeds(export)["orders"].collect()) == sorted(folders)
+    assert check_files(export).count() == len(folders)
+
+
+def test_the_text_of_an_archive_is_scanned_once(spark, awkward_dir):
+    files = DataFolder(spark, awkward_dir).csv_files()
+    with executed_plans(spark) as plans:
+        count_rows(read_feeds(files))
+    assert sum("file_text" in plan for plan in plans) == 1
+
+
 def test_a_folder_that_does_not_exist_is_no_empty_export(spark, tmp_path):
     with pytest.raises(MalformedExportError, match="no export"):
         export_files(spark, str(tmp_path / "mistyped"))
@@ -64,8 +81,9 @@ def test_files_read_in_blocks_hold_the_same_records_as_files_read_whole(spark, t
     folder = write_files(tmp_path / "an export", {f"{n}.csv": text for n, text in enumerate(texts)})
     tiny = {"spark.sql.files.maxPartitionBytes": "40", "spark.sql.files.openCostInBytes": "1"}
     with scoped_settings(spark, tiny):
-        pieces = export_files(spark, folder, whole_file_bytes=0, piece_records=3)
-    shapes = check_files(export_files(spark, folder)).collect()
+        pieces = export_files(spark, folder, piece_records=3)
+    whole = spark.read.text(folder, wholetext=True).selectExpr("_metadata.*", "value AS file_text")
+    shapes = check_files(whole).collect()
     assert len(shapes) == len(texts)
     assert_same_rows(check_files(pieces), shapes)
 

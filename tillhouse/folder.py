@@ -1,5 +1,6 @@
 """Small files and listings on whichever file system Spark is configured for."""
 
+import re
 import threading
 import uuid
 
@@ -13,6 +14,11 @@ def file_uris(rows: DataFrame) -> list[str]:
     return [uri.replace(":///", ":/", 1) for uri in rows.inputFiles()]
 
 
+def literal_glob(path: str) -> str:
+    """The pattern that matches just this path. Spark reads every path as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder on local disk, HDFS or an object store, reached through Hadoop's file API."""
 
@@ -34,6 +40,17 @@ class Folder:
         entries = self._files.listStatus(self._child(subfolder))
         return [entry.getPath().getName() for entry in entries]
 
+    def hidden_subfolders(self) -> list[str]:
+        """The subfolders at any depth that Spark's listing leaves out because of their names."""
+        is_hidden = self._jvm.org.apache.spark.util.HadoopFSUtils.shouldFilterOutPathName
+        found, level = [], literal_glob(self.location)
+        while self._files.globStatus(self._new_path(f"{level}/*")):
+            for entry in self._files.globStatus(self._new_path(f"{level}/[._]*")):
+                if entry.isDirectory() and is_hidden(entry.getPath().getName()):
+                    found.append(entry.getPath().toString())
+            level += "/*"
+        return found
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:

@@ -1,5 +1,6 @@
 """Missing values, white space and case in feed text."""
 
+from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -34,8 +35,6 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-_MISSING_SQL_LIST = ", ".join(f"'{word}'" for word in ("", *MISSING_WORDS))
-
 
 def quoted_name(name: str) -> str:
     """A column name as a SQL identifier, whatever characters it holds."""
@@ -52,13 +51,13 @@ def ascii_lower(text: Column | str) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def null_if_missing(column: str) -> Column:
-    """Null where the named column is empty or exactly one of ``MISSING_WORDS``."""
+def null_if_missing(column: str, words: Sequence[str] = MISSING_WORDS) -> Column:
+    """Null where the named column is empty, ``nan`` or exactly one of the words."""
     name = quoted_name(column)
-    return F.expr(f"IF({name} IN ({_MISSING_SQL_LIST}), NULL, {name})")
+    return F.expr(f"IF({name} IN ({_missing_list(words)}), NULL, {name})")
 
 
-def cleaned(column: str) -> Column:
+def cleaned(column: str, words: Sequence[str] = MISSING_WORDS) -> Column:
     """The named column without padding, or null where it holds no value.
 
     Missing-value words are matched before stripping, so a padded ``' NA'`` is kept as ``'NA'``.
@@ -69,6 +68,12 @@ def cleaned(column: str) -> Column:
     is_bare = f"{name} BETWEEN '!' AND '~' AND substring({name}, -1) BETWEEN '!' AND '~'"
     stripped = f"btrim({name}, '{WHITE_SPACE}')"
     return F.expr(
-        f"CASE WHEN {name} IN ({_MISSING_SQL_LIST}) THEN NULL WHEN {is_bare} THEN {name}"
+        f"CASE WHEN {name} IN ({_missing_list(words)}) THEN NULL WHEN {is_bare} THEN {name}"
         f" WHEN {stripped} NOT IN ('', 'nan') THEN {stripped} END"
     )
+
+
+def _missing_list(words: Sequence[str]) -> str:
+    missing = sorted({"", "nan", *words})
+    escaped = (word.replace("\\", "\\\\").replace("'", "\\'") for word in missing)
+    return ", ".join(f"'{word}'" for word in escaped)

@@ -1,8 +1,8 @@
 """The CSV files under a folder, as rows of text that are small enough for any task.
 
-A small file is one row. A large one is read in blocks by many tasks and cut into pieces of whole
-records, each of which repeats the header. Spark's own reader cannot do this, since it gives a file
-to a single task once quoted line breaks are allowed.
+Files are read in blocks, a large one by many tasks, and cut into pieces of whole records, each of
+which repeats the header. Spark's own reader cannot do this, since it gives a file to a single task
+once quoted line breaks are allowed.
 
 A block cannot know whether it starts inside quotes. So every line is judged for both cases, the
 blocks of a file are chained to see which case holds, and then each line knows its record.
@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import MalformedExportError
-from tillhouse.folder import Folder, file_uris
+from tillhouse.folder import Folder, file_uris, literal_glob
 from tillhouse.functions.csv_text import ends_in_quotes
-from tillhouse.operators.frames import local_frame, measured, union_all
+from tillhouse.operators.frames import local_frame, measured
 from tillhouse.scratch import materialized
 
 _FILE_NAME = "substring_index(file_path, '/', -1) AS file_name"
@@ -25,37 +25,19 @@ _BLOCKS = "PARTITION BY file_path ORDER BY block"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
-def export_files(
-    spark: SparkSession, folder: str, whole_file_bytes: int = 2**25, piece_records: int = 2000
-) -> DataFrame:
+def export_files(spark: SparkSession, folder: str, piece_records: int = 2000) -> DataFrame:
     """``file_path``, ``file_name`` and ``file_text`` of the CSV files at any depth of a folder.
 
-    A file of more than ``whole_file_bytes`` gives one row per ``piece_records`` records.
+    A file gives a row for its header and one per ``piece_records`` records. Subfolders whose names
+    begin with ``_`` or ``.``, which Spark would pass over, are read like any other.
     """
-    if not Folder(spark, folder).exists():
+    export = Folder(spark, folder)
+    if not export.exists():
         raise MalformedExportError(f"there is no export at {folder}")
-
-    def read(source: str, **options: object) -> DataFrame:
-        files = spark.read.load(
-            folder, source, recursiveFileLookup=True, pathGlobFilter="*.csv", **options
-        )
-        return files.selectExpr("*", "_metadata.*")
-
-    small = read("text", wholetext=True).where(f"file_size <= {whole_file_bytes}")
-    whole = small.selectExpr("file_path", _FILE_NAME, "value AS file_text")
-    parts = [whole, _empty_files(read("binaryFile"))]
-    lines = read("text", lineSep="\n").where(f"file_size > {whole_file_bytes}")
-    if not lines.isEmpty():
-        parts.append(_pieces(_with_record_numbers(lines), piece_records))
-    return union_all(parts)
-
-
-def _empty_files(files: DataFrame) -> DataFrame:
-    """Spark lists files of no bytes but gives them no row, which would hide a failed export."""
-    paths = [(uri,) for uri in file_uris(files)]
-    listed = local_frame(files.sparkSession, paths, "file_path string")
-    empty = listed.join(files, "file_path", "left_anti")
-    return empty.selectExpr("file_path", _FILE_NAME, "'' AS file_text")
+    roots = [literal_glob(root) for root in (export.location, *export.hidden_subfolders())]
+    lines = spark.read.text(roots, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
+    paths = local_frame(spark, [(uri,) for uri in file_uris(lines)], "file_path string")
+    return _pieces(_with_record_numbers(lines.selectExpr("*", "_metadata.*")), paths, piece_records)
 
 
 def _with_record_numbers(lines: DataFrame) -> DataFrame:
@@ -121,12 +103,15 @@ def _chained(rows: DataFrame, window: str) -> DataFrame:
     )
 
 
-def _pieces(lines: DataFrame, piece_records: int) -> DataFrame:
+def _pieces(lines: DataFrame, paths: DataFrame, piece_records: int) -> DataFrame:
     text = r"array_join(sort_array(collect_list(struct(block, place, line))).line, '\n') || '\n'"
     piece = F.expr(f"(record_no + {piece_records - 1}) DIV {piece_records} AS piece")
     joined = lines.groupBy("file_path", piece).agg(F.expr(f"{text} AS text"))
     pieces = materialized(joined.selectExpr("*", _FILE_NAME), partition_by=["file_name"])
     headers = materialized(pieces.where("piece = 0").selectExpr("file_path", "text AS header"))
-    return pieces.join(headers, "file_path").selectExpr(
+    filled = pieces.join(headers, "file_path").selectExpr(
         "file_path", "file_name", "IF(piece = 0, header, header || text) AS file_text"
     )
+    # Spark lists files of no bytes but gives them no line, which would hide a failed export.
+    empty = paths.join(headers, "file_path", "left_anti")
+    return filled.union(empty.selectExpr("file_path", _FILE_NAME, "'' AS file_text"))

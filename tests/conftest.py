@@ -51,6 +51,17 @@ def data_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="session")
+def large_dir(sample_data) -> str:
+    return str(sample_data / "sf0.1")
+
+
+@pytest.fixture(params=["awkward", "empty", "large"])
+def sketched_dir(request) -> str:
+    """As ``data_dir``, and then data with more rows than a sketch holds, so that it estimates."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "a store"))

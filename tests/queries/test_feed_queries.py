@@ -37,9 +37,9 @@ def test_loaded_lines_have_distinct_ids(spark, data_dir):
     assert_distinct_positive(lines, "order_detail_id")
 
 
-def test_profile_is_exact_but_for_distinct_values(spark, data_dir):
-    found = sorted(queries.approx_feed_profile(spark, data_dir).collect())
-    exact = sorted(sql_rows(sql.EXACT_FEED_PROFILE, data_dir))
+def test_profile_is_exact_but_for_distinct_values(spark, sketched_dir):
+    found = sorted(queries.approx_feed_profile(spark, sketched_dir).collect())
+    exact = sorted(sql_rows(sql.EXACT_FEED_PROFILE, sketched_dir))
     assert [row[:4] for row in found] == [row[:4] for row in exact]
     for row, (*_, distinct_values) in zip(found, exact):
         assert_close_count(row.distinct_values, distinct_values)

@@ -73,9 +73,10 @@ def test_invoices_without_an_order_are_not_listed(warehouse):
     assert [row[:2] for row in overview.invoice_listing(tables).collect()] == [(1, -7)]
 
 
-def test_estimated_buyers_and_orders_are_close(spark, data_dir):
-    found = {row[:3]: row for row in queries.approx_buyers_by_segment(spark, data_dir).collect()}
-    exact = {row[:3]: row[3:] for row in sql_rows(sql.EXACT_BUYERS_BY_SEGMENT, data_dir)}
+def test_estimated_buyers_and_orders_are_close(spark, sketched_dir):
+    estimates = queries.approx_buyers_by_segment(spark, sketched_dir)
+    found = {row[:3]: row for row in estimates.collect()}
+    exact = {row[:3]: row[3:] for row in sql_rows(sql.EXACT_BUYERS_BY_SEGMENT, sketched_dir)}
     assert found.keys() == exact.keys()
     for group, (lines, buyers, orders) in exact.items():
         assert found[group].line_count == lines
@@ -83,10 +84,10 @@ def test_estimated_buyers_and_orders_are_close(spark, data_dir):
         assert_close_count(found[group].order_count, orders)
 
 
-def test_percentiles_are_amounts_near_their_rank(spark, data_dir):
-    estimates = queries.approx_sale_percentiles(spark, data_dir)
+def test_percentiles_are_amounts_near_their_rank(spark, sketched_dir):
+    estimates = queries.approx_sale_percentiles(spark, sketched_dir)
     found = {row.category: row for row in estimates.collect()}
-    exact = dict(sql_rows(sql.SORTED_AMOUNTS_BY_CATEGORY, data_dir))
+    exact = dict(sql_rows(sql.SORTED_AMOUNTS_BY_CATEGORY, sketched_dir))
     assert found.keys() == exact.keys()
     for category, amounts in exact.items():
         row, size = found[category], len(amounts)

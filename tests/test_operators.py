@@ -13,6 +13,7 @@ from tillhouse.errors import MissingColumnsError
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.constraints import missing_parents, repeated_keys
 from tillhouse.operators.frames import local_frame
+from tillhouse.operators.key_ranges import MAX_RANGES, KeyRanges
 from tillhouse.operators.merge import insert_missing, upsert
 from tillhouse.operators.numbering import with_consecutive_keys, with_running_total
 from tillhouse.schema import DIM_PRODUCT
@@ -97,3 +98,19 @@ def test_conforming_picks_columns_by_name_and_fills_in_defaults(spark):
     assert rows_of(DIM_PRODUCT.conform(rows)) == [(1, 8, "Clip", None, Decimal("2.50"), True)]
     with pytest.raises(MissingColumnsError, match="category"):
         DIM_PRODUCT.conform(rows.drop("category"))
+
+
+@pytest.mark.parametrize(
+    ("keys", "bounds"),
+    [
+        ([None], ()),
+        ([3, None, *range(5000, 6000), 2**63 - 1], ((3, 3), (5000, 5999), (2**63 - 1, 2**63 - 1))),
+        ([-(2**63), *[7] * 50, 8], ((-(2**63), -(2**63)), (7, 8))),
+        ([n**5 for n in range(-300, 300)] + [0] * 2000, None),
+    ],
+)
+def test_key_ranges_hold_every_key_and_set_strays_apart(spark, keys, bounds):
+    rows = local_frame(spark, [(key,) for key in keys], "id bigint")
+    ranges = KeyRanges.around(rows, "id")
+    assert rows.where(ranges.hold("id")).count() == len(keys) - keys.count(None)
+    assert len(ranges.bounds) == MAX_RANGES if bounds is None else ranges.bounds == bounds

@@ -7,16 +7,22 @@ import re
 
 import pytest
 
-from tests.support import final_plan
+from tests.support import executed_plans, final_plan, rows_read_by
 from tillhouse.feeds import queries as feed_queries
+from tillhouse.feeds.loading import as_loaded
+from tillhouse.feeds.screening import judge
 from tillhouse.operators.frames import measured
 from tillhouse.operators.numbering import with_consecutive_keys
 from tillhouse.plans.refresh import create_tables, refresh_warehouse
 from tillhouse.reports import customers, overview, periods, places, products, queries, summaries
 from tillhouse.reports.sales import OperationalSales, WarehouseSales
+from tillhouse.schema import FEEDS
 from tillhouse.session import scoped_settings
+from tillhouse.sources.data_folder import SHOP_TABLES, DataFolder
 from tillhouse.sources.store import Store
-from tillhouse.warehouse.fact import read_fact, rebuilt_fact
+from tillhouse.streaming.batches import landed_files
+from tillhouse.streaming.feeds import match_lines_with_orders
+from tillhouse.warehouse.fact import described_sales, read_fact, rebuilt_fact
 
 LINES = 60_000
 
@@ -99,6 +105,28 @@ def test_the_fact_build_splits_every_hot_join(skewed, large_tables, small):
     assert split_joins(rebuilt_fact(tables)) >= {"customer", "order", "product"}
 
 
+def test_the_listed_sales_split_every_hot_join(skewed, large_tables):
+    assert split_joins(described_sales(skewed)) >= {"source", "date", "product", "customer"}
+
+
+def test_screening_splits_every_hot_join(skewed, large_tables):
+    for name, hot_joins in (("orders", {"customer"}), ("order_details", {"order", "product"})):
+        feed = FEEDS[name]
+        parents = {key: skewed[table].select(key) for key, table in feed.table.foreign_keys.items()}
+        assert split_joins(judge(as_loaded(skewed[name], feed), feed, [], parents)) == hot_joins
+
+
+def test_the_stream_join_splits_a_huge_order(spark, skewed, store, large_tables, tmp_path):
+    streams = []
+    for name in ("order_details", "orders"):
+        text = skewed[name].selectExpr(*(f"string({c}) AS {c}" for c in FEEDS[name].columns))
+        text.write.parquet(str(tmp_path / name))
+        streams.append(landed_files(spark, str(tmp_path / name), text.schema))
+    with executed_plans(spark) as plans:
+        match_lines_with_orders(*streams, store).awaitTermination()
+    assert any("skew=true" in plan and "matched_lines" in plan for plan in plans)
+
+
 def test_a_huge_order_is_summed_before_it_is_joined(skewed, large_tables):
     plan = final_plan(OperationalSales(skewed).orders("city"))
     assert plan.index("Join [order_id") < plan.index("HashAggregate(keys=[order_id")
@@ -144,6 +172,47 @@ def test_fact_reads_skip_unrelated_data(skewed, selection, condition, most_scann
     assert scanned_rows(selected) <= most_scanned * LINES
 
 
+@pytest.fixture(scope="module")
+def years_of_sales(spark, large_dir):
+    """The warehouse of the largest sample, built under the default adaptive settings."""
+    store = DataFolder(spark, large_dir).scratch_store(*SHOP_TABLES)
+    create_tables(store)
+    refresh_warehouse(store, reinvoice=True)
+    return store.snapshot()
+
+
+@pytest.mark.parametrize(
+    ("key", "busiest_share", "median_share"),
+    [("product_key", 0.3, 0.15), ("customer_key", 0.35, 0.3)],
+)
+def test_reads_by_key_skip_most_of_a_fact_of_several_years(
+    years_of_sales, key, busiest_share, median_share
+):
+    fact = years_of_sales["fact_sales"]
+    ranked = fact.groupBy(key).count().orderBy("count", key).collect()
+    for row, share in ((ranked[-1], busiest_share), (ranked[len(ranked) // 2], median_share)):
+        scanned = scanned_rows(read_fact(years_of_sales, **{key: row[key]}))
+        assert row["count"] <= scanned <= share * fact.count()
+
+
+def test_the_latest_year_and_one_product_prune_the_stored_fact(spark, years_of_sales):
+    sales, everything = WarehouseSales(years_of_sales), years_of_sales["fact_sales"].count()
+    june = read_fact(years_of_sales, date_keys=(20260601, 20260630))
+    assert scanned_rows(june) < 0.15 * everything
+    latest = final_plan(products.top_products_latest_year(sales))
+    assert re.search(r"PartitionFilters: \[isnotnull\(year#\d+\), \(year#\d+ = ", latest)
+    demand = rows_read_by(spark, lambda: products.product_demand(sales, "Statement").collect())
+    assert demand < 0.4 * everything
+
+
+def test_the_latest_year_and_one_product_reach_the_operational_scans(spark, awkward_dir):
+    with scoped_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        latest = final_plan(queries.top_products_latest_year(spark, awkward_dir))
+        demand = final_plan(queries.product_demand(spark, awkward_dir))
+    assert "GreaterThanOrEqual(order_date," in latest
+    assert re.search(r"db_order_details.*PushedFilters: .*Equal\w*\(product_id,", demand)
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, awkward_dir):
     with scoped_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(queries.total_sales(spark, awkward_dir))

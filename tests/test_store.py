@@ -7,9 +7,10 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, rows_read_by
 from tillhouse import scratch
 from tillhouse.errors import ConcurrentWriteError, MissingTablesError, TillhouseError
+from tillhouse.schema import DATA_SOURCES
 from tillhouse.session import scoped_settings
 from tillhouse.sources.store import Store
 
@@ -75,6 +76,22 @@ def test_upsert_rewrites_only_the_files_that_hold_a_key(spark, store):
     assert store.snapshot().unused_folders() == []
 
 
+def test_the_last_key_follows_appends_and_replacements_without_rereading(spark, store):
+    def sources(first, end):
+        return spark.range(first, end).selectExpr("id", "''", "''").toDF(*DATA_SOURCES.columns)
+
+    name, draft = DATA_SOURCES.name, store.draft()
+    draft.replace(name, sources(1, 100))
+    assert draft.last_key(name) == 99
+    draft.append(name, sources(200, 203))
+    draft.publish()
+    draft = store.draft()
+    assert rows_read_by(spark, lambda: draft.last_key(name)) == 3
+    assert draft.last_key(name) == 202
+    draft.replace(name, sources(1, 5))
+    assert draft.last_key(name) == 4
+
+
 def test_a_copy_without_the_unused_folders_is_a_whole_store(spark, store, tmp_path):
     publish(store, numbers=spark.range(1))
     unused = publish(store, numbers=spark.range(2)).unused_folders()

@@ -5,16 +5,18 @@ import shutil
 from datetime import date, datetime
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_matches_sql, assert_same_rows, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, rows_read_by
 from tillhouse import cli
 from tillhouse.operators.frames import local_frame
 from tillhouse.schema import FEEDS, ORDER_DETAILS, TABLES
 from tillhouse.sources.store import Draft
 from tillhouse.streaming import feeds, sales
 from tillhouse.streaming.batches import StreamOptions, landed_files, publish_batches
+from tillhouse.streaming.landing import INPUT_SCHEMAS, JOBS, keep_current
 from tillhouse.streaming.replay import replayed
 from tillhouse.streaming.sql import STREAM_LINES_MEET_ORDERS
 
@@ -175,6 +177,52 @@ def test_a_late_line_corrects_its_day(spark, shop, tmp_path, run_with_crash):
     assert_same_rows(shop.snapshot()[sales.DAILY_SALES], [(JANUARY, 2, 9), (JUNE, 1, 2)])
 
 
+@pytest.mark.parametrize("job", ["matched_lines", "dim_customer", "invoices"])
+def test_a_batch_with_a_stray_old_id_does_not_read_the_history(spark, store, tmp_path, job):
+    inputs = {
+        "orders": "id AS order_id, '1' AS customer_id, '2026-01-05' AS order_date, '' AS status",
+        "order_details": "id AS order_id, batch AS product_id, '1' AS quantity, '5' AS total_price",
+        "customers": """id AS customer_id, 'A' AS first_name, batch AS last_name, '' AS email,
+                        '' AS phone, '' AS city, '' AS country""",
+        "typed_lines": """1L AS order_detail_id, bigint(id) AS order_id, 1L AS product_id,
+                          1 AS quantity, CAST(5 AS decimal(18,2)) AS total_price""",
+    }
+    draft = store.draft()
+    draft.replace("orders", spark.sql(f"SELECT {inputs['orders']} FROM range(0, 5000, 1, 5)"))
+    draft.publish()
+
+    def rows_read(batch):
+        ids = f"SELECT id FROM range({1000 * batch}, {1000 * batch + 1000}) UNION SELECT {batch}"
+        rows = f"SELECT string(id) AS id, '{batch}' AS batch FROM ({ids})"
+        for name in JOBS[job][1]:
+            landed = spark.sql(f"SELECT {inputs[name]} FROM ({rows})").coalesce(1)
+            landed.write.mode("append").parquet(str(tmp_path / name))
+        return rows_read_by(
+            spark, lambda: keep_current(job, str(tmp_path), store, OPTIONS).awaitTermination()
+        )
+
+    _, _, early, _, late = map(rows_read, range(5))
+    assert late <= early + 10
+    assert store.snapshot()[job].count() == (5004 if job == "matched_lines" else 5000)
+
+
+@pytest.mark.parametrize(
+    ("job", "name", "row"),
+    [("loaded_lines", "order_details", ["7"] * 5 + [None]), ("invoices", "typed_lines", [10] * 5)],
+)
+def test_a_file_without_a_column_stops_the_stream_until_it_is_mended(
+    spark, shop, tmp_path, job, name, row
+):
+    whole = local_frame(spark, [row], INPUT_SCHEMAS[name]).toArrow()
+    (tmp_path / name).mkdir()
+    pq.write_table(whole.drop_columns("quantity"), tmp_path / name / "short.parquet")
+    with pytest.raises(StreamingQueryException, match="short.parquet lacks quantity"):
+        keep_current(job, str(tmp_path), shop, OPTIONS).awaitTermination()
+    pq.write_table(whole, tmp_path / name / "short.parquet")
+    keep_current(job, str(tmp_path), shop, OPTIONS).awaitTermination()
+    assert shop.snapshot()[job].count() == 1
+
+
 def test_a_job_that_has_lost_its_checkpoint_stops(spark, shop, tmp_path):
     draft = shop.draft()
     draft.marks[sales.DAILY_SALES] = 5

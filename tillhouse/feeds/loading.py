@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import MissingColumnsError
+from tillhouse.feeds.rules import USUAL_RULES, ReadingRules
 from tillhouse.functions.dates import parse_date
+from tillhouse.functions.free_form_dates import parse_any_date
 from tillhouse.functions.numbers import parse_money, parse_whole_number
 from tillhouse.functions.text import cleaned
 from tillhouse.operators.frames import evaluated
@@ -26,26 +28,30 @@ UNFIT = "unfit_text"
 _PARSERS = {MONEY: parse_money, "date": parse_date}
 
 
-def clean_values(raw: DataFrame, feed: Feed) -> DataFrame:
+def clean_values(raw: DataFrame, feed: Feed, rules: ReadingRules = USUAL_RULES) -> DataFrame:
     """Strip every text value and turn missing ones into null. Fails if a feed column is absent."""
     if missing := [name for name in feed.columns if name not in raw.columns]:
         raise MissingColumnsError(f"the {feed.name} feed lacks {', '.join(missing)}")
-    return raw.withColumns({name: cleaned(name) for name, kind in raw.dtypes if kind == "string"})
+    texts = (name for name, kind in raw.dtypes if kind == "string")
+    return raw.withColumns({name: cleaned(name, rules.missing_words) for name in texts})
 
 
-def complete_rows(raw: DataFrame, feed: Feed) -> DataFrame:
+def complete_rows(raw: DataFrame, feed: Feed, rules: ReadingRules = USUAL_RULES) -> DataFrame:
     """The cleaned rows that have every required value, repeats and arrival times included."""
-    return evaluated(clean_values(raw, feed)).dropna(subset=feed.required)
+    return evaluated(clean_values(raw, feed, rules)).dropna(subset=feed.required)
 
 
-def clean(raw: DataFrame, feed: Feed) -> DataFrame:
+def clean(raw: DataFrame, feed: Feed, rules: ReadingRules = USUAL_RULES) -> DataFrame:
     """Each distinct complete row once, as text, whenever its copies arrived."""
-    return complete_rows(raw.drop(RECEIVED_AT), feed).distinct()
+    return complete_rows(raw.drop(RECEIVED_AT), feed, rules).distinct()
 
 
-def convert(text: DataFrame, feed: Feed, *carried: str) -> DataFrame:
+def convert(
+    text: DataFrame, feed: Feed, *carried: str, rules: ReadingRules = USUAL_RULES
+) -> DataFrame:
     """Type cleaned rows: the feed's columns, ``UNFIT`` and the ``carried`` columns."""
-    parsed = {f.name: _PARSERS[f.type](f.name) for f in _parsed(feed)}
+    parsers = _PARSERS | ({"date": parse_any_date} if rules.free_form_dates else {})
+    parsed = {f.name: parsers[f.type](f.name) for f in _parsed(feed)}
     if parsed:
         text = evaluated(text.withColumns(parsed)).dropna(subset=list(parsed))
     numbers = (field for field in checked_fields(feed) if field.type != "string")
@@ -55,9 +61,16 @@ def convert(text: DataFrame, feed: Feed, *carried: str) -> DataFrame:
     return typed.selectExpr(*values, _unfit_text(feed), *carried)
 
 
-def load(raw: DataFrame, feed: Feed) -> DataFrame:
+def load(raw: DataFrame, feed: Feed, rules: ReadingRules = USUAL_RULES) -> DataFrame:
     """Clean and type a feed: its columns and ``UNFIT``. No constraint is checked."""
-    return convert(clean(raw, feed), feed)
+    return convert(clean(raw, feed, rules), feed, rules=rules)
+
+
+def as_loaded(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Rows that are typed already, unchanged, in the shape that ``load`` gives."""
+    numbers = (field.name for field in checked_fields(feed) if field.type != "string")
+    typed = rows.withColumns({f"typed_{name}": F.col(name) for name in numbers})
+    return typed.selectExpr(*feed.columns, _unfit_text(feed))
 
 
 def load_where(raw: DataFrame, feed: Feed, condition: str) -> DataFrame:
@@ -91,10 +104,11 @@ def with_line_ids(lines: DataFrame) -> DataFrame:
     return with_distinct_keys(lines.select(columns), ORDER_DETAILS.key, columns)
 
 
-def with_next_line_ids(lines: DataFrame, stored: DataFrame) -> DataFrame:
-    """Loaded lines under consecutive ids after the stored ones, in the order of their values."""
+def with_next_line_ids(lines: DataFrame, stored: DataFrame | int) -> DataFrame:
+    """Loaded lines in the order of their values, numbered on from the stored lines or an id."""
     columns, key = FEEDS["order_details"].columns, ORDER_DETAILS.key
-    return with_consecutive_keys(lines.select(columns), key, columns, stored.select(key))
+    after = stored.select(key) if isinstance(stored, DataFrame) else stored
+    return with_consecutive_keys(lines.select(columns), key, columns, after)
 
 
 def checked_fields(feed: Feed) -> list[Field]:

@@ -170,15 +170,19 @@ ASSIGN_LINE_KEYS = f"""
                         total_price) AS order_detail_id, *
     FROM ({LOADED_LINES_WITHOUT_IDS})"""
 
-DEDUPE_BY_KEY = f"""
+# One row for each customer and time of arrival.
+CUSTOMER_ARRIVALS = f"""
     WITH {_stages("customers")}
-    SELECT * EXCLUDE (received_at)
     FROM (SELECT * REPLACE ({_typed("customer_id")} AS customer_id) FROM complete_customers t)
     WHERE customer_id NOTNULL
     QUALIFY row_number() OVER (
-        PARTITION BY customer_id
-        ORDER BY received_at DESC, first_name, last_name, email NULLS FIRST, phone NULLS FIRST,
-                 city NULLS FIRST, country NULLS FIRST) = 1"""
+        PARTITION BY customer_id, received_at
+        ORDER BY first_name, last_name, email NULLS FIRST, phone NULLS FIRST, city NULLS FIRST,
+                 country NULLS FIRST) = 1"""
+
+DEDUPE_BY_KEY = f"""
+    SELECT * EXCLUDE (received_at) FROM ({CUSTOMER_ARRIVALS})
+    QUALIFY received_at = max(received_at) OVER (PARTITION BY customer_id)"""
 
 LOAD_AUDIT = f"WITH {LOADED_FEEDS}" + _for_each_feed("""
     SELECT '{feed}' AS feed, n[1] AS rows_read, n[1] - n[2] AS incomplete, n[2] - n[3] AS repeated,

@@ -26,7 +26,7 @@ def with_rescued_dates(rows: DataFrame, text: str, date: str) -> DataFrame:
     """The rows that ``with_dates`` drops but whose text still reads as a free-form date.
 
     ``date_precision`` is ``day``, or ``month`` or ``year`` if the text names only a period, whose
-    first day then stands in. Loads never apply these readings on their own.
+    first day then stands in. A load applies these readings only if its rules say so.
     """
     unread = rows.where(parse_date(text).isNull()).withColumn("_words", date_words(text))
     readings = {date: date_from_words("_words"), "date_precision": date_precision("_words")}

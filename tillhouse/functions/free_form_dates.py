@@ -47,6 +47,13 @@ _PERIODS = (
 )
 
 
+def parse_any_date(text: Column | str) -> Column:
+    """The date in an accepted layout, or else the lenient reading; null if there is neither."""
+    # Passing the words through a one-element array names them, so they are computed only once.
+    lenient = F.transform(F.array(date_words(text)), date_from_words)[0]
+    return F.coalesce(parse_date(text), lenient)
+
+
 def date_words(text: Column | str) -> Column:
     """The text in lower case without time, weekday, filler words and punctuation."""
     words = ascii_lower(text)

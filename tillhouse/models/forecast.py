@@ -44,7 +44,7 @@ _FITTING_SWEEPS = 10
 
 @dataclass(frozen=True)
 class _ShopHistory:
-    """The shop's past months with sales: ``ahead``, ``units``, ``weight`` and the year's ``level``."""
+    """The shop's past months with sales: ``ahead``, ``units``, ``weight`` and yearly ``level``."""
 
     months: pd.DataFrame
 
@@ -56,7 +56,8 @@ class _ShopHistory:
         past["weight"] = _YEARLY_FADE ** (past.year.max() - past.year) * _damping(past)
 
         def ratio_by(group: str, base: pd.Series | float) -> pd.Series:
-            sums = past.assign(sold=past.weight * past.units, base=past.weight * base).groupby(group)
+            weighted = past.assign(sold=past.weight * past.units, base=past.weight * base)
+            sums = weighted.groupby(group)
             return sums.sold.transform("sum") / sums.base.transform("sum")
 
         past["level"] = 1.0
@@ -74,7 +75,7 @@ class _ShopHistory:
         if past.empty:
             return 0.0
         year, level = (np.average(past[name], weights=past.weight) for name in ("year", "level"))
-        # The one month's weight in the divisor keeps a sliver of a second year from setting a trend.
+        # Adding one month's weight keeps a sliver of a second year from setting a trend.
         spread = (past.weight * (past.year - year) ** 2).sum() + 1
         slope = (past.weight * (past.year - year) * (past.level - level)).sum() / spread
         return float(max(0, level + slope * (past.year.max() + 1 - year)))
@@ -96,11 +97,12 @@ def backtest_demand(sales: Sales, months: int = 6) -> DataFrame:
     totals = dict(monthly.groupBy("period").sum("units").collect())
     start = max(totals, default=0) - months + 1
     shop = _ShopHistory.before(start, totals)
-    weights = list(zip(shop.months.ahead, shop.months.weight))
+    by_month = list(zip(shop.months.ahead, shop.months.weight))
+    weights = local_frame(monthly.sparkSession, by_month, "ahead int, weight double")
 
     categories = (
         monthly.withColumn("ahead", F.col("period") - start)
-        .join(local_frame(monthly.sparkSession, weights, "ahead int, weight double"), "ahead", "left")
+        .join(weights, "ahead", "left")
         # Decimals add up the same in any order, so the forecast repeats.
         .withColumn("weighted", F.expr("CAST(units * nvl(weight, 0) AS decimal(28,9))"))
         .groupBy("category")

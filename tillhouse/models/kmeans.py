@@ -70,7 +70,8 @@ class KMeans:
         sums = (f"sum(bigint(rint({x} / {_UNIT}D)))" for x in ("distance", *self.features))
         clusters = self._in_all_runs(points, centres).groupBy("run", cluster)
         costs, sizes = np.zeros(self.runs, np.int64), np.zeros(centres.shape[:2], np.int64)
-        for run, number, size, cost, *total in clusters.agg(F.count("*"), *map(F.expr, sums)).collect():
+        totals = clusters.agg(F.count("*"), *map(F.expr, sums))
+        for run, number, size, cost, *total in totals.collect():
             costs[run] += cost
             centres[run, number], sizes[run, number] = np.multiply(total, _UNIT / size), size
         return costs, sizes
@@ -90,5 +91,6 @@ class KMeans:
             values = ", ".join(f"double('{value}')" for value in by_run.tolist())
             return f"pow({feature} - array({values})[{run}], 2)"
 
-        sums = (" + ".join(map(gap, self.features, centre)) for centre in centres.transpose(1, 2, 0))
+        by_cluster = centres.transpose(1, 2, 0)
+        sums = (" + ".join(map(gap, self.features, centre)) for centre in by_cluster)
         return F.array(*map(F.expr, sums))

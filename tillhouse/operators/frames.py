@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -42,13 +42,12 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
 
 
-def key_range(rows: DataFrame, key: str) -> Column:
-    """The condition that a key lies between the least and the greatest key of these rows.
-
-    Applied to a large table before it is joined with a batch, this lets the scan skip every file
-    outside the range.
-    """
-    return F.col(key).between(*rows.selectExpr(f"min({key})", f"max({key})").first())
+def content_digests(frames: Frames) -> dict[str, str]:
+    """For each frame, a value that changes with any of its rows but not with their order."""
+    row_hash = "xxhash64(to_json(struct(*))) AS h"
+    hashes = {name: rows.selectExpr(row_hash) for name, rows in frames.items()}
+    digest = F.expr("concat(count(*), ':', sum(CAST(h AS decimal(20,0))))")
+    return dict(sorted(labelled_union(hashes, "name").groupBy("name").agg(digest).collect()))
 
 
 def evaluated(rows: DataFrame) -> DataFrame:

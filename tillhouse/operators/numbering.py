@@ -22,20 +22,22 @@ def greatest_key(rows: DataFrame, key: str) -> Column:
 
 
 def with_consecutive_keys(
-    rows: DataFrame, key: str, order_by: Order = (), after: DataFrame | None = None
+    rows: DataFrame, key: str, order_by: Order = (), after: DataFrame | int = 0
 ) -> DataFrame:
     """Number the rows without gaps, in the given order or else in any order.
 
-    The numbers continue from the greatest of the keys in the one-column frame ``after``, or start
-    at 1. The result reads from a checkpoint and can be used repeatedly.
+    The numbers continue after a given one, or after the greatest of the keys in a one-column
+    frame. The result reads from a checkpoint and can be used repeatedly.
     """
     blocks = checkpointed(_in_blocks(rows, order_by))
     places = blocks.selectExpr("_block", "_place")
-    if after is not None:
+    last_key = after
+    if isinstance(after, DataFrame):
         # The keys in use are summarized in the same pass, as a block before all others.
-        places = places.union(after.selectExpr("-1", "*"))
+        places, last_key = places.union(after.selectExpr("-1", "*")), 0
     summaries = _summaries(places, "max(_place) AS end")
-    last_key = summaries.pop(0).end if summaries and summaries[0]["_block"] < 0 else 0
+    if summaries and summaries[0]["_block"] < 0:
+        last_key = summaries.pop(0).end
     return blocks.selectExpr(f"{_rank(summaries)} + {last_key} AS {key}", *rows.columns)
 
 

@@ -1,16 +1,19 @@
 """Applying order lines that arrive after their order was invoiced and reported."""
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.feeds.loading import with_next_line_ids
 from tillhouse.feeds.screening import QUARANTINE, screen
 from tillhouse.functions.dates import date_key
-from tillhouse.operators.frames import key_range
+from tillhouse.operators.frames import measured
+from tillhouse.operators.key_ranges import KeyRanges
 from tillhouse.schema import MONEY_TOTAL, TABLES
 from tillhouse.session import concurrently
 from tillhouse.sources.store import Draft, Store
-from tillhouse.warehouse.fact import added_fact_rows, read_fact
+from tillhouse.warehouse.fact import ORDER_SOURCES, added_fact_rows, read_fact
 from tillhouse.warehouse.invoices import restate_invoices
 
 
@@ -29,35 +32,47 @@ def apply_late_lines(raw_lines: DataFrame, store: Store, *, run_id: str | None =
     if run_id:
         draft.claim(run_id)
     screening = screen({"order_details": raw_lines}, stored=draft)
-    lines = with_next_line_ids(screening.accepted("order_details"), draft["order_details"])
-    invoices = stage_invoice_changes(draft, lines)
-    additions = {
-        "order_details": lines,
-        "fact_sales": added_fact_rows(draft, lines),
-        QUARANTINE: screening.rejected(),
-    }
-    added = concurrently(store.spark, lambda name: draft.append(name, additions[name]), additions)
+    draft.append(QUARANTINE, screening.rejected())
+    added, invoices, orders = stage_new_lines(draft, screening.accepted("order_details"))
     day = date_key("invoice_date")
     touched_days = invoices.agg(F.min(day).alias("first"), F.max(day).alias("last")).fillna(0)
     fact = read_fact(draft.publish(), date_keys=touched_days.first())
-    return _restatement(added["order_details"], invoices, fact)
+    return _restatement(added, invoices, fact.where(orders.hold("order_id_source")))
+
+
+def stage_new_lines(draft: Draft, accepted: DataFrame) -> tuple[DataFrame, DataFrame, KeyRanges]:
+    """Add lines to the draft's order lines, invoices and fact; its dimensions must be current.
+
+    Returns the numbered lines, the changed invoices and the ranges of the touched orders' ids.
+    """
+    lines = with_next_line_ids(accepted, draft.last_key("order_details"))
+    orders = KeyRanges.around(lines, "order_id")
+    invoices = stage_invoice_changes(draft, lines, orders)
+    by_order = (name for name in ("orders", "invoices", ORDER_SOURCES) if name in draft)
+    nearby = {name: draft[name].where(orders.hold("order_id")) for name in by_order}
+    additions = {
+        "order_details": lines,
+        "fact_sales": added_fact_rows(ChainMap(nearby, draft), lines, draft.last_key("fact_sales")),
+    }
+    concurrently(draft.spark, lambda name: draft.append(name, additions[name]), additions)
+    return lines, invoices, orders
 
 
-def stage_invoice_changes(draft: Draft, new_lines: DataFrame) -> DataFrame:
-    """Add new lines to the draft's invoices; return the changed ones with ``previous_amount``."""
-    nearby = key_range(new_lines, "order_id")
-    invoices, orders = draft["invoices"].where(nearby), draft["orders"].where(nearby)
-    changed = restate_invoices(invoices, orders, new_lines, draft["invoices"].select("invoice_id"))
-    draft.upsert("invoices", changed, "order_id", within=nearby)
+def stage_invoice_changes(draft: Draft, new_lines: DataFrame, orders: KeyRanges) -> DataFrame:
+    """Add lines of orders within some ranges to the draft's invoices; return the changed ones."""
+    nearby = (draft[name].where(orders.hold("order_id")) for name in ("invoices", "orders"))
+    changed = restate_invoices(*nearby, new_lines, draft.last_key("invoices"))
+    draft.upsert("invoices", changed, "order_id", orders)
     return changed
 
 
 def _restatement(lines: DataFrame, invoices: DataFrame, fact: DataFrame) -> DataFrame:
     added = lines.groupBy("order_id").agg(F.expr("count(*) AS lines_added"))
     revenue = (
-        fact.groupBy(F.col("order_id_source").alias("order_id"))
+        fact.withColumnRenamed("order_id_source", "order_id")
+        .join(measured(added.select("order_id")), "order_id", "left_semi")
+        .groupBy("order_id")
         .agg(F.expr("sum(sales_amount) AS revenue"))
-        .join(added, "order_id", "left_semi")
     )
     return (
         added.join(invoices, "order_id")

@@ -17,8 +17,7 @@ def top_products(sales: Sales, count: int = 5) -> DataFrame:
 
 def top_products_latest_year(sales: Sales, count: int = 5) -> DataFrame:
     """The best sellers of the latest year with orders; none if that year has no sales yet."""
-    latest_year = sales.order_years().agg(F.max("year")).scalar()
-    return _best_sellers(sales.totals("product_name", where=F.col("year") == latest_year), count)
+    return _best_sellers(sales.totals("product_name", where=sales.in_latest_year()), count)
 
 
 def product_revenue(sales: Sales) -> DataFrame:
@@ -36,7 +35,8 @@ def slow_moving_products(sales: Sales) -> DataFrame:
 def product_demand(sales: Sales, product_name: str) -> DataFrame:
     """Units and revenue per month of the products with exactly this name."""
     return (
-        sales.totals("year", "month", where=sales.of_product(product_name))
+        sales.of_product(product_name)
+        .totals("year", "month")
         .selectExpr("year", "month", "units AS unidades_vendidas", "revenue AS ingreso_mensual")
         .orderBy("year", "month")
     )

@@ -7,18 +7,23 @@ A report names the attributes that it groups by and gets only the joins that tho
     product     product_key, product_id, product_name, category
     customer    customer_key, customer_id, full_name, customer_country, customer_type
     place       country, region, city, region_or_country (null where unknown)
+    source      source_id, source_type (in a warehouse only)
 """
 
 from abc import ABC, abstractmethod
+from collections import ChainMap
 from collections.abc import Mapping, Sequence
+from copy import copy
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_of_key
 from tillhouse.operators.frames import Frames
+from tillhouse.operators.key_ranges import KeyRanges
 from tillhouse.schema import MONEY_TOTAL
 from tillhouse.scratch import materialized
+from tillhouse.sources.store import Snapshot
 from tillhouse.warehouse.dimensions import customer_members
 from tillhouse.warehouse.fact import IS_SALE, UNIT_PRICE
 
@@ -26,6 +31,7 @@ _DIMENSION_ATTRIBUTES = {
     "product_key": ("product_id", "product_name", "category"),
     "customer_key": ("customer_id", "full_name", "customer_country", "customer_type"),
     "location_key": ("country", "region", "city", "region_or_country"),
+    "source_id": ("source_type",),
 }
 _KEY_OF = {name: key for key, names in _DIMENSION_ATTRIBUTES.items() for name in names}
 
@@ -71,6 +77,8 @@ class Sales(ABC):
     """The sales of the shop, to be listed or totalled by any attributes."""
 
     _measures = _OF_SALES
+    _product_table: str
+    _product_keys: KeyRanges | None = None
 
     def __init__(self, tables: Frames):
         self.tables = tables
@@ -85,7 +93,7 @@ class Sales(ABC):
 
         The measures are ``line_count``, ``units``, ``revenue``, ``unit_price_sum`` and
         ``last_sale_date``, and Spark computes only those that are used. ``where`` may test
-        calendar attributes or be a condition from ``of_product``.
+        calendar attributes.
         """
         keys = _dimension_keys(attributes)
         # If one dimension decides the groups, summing by its key first makes even a best seller a
@@ -107,14 +115,17 @@ class Sales(ABC):
         """
         return self.totals("order_id", *attributes)
 
-    def of_product(self, product_name: str) -> Column:
-        """The condition that a sale is of a product with exactly this name."""
-        named = self._dimension("product_key").where(F.col("product_name") == product_name)
-        return F.col("product_key").isin(named.select("product_key"))
+    def of_product(self, product_name: str) -> "Sales":
+        """The sales of the products with exactly this name, read only around their keys."""
+        chosen = copy(self)
+        named = self.tables[self._product_table].where(F.col("product_name") == product_name)
+        chosen.tables = ChainMap({self._product_table: materialized(named)}, self.tables)
+        chosen._product_keys = KeyRanges.around(chosen._dimension("product_key"), "product_key")
+        return chosen
 
     @abstractmethod
-    def order_years(self) -> DataFrame:
-        """The ``year`` of all orders, with or without sales. Years may repeat."""
+    def in_latest_year(self) -> Column:
+        """The condition that a sale is in the latest year with orders, in a form that prunes."""
 
     @abstractmethod
     def invoiced_amounts(self) -> DataFrame:
@@ -135,18 +146,28 @@ class Sales(ABC):
 class WarehouseSales(Sales):
     """Sales from the star schema of a store's snapshot. Use this for repeated reporting."""
 
+    _product_table = "dim_product"
+
+    def __init__(self, tables: Frames):
+        super().__init__(tables)
+        self._snapshot = tables if isinstance(tables, Snapshot) else None
+
     def summarized(self, grain: Sequence[str]) -> Sales:
         """The sales summed once by some keys and calendar attributes, for many ``totals``."""
         return _Summary(self.tables, materialized(self.totals(*grain)))
 
-    def order_years(self) -> DataFrame:
-        return self.tables["dim_date"].select("year")
+    def in_latest_year(self) -> Column:
+        return F.col("year") == self.tables["dim_date"].agg(F.max("year")).scalar()
 
     def invoiced_amounts(self) -> DataFrame:
         return self.tables["invoices"].selectExpr("total_amount AS amount")
 
     def _sales(self, keys: Sequence[str], joined_later: Sequence[str] = ()) -> DataFrame:
         sales = self._fact()
+        if self._product_keys:
+            sales = sales.where(self._product_keys.hold("product_key"))
+            if "product_key" not in (*keys, *joined_later):
+                sales = sales.join(self._dimension("product_key"), "product_key", "left_semi")
         for key in keys:
             sales = sales.join(self._dimension(key), key)
         return sales
@@ -156,11 +177,18 @@ class WarehouseSales(Sales):
             return self.tables["dim_product"].withColumnRenamed("product_id_source", "product_id")
         if key == "customer_key":
             return self.tables["dim_customer"].selectExpr(key, *_CUSTOMER)
+        if key == "source_id":
+            return self.tables["dim_source"]
         return self.tables["dim_location"].selectExpr(key, *_PLACE)
 
     def _fact(self) -> DataFrame:
-        dated = self.tables["fact_sales"].withColumn("full_date", date_of_key("date_key"))
-        return dated.selectExpr("*", "order_id_source AS order_id", *_CALENDAR)
+        """The fact. In a store its year is the folder's, so that a filter on it skips folders."""
+        if self._snapshot is None:
+            fact = self.tables["fact_sales"].selectExpr("*", "int(date_key DIV 10000) AS year")
+        else:
+            fact = self._snapshot.with_partition_columns("fact_sales")
+        dated = fact.withColumn("full_date", date_of_key("date_key"))
+        return dated.selectExpr("*", "order_id_source AS order_id", *_CALENDAR[1:])
 
 
 class _Summary(WarehouseSales):
@@ -182,8 +210,11 @@ class OperationalSales(Sales):
     The answers equal those of a freshly built warehouse, at the price of the joins per question.
     """
 
-    def order_years(self) -> DataFrame:
-        return self.tables["orders"].selectExpr("year(order_date) AS year")
+    _product_table = "products"
+
+    def in_latest_year(self) -> Column:
+        new_year = self.tables["orders"].selectExpr("trunc(max(order_date), 'year')")
+        return F.col("full_date") >= new_year.scalar()
 
     def invoiced_amounts(self) -> DataFrame:
         lines = self.tables["order_details"].join(self.tables["orders"], "order_id", "left_semi")
@@ -204,7 +235,8 @@ class OperationalSales(Sales):
         return sales.selectExpr("*", *_CALENDAR)
 
     def _lines(self) -> DataFrame:
-        return self.tables["order_details"].where(IS_SALE).selectExpr(*_SALE_COLUMNS)
+        lines = self.tables["order_details"].where(IS_SALE).selectExpr(*_SALE_COLUMNS)
+        return lines.where(self._product_keys.hold("product_key")) if self._product_keys else lines
 
     def _orders(self, keys: Sequence[str], joined_later: Sequence[str] = ()) -> DataFrame:
         """Customers are joined to the orders, which are far fewer than the lines."""

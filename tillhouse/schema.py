@@ -33,6 +33,7 @@ class Table:
     ``foreign_keys`` maps a column to the table whose primary key it holds. ``rules`` maps a name
     to the SQL condition that marks a row as bad. ``unique`` lists columns that are unique
     together. ``partitions`` maps each folder level of the stored table to its SQL expression.
+    A page of ``page_rows`` rows is the least that a filtered read can skip.
     """
 
     name: str
@@ -42,6 +43,7 @@ class Table:
     unique: tuple[str, ...] = ()
     partitions: Mapping[str, str] = field(default_factory=dict)
     bloom_filters: tuple[str, ...] = ()
+    page_rows: int = 20_000
 
     @property
     def key(self) -> str:
@@ -55,13 +57,14 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{f.name} {f.type}" for f in self.fields)
 
-    def conform(self, rows: DataFrame) -> DataFrame:
+    def conform(self, rows: DataFrame, *carried: str) -> DataFrame:
         """Pick the table's columns by name, in their declared types, filling in defaults."""
         given = set(rows.columns)
         values = {f: f.name if f.name in given else f.default for f in self.fields}
         if missing := [f.name for f, value in values.items() if value is None]:
             raise MissingColumnsError(f"rows for {self.name} lack {', '.join(missing)}")
-        return rows.selectExpr(*(f"CAST({v} AS {f.type}) AS {f.name}" for f, v in values.items()))
+        typed = (f"CAST({value} AS {f.type}) AS {f.name}" for f, value in values.items())
+        return rows.selectExpr(*typed, *carried)
 
 
 @dataclass(frozen=True)
@@ -256,6 +259,7 @@ FACT_SALES = Table(
     },
     partitions={"source_id": "source_id", "year": "CAST(date_key DIV 10000 AS int)"},
     bloom_filters=("product_key", "customer_key"),
+    page_rows=500,
 )
 
 OPERATIONAL_TABLES = {

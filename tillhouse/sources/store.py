@@ -11,11 +11,10 @@ up. Jobs may run side by side as long as they write different tables.
 """
 
 import json
-import posixpath
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Mapping
-from typing import TypedDict
+from typing import NotRequired, TypedDict
 from urllib.parse import quote, unquote, urlparse
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -24,17 +23,23 @@ from pyspark.sql import functions as F
 from tillhouse.errors import AlreadyAppliedError, ConcurrentWriteError, MissingTablesError
 from tillhouse.folder import Folder, file_uris
 from tillhouse.operators.frames import count_rows, empty_frame
+from tillhouse.operators.key_ranges import KeyRanges
 from tillhouse.schema import TABLES, Table
 
-# An upsert rewrites a table of so few files outright, which costs less than searching them first.
-_FEW_FILES = 3
+# Names the subfolders of a write whose rows are kept apart. It is no column of the table.
+_PART = "file_part"
 
 
 class Entry(TypedDict):
-    """A table in a manifest. Paths inside the store are relative, so the store can be moved."""
+    """A table in a manifest. Paths inside the store are relative, so the store can be moved.
+
+    ``last_key`` is the greatest key outside the paths that were written ``since`` it was found.
+    """
 
     schema: str
     paths: list[str]
+    last_key: NotRequired[int]
+    since: NotRequired[list[str]]
 
 
 class Manifest(TypedDict):
@@ -168,30 +173,38 @@ class Draft(Snapshot):
         """Make the rows the whole content of a table."""
         self._write(name, rows, kept=[])
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table by column name, creating it if needed; return them as stored."""
-        if name in self:
-            self._write(name, self._as_stored(name, rows), kept=self._entries[name]["paths"])
-        else:
-            self.replace(name, rows)
+    def append(self, name: str, rows: DataFrame, part: Column | None = None) -> DataFrame:
+        """Add rows to a table by column name, creating it if needed; return them as stored.
+
+        Rows with different values of ``part`` never share a file.
+        """
+        kept = self._entries[name]["paths"] if name in self else []
+        self._write(name, self._as_stored(name, rows), kept, part)
         return self._read(name, self._entries[name]["paths"][-1:])
 
-    def upsert(self, name: str, rows: DataFrame, key: str, within: Column | str = "true") -> None:
+    def upsert(self, name: str, rows: DataFrame, key: str, ranges: KeyRanges | None = None) -> None:
         """Put rows in place of the stored rows with the same key, and add the others.
 
-        Only files that hold one of the keys are rewritten, and a condition that all those keys
-        meet narrows the search for them. The rows are read three times, so compute them first.
+        Only files that hold one of the keys are rewritten, each on its own, and the rows get files
+        for each of the ``ranges`` around their keys. So files keep narrow ranges of keys, which
+        later searches skip. The rows are read several times, so compute them first.
         """
-        files = [unquote(uri) for uri in file_uris(self[name])] if name in self else []
-        if not files:
-            self.append(name, rows)
-            return
-        keys = rows.select(key)
-        touched = files if len(files) <= _FEW_FILES else _files_holding(self[name], keys, within)
-        kept = sorted(set(files) - set(touched))
-        unchanged = self._read(name, touched).join(keys, key, "left_anti")
-        merged = self._as_stored(name, rows).unionByName(unchanged, allowMissingColumns=True)
-        self._write(name, merged, [file.removeprefix(f"{self.store.location}/") for file in kept])
+        ranges, keys = ranges or KeyRanges.around(rows, key), rows.select(key)
+        if name in self and (touched := _files_holding(self[name], keys, ranges.hold(key))):
+            files = set(map(unquote, file_uris(self[name]))) - set(touched)
+            kept = [file.removeprefix(f"{self.store.location}/") for file in sorted(files)]
+            stored = self._read(name, touched).withColumn(_PART, F.xxhash64("_metadata.file_path"))
+            self._write(name, stored.join(keys, key, "left_anti"), kept, F.col(_PART))
+        self.append(name, rows, ranges.number(key))
+
+    def last_key(self, name: str) -> int:
+        """The greatest primary key of a table, or 0. Files are read for it only once."""
+        entry = self._entries[name]
+        unread = self._read(name, entry.get("since", entry["paths"]))
+        found = (entry.get("last_key"), unread.selectExpr(f"max({TABLES[name].key})").first()[0])
+        greatest = max((key for key in found if key is not None), default=0)
+        self._entries[name] = entry | {"last_key": greatest, "since": []}
+        return greatest
 
     def claim(self, run_id: str) -> None:
         """Record that this change is the named run, so that it cannot be applied a second time."""
@@ -235,17 +248,25 @@ class Draft(Snapshot):
                 return published
 
     def _as_stored(self, name: str, rows: DataFrame) -> DataFrame:
-        if name in TABLES:
-            return TABLES[name].conform(rows)
+        if name in TABLES or name not in self:
+            return rows
         return rows.selectExpr(*(f"CAST({c} AS {kind}) AS {c}" for c, kind in self[name].dtypes))
 
-    def _write(self, name: str, rows: DataFrame, kept: list[str]) -> None:
+    def _write(
+        self, name: str, rows: DataFrame, kept: list[str], part: Column | None = None
+    ) -> None:
         table = TABLES.get(name)
-        rows = table.conform(rows) if table else rows
+        carried = [] if part is None else [_PART]
+        rows = rows.withColumn(_PART, part) if carried else rows
+        rows = table.conform(rows, *carried) if table else rows
         path = f"{name}/write={uuid.uuid4().hex}"
-        _writer(rows, table).parquet(f"{self.store.location}/{path}")
-        schema = ", ".join(f"{column} {data_type}" for column, data_type in rows.dtypes)
-        self._entries[name] = Entry(schema=schema, paths=[*kept, path])
+        writer = rows.write.partitionBy(_PART) if carried else _writer(rows, table)
+        writer.parquet(f"{self.store.location}/{path}")
+
+        schema = ", ".join(f"{column} {kind}" for column, kind in rows.dtypes if column != _PART)
+        earlier = self._entries[name] if kept or carried and name in self else {"schema": schema}
+        since = {"since": [*earlier["since"], path]} if "since" in earlier else {}
+        self._entries[name] = earlier | since | {"paths": [*kept, path]}
 
 
 def _open(store: Store, name: str, schema: str, *paths: str) -> DataFrame:
@@ -257,15 +278,16 @@ def _open(store: Store, name: str, schema: str, *paths: str) -> DataFrame:
     locations = [path if urlparse(path).scheme else f"{store.location}/{path}" for path in paths]
     reader = store.spark.read.schema(schema)
     if not levels:
-        return reader.parquet(*locations)
+        return reader.parquet(*locations, recursiveFileLookup=True)
     return reader.option("basePath", f"{store.location}/{name}").parquet(*locations).drop("write")
 
 
-def _files_holding(table: DataFrame, keys: DataFrame, within: Column | str) -> list[str]:
-    candidates = table.select(*keys.columns, "_metadata.file_name").where(within)
-    holders = candidates.join(keys, keys.columns, "left_semi").select("file_name").distinct()
-    names = {unquote(row.file_name) for row in holders.collect()}
-    return [file for file in map(unquote, file_uris(table)) if posixpath.basename(file) in names]
+def _files_holding(table: DataFrame, keys: DataFrame, within: Column) -> list[str]:
+    if not table.inputFiles():
+        return []
+    candidates = table.select(*keys.columns, "_metadata.file_path").where(within)
+    holders = candidates.join(keys, keys.columns, "left_semi").select("file_path").distinct()
+    return sorted(unquote(row.file_path) for row in holders.collect())
 
 
 def _changes(before: dict, after: dict) -> dict:
@@ -282,6 +304,7 @@ def _writer(rows: DataFrame, table: Table | None) -> DataFrameWriter:
     levels = {column: F.expr(sql) for column, sql in table.partitions.items()}
     options = {f"parquet.bloom.filter.enabled#{column}": True for column in table.bloom_filters}
     options["parquet.bloom.filter.adaptive.enabled"] = True
+    options["parquet.page.row.count.limit"] = table.page_rows
     return rows.withColumns(levels).write.partitionBy(*levels).options(**options)
 
 

@@ -1,13 +1,13 @@
 """What all streaming jobs share: reading landed files, dropping repeats, publishing batches."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.errors import TillhouseError
 from tillhouse.functions.text import quoted_name
@@ -16,6 +16,8 @@ from tillhouse.sources.store import Draft, Store
 
 log = logging.getLogger(__name__)
 
+_ABSENT = "'<this column is not in the file>'"
+
 # State that must never expire belongs on disk, and only its changes go to the checkpoint.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -40,15 +42,41 @@ class StreamOptions:
 
 
 def landed_files(
-    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1000
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    files_per_batch: int = 1000,
+    required: Collection[str] = (),
 ) -> DataFrame:
     """The Parquet files that land under a folder, as a stream, however old their timestamps.
 
-    Columns outside the schema are ignored, and one that a file lacks is null in its rows.
+    Columns outside the schema are ignored, and one that a file lacks is null in its rows. But a
+    file that lacks a ``required`` column, or has a null in one that is not text, stops the stream
+    with its name before any of its batch is published. Mend the file in place and start again.
     """
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    fields, lacks = [], {}
+    for field in schema:
+        if field.name in required and isinstance(field.dataType, StringType):
+            # Spark fills in this default only where the column is not in the file, never for nulls.
+            field = StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": _ABSENT})
+            lacks[field.name] = f"{field.name} <=> {_ABSENT}"
+        elif field.name in required:
+            lacks[field.name] = f"{field.name} IS NULL"
+        fields.append(field)
+
     options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-    reader = spark.readStream.schema(schema).options(**options)
-    return reader.parquet(folder, recursiveFileLookup=True)
+    reader = spark.readStream.schema(StructType(fields)).options(**options)
+    rows = reader.parquet(folder, recursiveFileLookup=True)
+    if not lacks:
+        return rows
+    cases = " ".join(
+        f"WHEN {test} THEN raise_error(_metadata.file_path || ' lacks {name}')"
+        for name, test in lacks.items()
+    )
+    # As part of the row, the check is made before any filter can drop the row.
+    checked = rows.selectExpr(f"inline(array(CASE {cases} ELSE struct(*) END))")
+    return checked.select([F.col(quoted_name(c)).alias(c, metadata={}) for c in schema.names])
 
 
 def first_arrivals(rows: DataFrame) -> DataFrame:

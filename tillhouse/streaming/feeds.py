@@ -1,6 +1,10 @@
-"""Streaming jobs over raw feeds. Their results do not depend on batches or on arrival order."""
+"""Streaming jobs over raw feeds. Their results do not depend on batches or on arrival order.
 
-from pyspark.sql import Column, DataFrame
+A batch reads stored rows only within the ranges around its own ids, and writes each range to files
+of its own. So a stray old id costs a look at one old file, not at everything since.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,7 +16,8 @@ from tillhouse.feeds.loading import (
     latest_versions,
     versions,
 )
-from tillhouse.operators.frames import key_range, measured, union_all
+from tillhouse.operators.frames import measured, union_all
+from tillhouse.operators.key_ranges import KeyRanges
 from tillhouse.operators.numbering import with_consecutive_keys
 from tillhouse.schema import DIM_CUSTOMER, FEEDS
 from tillhouse.scratch import checkpointed
@@ -65,16 +70,18 @@ def match_lines_with_orders(
     def stage(batch: DataFrame, draft: Draft) -> None:
         batch = checkpointed(batch)
 
-        def keep(table: str) -> tuple[DataFrame, Column]:
+        def keep(table: str) -> tuple[DataFrame, KeyRanges]:
             text = batch.where(f"{table} IS NOT NULL").select(f"{table}.*")
-            new = draft.append(table, convert(text, inputs[table][1]))
-            return new, key_range(new, "order_id")
+            new = checkpointed(convert(text, inputs[table][1]).drop(UNFIT))
+            ids = KeyRanges.around(new, "order_id")
+            return draft.append(table, new, ids.number("order_id")), ids
 
         earlier_lines = draft[ARRIVED_LINES]
         kept = concurrently(store.spark, keep, inputs)
-        (lines, near_lines), (orders, near_orders) = kept[ARRIVED_LINES], kept[ARRIVED_ORDERS]
-        of_new_lines = lines.join(draft[ARRIVED_ORDERS].where(near_lines), "order_id")
-        of_new_orders = earlier_lines.where(near_orders).join(orders, "order_id")
+        (lines, of_lines), (orders, of_orders) = kept[ARRIVED_LINES], kept[ARRIVED_ORDERS]
+        known_orders = draft[ARRIVED_ORDERS].where(of_lines.hold("order_id"))
+        of_new_lines = lines.join(known_orders, "order_id")
+        of_new_orders = earlier_lines.where(of_orders.hold("order_id")).join(orders, "order_id")
         draft.append(MATCHED_LINES, of_new_lines.union(of_new_orders))
 
     return publish_batches(first_arrivals(arrivals), store, MATCHED_LINES, stage, options)
@@ -93,20 +100,26 @@ def upsert_customers(
 ) -> StreamingQuery:
     """Merge arriving customers into the store's ``dim_customer``; the row received last wins.
 
-    Each batch's candidates are kept in ``customer_versions``, so that an older row which arrives
-    late cannot replace a newer one.
+    Each customer's winning row is kept in ``customer_versions``, so that an older row which arrives
+    late cannot replace it.
     """
     feed = FEEDS["customers"]
-    store.create_missing({DIM_CUSTOMER.name: DIM_CUSTOMER.ddl})
+    version_schema = f"{feed.ddl}, {RECEIVED_AT} {dict(raw_customers.dtypes)[RECEIVED_AT]}"
+    store.create_missing({DIM_CUSTOMER.name: DIM_CUSTOMER.ddl, CUSTOMER_VERSIONS: version_schema})
 
     def stage(batch: DataFrame, draft: Draft) -> None:
-        arrived = draft.append(CUSTOMER_VERSIONS, latest_versions(batch, feed))
-        candidates = draft[CUSTOMER_VERSIONS].join(arrived, "customer_id", "left_semi")
-        members = customer_members(latest_versions(candidates, feed))
-        stored = draft[DIM_CUSTOMER.name].select("customer_id_source", "customer_key")
-        matched = members.join(stored, "customer_id_source", "left")
-        numbered = with_consecutive_keys(matched, "spare_key", after=stored.select("customer_key"))
+        arrived = checkpointed(latest_versions(batch, feed))
+        ids = KeyRanges.around(arrived, "customer_id")
+        rivals = draft[CUSTOMER_VERSIONS].where(ids.hold("customer_id"))
+        rivals = rivals.join(arrived, "customer_id", "left_semi")
+        winners = checkpointed(latest_versions(arrived.unionByName(rivals), feed))
+
+        source_id, dimension = "customer_id_source", DIM_CUSTOMER.name
+        stored = draft[dimension].where(ids.hold(source_id)).select(source_id, "customer_key")
+        matched = customer_members(winners).join(stored, source_id, "left")
+        numbered = with_consecutive_keys(matched, "spare_key", after=draft.last_key(dimension))
         changed = numbered.withColumn("customer_key", F.coalesce("customer_key", "spare_key"))
-        draft.upsert(DIM_CUSTOMER.name, changed, "customer_key")
+        changes = {CUSTOMER_VERSIONS: (winners, "customer_id"), dimension: (changed, source_id)}
+        concurrently(store.spark, lambda name: draft.upsert(name, *changes[name], ids), changes)
 
     return publish_batches(versions(raw_customers, feed), store, DIM_CUSTOMER.name, stage, options)

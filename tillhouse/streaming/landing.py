@@ -4,6 +4,7 @@
     typed_lines/                           rows of the order lines table
 """
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.feeds.loading import RECEIVED_AT
@@ -40,6 +41,10 @@ def keep_current(
 ) -> StreamingQuery:
     """Start the job that keeps a table of the store current with the files of a landing zone."""
     job, inputs = JOBS[table]
-    spark = store.spark
-    streams = (landed_files(spark, f"{landing}/{name}", INPUT_SCHEMAS[name]) for name in inputs)
-    return job(*streams, store, options)
+    return job(*(landed_input(store.spark, landing, name) for name in inputs), store, options)
+
+
+def landed_input(spark: SparkSession, landing: str, name: str) -> DataFrame:
+    """One input of a landing zone. A file without one of its table's columns stops the stream."""
+    columns = FEEDS.get(name, ORDER_DETAILS).columns
+    return landed_files(spark, f"{landing}/{name}", INPUT_SCHEMAS[name], required=columns)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.frames import key_range
+from tillhouse.operators.key_ranges import KeyRanges
 from tillhouse.plans.restate import stage_invoice_changes
 from tillhouse.reports.periods import sales_by_day
 from tillhouse.reports.sales import OperationalSales
@@ -26,7 +26,7 @@ def maintain_invoices(
     store.create_missing({INVOICES.name: INVOICES.ddl})
 
     def stage(batch: DataFrame, draft: Draft) -> None:
-        stage_invoice_changes(draft, batch)
+        stage_invoice_changes(draft, batch, KeyRanges.around(batch, "order_id"))
 
     return publish_batches(lines, store, INVOICES.name, stage, options)
 
@@ -42,7 +42,7 @@ def maintain_daily_sales(
         tables = {
             "customers": draft["customers"],
             "products": draft["products"],
-            "orders": draft["orders"].where(key_range(batch, "order_id")),
+            "orders": draft["orders"].where(KeyRanges.around(batch, "order_id").hold("order_id")),
             "order_details": batch,
         }
         days = sales_by_day(OperationalSales(tables))

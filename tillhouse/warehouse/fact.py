@@ -2,12 +2,17 @@
 
 In place of indexes, each access path has a level of the layout:
 
-    source      a folder
-    date        a folder per year, and files that each cover a narrow range of months
-    product     within a month, files that each cover a range of products; a bloom filter
-    customer    within a file, rows sorted by customer, so pages can be skipped; a bloom filter
+    source               a folder
+    date                 a folder per year; the month too takes part in the order below
+    product, customer    a Z-order of both within the year, in small pages; bloom filters
+
+In a Z-order the bits of the keys alternate, so any run of rows, be it a page or a file, covers a
+narrow range of each key and its statistics let a read skip it. The order is computed from the
+keys, so the sales are shuffled once and never sampled.
 """
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +22,9 @@ from tillhouse.operators.numbering import with_consecutive_keys, with_distinct_k
 from tillhouse.schema import FACT_SALES, MONEY
 from tillhouse.sources.store import Snapshot
 
+# The table that says, where a store has several sources, which one each order came from.
+ORDER_SOURCES = "order_sources"
+
 # Refunds and empty lines are no sales. The order's status does not matter.
 IS_SALE = "quantity > 0 AND total_price >= 0"
 
@@ -25,21 +33,33 @@ UNIT_PRICE = f"CAST(try_divide(total_price, quantity) AS {MONEY})"
 
 _PLACE = ("coalesce(city, '') AS city", "coalesce(country, '') AS country")
 
+# Where the bits of the Z-order come from, first bit first: the product, customer or month.
+_Z_BITS = "cp" * 5 + "mmmm" + "cp" * 15
+_Z_WIDTHS = Counter(_Z_BITS)
+
+# About so many sales that are neighbours in the Z-order go to the same task.
+_CELL_ROWS = 1_000_000
+
 # The order begins with the expressions of the folder levels, or the writer would sort again.
-_FILE_ORDER = (*FACT_SALES.partitions.values(), "month_key", "customer_key", "order_detail_id")
+_FILE_ORDER = (*FACT_SALES.partitions.values(), "z_order", "order_detail_id")
 
 
 def rebuilt_fact(tables: Frames, source_type: str = "CSV") -> DataFrame:
-    """The whole fact, from the operational tables and up-to-date dimensions."""
-    sales = _keyed_sales(tables, tables["order_details"], source_type)
-    return with_distinct_keys(_clustered(sales), FACT_SALES.key, list(map(F.expr, _FILE_ORDER)))
+    """The whole fact, from the operational tables and up-to-date dimensions.
+
+    A sale is credited to the source that ``order_sources`` names for its order, if the tables have
+    one, and otherwise to the first source of the given type.
+    """
+    sales = _clustered_sales(tables, tables["order_details"], source_type)
+    return with_distinct_keys(sales, FACT_SALES.key, list(map(F.expr, _FILE_ORDER)))
 
 
-def added_fact_rows(tables: Frames, new_lines: DataFrame, source_type: str = "CSV") -> DataFrame:
-    """The fact rows of new lines, under keys that continue after the stored ones."""
-    stored_keys = tables["fact_sales"].select(FACT_SALES.key)
-    sales = _keyed_sales(tables, new_lines, source_type)
-    numbered = with_consecutive_keys(_clustered(sales), FACT_SALES.key, after=stored_keys)
+def added_fact_rows(
+    tables: Frames, new_lines: DataFrame, last_key: int, source_type: str = "CSV"
+) -> DataFrame:
+    """The fact rows of new lines, under keys that continue after the last stored one."""
+    sales = _clustered_sales(tables, new_lines, source_type)
+    numbered = with_consecutive_keys(sales, FACT_SALES.key, after=last_key)
     return numbered.sortWithinPartitions(*map(F.expr, _FILE_ORDER))
 
 
@@ -94,7 +114,7 @@ def described_sales(tables: Frames) -> DataFrame:
 
 
 def _keyed_sales(tables: Frames, lines: DataFrame, source_type: str) -> DataFrame:
-    """Sales with their dimension keys; none if no source has this type.
+    """Sales with their dimension keys; those without a source are left out.
 
     Everything that an order determines is looked up per order, so the lines, by far the largest
     table, take part in only two joins.
@@ -109,7 +129,7 @@ def _keyed_sales(tables: Frames, lines: DataFrame, source_type: str) -> DataFram
         lines.where(IS_SALE)
         .join(measured(products), "product_id")
         .join(_keyed_orders(tables), "order_id")
-        .withColumn("source_id", sources.agg(F.min("source_id")).scalar())
+        .withColumn("source_id", F.coalesce("source_id", sources.agg(F.min("source_id")).scalar()))
         .where("source_id IS NOT NULL")
         .selectExpr(
             *FACT_SALES.foreign_keys,
@@ -123,7 +143,7 @@ def _keyed_sales(tables: Frames, lines: DataFrame, source_type: str) -> DataFram
 
 
 def _keyed_orders(tables: Frames) -> DataFrame:
-    """Each order with its invoice, day, customer, and that customer's current place."""
+    """Each order with its source, invoice, day, customer, and that customer's current place."""
     places = tables["dim_location"].where("coalesce(region, '') = ''")
     members = tables["dim_customer"].selectExpr("customer_id_source AS customer_id", "customer_key")
     buyers = (
@@ -132,22 +152,50 @@ def _keyed_orders(tables: Frames) -> DataFrame:
         .join(members, "customer_id")
         .join(places.selectExpr("location_key", *_PLACE), ["city", "country"])
     )
+    if ORDER_SOURCES in tables:
+        orders = tables["orders"].join(tables[ORDER_SOURCES], "order_id", "left")
+    else:
+        orders = tables["orders"].selectExpr("*", "bigint(NULL) AS source_id")
     return (
-        tables["orders"]
+        orders.join(tables["invoices"], "order_id", "left")
         .withColumn("date_key", date_key("order_date"))
         .join(tables["dim_date"], "date_key", "left_semi")
-        .join(tables["invoices"], "order_id", "left")
         .join(measured(buyers), "customer_id")
     )
 
 
-def _clustered(sales: DataFrame) -> DataFrame:
-    """Range-partition by month and product. The line id spreads a best seller over many files.
-
-    Finding the ranges takes a pass of its own, so the unit price is computed only afterwards.
-    """
+def _clustered_sales(tables: Frames, lines: DataFrame, source_type: str) -> DataFrame:
+    """The sales of some lines with their ``z_order``, dealt to tasks by its leading bits."""
+    extents = (
+        tables[f"dim_{name}"].selectExpr(f"struct(min({name}_key), max({name}_key))").scalar()
+        for name in ("product", "customer")
+    )
+    line_count, products, customers = lines.selectExpr("count(*)").select("*", *extents).first()
+    axes = {
+        "p": _spread("product_key", *products, _Z_WIDTHS["p"]),
+        "c": _spread("customer_key", *customers, _Z_WIDTHS["c"]),
+        "m": _spread("date_key DIV 100 % 100", 1, 12, _Z_WIDTHS["m"]),
+    }
+    bits = (
+        f"(((z_{axis} >> {_Z_BITS[place + 1 :].count(axis)}) & 1) << {len(_Z_BITS) - 1 - place})"
+        for place, axis in enumerate(_Z_BITS)
+    )
+    cell_bits = (line_count // _CELL_ROWS).bit_length()
+    cell = f"xxhash64(source_id, date_key DIV 10000, z_order >> {len(_Z_BITS) - cell_bits})"
     return (
-        sales.selectExpr("*", "date_key DIV 100 AS month_key")
-        .repartitionByRange("month_key", "product_key", "order_detail_id")
+        _keyed_sales(tables, lines, source_type)
+        .selectExpr("*", *(f"{value} AS z_{axis}" for axis, value in axes.items()))
+        .withColumn("z_order", F.expr(" | ".join(bits)))
+        .withColumn("cell", F.expr(cell))
+        .drop(*(f"z_{axis}" for axis in axes))
+        # Rebalancing spreads the cell of a best seller over as many tasks as it needs.
+        .hint("rebalance", "cell")
         .selectExpr("*", f"{UNIT_PRICE} AS unit_price", "total_price AS sales_amount")
     )
+
+
+def _spread(value: str, least: int | None, greatest: int | None, bits: int) -> str:
+    """SQL that maps the values from least to greatest evenly onto numbers of so many bits."""
+    least, greatest = least or 0, greatest or 0
+    scale = (2**bits - 1) / (greatest - least + 1)
+    return f"bigint((double({value}) - {least}D) * {scale}D)"

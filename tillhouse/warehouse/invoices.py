@@ -25,16 +25,16 @@ def derive_invoices(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def restate_invoices(
-    invoices: DataFrame, orders: DataFrame, new_lines: DataFrame, used_ids: DataFrame
+    invoices: DataFrame, orders: DataFrame, new_lines: DataFrame, last_id: int
 ) -> DataFrame:
     """The invoices that new lines change or create, each with its ``previous_amount``.
 
     A stored invoice keeps its id and grows by the new lines, so earlier lines are not read again.
-    New invoices get distinct ids above all ``used_ids``. The result is already computed.
+    New invoices get distinct ids above ``last_id``. The result is already computed.
     """
     stored = invoices.selectExpr("order_id", "invoice_id", "total_amount AS previous_amount")
     touched = invoice_totals(orders, new_lines).join(stored, "order_id", "left")
-    return with_consecutive_keys(touched, "spare_id", after=used_ids).selectExpr(
+    return with_consecutive_keys(touched, "spare_id", after=last_id).selectExpr(
         "coalesce(invoice_id, spare_id) AS invoice_id",
         "order_id",
         "invoice_date",

@@ -90,6 +90,11 @@ _AWKWARD_ROWS = {
         ("800004", "800002", "Sunday 5th January 2025", None, _EARLY),
         ("x", "800002", "2025-01-05", None, _EARLY),
     ],
+    "manual_orders": [
+        ("800001", "800002", "Jan 5th, 2026", None, _LATE),
+        ("800005", "800002", "5 January 2026", "NA", _LATE),
+        ("800006", "800002", "32 January 2026", None, _LATE),
+    ],
     "feed_order_details": [
         *[("800001", "800001", "2", "0.05", None, _EARLY)] * 50,
         *[("800001", "800001", "2", "0.05", f"copy {n}", _LATE) for n in range(50)],

@@ -4,8 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_distinct_positive, assert_matches_sql
+from tillhouse.feeds.values import with_rescued_dates
+from tillhouse.functions.text import MISSING_WORDS, strip
 from tillhouse.plans import queries as plans
 from tillhouse.plans import sql as plans_sql
+from tillhouse.sources.data_folder import DataFolder
 from tillhouse.streaming import queries as streaming
 from tillhouse.streaming import sql as streaming_sql
 from tillhouse.warehouse import queries as warehouse
@@ -22,6 +25,9 @@ EXPECTED = {
     plans.merge_dim_location: plans_sql.MERGE_DIM_LOCATION,
     plans.reload_with_quarantine: plans_sql.RELOAD_WITH_QUARANTINE,
     plans.reload_after_stop: plans_sql.RELOAD_AFTER_STOP,
+    plans.release_quarantine: plans_sql.RELEASE_QUARANTINE,
+    plans.load_check_run: plans_sql.LOAD_CHECK_RUN,
+    plans.customer_history: plans_sql.CUSTOMER_HISTORY,
     plans.append_load: plans_sql.APPEND_LOAD,
     plans.late_lines_restatement: plans_sql.LATE_LINES_RESTATEMENT,
     plans.fact_selective_reads: plans_sql.FACT_SELECTIVE_READS,
@@ -37,6 +43,20 @@ def test_query_matches_sql(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), EXPECTED[query], data_dir)
 
 
+def test_own_rules_load_what_the_usual_sql_does_with_other_words_and_dates(spark, data_dir):
+    data = DataFolder(spark, data_dir)
+    orders = data.feed("orders").union(data.manual_orders())
+    texts = orders.select(strip("order_date").alias("text"))
+    readings = with_rescued_dates(texts.distinct(), "text", "date").collect()
+    cases = " ".join(f"WHEN $${text}$$ THEN DATE '{date}'" for text, date, _ in readings)
+    expected = (
+        plans_sql.RELOAD_WITH_QUARANTINE.replace(str(MISSING_WORDS), "('NULL','null','N/A','#N/A')")
+        .replace("FROM feed_orders", "FROM (FROM feed_orders UNION ALL FROM manual_orders)")
+        .replace(")::DATE", f", CASE t.order_date {cases} WHEN '' THEN NULL END)::DATE")
+    )
+    assert_matches_sql(plans.reload_with_own_rules(spark, data_dir), expected, data_dir)
+
+
 def test_refreshed_fact(spark, data_dir):
     fact = plans.refresh_warehouse(spark, data_dir)
     assert_matches_sql(fact.drop("fact_sales_key"), plans_sql.REFRESHED_FACT_WITHOUT_KEYS, data_dir)

@@ -2,16 +2,19 @@
 
 import csv
 import io
+from collections import defaultdict
 from datetime import datetime
 from pathlib import PurePosixPath
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tests import datasets
 from tests.support import assert_matches_sql, assert_same_rows, sql_rows
+from tillhouse.feeds.sql import ACCEPTED_FEEDS
 from tillhouse.functions.text import MISSING_WORDS
-from tillhouse.plans.queries import full_reload
+from tillhouse.plans.queries import consolidate_sources, full_reload
 from tillhouse.plans.sql import RELOAD_WITH_QUARANTINE
 from tillhouse.schema import FEEDS
 from tillhouse.sources import queries, sql
@@ -56,14 +59,52 @@ def test_shapes_of_the_files(spark, data_dir):
     assert_same_rows(queries.check_csv_files(spark, data_dir), expected)
 
 
-def test_reload_from_the_export(spark, data_dir, sample_data, tmp_path):
+@pytest.fixture
+def export_as_delivery(data_dir, sample_data, tmp_path):
+    """A data folder whose feeds hold the records of the export."""
     delivery = datasets.write_empty(sample_data / "sf0.001", tmp_path)
     records = [row | {"received_at": datetime(2025, 1, 1)} for row in parsed_records(data_dir)]
     for name in FEEDS:
         path = tmp_path / f"feed_{name}.parquet"
         rows = [record for record in records if record["feed"] == name]
         pq.write_table(pa.Table.from_pylist(rows, pq.read_schema(path)), path)
-    assert_matches_sql(full_reload(spark, data_dir), RELOAD_WITH_QUARANTINE, delivery)
+    return delivery
+
+
+def test_reload_from_the_export(spark, data_dir, export_as_delivery):
+    assert_matches_sql(full_reload(spark, data_dir), RELOAD_WITH_QUARANTINE, export_as_delivery)
+
+
+def accepted_of_the_database(data_dir):
+    accepted = {}
+    for name, feed in FEEDS.items():
+        tests = [f"coalesce(length({f.name}), 0) <= {f.width}" for f in feed.fields if f.width]
+        tests += [f"NOT {broken}" for broken in feed.table.rules.values()]
+        for column, parent in feed.table.foreign_keys.items():
+            tests.append(f"{column} IN {[row[0] for row in accepted[parent]]}")
+        query = f"SELECT {', '.join(feed.columns)} FROM db_{name} WHERE {' AND '.join(tests)}"
+        accepted[name] = sql_rows(query, data_dir)
+    return accepted
+
+
+def test_the_first_source_with_an_id_wins_it(spark, data_dir, export_as_delivery):
+    sources = {
+        source: {name: sql_rows(f"WITH {ACCEPTED_FEEDS} FROM {name}", folder) for name in FEEDS}
+        for source, folder in (("CSV", export_as_delivery), ("API", data_dir))
+    } | {"SQL": accepted_of_the_database(data_dir)}
+    customers, products, orders = (
+        {row[0]: (*row, source) for source in reversed(sources) for row in sources[source][name]}
+        for name in ("customers", "products", "orders")
+    )
+    sales = defaultdict(list)
+    for source, tables in sources.items():
+        for order_id, product_id, quantity, amount, *_ in tables["order_details"]:
+            _, customer_id, day, *_, winner = orders[order_id]
+            country, category = customers[customer_id][6] or None, products[product_id][2] or None
+            if winner == source and amount >= 0:
+                sales[source, day.year, country, category].append((1, quantity, amount))
+    expected = [(*group, *map(sum, zip(*lines))) for group, lines in sales.items()]
+    assert_same_rows(consolidate_sources(spark, data_dir), expected)
 
 
 def test_lines_come_back_from_the_database(spark, data_dir):

@@ -2,7 +2,9 @@
 
 import json
 import shutil
+from datetime import date
 from decimal import Decimal
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -15,6 +17,8 @@ from tillhouse.feeds.screening import QUARANTINE
 from tillhouse.operators.constraints import constraint_report
 from tillhouse.operators.frames import local_frame
 from tillhouse.plans import load, refresh
+from tillhouse.plans.consolidate import consolidate
+from tillhouse.plans.release import release_quarantine
 from tillhouse.plans.restate import apply_late_lines
 from tillhouse.reports.catalog import business_reports
 from tillhouse.reports.sales import WarehouseSales
@@ -22,7 +26,7 @@ from tillhouse.schema import TABLES
 from tillhouse.sources.csv_export import read_feeds
 from tillhouse.sources.csv_folder import export_files
 from tillhouse.sources.store import Store
-from tillhouse.warehouse.fact import rebuilt_fact
+from tillhouse.warehouse.fact import described_sales, rebuilt_fact
 
 EXPORT = {
     "customers.csv": """CustomerID,FirstName,LastName,Email,Phone,City,Country
@@ -198,6 +202,88 @@ def test_a_stopped_reload_is_invisible_and_resumes_without_cleaning_again(
     assert load.reload_from_csv(export, store, run_id="night/1").row_counts == ROW_COUNTS
 
 
+def test_a_reused_run_id_never_brings_back_old_rows(spark, store, tmp_path, monkeypatch):
+    faulty = read_feeds(export_files(spark, write_files(tmp_path / "faulty", FAULTY_EXPORT)))
+    load.stage_reload(faulty, store, quarantine=True, run_id="nightly")
+    with pytest.raises(LoadRefusedError):
+        load.reload(faulty, store, run_id="nightly")
+
+    newer = faulty | {"order_details": faulty["order_details"].replace("10.00", "99.00")}
+    result = load.reload(newer, store, quarantine=True, run_id="nightly")
+    assert result.snapshot["invoices"].where("order_id = 1004").first().total_amount == 99
+
+    monkeypatch.setattr(load, "screen", Mock(side_effect=InterruptedError))
+    with pytest.raises(InterruptedError):
+        load.reload(newer, store, quarantine=True, run_id="nightly")
+
+
+def test_of_several_deliveries_the_last_faultless_one_stays(spark, export, store):
+    sound = read_feeds(export_files(spark, export))
+    faulty = sound | {"products": sound["products"].where("product_id <> '103'")}
+    expected = [
+        (run_no, name, run_no == 2, 0 if run_no == 2 else 2, count if run_no > 1 else 0)
+        for run_no in (1, 2, 3)
+        for name, count in ROW_COUNTS.items()
+    ]
+    assert_same_rows(load.reload_in_turn([faulty, sound, faulty], store), expected)
+    assert store.snapshot().version == 1
+
+
+def test_a_load_can_opt_in_to_free_form_dates_and_its_own_missing_words(spark, store, tmp_path):
+    more = {"orders.csv": "1009,3,5 January 2026,it's\\\n", "order_details.csv": "1009,104,1,7\n"}
+    export = write_files(tmp_path / "own", {n: t + more.get(n, "") for n, t in EXPORT.items()})
+    command = ["reload", "--export", export, "--store", store.location]
+    assert cli.main(command, spark) == 1
+    assert cli.main([*command, "--free-form-dates", "--missing-words", "it's\\"], spark) == 0
+    sale = described_sales(store.snapshot()).where("order_id = 1009")
+    assert as_text(sale["full_date", "country", "sales_amount"]) == ["2026-01-05 NA 7.00"]
+    assert store.snapshot()["orders"].where("order_id = 1009").first().status is None
+
+
+def test_a_release_gives_what_a_rebuild_gives_and_keeps_sources(spark, export, store):
+    csv = read_feeds(export_files(spark, export))
+    orders = [(1001, 1, date(2020, 1, 1), None), (2001, 8, date(2020, 1, 1), None)]
+    lines = [(1, 1001, 101, 1, 9), (2, 2001, 108, 1, 5), (3, 2001, 109, 1, 5), (4, 2001, 108, 0, 5)]
+    typed = {
+        "customers": [(1, "Other", "Ana", None, None, None, None)],
+        "products": [(101, "Other mouse", None, 1, 1)],
+        "orders": orders,
+        "order_details": lines,
+    }
+    sql = {name: local_frame(spark, rows, TABLES[name].ddl) for name, rows in typed.items()}
+    result = consolidate(store, csv=csv, sql=sql)
+    assert result.snapshot.row_counts(TABLES) == ROW_COUNTS
+    fates = {"loaded": 0, "rejected": 3, "superseded": 1}
+    assert result.row_counts["SQL"]["order_details"] == fates
+
+    customers = [(n, "New", "Buyer", None, None, "Ica", "Peru") for n in (1, 8, 9)]
+    supplied = (
+        local_frame(spark, customers, TABLES["customers"].ddl),
+        local_frame(spark, [(108, "Pen", None, 1, 1)] * 2, TABLES["products"].ddl),
+    )
+    assert release_quarantine(store, *supplied) == dict.fromkeys(csv, 1)
+    after = store.snapshot()
+    assert_same_rows(after[QUARANTINE]["product_id", "reason"], [(109, "orphan"), (108, "rule")])
+    assert rows_of(after["fact_sales"].where("source_id = 3")[["order_id_source"]]) == [(2001,)]
+    assert constraint_report(after).where("violations > 0").isEmpty()
+    assert not any(release_quarantine(store, *supplied).values())
+    assert store.snapshot().version == after.version
+
+    refresh.refresh_warehouse(store, reinvoice=True)
+    generated = ("fact_sales_key", "invoice_id", "invoice_id_source")
+    for name in ("invoices", "fact_sales", "dim_customer", "dim_location", "dim_date"):
+        assert_same_rows(after[name].drop(*generated), store.snapshot()[name].drop(*generated))
+
+
+def test_the_command_line_shows_and_writes_listings(spark, loaded, tmp_path, capsys):
+    store = ["--store", loaded.snapshot.store.location]
+    assert cli.main(["listing", "--listing", "sales_detail", *store], spark) == 0
+    assert "Laptop" in capsys.readouterr().out
+    output = ["--output", str(tmp_path), "--only", "orders", "invoice_listing"]
+    assert cli.main(["listings", *store, *output], spark) == 0
+    assert json.loads(capsys.readouterr().out) == {"orders": 6, "invoice_listing": 5}
+
+
 def test_a_refresh_needs_the_warehouse_tables(store):
     with pytest.raises(MissingTablesError, match="fact_sales"):
         refresh.refresh_warehouse(store)

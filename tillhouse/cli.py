@@ -10,15 +10,22 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.errors import LoadRefusedError, TillhouseError
+from tillhouse.feeds.rules import ReadingRules
+from tillhouse.feeds.screening import screen
+from tillhouse.functions.text import MISSING_WORDS
 from tillhouse.operators.constraints import constraint_report
 from tillhouse.plans import load, refresh
-from tillhouse.plans.report_run import write_reports
+from tillhouse.plans.consolidate import consolidate as consolidate_sources
+from tillhouse.plans.history import CUSTOMER_HISTORY, VERSIONED_SALES, write_customer_history
+from tillhouse.plans.release import release_quarantine
+from tillhouse.plans.report_run import write_listings, write_reports
 from tillhouse.plans.restate import apply_late_lines
-from tillhouse.reports.catalog import DEFAULT_PRODUCT, business_reports
+from tillhouse.reports.catalog import DEFAULT_PRODUCT, LISTINGS, business_reports
 from tillhouse.reports.sales import WarehouseSales
 from tillhouse.session import build_session
 from tillhouse.sources.csv_export import check_files, read_feeds
 from tillhouse.sources.csv_folder import export_files
+from tillhouse.sources.data_folder import DataFolder
 from tillhouse.sources.store import Store
 from tillhouse.streaming.batches import StreamOptions
 from tillhouse.streaming.landing import JOBS, keep_current
@@ -26,8 +33,14 @@ from tillhouse.streaming.landing import JOBS, keep_current
 _OPTIONS = {
     "store": {"required": True, "help": "location of the store"},
     "export": {"required": True, "help": "folder of the CSV export"},
-    "output": {"required": True, "help": "location for the reports"},
+    "output": {"required": True, "help": "location for what is written"},
     "quarantine": {"action": "store_true", "help": "set bad rows aside instead of failing"},
+    "free_form_dates": {"action": "store_true", "help": "also read dates like '5 January 2026'"},
+    "missing_words": {"nargs": "*", "default": MISSING_WORDS, "help": "the words for no value"},
+    "delivery": {"required": True, "help": "data folder with the landed feed_ tables"},
+    "database": {"required": True, "help": "data folder with the db_ tables"},
+    "listing": {"required": True, "choices": list(LISTINGS)},
+    "only": {"nargs": "+", "choices": list(LISTINGS), "default": list(LISTINGS)},
     "run_id": {"help": "name of the run, so that a retry does not repeat finished work"},
     "reinvoice": {"action": "store_true", "help": "derive the invoices anew as well"},
     "name": {"required": True, "choices": sorted(business_reports()), "metavar": "REPORT"},
@@ -50,20 +63,59 @@ def check_export(spark: SparkSession, export: str) -> DataFrame:
 
 
 def reload(
-    spark: SparkSession, export: str, store: str, quarantine: bool, run_id: str | None
+    spark: SparkSession,
+    export: str,
+    store: str,
+    quarantine: bool,
+    missing_words: Sequence[str],
+    free_form_dates: bool,
+    run_id: str | None,
 ) -> dict:
     """Replace all tables with the content of a CSV export."""
-    result = load.reload_from_csv(export, Store(spark, store), quarantine=quarantine, run_id=run_id)
+    options = {"quarantine": quarantine, "rules": ReadingRules(missing_words, free_form_dates)}
+    result = load.reload_from_csv(export, Store(spark, store), run_id=run_id, **options)
     return {"rows": result.row_counts, "rejected": result.rejected}
 
 
-def append(spark: SparkSession, export: str, store: str, run_id: str | None) -> dict:
+def append(
+    spark: SparkSession,
+    export: str,
+    store: str,
+    missing_words: Sequence[str],
+    free_form_dates: bool,
+    run_id: str | None,
+) -> dict:
     """Add a further CSV export to the tables."""
-    feeds = read_feeds(export_files(spark, export))
-    result = load.append_delivery(feeds, Store(spark, store), run_id=run_id)
+    rules = ReadingRules(missing_words, free_form_dates)
+    feeds = read_feeds(export_files(spark, export), missing_words)
+    result = load.append_delivery(feeds, Store(spark, store), rules=rules, run_id=run_id)
     return {"rows": result.row_counts, "rejected": result.rejected}
 
 
+def consolidate(spark: SparkSession, export: str, delivery: str, database: str, store: str) -> dict:
+    """Replace all tables with the rows of all three sources; each sale keeps its source."""
+    return consolidate_sources(
+        Store(spark, store),
+        csv=read_feeds(export_files(spark, export)),
+        api=DataFolder(spark, delivery).feeds(),
+        sql=DataFolder(spark, database).tables(),
+    ).row_counts
+
+
+def release(spark: SparkSession, export: str, store: str) -> dict:
+    """Release the quarantined rows that wait for customers and products of a CSV export."""
+    feeds, names = read_feeds(export_files(spark, export)), ("customers", "products")
+    supplied = screen({name: feeds[name] for name in names})
+    return release_quarantine(Store(spark, store), *map(supplied.accepted, names))
+
+
+def customer_history(spark: SparkSession, delivery: str, store: str) -> dict:
+    """Store every version of each customer, and each sale with the version of its time."""
+    raw_customers = DataFolder(spark, delivery).feed("customers")
+    snapshot = write_customer_history(raw_customers, Store(spark, store))
+    return snapshot.row_counts([CUSTOMER_HISTORY, VERSIONED_SALES])
+
+
 def late_lines(spark: SparkSession, export: str, store: str, run_id: str | None) -> DataFrame:
     """Apply the order lines of a CSV export to stored orders, invoices and sales."""
     lines = read_feeds(export_files(spark, export))["order_details"]
@@ -100,6 +152,16 @@ def reports(spark: SparkSession, store: str, output: str, product: str) -> dict:
     return write_reports(Store(spark, store), output, product)
 
 
+def listing(spark: SparkSession, store: str, listing: str) -> DataFrame:
+    """Show one of the listings that verify a load."""
+    return LISTINGS[listing](Store(spark, store).snapshot())
+
+
+def listings(spark: SparkSession, store: str, output: str, only: Sequence[str]) -> dict:
+    """Write all or some of the listings that verify a load."""
+    return write_listings(Store(spark, store), output, only)
+
+
 def sql(spark: SparkSession, store: str, query: str) -> DataFrame:
     """Show the result of a SQL query over the tables of a store."""
     Store(spark, store).snapshot().create_views()
@@ -111,12 +173,17 @@ _COMMANDS: tuple[Callable, ...] = (
     check_export,
     reload,
     append,
+    consolidate,
+    release,
+    customer_history,
     late_lines,
     refresh_warehouse,
     stream,
     verify,
     report,
     reports,
+    listing,
+    listings,
     sql,
 )
 

@@ -4,17 +4,22 @@ Each runs its job on a new store in the shared scratch folder and returns what a
 there. The data folder itself is never changed.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.feeds.rules import ReadingRules
+from tillhouse.feeds.screening import QUARANTINE
 from tillhouse.operators.constraints import constraint_report
 from tillhouse.operators.frames import labelled_union, local_frame
-from tillhouse.plans import load, refresh
-from tillhouse.plans.report_run import write_reports
+from tillhouse.plans import history, load, refresh, release
+from tillhouse.plans.consolidate import consolidate
+from tillhouse.plans.report_run import write_listings, write_reports
 from tillhouse.plans.restate import apply_late_lines
-from tillhouse.schema import MONEY, TABLES
+from tillhouse.reports.sales import WarehouseSales
+from tillhouse.reports.summaries import sales_by_source
+from tillhouse.schema import MONEY, MONEY_TOTAL, TABLES
 from tillhouse.scratch import scratch_path
 from tillhouse.sources.csv_export import read_feeds
 from tillhouse.sources.data_folder import DIMENSION_TABLES, SHOP_TABLES, DataFolder
@@ -26,6 +31,14 @@ _AMOUNT_COLUMNS = {
     "invoices": "total_amount",
     "fact_sales": "sales_amount",
 }
+_LISTED_AMOUNTS = _AMOUNT_COLUMNS | {
+    "products": "price",
+    "sales_detail": "total_price",
+    "invoice_listing": "total_amount",
+}
+
+# Rules for a shop that has customers in Namibia (NA) and takes orders typed by hand.
+_OWN_RULES = ReadingRules(missing_words=("NULL", "null", "N/A", "#N/A"), free_form_dates=True)
 
 
 def create_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +67,54 @@ def reload_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return described_sales(result.snapshot)
 
 
+def reload_with_own_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload with hand-typed orders, free-form dates and fewer missing words; list the sales."""
+    data = DataFolder(spark, data_dir)
+    feeds = data.feeds()
+    feeds["orders"] = feeds["orders"].unionByName(data.manual_orders(), allowMissingColumns=True)
+    result = load.reload(feeds, data.scratch_store(), quarantine=True, rules=_OWN_RULES)
+    return described_sales(result.snapshot)
+
+
+def consolidate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the export, the delivery and the database together, and total the sales by source."""
+    data = DataFolder(spark, data_dir)
+    sources = {"csv": read_feeds(data.csv_files()), "api": data.feeds(), "sql": data.tables()}
+    return sales_by_source(WarehouseSales(consolidate(data.scratch_store(), **sources).snapshot))
+
+
+def release_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supply a reloaded delivery with the database's customers and products, and count the rows."""
+    data, store = DataFolder(spark, data_dir), _reloaded_store(spark, data_dir)
+    names = [*SHOP_TABLES, "invoices", "fact_sales"]
+    before = store.snapshot().row_counts(names)
+    release.release_quarantine(store, data.table("customers"), data.table("products"))
+    snapshot = store.snapshot()
+    left = dict(snapshot[QUARANTINE].groupBy("feed").count().collect())
+    rows = [
+        (name, before[name], count, left.get(name, 0), amount)
+        for name, count, amount in _table_totals(snapshot, names, _AMOUNT_COLUMNS).collect()
+    ]
+    counts = "table_name string, rows_before long, rows_after long, still_quarantined long"
+    return local_frame(spark, rows, f"{counts}, amount_after {MONEY_TOTAL}")
+
+
+def load_check_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload the delivery, write the eight listings that verify it, and total what was written."""
+    output = scratch_path(spark, "listings")
+    written = write_listings(_reloaded_store(spark, data_dir), output)
+    totals = _table_totals(Store(spark, output).snapshot(), written, _LISTED_AMOUNTS)
+    return totals.withColumnRenamed("table_name", "listing")
+
+
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of each customer, and list each with the sales made under it."""
+    data = DataFolder(spark, data_dir)
+    store = data.scratch_store(*SHOP_TABLES)
+    snapshot = history.write_customer_history(data.feed("customers"), store)
+    return history.sales_by_customer_version(snapshot)
+
+
 def reload_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Abandon a reload once its order lines are written, start it again, and total each table."""
     data = DataFolder(spark, data_dir)
@@ -165,6 +226,24 @@ def _refreshed_store(spark: SparkSession, data_dir: str, *dimensions: str) -> St
     return store
 
 
+def _reloaded_store(spark: SparkSession, data_dir: str) -> Store:
+    data = DataFolder(spark, data_dir)
+    return load.reload(data.feeds(), data.scratch_store(), quarantine=True).snapshot.store
+
+
+def _table_totals(
+    snapshot: Snapshot, names: Iterable[str], amounts: Mapping[str, str]
+) -> DataFrame:
+    """A row per table, empty or not: its ``row_count`` and the sum of its ``amount`` column."""
+    totals = {
+        name: snapshot[name].selectExpr(
+            "count(*) AS row_count", f"sum(CAST({amounts.get(name, 'NULL')} AS {MONEY})) AS amount"
+        )
+        for name in names
+    }
+    return labelled_union(totals, "table_name")
+
+
 def _keys_and_amounts(snapshot: Snapshot, names: Iterable[str]) -> DataFrame:
     """The primary key of every row of these tables, and its amount if the table has one."""
     rows = {

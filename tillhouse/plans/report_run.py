@@ -1,7 +1,15 @@
-"""Writing the whole set of business reports."""
+"""Writing the whole set of business reports, or of load listings."""
+
+from collections.abc import Collection
 
 from tillhouse.plans.refresh import report_rows
-from tillhouse.reports.catalog import DEFAULT_PRODUCT, Grain, business_reports, reports_by_grain
+from tillhouse.reports.catalog import (
+    DEFAULT_PRODUCT,
+    LISTINGS,
+    Grain,
+    business_reports,
+    reports_by_grain,
+)
 from tillhouse.reports.sales import WarehouseSales
 from tillhouse.session import concurrently
 from tillhouse.sources.store import Store
@@ -24,3 +32,13 @@ def write_reports(store: Store, output: str, product_name: str = DEFAULT_PRODUCT
 
     concurrently(store.spark, write_group, groups)
     return report_rows(draft.publish(), business_reports())
+
+
+def write_listings(store: Store, output: str, names: Collection[str] = LISTINGS) -> dict[str, int]:
+    """Write listings in full from one version of a store, and return the rows of each.
+
+    ``output`` becomes a store with a table per listing.
+    """
+    tables, draft = store.snapshot(), Store(store.spark, output).draft()
+    concurrently(store.spark, lambda name: draft.replace(name, LISTINGS[name](tables)), names)
+    return report_rows(draft.publish(), names)

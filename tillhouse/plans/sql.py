@@ -1,6 +1,11 @@
 """The results of ``queries`` in DuckDB SQL over the same tables, as an independent check."""
 
-from tillhouse.feeds.sql import ACCEPTED_FEEDS, LOADED_FEEDS, LOADED_LINES_WITHOUT_IDS
+from tillhouse.feeds.sql import (
+    ACCEPTED_FEEDS,
+    CUSTOMER_ARRIVALS,
+    LOADED_FEEDS,
+    LOADED_LINES_WITHOUT_IDS,
+)
 from tillhouse.reports import sql as report_sql
 from tillhouse.reports.catalog import business_reports
 from tillhouse.reports.sql import SALES, STORED_TABLES
@@ -155,3 +160,72 @@ BUSINESS_REPORT_RUN = " UNION ALL ".join(
     f"SELECT '{name}' AS report, count(*) AS row_count FROM ({getattr(report_sql, name.upper())})"
     for name in business_reports()
 )
+
+LOAD_CHECK_RUN = f"""
+    WITH {ACCEPTED_FEEDS}, {INVOICES}
+    SELECT listing, row_count, amount::DECIMAL(28,2) AS amount
+    FROM (SELECT 'products', count(*), sum(price) FROM products
+          UNION ALL SELECT 'customers', count(*), NULL FROM customers
+          UNION ALL SELECT 'orders', count(*), NULL FROM orders
+          UNION ALL SELECT 'data_sources', 3, NULL
+          UNION ALL SELECT unnest(['order_details', 'sales_detail']), count(*), sum(total_price)
+                    FROM order_details
+          UNION ALL SELECT unnest(['invoices', 'invoice_listing']), count(*), sum(total_amount)
+                    FROM invoices
+         ) totals (listing, row_count, amount)"""
+
+RELEASE_QUARANTINE = f"""
+    WITH {ACCEPTED_FEEDS},
+    all_customers AS (
+        SELECT customer_id FROM customers
+        UNION SELECT customer_id FROM judged_orders SEMI JOIN db_customers USING (customer_id)
+              WHERE reason = 'orphan'),
+    all_products AS (
+        SELECT product_id FROM products
+        UNION SELECT product_id FROM judged_order_details SEMI JOIN db_products USING (product_id)
+              WHERE reason = 'orphan'),
+    all_orders AS (
+        FROM judged_orders SEMI JOIN all_customers USING (customer_id)
+        WHERE coalesce(reason, 'orphan') = 'orphan'),
+    all_lines AS (
+        FROM judged_order_details SEMI JOIN all_orders USING (order_id)
+             SEMI JOIN all_products USING (product_id)
+        WHERE coalesce(reason, 'orphan') = 'orphan')
+    SELECT table_name, rows_before, rows_after, still_quarantined,
+           amount::DECIMAL(28,2) AS amount_after
+    FROM (SELECT 'order_details', count(*) - count(reason), count(*),
+                 (SELECT count(*) FROM judged_order_details) - count(*), sum(total_price)
+          FROM all_lines
+          UNION ALL SELECT 'orders', count(*) - count(reason), count(*),
+                           (SELECT count(*) FROM judged_orders) - count(*), NULL FROM all_orders
+          UNION ALL SELECT 'customers', count(*) - count(reason),
+                           (SELECT count(*) FROM all_customers), count(reason), NULL
+                    FROM judged_customers
+          UNION ALL SELECT 'products', count(*) - count(reason),
+                           (SELECT count(*) FROM all_products), count(reason), NULL
+                    FROM judged_products
+          UNION ALL SELECT 'invoices', count(DISTINCT order_id) FILTER (reason ISNULL),
+                           count(DISTINCT order_id), 0, sum(total_price) FROM all_lines
+          UNION ALL SELECT 'fact_sales', count(*) - count(reason), count(*), 0, sum(total_price)
+                    FROM all_lines WHERE total_price >= 0
+         ) totals (table_name, rows_before, rows_after, still_quarantined, amount)"""
+
+CUSTOMER_HISTORY = f"""
+    WITH {STORED_TABLES}, {SALES},
+    states AS (
+        SELECT customer_id, received_at AS valid_from,
+               struct_pack(*COLUMNS('name|email|phone|city|country')) AS state
+        FROM (SELECT customer_id, received_at, nullif(COLUMNS('name|email|phone|city|country'), '')
+              FROM (FROM db_customers UNION ALL BY NAME FROM ({CUSTOMER_ARRIVALS})))),
+    versions AS (
+        SELECT customer_id, (row_number() OVER in_time)::INTEGER AS version_no, valid_from,
+               lead(valid_from) OVER in_time AS valid_to, state.*
+        FROM (FROM states QUALIFY state IS DISTINCT FROM
+                  lag(state) OVER (PARTITION BY customer_id ORDER BY valid_from NULLS FIRST))
+        WINDOW in_time AS (PARTITION BY customer_id ORDER BY valid_from NULLS FIRST))
+    SELECT v.*, count(order_id) AS line_count,
+           coalesce(sum(total_price), 0)::DECIMAL(28,2) AS revenue
+    FROM versions v LEFT JOIN sales s
+         ON s.customer_id = v.customer_id AND order_date >= coalesce(valid_from, '-infinity')
+        AND order_date < coalesce(valid_to, 'infinity')
+    GROUP BY ALL"""

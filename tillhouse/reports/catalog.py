@@ -1,12 +1,15 @@
-"""The thirty standard business reports."""
+"""The thirty standard business reports, and the eight listings that verify a load."""
 
 from collections.abc import Callable
 from functools import partial
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 
+from tillhouse.operators.frames import Frames
 from tillhouse.reports import categories, customers, overview, periods, places, products, summaries
 from tillhouse.reports.sales import Sales
+from tillhouse.schema import OPERATIONAL_TABLES
 
 Report = Callable[[Sales], DataFrame]
 
@@ -16,6 +19,12 @@ Grain = tuple[str, ...] | None
 # The product whose demand is traced unless the caller names another.
 DEFAULT_PRODUCT = "Statement"
 
+LISTINGS: dict[str, Callable[[Frames], DataFrame]] = {
+    **{name: itemgetter(name) for name in OPERATIONAL_TABLES},
+    "sales_detail": overview.sales_detail,
+    "invoice_listing": overview.invoice_listing,
+}
+
 
 def reports_by_grain(product_name: str = DEFAULT_PRODUCT) -> dict[Grain, dict[str, Report]]:
     """The reports by name, grouped so that each group can share one summary of the sales."""

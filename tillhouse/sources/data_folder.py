@@ -4,6 +4,7 @@
     db_customers, db_products, db_orders, db_order_details            the operational tables
     dw_dim_customer, dw_dim_product, dw_dim_location                  the current dimensions
     csv_files                                                         an archived CSV export
+    manual_orders                                                     orders typed by hand, as text
 
 The ``queries`` module of each package runs that package's jobs on such a folder.
 """
@@ -36,6 +37,9 @@ class DataFolder:
     def feeds(self, names: Iterable[str] = SHOP_TABLES) -> dict[str, DataFrame]:
         return concurrently(self.spark, self.feed, names)
 
+    def manual_orders(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.folder}/manual_orders.parquet")
+
     def table(self, name: str) -> DataFrame:
         """An operational table or a dimension, in its declared schema."""
         return self.spark.read.schema(TABLES[name].ddl).parquet(self.table_path(name))

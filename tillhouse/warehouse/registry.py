@@ -14,6 +14,9 @@ SOURCES = (
     ("SQL", "Datos importados desde otra base de datos"),
 )
 
+# The ids that the sources have after a reload.
+SOURCE_IDS = {source_type: number for number, (source_type, _) in enumerate(SOURCES, 1)}
+
 
 def source_rows(stored: DataFrame) -> DataFrame:
     """The registry rows that a load adds, under ids that continue after the stored ones."""

@@ -24,7 +24,9 @@ ID_MASK = (1 << ID_BITS) - 1
 MERGED_AWAY = -1
 NO_OFFER = 1 << 62
 
+# Units of similar length share a grid, up to these lengths and up to so many at a time.
 _WIDTHS = (2, 4, 6, 8, 12, 16, 48)
+_UNITS_AT_ONCE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -57,7 +59,9 @@ def run_agendas(
     """
     starts, lengths = units[:-1], np.diff(units)
     for narrower, width in zip((1, *_WIDTHS), _WIDTHS):
-        if len(some := np.flatnonzero((lengths > narrower) & (lengths <= width))):
+        alike = np.flatnonzero((lengths > narrower) & (lengths <= width))
+        for first in range(0, len(alike), _UNITS_AT_ONCE):
+            some = alike[first : first + _UNITS_AT_ONCE]
             _merge_together(merges, symbols, starts[some], lengths[some], keys[some], dropout)
     for unit in np.flatnonzero(lengths > _WIDTHS[-1]):
         own = symbols[units[unit] : units[unit + 1]]

@@ -40,7 +40,7 @@ def test_pairs_are_learned_that_additive_weights_cannot_express():
     examples, (held_out, truth) = paired_examples(1500, 0), paired_examples(500, 1)
 
     def accuracy(rank):
-        fitted = fit(*examples, 1 << toxicity.HASH_BITS, Training(rank=rank))
+        fitted = fit(*examples, Training(rank=rank))
         return ((fitted.probabilities(held_out) >= 0.5) == truth).mean()
 
     assert accuracy(rank=4) > 0.98
@@ -49,7 +49,7 @@ def test_pairs_are_learned_that_additive_weights_cannot_express():
 
 def test_the_score_equals_a_sum_over_all_pairs(machine):
     sets = toxicity.hashed_terms(pa.array([prose(1, 12) + " gribble unheard"]))
-    slots = [slot for slot in machine.slots[sets.terms] if slot >= 0]
+    slots = [slot for slot in machine.vocabulary.get_indexer(sets.terms) if slot >= 0]
     scaled = [machine.table[:, s] * (machine.salience[s] + len(slots) ** -0.5) for s in slots]
     pairs = sum(a[1:] @ b[1:] for at, a in enumerate(scaled) for b in scaled[:at])
     logit = machine.bias + sum(column[0] for column in scaled) + pairs

@@ -13,11 +13,14 @@ ones in a long text neither drown out nor dilute the few that matter.
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 
 from tillhouse.llm.arrays import offsets_of, ranges
 
-# Salience rises from 0 to 1 between these numbers of standard deviations from chance.
-_SALIENCE_RAMP = (2.5, 4.5)
+# Salience is a certainty, which rises from 0 to 1 between these numbers of standard deviations
+# from chance, times half the log odds ratio held within this range.
+_CERTAINTY_RAMP = (2.5, 4.5)
+_STRENGTH_RANGE = (0.7, 1.6)
 # AdaGrad's sums start here, so that the faint gradient of a rare term moves it only a little.
 _FIRST_SQUARE = 1e-3
 
@@ -33,11 +36,11 @@ class TermSets:
         sizes = np.diff(self.offsets)[rows]
         return TermSets(self.terms[ranges(self.offsets[rows], sizes)], offsets_of(sizes))
 
-    def renumbered(self, slots: np.ndarray) -> "TermSets":
-        """Replace each term by its slot, and leave out those whose slot is negative."""
-        terms = slots[self.terms]
-        known = np.flatnonzero(terms >= 0)
-        return TermSets(terms[known], np.searchsorted(known, self.offsets))
+    def renumbered(self, vocabulary: pd.Index) -> "TermSets":
+        """Replace each term by its place in a vocabulary, and leave out those that it lacks."""
+        places = vocabulary.get_indexer(self.terms).astype(np.int32)
+        left_out = np.searchsorted(np.flatnonzero(places < 0), self.offsets)
+        return TermSets(places[places >= 0], self.offsets - left_out)
 
     def sums(self, values: np.ndarray) -> np.ndarray:
         """Add up, per document, each row of a matrix that has a column for each of the terms."""
@@ -67,32 +70,30 @@ class Training:
 
 @dataclass(frozen=True)
 class FactorizationMachine:
-    """``slots`` maps a hashed term to its salience and its column of weight and factors."""
+    """For each hashed term of the vocabulary, its salience and a column of weight and factors."""
 
-    slots: np.ndarray
+    vocabulary: pd.Index
     salience: np.ndarray
     table: np.ndarray
     bias: float
 
     def probabilities(self, sets: TermSets) -> np.ndarray:
-        known = sets.renumbered(self.slots)
+        known = sets.renumbered(self.vocabulary)
         scaled = self.table.take(known.terms, axis=1) * _inputs(known, self.salience)
         return _sigmoid(self.bias + _forward(known, scaled)[0].astype(np.float64))
 
 
-def fit(
-    sets: TermSets, labels: np.ndarray, buckets: int, training: Training = Training()
-) -> FactorizationMachine:
-    """Fit a machine to sets of terms below ``buckets``, labelled 0 or 1. With none it says 0."""
-    holders = np.bincount(sets.terms, minlength=buckets)
+def fit(sets: TermSets, labels: np.ndarray, training: Training) -> FactorizationMachine:
+    """Fit a machine to sets of terms that are labelled 0 or 1. With none it always says 0."""
+    terms, holders = np.unique(sets.terms, return_counts=True)
     taking_part = holders >= training.min_documents
-    slots = np.where(taking_part, np.cumsum(taking_part) - 1, -1).astype(np.int32)
-    sets, holders = sets.renumbered(slots), holders[taking_part]
+    vocabulary = pd.Index(terms[taking_part])
+    sets, holders = sets.renumbered(vocabulary), holders[taking_part]
     chance = np.random.default_rng(training.seed)
     table = chance.normal(0, 0.02, (1 + training.rank, len(holders))).astype(np.float32)
     table[0] = 0
     if not len(labels):
-        return FactorizationMachine(slots, table[0], table, -np.inf)
+        return FactorizationMachine(vocabulary, table[0], table, -np.inf)
 
     prior = (labels.sum() + 0.5) / (len(labels) + 1)
     salience = _salience(sets, labels, holders, prior)
@@ -118,7 +119,7 @@ def fit(
         table[:, touched] -= rate * gradient / np.sqrt(squares[:, touched])
         bias_square += errors.sum() ** 2
         bias -= training.weight_rate * errors.sum() / np.sqrt(bias_square)
-    return FactorizationMachine(slots, salience, table, float(bias))
+    return FactorizationMachine(vocabulary, salience, table, float(bias))
 
 
 def _inputs(sets: TermSets, salience: np.ndarray) -> np.ndarray:
@@ -134,14 +135,16 @@ def _forward(sets: TermSets, scaled: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _salience(sets: TermSets, labels: np.ndarray, holders: np.ndarray, prior: float) -> np.ndarray:
-    """From 0 to 1: how surely, by a G-test, a term's documents are labelled unlike the rest."""
+    """How surely, by a G-test, and how strongly a term's holders are labelled unlike the rest."""
     positives = np.bincount(sets.take(np.flatnonzero(labels)).terms, minlength=len(holders))
     statistic = sum(
         2 * seen * np.log(np.maximum(seen, 1) / (share * holders))
         for seen, share in ((positives, prior), (holders - positives, 1 - prior))
     )
-    deviations = np.sqrt(np.maximum(statistic, 0))
-    return np.interp(deviations, _SALIENCE_RAMP, (0, 1)).astype(np.float32)
+    certainty = np.interp(np.sqrt(np.maximum(statistic, 0)), _CERTAINTY_RAMP, (0, 1))
+    odds_ratio = (positives + prior) / (holders - positives + 1 - prior) * (1 - prior) / prior
+    strength = np.clip(np.abs(np.log(odds_ratio)) / 2, *_STRENGTH_RANGE)
+    return (certainty * strength).astype(np.float32)
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -25,7 +25,7 @@ from tillhouse.llm.factorization_machine import FactorizationMachine, TermSets,
 from tillhouse.llm.frames import over_texts
 from tillhouse.scratch import materialized
 
-HASH_BITS = 22
+HASH_BITS = 31
 STEM_LETTERS = 5
 EXAMPLES_PER_LABEL = 12_000
 THRESHOLD = 0.5
@@ -56,7 +56,7 @@ def train_toxicity(
     examples = hashed.orderBy(*hashed.columns).limit(2 * examples_per_label).toArrow()
     lists = examples["terms"].combine_chunks()
     sets = TermSets(lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy()))
-    return fit(sets, examples["toxic"].to_numpy(), 1 << HASH_BITS, training)
+    return fit(sets, examples["toxic"].to_numpy(), training)
 
 
 def with_toxicity(docs: DataFrame, machine: FactorizationMachine) -> DataFrame:

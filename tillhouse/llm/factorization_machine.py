@@ -14,8 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
-from tillhouse.llm.arrays import offsets_of, ranges
+from tillhouse.llm.arrays import list_array, offsets_of, ranges
+
+MACHINE_SCHEMA = "terms array<int>, salience array<float>, table array<float>, bias double"
 
 # Salience is a certainty, which rises from 0 to 1 between these numbers of standard deviations
 # from chance, times half the log odds ratio held within this range.
@@ -82,9 +85,23 @@ class FactorizationMachine:
         scaled = self.table.take(known.terms, axis=1) * _inputs(known, self.salience)
         return _sigmoid(self.bias + _forward(known, scaled)[0].astype(np.float64))
 
+    def to_row(self) -> pa.Table:
+        """The machine as one row of ``MACHINE_SCHEMA``."""
+        parts = {"terms": self.vocabulary.values, "salience": self.salience, "table": self.table}
+        lists = {name: list_array([0, part.size], part.ravel()) for name, part in parts.items()}
+        return pa.table(lists | {"bias": [self.bias]})
+
+    @classmethod
+    def from_row(cls, row: pa.Table) -> "FactorizationMachine":
+        """The inverse of ``to_row``. A table without a row gives a machine that always says 0."""
+        *lists, bias = (column.combine_chunks() for column in row.columns)
+        terms, salience, table = (values.flatten().to_numpy() for values in lists)
+        table = table.reshape(-1 if len(terms) else 1, len(terms))
+        return cls(pd.Index(terms), salience, table, bias[0].as_py() if len(bias) else -np.inf)
+
 
 def fit(sets: TermSets, labels: np.ndarray, training: Training) -> FactorizationMachine:
-    """Fit a machine to sets of terms that are labelled 0 or 1. With none it always says 0."""
+    """Fit a machine to one or more sets of terms, each labelled 0 or 1."""
     terms, holders = np.unique(sets.terms, return_counts=True)
     taking_part = holders >= training.min_documents
     vocabulary = pd.Index(terms[taking_part])
@@ -92,8 +109,6 @@ def fit(sets: TermSets, labels: np.ndarray, training: Training) -> Factorization
     chance = np.random.default_rng(training.seed)
     table = chance.normal(0, 0.02, (1 + training.rank, len(holders))).astype(np.float32)
     table[0] = 0
-    if not len(labels):
-        return FactorizationMachine(vocabulary, table[0], table, -np.inf)
 
     prior = (labels.sum() + 0.5) / (len(labels) + 1)
     salience = _salience(sets, labels, holders, prior)

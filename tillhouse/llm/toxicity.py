@@ -21,9 +21,15 @@ from tillhouse.llm.arrays import (
     span_hashes,
     true_runs,
 )
-from tillhouse.llm.factorization_machine import FactorizationMachine, TermSets, Training, fit
+from tillhouse.llm.factorization_machine import (
+    MACHINE_SCHEMA,
+    FactorizationMachine,
+    TermSets,
+    Training,
+    fit,
+)
 from tillhouse.llm.frames import over_texts
-from tillhouse.scratch import materialized
+from tillhouse.operators.merge import first_per_key
 
 HASH_BITS = 31
 STEM_LETTERS = 5
@@ -40,8 +46,9 @@ def train_toxicity(
     """Fit a machine to the texts of the documents that ``labels`` (``doc_id``, ``toxic``) judge.
 
     The sample has at most ``examples_per_label`` toxic and as many clean rows, picked by a hash of
-    the id; only their hashed terms are collected. Rows without an id, and verdicts other than 0
-    and 1, teach nothing. Without any example the machine finds every text clean.
+    the id. One task fits their hashed terms, and only the machine is collected. Rows without an
+    id, and verdicts other than 0 and 1, teach nothing. Without any example the machine finds every
+    text clean.
     """
     judged = labels.select("doc_id", "toxic").join(docs.select("doc_id"), "doc_id", "semi")
     lot = F.xxhash64(F.lit(training.seed), "doc_id")
@@ -51,12 +58,18 @@ def train_toxicity(
     )
     sample = docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
     terms = over_texts(_term_lists, "array<int>", "text")
-    hashed = materialized(sample.select(lot.alias("lot"), "toxic", terms.alias("terms")))
-    # Only rows that repeat an id can pass the bound.
-    examples = hashed.orderBy(*hashed.columns).limit(2 * examples_per_label).toArrow()
-    lists = examples["terms"].combine_chunks()
-    sets = TermSets(lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy()))
-    return fit(sets, examples["toxic"].to_numpy(), training)
+    hashed = sample.select("doc_id", "toxic", terms.alias("terms"))
+    # Rows that repeat an id count once, so they cannot carry the sample past its bound.
+    examples = first_per_key(hashed, ["doc_id"], ["toxic", "terms"])
+
+    def fit_sample(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("doc_id")
+        lists = rows["terms"].combine_chunks()
+        sets = TermSets(lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy()))
+        return fit(sets, rows["toxic"].to_numpy(), training).to_row()
+
+    fitted = examples.groupBy().applyInArrow(fit_sample, MACHINE_SCHEMA)
+    return FactorizationMachine.from_row(fitted.toArrow())
 
 
 def with_toxicity(docs: DataFrame, machine: FactorizationMachine) -> DataFrame:

@@ -87,10 +87,10 @@ def scanned_rows(rows):
 @pytest.mark.parametrize(
     ("report", "hot_joins"),
     [
-        (overview.total_sales, {"customer", "order", "product"}),
+        (overview.total_sales, {"customer", "product"}),
         (products.best_seller_seasonality, {"customer", "order", "product"}),
-        (customers.top_customer_share, {"customer", "order", "product"}),
-        (customers.customer_revenue, {"order", "product"}),
+        (customers.top_customer_share, {"customer", "product"}),
+        (customers.customer_revenue, {"product"}),
         (summaries.sales_by_product_customer_month, {"customer", "order", "product"}),
         (summaries.period_place_subtotals, {"location", "product"}),
     ],
@@ -127,8 +127,18 @@ def test_the_stream_join_splits_a_huge_order(spark, skewed, store, large_tables,
     assert any("skew=true" in plan and "matched_lines" in plan for plan in plans)
 
 
-def test_a_huge_order_is_summed_before_it_is_joined(skewed, large_tables):
-    plan = final_plan(OperationalSales(skewed).orders("city"))
+@pytest.mark.parametrize(
+    "report",
+    [
+        lambda sales: sales.orders("city"),
+        overview.total_sales,
+        periods.monthly_growth,
+        customers.customer_revenue,
+        customers.top_customer_share,
+    ],
+)
+def test_a_huge_order_is_summed_before_it_is_joined(skewed, large_tables, report):
+    plan = final_plan(report(OperationalSales(skewed)))
     assert plan.index("Join [order_id") < plan.index("HashAggregate(keys=[order_id")
 
 

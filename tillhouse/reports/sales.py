@@ -65,13 +65,15 @@ _OF_SALES = {
     "last_sale_date": "max(full_date)",
 }
 _OF_SUBTOTALS = {
-    "line_count": "sum(line_count)",
+    "line_count": "nvl(sum(line_count), 0)",
     "units": "sum(units)",
     "revenue": f"CAST(sum(revenue) AS {MONEY_TOTAL})",
     "unit_price_sum": "sum(unit_price_sum)",
     "last_sale_date": "max(last_sale_date)",
 }
 
+Summands = tuple[DataFrame, Mapping[str, str]]
+
 
 class Sales(ABC):
     """The sales of the shop, to be listed or totalled by any attributes."""
@@ -99,12 +101,12 @@ class Sales(ABC):
         # If one dimension decides the groups, summing by its key first makes even a best seller a
         # single row in the join. Finer groups repeat too rarely to pay for a second aggregation.
         by_key = len(keys) == 1 and all(name in _KEY_OF for name in attributes)
-        sales = self._sales([], joined_later=keys) if by_key else self._sales(keys)
+        sales, measures = self._summands([], keys) if by_key else self._summands(keys, [])
         if where is not None:
             sales = sales.where(where)
         if not by_key:
-            return _aggregate(sales, attributes, self._measures)
-        subtotals = _aggregate(sales, keys, self._measures)
+            return _aggregate(sales, attributes, measures)
+        subtotals = _aggregate(sales, keys, measures)
         described = subtotals.join(self._dimension(*keys), keys)
         return _aggregate(described, attributes, _OF_SUBTOTALS)
 
@@ -131,6 +133,10 @@ class Sales(ABC):
     def invoiced_amounts(self) -> DataFrame:
         """Rows whose ``amount`` adds up to everything that was invoiced."""
 
+    def _summands(self, keys: Sequence[str], joined_later: Sequence[str]) -> Summands:
+        """Rows to be totalled, joined as by ``_sales``, and how their measures add up."""
+        return self._sales(keys, joined_later), self._measures
+
     @abstractmethod
     def _sales(self, keys: Sequence[str], joined_later: Sequence[str] = ()) -> DataFrame:
         """Sales with their keys, order and period, and with the attributes of the given ``keys``.
@@ -221,11 +227,18 @@ class OperationalSales(Sales):
         return lines.selectExpr("total_price AS amount")
 
     def orders(self, *attributes: str) -> DataFrame:
+        orders, _ = self._summands(_dimension_keys(attributes), [])
+        return orders.select("order_id", "line_count", "units", "revenue", *attributes)
+
+    def _summands(self, keys: Sequence[str], joined_later: Sequence[str]) -> Summands:
+        if "product_key" in (*keys, *joined_later):
+            return super()._summands(keys, joined_later)
+        # The order decides everything that is asked for, so its lines meet it as a single row.
         lines = self._lines().join(self._dimension("product_key"), "product_key")
-        sums = (F.expr(_OF_SALES[name]).alias(name) for name in ("line_count", "units", "revenue"))
-        totals = lines.groupBy("order_id").agg(*sums)
-        orders = self._orders(_dimension_keys(attributes)).selectExpr("*", *_CALENDAR)
-        return totals.join(orders.selectExpr("order_id", *attributes), "order_id")
+        sums = {name: sql for name, sql in _OF_SALES.items() if name != "last_sale_date"}
+        orders = self._orders(keys, joined_later)
+        orders = orders.selectExpr("*", "full_date AS last_sale_date", *_CALENDAR)
+        return _aggregate(lines, ["order_id"], sums).join(orders, "order_id"), _OF_SUBTOTALS
 
     def _sales(self, keys: Sequence[str], joined_later: Sequence[str] = ()) -> DataFrame:
         # A sale needs its customer and its product, so each is joined once: here or by the caller.

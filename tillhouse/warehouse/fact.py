@@ -11,8 +11,6 @@ narrow range of each key and its statistics let a read skip it. The order is com
 keys, so the sales are shuffled once and never sampled.
 """
 
-from collections import Counter
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,12 +31,15 @@ UNIT_PRICE = f"CAST(try_divide(total_price, quantity) AS {MONEY})"
 
 _PLACE = ("coalesce(city, '') AS city", "coalesce(country, '') AS country")
 
-# Where the bits of the Z-order come from, first bit first: the product, customer or month.
-_Z_BITS = "cp" * 5 + "mmmm" + "cp" * 15
-_Z_WIDTHS = Counter(_Z_BITS)
+# Customer and product give the Z-order four digits of five bits each. The month takes four bits
+# after their first digits, so it tells files apart once a year fills thousands of them.
+_KEY_BITS, _DIGIT_BITS, _Z_BITS = 20, 5, 44
+_DIGIT_PLACES, _MONTH_PLACE = (0, 10, 20, 34), 30
+# Each digit with a zero between any two of its bits.
+_SPACED_DIGITS = f"array({', '.join(f'{int(f"{digit:b}", 4)}L' for digit in range(32))})"
 
-# About so many sales that are neighbours in the Z-order go to the same task.
-_CELL_ROWS = 1_000_000
+# Up to about so many sales that are neighbours in the Z-order are sent to a task together.
+_CELL_ROWS = 250_000
 
 # The order begins with the expressions of the folder levels, or the writer would sort again.
 _FILE_ORDER = (*FACT_SALES.partitions.values(), "z_order", "order_detail_id")
@@ -172,30 +173,31 @@ def _clustered_sales(tables: Frames, lines: DataFrame, source_type: str) -> Data
     )
     line_count, products, customers = lines.selectExpr("count(*)").select("*", *extents).first()
     axes = {
-        "p": _spread("product_key", *products, _Z_WIDTHS["p"]),
-        "c": _spread("customer_key", *customers, _Z_WIDTHS["c"]),
-        "m": _spread("date_key DIV 100 % 100", 1, 12, _Z_WIDTHS["m"]),
+        "product_place": F.expr(_spread("product_key", *products)),
+        "customer_place": F.expr(_spread("customer_key", *customers)),
     }
-    bits = (
-        f"(((z_{axis} >> {_Z_BITS[place + 1 :].count(axis)}) & 1) << {len(_Z_BITS) - 1 - place})"
-        for place, axis in enumerate(_Z_BITS)
+    digits = (
+        f"({_SPACED_DIGITS}[shiftright({axis}, {_DIGIT_BITS * number}) & 31] << {place + side})"
+        for side, axis in enumerate(axes)
+        for number, place in enumerate(_DIGIT_PLACES)
     )
+    z_order = " | ".join([f"((date_key DIV 100 % 100) << {_MONTH_PLACE})", *digits])
     cell_bits = (line_count // _CELL_ROWS).bit_length()
-    cell = f"xxhash64(source_id, date_key DIV 10000, z_order >> {len(_Z_BITS) - cell_bits})"
+    cell = f"xxhash64(source_id, date_key DIV 10000, z_order >> {_Z_BITS - cell_bits})"
     return (
         _keyed_sales(tables, lines, source_type)
-        .selectExpr("*", *(f"{value} AS z_{axis}" for axis, value in axes.items()))
-        .withColumn("z_order", F.expr(" | ".join(bits)))
+        .withColumns(axes)
+        .withColumn("z_order", F.expr(z_order))
         .withColumn("cell", F.expr(cell))
-        .drop(*(f"z_{axis}" for axis in axes))
+        .drop(*axes)
         # Rebalancing spreads the cell of a best seller over as many tasks as it needs.
         .hint("rebalance", "cell")
         .selectExpr("*", f"{UNIT_PRICE} AS unit_price", "total_price AS sales_amount")
     )
 
 
-def _spread(value: str, least: int | None, greatest: int | None, bits: int) -> str:
-    """SQL that maps the values from least to greatest evenly onto numbers of so many bits."""
+def _spread(key: str, least: int | None, greatest: int | None) -> str:
+    """SQL that maps the keys from least to greatest evenly onto numbers of ``_KEY_BITS`` bits."""
     least, greatest = least or 0, greatest or 0
-    scale = (2**bits - 1) / (greatest - least + 1)
-    return f"bigint((double({value}) - {least}D) * {scale}D)"
+    scale = (2**_KEY_BITS - 1) / (float(greatest) - float(least) + 1)
+    return f"int((double({key}) - {least}D) * {scale}D)"

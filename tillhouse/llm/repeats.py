@@ -19,13 +19,14 @@ Hashes only route the work. Whether two windows are equal is always decided on t
 messages from one sender to one receiver are packed into a single row of arrays.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import (
@@ -85,16 +86,23 @@ def remove_repeats(
     dealt = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int"))
     dealt = dealt.repartition(shards, "shard")
 
-    def in_shards(step, messages: DataFrame, schema: str) -> DataFrame:
-        fresh = dealt.selectExpr(*(f"{name} AS {name}" for name in dealt.columns))
-        inbox = messages.repartition(shards, "shard").groupBy("shard")
-        return fresh.groupBy("shard").cogroup(inbox).applyInArrow(step, schema)
+    def inbox(messages: DataFrame, receiver: str) -> GroupedData:
+        return messages.repartition(shards, receiver).groupBy(receiver)
 
-    counts = dealt.groupBy("shard").applyInArrow(lambda own: job.count_anchors(own), _COUNTS)
-    shared = counts.groupBy("bucket").applyInArrow(lambda inbox: job.find_shared(inbox), _SHARED)
-    fragments = in_shards(lambda own, inbox: job.send_fragments(own, inbox), shared, _FRAGMENTS)
-    cuts = fragments.groupBy("bucket").applyInArrow(lambda inbox: job.find_repeats(inbox), _CUTS)
-    return in_shards(lambda own, inbox: job.cut(own, inbox), cuts, _RESULT)
+    def in_buckets(step: Callable, messages: DataFrame, schema: str) -> DataFrame:
+        return inbox(messages, "bucket").applyInArrow(lambda received: step(received), schema)
+
+    def in_shards(step: Callable, messages: DataFrame, schema: str) -> DataFrame:
+        # The messages derive from the same frame, so its columns need an identity of their own.
+        own = dealt.selectExpr(*(f"{name} AS {name}" for name in dealt.columns)).groupBy("shard")
+        both = own.cogroup(inbox(messages, "shard"))
+        return both.applyInArrow(lambda rows, received: step(rows, received), schema)
+
+    counts = dealt.groupBy("shard").applyInArrow(lambda rows: job.count_anchors(rows), _COUNTS)
+    shared = in_buckets(job.find_shared, counts, _SHARED)
+    fragments = in_shards(job.send_fragments, shared, _FRAGMENTS)
+    cuts = in_buckets(job.find_repeats, fragments, _CUTS)
+    return in_shards(job.cut, cuts, _RESULT)
 
 
 class _Shard:

@@ -284,6 +284,21 @@ def test_the_command_line_shows_and_writes_listings(spark, loaded, tmp_path, cap
     assert json.loads(capsys.readouterr().out) == {"orders": 6, "invoice_listing": 5}
 
 
+def test_the_command_line_consolidates_releases_and_keeps_history(
+    spark, store, empty_dir, tmp_path, capsys
+):
+    def run(*arguments):
+        assert cli.main([*arguments, "--store", store.location], spark) == 0
+        return json.loads(capsys.readouterr().out)
+
+    faulty = write_files(tmp_path / "faulty", FAULTY_EXPORT)
+    fates = run("consolidate", "--export", faulty, "--delivery", empty_dir, "--database", empty_dir)
+    assert fates["CSV"]["orders"] == {"loaded": 5, "rejected": 2, "superseded": 0}
+    mended = write_files(tmp_path / "mended", {"customers.csv": EXPORT["customers.csv"]})
+    assert list(run("release", "--export", mended).values()) == [1, 0, 1, 0]
+    assert list(run("customer-history", "--delivery", empty_dir).values()) == [4, 6]
+
+
 def test_a_refresh_needs_the_warehouse_tables(store):
     with pytest.raises(MissingTablesError, match="fact_sales"):
         refresh.refresh_warehouse(store)

@@ -171,14 +171,14 @@ class Draft(Snapshot):
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make the rows the whole content of a table."""
-        self._write(name, rows, kept=[])
+        self._write(name, rows, kept=None)
 
     def append(self, name: str, rows: DataFrame, part: Column | None = None) -> DataFrame:
         """Add rows to a table by column name, creating it if needed; return them as stored.
 
         Rows with different values of ``part`` never share a file.
         """
-        kept = self._entries[name]["paths"] if name in self else []
+        kept = self._entries[name]["paths"] if name in self else None
         self._write(name, self._as_stored(name, rows), kept, part)
         return self._read(name, self._entries[name]["paths"][-1:])
 
@@ -253,8 +253,9 @@ class Draft(Snapshot):
         return rows.selectExpr(*(f"CAST({c} AS {kind}) AS {c}" for c, kind in self[name].dtypes))
 
     def _write(
-        self, name: str, rows: DataFrame, kept: list[str], part: Column | None = None
+        self, name: str, rows: DataFrame, kept: list[str] | None, part: Column | None = None
     ) -> None:
+        """Write rows beside the ``kept`` paths of a table, or with None as a new table."""
         table = TABLES.get(name)
         carried = [] if part is None else [_PART]
         rows = rows.withColumn(_PART, part) if carried else rows
@@ -264,9 +265,9 @@ class Draft(Snapshot):
         writer.parquet(f"{self.store.location}/{path}")
 
         schema = ", ".join(f"{column} {kind}" for column, kind in rows.dtypes if column != _PART)
-        earlier = self._entries[name] if kept or carried and name in self else {"schema": schema}
+        earlier = {"schema": schema} if kept is None else self._entries[name]
         since = {"since": [*earlier["since"], path]} if "since" in earlier else {}
-        self._entries[name] = earlier | since | {"paths": [*kept, path]}
+        self._entries[name] = earlier | since | {"paths": [*(kept or []), path]}
 
 
 def _open(store: Store, name: str, schema: str, *paths: str) -> DataFrame:

@@ -46,15 +46,18 @@ def landed_files(
     folder: str,
     schema: StructType | str,
     files_per_batch: int = 1000,
-    required: Collection[str] = (),
+    required: Collection[str] | None = None,
 ) -> DataFrame:
     """The Parquet files that land under a folder, as a stream, however old their timestamps.
 
-    Columns outside the schema are ignored, and one that a file lacks is null in its rows. But a
-    file that lacks a ``required`` column, or has a null in one that is not text, stops the stream
-    with its name before any of its batch is published. Mend the file in place and start again.
+    A file that lacks a ``required`` column, or has a null in one that is not text, stops the stream
+    with its name before any of its batch is published. Mend the file in place and start again. By
+    default all text columns are required. Any other that a file lacks is null in its rows, and
+    columns outside the schema are ignored.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    if required is None:
+        required = [field.name for field in schema if isinstance(field.dataType, StringType)]
     fields, lacks = [], {}
     for field in schema:
         if field.name in required and isinstance(field.dataType, StringType):

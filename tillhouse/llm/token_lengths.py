@@ -24,7 +24,8 @@ SPLIT_PATTERN = (
     r"|(?:(?>\s{1000})(?=\s\s))*+\s+(?!\S)|\s+"
 )
 
-_LENGTHS_PER_BLOCK = 4096
+# Suffix sums are taken within blocks of so many lengths, and then over the blocks' totals.
+_LENGTHS_PER_BLOCK = 64
 
 
 def load_encoding(rank_file: str, split_pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:

@@ -13,7 +13,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows
 from tillhouse.llm import crf, pii, queries
 from tillhouse.llm.pii_examples import SCHEMA, starter_examples
@@ -96,6 +96,14 @@ def test_redaction_covers_what_patterns_miss(spark, tagger):
     assert_same_rows(redacted["doc_id", "text"], enumerate(cases.values()))
 
 
+@pytest.mark.parametrize("seed", [0, 2, 3])
+def test_long_runs_of_one_shape_are_judged_word_by_word(spark, seed):
+    tagger = pii.train_tagger(starter_examples(spark, seed=seed))
+    runs = [prose(1, 900).title(), "Buffalo " * 900, "notes.txt " * 900, "Is " * 900, "12 " * 900]
+    assert tagger.spans(pa.array(runs)) == [[]] * len(runs)
+    assert tagger.spans(pa.array(["202-555-0142 " * 30])) == [[("phone", 0, 389)]]
+
+
 def test_odd_texts_stay_as_they_are_and_long_ones_are_searched_to_the_end(spark, tagger):
     docs = with_clashing_columns(documents(spark, ODD_TEXTS * 2, [None] * 2 * len(ODD_TEXTS)))
     assert_same_rows(pii.redact(docs, tagger), docs)

@@ -71,7 +71,10 @@ def fit(
     learning_rate: float = 0.4,
     penalty: float = 0.03,
 ) -> Crf:
-    """Maximize the penalized conditional likelihood of tagged sequences with RMSProp."""
+    """Maximize the penalized conditional likelihood of tagged sequences.
+
+    RMSProp with momentum does the steps. They shrink to nothing, so that the weights settle.
+    """
     count = tags.max(initial=0) + 1
     weights = [np.zeros((feature_count, count)), np.zeros((count, count)), np.zeros(count)]
     if count == 1:
@@ -80,7 +83,8 @@ def fit(
     features, truth = features.take(layout.tokens, axis=1), np.eye(count)[tags[layout.tokens]]
     true_steps = sum(truth[before].T @ truth[here] for before, here in layout.steps)
     squares = [np.ones_like(part) for part in weights]
-    for _ in range(iterations):
+    speeds = [np.zeros_like(part) for part in weights]
+    for rate in np.linspace(learning_rate, 0, iterations, endpoint=False):
         marginals, steps = _expectations(Crf(*weights), features, layout)
         excess = marginals - truth
         # Most tokens are soon tagged beyond doubt and add nothing to the gradient.
@@ -89,11 +93,13 @@ def fit(
         pulls = np.broadcast_to(excess[doubtful], cells.shape)
         by_feature = np.bincount(cells.ravel(), pulls.ravel(), weights[0].size).reshape(-1, count)
         slopes = (by_feature, steps - true_steps, excess[layout.first].sum(axis=0))
-        for part, slope, square in zip(weights, slopes, squares):
+        for part, slope, square, speed in zip(weights, slopes, squares, speeds):
             slope = slope + penalty * part
             square *= 0.7
             square += slope**2 + 0.1
-            part -= learning_rate * slope / np.sqrt(square)
+            speed *= 0.7
+            speed += slope / np.sqrt(square)
+            part -= rate * speed
     return Crf(*(part.astype(np.float32) for part in weights))
 
 

@@ -2,8 +2,8 @@
 
 Everything in it is made up: random words around values drawn from the formats below. In a format,
 ``#`` is a digit, ``^`` a capital, ``~`` a small letter, ``&`` a hex digit, ``!`` a capital or a
-digit, ``?`` a punctuation mark, ``*`` a word and ``$`` a capitalized word. Braces mark the span;
-what stands outside them is its context.
+digit, ``?`` a punctuation mark, ``*`` a word, ``$`` a capitalized word and ``%`` one in capitals.
+Braces mark the span; what stands outside them is its context.
 """
 
 import random
@@ -70,8 +70,11 @@ LOOKALIKES = (
     "^. $",
     "*. $ $",
     "is $ $",
-    "^^^",
-    "^^^^^^^ ^^^^",
+    "%",
+    "% % % %",
+    "%?? %?? %?",
+    "$$ *$ %-* $'~ *_*",
+    "$.~~~",
     "^^ ^^-^^ #.#",
     "(c) #### $",
     "version #.#.#",
@@ -104,7 +107,8 @@ LOOKALIKES = (
     "^^#",
     "*??? *???",
     "? * ? *",
-    *(" ".join([run] * 40) for run in ("$", "^~~~", "^~", "~~", "at", "?", "###")),
+    *(" ".join([run] * 40) for run in ("$", "^~", "~~", "at", "Is", "*.~~~", "?")),
+    *(" ".join(["#" * digits] * 40) for digits in (1, 2, 3, 4)),
 )
 
 _WORD_LENGTHS = (*range(1, 21), *range(2, 9), *range(2, 9), 2, 3)
@@ -119,7 +123,7 @@ _SYMBOLS = {
 
 
 def starter_examples(spark: SparkSession, rows: int = 2000, seed: int = 0) -> DataFrame:
-    """``rows`` labelled lines, half of them with one span. The same seed gives the same table."""
+    """``rows`` lines, half of them with one span, and a tenth as many of one word over and over."""
     chance = random.Random(seed)
     personal = [(kind, form) for kind, forms in FORMATS.items() for form in forms]
     examples = []
@@ -131,15 +135,19 @@ def starter_examples(spark: SparkSession, rows: int = 2000, seed: int = 0) -> Da
         text = "".join(_drawn(symbol, chance) for symbol in line)
         spans = [{"kind": kind, "start": text.find("{"), "end": text.find("}") - 1}] if kind else []
         examples.append((text.replace("{", "").replace("}", ""), spans))
+    words = [word for text, _ in examples for word in text.split() if word.strip(".").isalpha()]
+    for word in chance.choices(words, k=rows // 10):
+        stutter = [chance.choice([word, word.capitalize()])] * chance.randint(2, 12)
+        examples.append((" ".join(stutter), []))
     return local_frame(spark, examples, SCHEMA)
 
 
 def _filler(chance: random.Random) -> list[str]:
-    return chance.choices(["*", "*,", "*. $ *"], [6, 1, 1], k=chance.randrange(4))
+    return chance.choices(["*", "*,", "*. $ *", "%"], [12, 2, 2, 1], k=chance.randrange(4))
 
 
 def _drawn(symbol: str, chance: random.Random) -> str:
-    if symbol in "*$":
+    if symbol in "*$%":
         word = "".join(chance.choices(string.ascii_lowercase, k=chance.choice(_WORD_LENGTHS)))
-        return word.capitalize() if symbol == "$" else word
+        return {"*": word, "$": word.capitalize(), "%": word.upper()}[symbol]
     return chance.choice(_SYMBOLS.get(symbol, symbol))

@@ -20,13 +20,15 @@ from tillhouse.llm.arrays import code_points, mixed, run_offsets, span_hashes
 JOINING_MARKS = ".-_@+/%'"
 
 # The views of a token that are features: its shape, its shape with its length, the kinds of its
-# characters with its rough length, and the word itself. Each is seen at these distances.
-_SHAPE, _SIZED_SHAPE, _MAKEUP, _WORD = range(4)
+# characters with its rough length, the word itself, and whether a neighbour in its line is the same
+# word. Each is seen at these distances.
+_SHAPE, _SIZED_SHAPE, _MAKEUP, _WORD, _ECHO = range(5)
 _DISTANCES = {
     _SHAPE: (-2, -1, 0, 1, 2),
     _SIZED_SHAPE: (-1, 0, 1),
     _MAKEUP: (0,),
     _WORD: (-3, -2, -1, 0, 1),
+    _ECHO: (0,),
 }
 _UNKNOWN, _BEYOND_LINE, _RESERVED = range(3)
 _LONGEST_SIZE = 20
@@ -43,7 +45,7 @@ class Span(NamedTuple):
 
 
 class _Tokens:
-    """The tokens of some texts: their places in the texts laid end to end, lines and views."""
+    """The tokens of some texts: their places in the texts laid end to end, and their views."""
 
     def __init__(self, texts: pa.Array):
         points, self.text_offsets = code_points(texts)
@@ -67,13 +69,19 @@ class _Tokens:
         symbols, edges = classes[shown], np.append(np.flatnonzero(opens[shown]), len(shown))
         shapes = span_hashes(symbols, edges[:-1], edges[1:])
         kinds = np.select([symbols == kind for kind in (_CAPITAL, _LETTER, _DIGIT)], [1, 2, 4], 8)
-        sizes = self.ends - self.starts
-        makeup = np.bitwise_or.reduceat(kinds, edges[:-1]) + 16 * np.digitize(sizes, _ROUGH_SIZES)
+        kinds = np.bitwise_or.reduceat(kinds, edges[:-1])
+        # Length tells numbers and keys apart, but that of an ordinary word would only mislead.
+        sizes = np.where((kinds == 2) | (kinds == 3), 0, self.ends - self.starts)
+        makeup = kinds + 16 * np.digitize(sizes, _ROUGH_SIZES)
+        words = span_hashes(points | np.uint32(0x20), self.starts, self.ends)
+        repeats = np.zeros(len(words) + 1, np.int64)
+        repeats[1:-1], repeats[self.lines] = words[1:] == words[:-1], 0
         self.views = {
             _SHAPE: shapes,
             _SIZED_SHAPE: mixed(shapes + np.minimum(sizes, _LONGEST_SIZE).astype(np.uint64)),
             _MAKEUP: makeup,
-            _WORD: span_hashes(points | np.uint32(0x20), self.starts, self.ends),
+            _WORD: words,
+            _ECHO: repeats[1:] | repeats[:-1],
         }
 
     def features(self, vocabularies: dict[int, pd.Index]) -> np.ndarray:

@@ -84,10 +84,10 @@ def remove_repeats(
 
     # All three readers of the shards share this one shuffle of the texts.
     dealt = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int"))
-    dealt = dealt.repartition(shards, "shard")
+    dealt = dealt.repartitionById(shards, "shard")
 
     def inbox(messages: DataFrame, receiver: str) -> GroupedData:
-        return messages.repartition(shards, receiver).groupBy(receiver)
+        return messages.repartitionById(shards, receiver).groupBy(receiver)
 
     def in_buckets(step: Callable, messages: DataFrame, schema: str) -> DataFrame:
         return inbox(messages, "bucket").applyInArrow(lambda received: step(received), schema)

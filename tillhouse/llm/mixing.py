@@ -7,7 +7,7 @@ each such *group*. The rates are those that minimize
     sum over groups of (expected tokens - target)^2 / the group's own tokens,    with rates >= 0,
 
 found by projected gradient descent from a uniform rate. One iteration is one aggregation over a
-narrow table; only the totals of the groups reach the driver. The texts are never shuffled.
+narrow table; only the totals of the groups are collected. The texts are never shuffled.
 """
 
 from collections.abc import Callable, Mapping, Sequence

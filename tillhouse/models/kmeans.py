@@ -1,7 +1,7 @@
 """k-means over all rows of a frame, with a result that does not depend on its partitioning.
 
 Several runs advance side by side, so an iteration of all of them is one aggregation, and only a
-row per run and cluster reaches the driver. Starts are drawn by k-means++ with hashes in place of
+row per run and cluster is collected. Starts are drawn by k-means++ with hashes in place of
 random numbers, and coordinates are summed exactly, so the same points give the same centres.
 """
 

@@ -53,7 +53,19 @@ def test_long_conversations_are_rendered_in_parts_without_python(linked):
     assert not any(step in final_plan(chats) for step in ("Python", "Arrow"))
 
 
-def test_a_planted_forest_with_a_deep_chain_a_hub_and_repeated_openings(spark, monkeypatch):
+def test_a_full_quote_is_not_lost_to_a_later_message_that_repeats_most_of_it(spark):
+    notice = "This message is confidential and meant only for the people it is addressed to."
+    rows = [
+        ("lunch", 1, "user", f"Lunch at noon? {notice}"),
+        ("budget", 2, "user", f"The budget is late. {notice}"),
+        ("yes", 3, "user", f"> Lunch at\n> noon?\n> {notice}\nYes."),
+    ]
+    found = link_replies(local_frame(spark, rows, MESSAGES))["message_id", "parent_id"]
+    assert_same_rows(found, [("lunch", None), ("budget", None), ("yes", "lunch")])
+
+
+@pytest.mark.parametrize("edit", [str, str.upper], ids=["quoted in full", "edited"])
+def test_a_planted_forest_with_a_deep_chain_a_hub_and_repeated_openings(spark, monkeypatch, edit):
     monkeypatch.setattr(quotations, "_MESSAGES_PER_BLOCK", 16)
     chance, said, rows, expected, opening = random.Random(4), [], [], [], None
     for n in range(400):
@@ -63,7 +75,7 @@ def test_a_planted_forest_with_a_deep_chain_a_hub_and_repeated_openings(spark, m
         said.append("The same opening as ever." if reopens else f"Hello. {prose(n, 14)}.")
         opening = n if reopens else opening
         quote = "" if parent is None else textwrap.indent(textwrap.fill(said[parent], 25), "> ")
-        rows.append((str(n), n, "user", f"{quote}\n{said[n]}"))
+        rows.append((str(n), n, "user", f"{edit(quote)}\n{said[n]}"))
         _, _, depth, root = (0, 0, -1, n + 1) if parent is None else expected[parent]
         expected.append((str(n), None if parent is None else str(parent), depth + 1, root))
     found = link_replies(local_frame(spark, rows, MESSAGES).repartition(5))

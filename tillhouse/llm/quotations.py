@@ -1,17 +1,20 @@
 """Turning mail and forum messages into chats by following their quotations, in Spark SQL alone.
 
-A line's quote level is the number of ``>`` before it. The text of each level is cut into sentences,
-which are hashed without case, spacing and punctuation, so a quote still matches after it has been
-wrapped anew or shortened. Every quoted sentence votes, with its length, for the latest earlier
-message that said it unquoted. A message replies to the winner of its shallowest level that has one:
-if the message it answered is missing from the archive, it hangs under the one quoted next.
+A line's quote level is the number of ``>`` before it. Quotes are matched in two steps:
+
+1. The shallowest quote, hashed without its spacing, is joined to the latest earlier message that
+   said just that. This settles replies that quote in full, at the cost of two hashes per message.
+2. The quotes of all other replies are cut into sentences, which are hashed without case, spacing
+   and punctuation, so they still match after editing. Each votes, with its length, for the latest
+   earlier message that said it unquoted. The winner of the shallowest level that has one is the
+   parent: if the message answered is missing, the reply hangs under the one quoted next.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import salted_lookup
-from tillhouse.operators.frames import evaluated
+from tillhouse.operators.frames import evaluated, measured, union_all
 from tillhouse.operators.numbering import with_consecutive_keys
 from tillhouse.scratch import materialized
 
@@ -19,7 +22,8 @@ MIN_EVIDENCE = 20
 TURNS_PER_CHAT = 256
 CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 
-# A sentence that is in every third message meets only so many of its copies in one task.
+_HEADER = ("sent_at", "message_id", "role")
+# A passage that is in every third message meets only so many of its copies in one task.
 _MESSAGES_PER_BLOCK = 1024
 
 _LINES = r"""transform(
@@ -33,16 +37,7 @@ _WITHOUT_ATTRIBUTIONS = r"""filter(lines, (line, at) -> NOT (
     endswith(line.body, ':')
     AND line.body RLIKE '(?i)\\b(wrote|writes|said|schrieb|a écrit|escribió)[ :]'
     AND nvl(get(lines, at + if(get(lines, at + 1).body = '', 2, 1)).level, 0) > line.level))"""
-_OWN_TEXT = r"""btrim(regexp_replace(
-    array_join(filter(lines, line -> line.level = 0).body, '\n'), '\n{3,}', '\n\n'), '\n')"""
-_SENTENCES = r"""array_distinct(transform(
-    split(
-        array_join(transform(lines, line -> if(line.level = level, line.body, '')), '\n'),
-        '[.!?]\\s|\n\n'),
-    sentence -> regexp_replace(lower(sentence), '[^\\p{L}\\p{N}]+', '')))"""
-_PASSAGES = f"""flatten(transform(array_distinct(lines.level), level -> transform(
-    array_remove({_SENTENCES}, ''),
-    words -> named_struct('level', level, 'passage', xxhash64(words), 'size', length(words)))))"""
+_OWN_TEXT = r"btrim(regexp_replace(array_join(own, '\n'), '\n{3,}', '\n\n'), '\n')"
 
 
 def link_replies(messages: DataFrame, min_evidence: int = MIN_EVIDENCE) -> DataFrame:
@@ -58,17 +53,25 @@ def link_replies(messages: DataFrame, min_evidence: int = MIN_EVIDENCE) -> DataF
     to the later original. Messages are ordered by ``sent_at``, nulls first, and then by id, so a
     link never points forward. Repeated rows count once. A null text is empty; it, and a message
     that quotes nothing known, starts a conversation. Other nulls stay as they are, other columns
-    are ignored, texts of any length are read whole, and an empty table gives no rows.
+    are ignored, texts of any length are read whole, and an empty table gives no rows. Quotes are
+    not stored: if some need the second step, the messages are read a second time.
     """
-    numbered = _numbered(_parsed(messages))
-    numbers = numbered.select("number")
-    threads = _with_roots(numbers.join(_parents(numbered, min_evidence), "number", "left"))
+    keyed = _keyed(messages)
+    parsed = materialized(_parsed(keyed))
+    order = ["sent_at", "message_id", "key"]
+    headers = parsed.select(*order, "said", "quote").distinct()
+    numbered = with_consecutive_keys(headers, "number", order)
+    parents = _parents(keyed, parsed, numbered, min_evidence)
+    threads = _with_roots(numbered.select("number").join(parents, "number", "left"))
+
     ordered = with_consecutive_keys(threads, "place", ["root", "depth", "parent", "number"])
     openings = ordered.where("depth = 0").selectExpr("root", "place AS opening")
-    parents = numbered.selectExpr("number AS parent", "message_id AS parent_id")
     ordered = salted_lookup(ordered, openings, "root", spread_by="number")
-    ordered = salted_lookup(materialized(ordered), parents, "parent", spread_by="number")
-    return numbered.join(ordered, "number").selectExpr(
+    names = numbered.selectExpr("number AS parent", "message_id AS parent_id")
+    ordered = salted_lookup(materialized(ordered), names, "parent", spread_by="number")
+    placed = ordered.join(numbered.select("number", "key"), "number")
+    texts = parsed.selectExpr("key", "message_id", "role", f"{_OWN_TEXT} AS text")
+    return placed.join(texts.dropDuplicates(["key"]), "key").selectExpr(
         "root AS conversation_id",
         "place - opening AS turn",
         "message_id",
@@ -99,26 +102,74 @@ def format_chats(
     )
 
 
-def _parsed(messages: DataFrame) -> DataFrame:
-    """Each message's own ``text``, its hashed ``passages`` and a ``key`` that its repeats share."""
-    header = ("sent_at", "message_id", "role")
-    key = f"unhex(md5(to_json(struct({', '.join(header)}, text)))) AS key"
-    lines = evaluated(messages.selectExpr(*header, key, f"{_LINES} AS lines"))
-    lines = evaluated(lines.withColumn("lines", F.expr(_WITHOUT_ATTRIBUTIONS)))
-    return lines.selectExpr(*header, "key", f"{_OWN_TEXT} AS text", f"{_PASSAGES} AS passages")
+def _keyed(messages: DataFrame) -> DataFrame:
+    """Each message with a ``key`` that only its repeats share."""
+    key = f"unhex(md5(to_json(struct({', '.join(_HEADER)}, text)))) AS key"
+    return messages.selectExpr(*_HEADER, "text", key)
 
 
-def _numbered(parsed: DataFrame) -> DataFrame:
-    """Each distinct message with its ``number`` in the order of sending."""
-    parsed = materialized(parsed)
-    order = ["sent_at", "message_id", "key"]
-    numbers = with_consecutive_keys(parsed.select(order).distinct(), "number", order)
-    return materialized(parsed.dropDuplicates(["key"]).join(numbers.select("key", "number"), "key"))
+def _with_lines(messages: DataFrame) -> DataFrame:
+    """Replace ``text`` by its ``lines`` of ``level`` and ``body``, without attributions."""
+    lines = evaluated(messages.withColumn("lines", F.expr(_LINES)).drop("text"))
+    return evaluated(lines.withColumn("lines", F.expr(_WITHOUT_ATTRIBUTIONS)))
+
+
+def _parsed(keyed: DataFrame) -> DataFrame:
+    """Each message's ``own`` lines, and hashes of what it ``said`` and its shallowest ``quote``."""
+    levels = _with_lines(keyed).selectExpr("*", "array_min(array_remove(lines.level, 0)) AS level")
+    bodies = evaluated(levels).selectExpr(
+        *_HEADER, "key", f"{_bodies('0')} AS own", f"{_bodies('level')} AS quoted"
+    )
+    hashes = {"said": _whole_hash("own"), "quote": _whole_hash("quoted")}
+    return evaluated(bodies).withColumns(hashes).drop("quoted")
+
+
+def _bodies(level: str) -> str:
+    """SQL for the bodies of the lines at one level, with a null for each other line."""
+    return f"transform(lines, line -> if(line.level = {level}, line.body, NULL))"
 
 
-def _parents(numbered: DataFrame, min_evidence: int) -> DataFrame:
+def _whole_hash(bodies: str) -> Column:
+    """The hash of some lines however they are wrapped; null without any letter or digit."""
+    text = F.array_join(bodies, "")
+    return F.when(text.rlike(r"[\p{L}\p{N}]"), F.xxhash64(F.replace(text, F.lit(" "))))
+
+
+def _sentences(bodies: str) -> str:
+    """SQL for one row of ``passage`` (a hash) and ``size`` per distinct sentence of some lines."""
+    normalized = rf"""transform(
+        split(array_join({bodies}, '\n', ''), '[.!?]\\s|\n\n'),
+        sentence -> regexp_replace(lower(sentence), '[^\\p{{L}}\\p{{N}}]+', ''))"""
+    return f"""inline(transform(
+        array_remove(array_distinct({normalized}), ''),
+        letters -> named_struct('passage', xxhash64(letters), 'size', length(letters))))"""
+
+
+def _parents(
+    keyed: DataFrame, parsed: DataFrame, numbered: DataFrame, min_evidence: int
+) -> DataFrame:
     """``number`` and ``parent`` of the messages that reply to another."""
-    passages = numbered.selectExpr("number", "inline(passages)")
+    wholes = numbered.selectExpr("number", "stack(2, 0, said, 1, quote) AS (level, passage)")
+    matches = _latest_originals(wholes.where("passage IS NOT NULL"))
+    matches = materialized(matches.selectExpr("number", "original AS parent"))
+    unmatched = matches.where("parent IS NULL")
+    if unmatched.isEmpty():
+        return matches
+
+    numbers = numbered.select("key", "number")
+    asking = keyed.join(materialized(numbers.join(unmatched, "number", "semi")), "key")
+    levels = _with_lines(asking).selectExpr("*", "explode(array_distinct(lines.level)) AS level")
+    quoted = levels.where("level > 0").selectExpr("number", "level", _sentences(_bodies("level")))
+    quoted = materialized(quoted.distinct())
+    said = parsed.selectExpr("key", "0 AS level", _sentences("own"))
+    asked = measured(quoted.select("passage").distinct())
+    said = said.join(asked, "passage", "semi").join(numbers, "key")
+    elected = _elected(quoted.unionByName(said.drop("key")), min_evidence)
+    return matches.where("parent IS NOT NULL").unionByName(elected)
+
+
+def _elected(passages: DataFrame, min_evidence: int) -> DataFrame:
+    """``number`` and ``parent`` of the messages whose quoted sentences agree on an original."""
     votes = _latest_originals(passages).groupBy("number", "level", "original")
     votes = votes.agg(F.sum("size").alias("evidence"))
     quoted = F.sum("evidence").over(Window.partitionBy("number", "level"))
@@ -150,20 +201,25 @@ def _latest_originals(passages: DataFrame) -> DataFrame:
 
 
 def _with_roots(links: DataFrame) -> DataFrame:
-    """Add ``root`` and ``depth`` by pointer doubling, in log2 of the greatest depth passes."""
+    """Add ``root`` and ``depth`` by pointer doubling, in log2 of the greatest depth passes.
+
+    A pass writes only the messages that are still climbing, so one deep thread costs little.
+    """
     nodes = links.selectExpr(
         "number",
         "parent",
         "nvl(parent, number) AS root",
         "bigint(parent IS NOT NULL) AS depth",
     )
-    nodes, reach = materialized(nodes), 1
+    nodes, reach, arrived = materialized(nodes), 1, []
     # A pointer that spans fewer links than it could have has arrived at the root.
     while not (climbing := nodes.where(F.col("depth") == reach)).isEmpty():
-        above = nodes.selectExpr("number AS root", "root AS higher", "depth AS further")
+        above = union_all([*arrived, nodes]).selectExpr(
+            "number AS root", "root AS higher", "depth AS further"
+        )
         climbed = salted_lookup(climbing, above, "root", spread_by="number").selectExpr(
             "number", "parent", "higher AS root", "depth + further AS depth"
         )
-        nodes = materialized(nodes.where(F.col("depth") < reach).union(climbed).hint("rebalance"))
-        reach *= 2
-    return nodes
+        arrived.append(nodes.where(F.col("depth") < reach))
+        nodes, reach = materialized(climbed), 2 * reach
+    return union_all([*arrived, nodes])

@@ -1,5 +1,7 @@
 """Mixing rates against their targets and against projected gradient descent in numpy."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -10,6 +12,7 @@ from tillhouse.llm import queries
 from tillhouse.llm.domains import train_domain_classifier
 from tillhouse.llm.mixing import Targets, fit_mixture, tempered
 from tillhouse.operators.frames import local_frame
+from tillhouse.session import scoped_settings
 
 
 @pytest.fixture(scope="module")
@@ -57,7 +60,7 @@ def test_domains_and_sources_reach_their_targets_together(corpus, classifier):
 
     assert_same_rows(mixture.sample(), [row[:5] for row in rows for _ in range(row.copies)])
     plan = final_plan(mixture.sample())
-    assert not any(step in plan for step in ("Python", "Arrow", "Exchange"))
+    assert not any(step in plan for step in ("Python", "Arrow", "ShuffleQueryStage"))
 
 
 def test_the_descent_equals_one_in_numpy_where_rates_hit_zero(corpus, classifier):
@@ -92,11 +95,33 @@ def test_an_empty_table(spark, classifier):
     assert fit_mixture(documents(spark, []), classifier, queries.TARGET_MIX).rates().collect() == []
 
 
-def test_unbounded_groups_are_refused(corpus, classifier):
+def test_unbounded_domains_are_refused(corpus):
     with pytest.raises(TillhouseError, match="too many"):
         train_domain_classifier(corpus, "doc_id")
-    with pytest.raises(TillhouseError, match="sources"):
-        fit_mixture(corpus.withColumn("source", corpus.doc_id), classifier, queries.TARGET_MIX)
+
+
+def test_thousands_of_sources_reach_their_targets_and_a_hot_one_is_split(spark, classifier):
+    rows = [(n, prose(n, 5 + n % 9), None, f"s{n}" if n % 3 else "hot", 0) for n in range(4500)]
+    without_broadcasts = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with scoped_settings(spark, without_broadcasts):
+        docs = local_frame(spark, rows, DOCUMENTS).repartition(6)
+        rates = fit_mixture(docs, classifier, Targets(sources=tempered(0))).rates()
+        assert "skew=true" in final_plan(rates)
+    drawn = Counter()
+    for row in rates.collect():
+        drawn[row.source] += row.rate * row.n_tokens
+    even_share = sum(len(text.split()) for _, text, *_ in rows) / 3001
+    assert list(drawn.values()) == pytest.approx([even_share] * 3001, rel=1e-3)
+
+
+def test_negative_weights_are_refused(corpus, classifier):
+    with pytest.raises(ValueError, match="negative"):
+        fit_mixture(corpus, classifier, Targets(sources={"web": 2, "books": -1}))
 
 
 def test_the_query_flattens_the_languages(spark, sample_data):

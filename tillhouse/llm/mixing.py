@@ -7,33 +7,36 @@ each such *group*. The rates are those that minimize
     sum over groups of (expected tokens - target)^2 / the group's own tokens,    with rates >= 0,
 
 found by projected gradient descent from a uniform rate. One iteration is one aggregation over a
-narrow table; only the totals of the groups are collected. The texts are never shuffled.
+narrow table. The steps so far are kept in a table of the groups, so there may be any number of
+sources; only the steps of the domains are collected. Each document replays its own rate from them,
+so no state per document is stored between iterations. The texts are not shuffled as long as Spark
+finds the sources few enough to broadcast; otherwise they are, once, and it splits a hot source.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.errors import TillhouseError
 from tillhouse.llm.domains import DomainClassifier, number_array
 from tillhouse.scratch import materialized
 
-MAX_SOURCES = 1000
+Weights = Mapping[str, float] | Callable[[Column], Column] | None
 
-Tokens = Mapping[str, float]
-Weights = Mapping[str, float] | Callable[[Tokens], Mapping[str, float]] | None
+_GROUP = ["is_source", "name"]
+# By what share of its own tokens a group overshoots its target; nothing if it has no target.
+_RESIDUAL = "nvl(try_divide(tokens - target, own), 0)"
 
 
-def tempered(exponent: float) -> Callable[[Tokens], Tokens]:
+def tempered(exponent: float) -> Callable[[Column], Column]:
     """Weights that go as a power of the groups' own sizes: 1 keeps the mix, 0 makes it even."""
-    return lambda tokens: {group: size**exponent for group, size in tokens.items()}
+    return lambda tokens: tokens**exponent
 
 
 @dataclass(frozen=True)
 class Targets:
-    """The wanted mix. Weights are given by name, as a function of the groups' tokens, or left free.
+    """The wanted mix. Weights are given by name, as a function of a group's tokens, or left free.
 
     Weights are relative. A group that they leave out is aimed at zero, and the weight of a group
     without tokens goes to the others. A null source is named by the empty text. ``budget`` is the
@@ -90,8 +93,8 @@ def fit_mixture(
 
     Tokens are words. A null or empty text has none and the prior as its posterior, and gets a rate
     like any other. Rows with the same id, or with none, share their draw. Targets that no rates
-    can reach are met as nearly as least squares allows, and ``miss`` tells. Weighing more than
-    ``MAX_SOURCES`` sources is refused. An empty table gives an empty mix.
+    can reach are met as nearly as least squares allows, and ``miss`` tells. An empty table gives
+    an empty mix.
     """
     if targets.budget < 0:
         raise ValueError("the budget is not negative")
@@ -103,88 +106,94 @@ def fit_mixture(
             F.inline(F.array(classifier.membership("text"))),
         )
     )
-    own = _expected_tokens(members, classifier.domains, F.lit(1.0))
-    wanted = [
-        _token_targets(weights, tokens, targets.budget)
-        for weights, tokens in zip((targets.domains, targets.sources), own)
-    ]
-    descent = _Descent(classifier.domains, tuple(own[1]), targets.budget)
+    domains, start = classifier.domains, F.lit(float(targets.budget))
+    own = materialized(_expected_tokens(members, domains, F.lit(1.0)))
+    groups, families = _with_targets(own.withColumnRenamed("tokens", "own"), targets)
     # Scaled by the groups' sizes, the curvature is at most the number of families with targets.
-    step_size = 2 / (1 + sum(map(bool, wanted)))
+    step_size = 2 / (1 + families)
+    at_rest = {"residual": F.lit(0.0), "steps": F.array().cast("array<double>")}
+    groups = _stepped(groups.withColumns(at_rest | {"tokens": start * F.col("own")}), step_size)
 
-    expected = [{group: size * targets.budget for group, size in family.items()} for family in own]
-    earlier: list[float] = []
+    rated, rate, iterations = members, start, 0
     while True:
-        residuals = [
-            {group: (reached[group] - target) / sizes[group] for group, target in aims.items()}
-            for aims, reached, sizes in zip(wanted, expected, own)
-        ]
-        flat = [residual for family in residuals for residual in family.values()]
-        miss = max(map(abs, flat), default=0)
-        moved = max((abs(now - before) for now, before in zip(flat, earlier)), default=miss)
+        miss, moved, domain_steps = groups.selectExpr(
+            "nvl(max(abs(residual)), 0)",
+            "nvl(max(moved), 0)",
+            "map_from_entries(collect_list(struct(name, steps)) FILTER (WHERE NOT is_source))",
+        ).first()
         settled = miss <= targets.tolerance or moved <= targets.tolerance / 10
-        if settled or len(descent.steps) == targets.max_iterations:
-            return Mixture(members, classifier.domains, descent.rate(), len(descent.steps), miss)
-        descent, earlier = descent.stepped(step_size, *residuals), flat
-        expected = _expected_tokens(members, classifier.domains, descent.rate())
+        if settled or iterations >= targets.max_iterations:
+            return Mixture(rated, domains, rate, iterations, miss)
+        iterations += 1
+        sources = groups.where("is_source").selectExpr("name AS source", "steps")
+        rated = members.join(sources, "source")
+        rate = _replayed(start, [domain_steps[domain] for domain in domains], iterations)
+        reached = groups.join(_expected_tokens(rated, domains, rate), _GROUP)
+        groups = materialized(_stepped(reached, step_size))
+
+
+def _expected_tokens(members: DataFrame, domains: Sequence[str], rate: Column) -> DataFrame:
+    """The ``tokens`` that these rates give each source and each domain."""
+
+    def part(is_source: bool, name: Column, share: Column) -> Column:
+        family = F.lit(is_source).alias("is_source")
+        return F.struct(family, name.alias("name"), share.alias("share"))
+
+    in_source = part(True, F.col("source"), F.lit(1.0))
+    in_domains = (part(False, F.lit(d), F.col("posterior")[at]) for at, d in enumerate(domains))
+    drawn = members.withColumn("drawn", rate * F.col("n_tokens"))
+    parts = drawn.select("drawn", F.inline(F.array(in_source, *in_domains)))
+    return parts.groupBy(_GROUP).agg(F.expr("sum(drawn * share) AS tokens"))
+
+
+def _with_targets(groups: DataFrame, targets: Targets) -> tuple[DataFrame, int]:
+    """The groups with their ``target``, null if left free, and how many families have targets."""
+    of_source, of_domain = _weight(targets.sources), _weight(targets.domains)
+    weight = F.when(F.col("is_source"), of_source).otherwise(of_domain)
+    groups = groups.withColumn("weight", F.when(F.col("own") >= 0.5, weight))
+    weighed = groups.where("weight IS NOT NULL").groupBy("is_source")
+    families = weighed.agg(
+        F.expr("min(weight) AS least"), F.expr("nvl(try_divide(sum(own), sum(weight)), 0) AS unit")
+    ).collect()
+    if any(family.least < 0 for family in families):
+        raise ValueError("weights are not negative")
+    units = {family.is_source: targets.budget * family.unit for family in families}
+    unit = F.when(F.col("is_source"), units.get(True, 0.0)).otherwise(units.get(False, 0.0))
+    return groups.withColumn("target", unit * F.col("weight")), len(families)
+
+
+def _weight(weights: Weights) -> Column:
+    if weights is None:
+        return F.lit(None).cast("double")
+    if callable(weights):
+        return weights(F.col("own"))
+    values = F.lit([float(weight) for weight in weights.values()]).cast("array<double>")
+    named = F.map_from_arrays(_text_array(list(weights)), values)
+    return F.nvl(F.try_element_at(named, F.col("name")), F.lit(0.0))
+
+
+def _stepped(groups: DataFrame, step_size: float) -> DataFrame:
+    """Add to each group's ``steps`` the one that its present ``tokens`` call for."""
+    return groups.selectExpr(
+        *_GROUP,
+        "own",
+        "target",
+        f"abs({_RESIDUAL} - residual) AS moved",
+        f"{_RESIDUAL} AS residual",
+        # Rounding hides the order in which Spark added the totals, so that a fit repeats.
+        f"array_append(steps, round({step_size}D * {_RESIDUAL}, 7)) AS steps",
+    )
 
 
-@dataclass(frozen=True)
-class _Descent:
-    """The steps so far, each a number per group, from which any document replays its own rate.
+def _replayed(start: Column, domain_steps: Sequence[Sequence[float]], iterations: int) -> Column:
+    """A document's rate after the ``steps`` of its source and those of its domains."""
+    tables = list(map(number_array, domain_steps))
 
-    So no state per document has to be stored between iterations, or can be lost with an executor.
-    """
+    def project(rate: Column, step: Column) -> Column:
+        by_domain = (F.col("posterior")[at] * table[step] for at, table in enumerate(tables))
+        return F.greatest(rate - sum(by_domain, F.col("steps")[step]), F.lit(0.0))
 
-    domains: tuple[str, ...]
-    sources: tuple[str, ...]
-    start: float
-    steps: tuple[list[float], ...] = ()
-
-    def stepped(self, size: float, by_domain: Tokens, by_source: Tokens) -> "_Descent":
-        residuals = [by_domain.get(domain, 0) for domain in self.domains]
-        residuals += [by_source.get(source, 0) for source in self.sources]
-        # Rounding hides the order in which Spark added the totals, so that a fit repeats.
-        return replace(self, steps=(*self.steps, [round(size * part, 7) for part in residuals]))
-
-    def rate(self) -> Column:
-        if not self.steps:
-            return F.lit(float(self.start))
-        source_place = F.array_position(_text_array(self.sources), F.col("source")) - 1
-
-        def project(rate: Column, step: Column) -> Column:
-            by_domain = (F.col("posterior")[at] * step[at] for at in range(len(self.domains)))
-            gradient = sum(by_domain, step[len(self.domains) + source_place])
-            return F.greatest(rate - gradient, F.lit(0.0))
-
-        steps = F.array(*map(number_array, self.steps))
-        return F.aggregate(steps, F.lit(float(self.start)), project)
-
-
-def _expected_tokens(
-    members: DataFrame, domains: Sequence[str], rate: Column
-) -> tuple[Tokens, Tokens]:
-    """The tokens that these rates give each domain, and each source."""
-    drawn = members.select("source", "posterior", (rate * F.col("n_tokens")).alias("tokens"))
-    shares = (F.sum(F.col("tokens") * F.col("posterior")[at]) for at in range(len(domains)))
-    totals = drawn.groupBy("source").agg(F.sum("tokens"), *shares)
-    rows = totals.orderBy("source").limit(MAX_SOURCES + 1).collect()
-    if len(rows) > MAX_SOURCES:
-        raise TillhouseError(f"more than {MAX_SOURCES} sources; group them before weighing them")
-    by_domain = {domain: sum(row[2 + at] for row in rows) for at, domain in enumerate(domains)}
-    return by_domain, {source: tokens for source, tokens, *_ in rows}
-
-
-def _token_targets(weights: Weights, tokens: Tokens, budget: float) -> Tokens:
-    present = {group: size for group, size in tokens.items() if size >= 0.5}
-    if weights is None or not present:
-        return {}
-    weights = weights(present) if callable(weights) else weights
-    if any(weight < 0 for weight in weights.values()):
-        raise ValueError("weights are not negative")
-    total_weight = sum(weights.get(group, 0) for group in present)
-    per_weight = budget * sum(present.values()) / total_weight if total_weight else 0
-    return {group: per_weight * weights.get(group, 0) for group in present}
+    return F.aggregate(F.sequence(F.lit(0), F.lit(iterations - 1)), start, project)
 
 
 def _text_array(texts: Sequence[str]) -> Column:

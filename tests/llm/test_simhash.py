@@ -8,7 +8,7 @@ import pytest
 import xxhash
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, final_plan
 from tillhouse.llm import gray_index, queries, simhash
 from tillhouse.llm.gray_index import GrayIndex, smallest_linked
 from tillhouse.operators.frames import local_frame
@@ -110,5 +110,12 @@ def test_one_document_of_each_group_stays_with_its_columns(spark):
     assert_same_rows(kept["doc_id", "place"], [(n, "extra") for n in (2, 4, 7, None, None)])
 
 
+def test_few_duplicates_are_dropped_without_a_shuffle_of_the_texts(spark):
+    docs = documents(spark, [prose(n % 20, 40) for n in range(30)], list(range(30)))
+    kept = simhash.drop_near_duplicates(docs.withColumn("a.b", docs.doc_id))
+    assert_same_rows(kept.select("doc_id", "`a.b`"), [(n, n) for n in range(20)])
+    assert "hashpartitioning" not in final_plan(kept)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert simhash.drop_near_duplicates(documents(spark, [])).collect() == []

@@ -16,12 +16,13 @@ from itertools import islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import over_texts, salted_lookup
 from tillhouse.llm.gray_index import GrayIndex, smallest_linked
 from tillhouse.operators.components import connected_components
+from tillhouse.operators.merge import first_per_key
 from tillhouse.scratch import materialized
 
 SHINGLE_WORDS = 3
@@ -94,17 +95,20 @@ def drop_near_duplicates(
     """Keep the document with the smallest id of each group, with all its columns.
 
     Of rows that repeat an id, the one whose text sorts first stays. Rows without an id all stay.
+    Only the ids that lose a row are stored. If Spark finds them few enough to broadcast, the texts
+    are not shuffled; otherwise they are, once.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    kept = docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "anti")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    whole_row = F.struct(*(kept[name] for name in map(_quoted, docs.columns)))
-    numbered = kept.select(whole_row.alias("row"), place.alias("place"))
-    return numbered.where("place = 1 OR row.doc_id IS NULL").select("row.*")
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+    groups = near_duplicate_groups(docs, shingle_words, max_distance).where("doc_id IS NOT NULL")
+    verdicts = groups.groupBy("doc_id").agg(
+        F.expr("bool_or(doc_id <> component_id) AS dropped"), F.count("*").alias("copies")
+    )
+    losing = materialized(verdicts.where("dropped OR copies > 1").drop("copies"))
+    judged = docs.select("doc_id", F.struct("*").alias("row")).join(losing, "doc_id", "left")
+    kept = judged.where("dropped IS NULL")
+    if not losing.where("NOT dropped").isEmpty():
+        order = ["row.text", F.to_json("row")]
+        kept = kept.union(first_per_key(judged.where("NOT dropped"), ["doc_id"], order))
+    return kept.select("row.*")
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:

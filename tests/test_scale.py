@@ -13,6 +13,7 @@ from tillhouse.feeds.loading import as_loaded
 from tillhouse.feeds.screening import judge
 from tillhouse.operators.frames import measured
 from tillhouse.operators.numbering import with_consecutive_keys
+from tillhouse.plans.consolidate import consolidate
 from tillhouse.plans.refresh import create_tables, refresh_warehouse
 from tillhouse.reports import customers, overview, periods, places, products, queries, summaries
 from tillhouse.reports.sales import OperationalSales, WarehouseSales
@@ -249,3 +250,28 @@ def test_loading_a_feed_takes_one_shuffle_and_no_python(spark, awkward_dir):
 
 def test_the_foreign_key_check_reads_each_feed_once(spark, awkward_dir):
     assert final_plan(feed_queries.check_foreign_keys(spark, awkward_dir)).count("FileScan") == 4
+
+
+def test_a_small_overlap_of_sources_is_settled_without_shuffling_lines(spark, skewed, store):
+    sql = {name: skewed[name] for name in FEEDS}
+    resent = ("customer_id = 2", "product_id = 2", "order_id = 2", "order_detail_id = 2")
+    api = {
+        name: sql[name].where(row).selectExpr(*(f"string({c}) AS {c}" for c in feed.columns))
+        for (name, feed), row in zip(FEEDS.items(), resent, strict=True)
+    }
+    only_tiny_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "8k"}
+    with scoped_settings(spark, only_tiny_broadcasts), executed_plans(spark) as plans:
+        result = consolidate(store, api=api, sql=sql)
+    (writing,) = (plan for plan in plans if re.search("Arguments: .*/order_details/write=", plan))
+    assert "hashpartitioning" not in writing
+    lost = sql["order_details"].where("order_id = 2").count()
+    fates = {"loaded": LINES - lost, "rejected": 0, "superseded": lost}
+    assert result.row_counts["SQL"]["order_details"] == fates
+    sales = result.snapshot["fact_sales"].where("order_id_source = 2")
+    assert [sale.source_id for sale in sales.collect()] == [2]
+
+
+def test_the_fact_is_shuffled_without_its_z_order_and_stored_densely(skewed):
+    above, below = final_plan(rebuilt_fact(skewed)).split("REBALANCE_PARTITIONS_BY_COL")
+    assert "z_order" in above and "z_order" not in below
+    assert all(file.endswith(".zstd.parquet") for file in skewed["fact_sales"].inputFiles())

@@ -87,6 +87,11 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
 
 def rows_read_by(spark: SparkSession, action: Callable[[], object]) -> int:
     """The rows that all stages of an action read from files and checkpoints."""
+    return stage_total(spark, action, "inputRecords")
+
+
+def stage_total(spark: SparkSession, action: Callable[[], object], metric: str) -> int:
+    """A metric, such as ``shuffleWriteBytes``, summed over all stages of an action."""
     context = spark._jsc.sc()
 
     def stages() -> Iterator:
@@ -99,7 +104,7 @@ def rows_read_by(spark: SparkSession, action: Callable[[], object]) -> int:
     latest = next((stage.stageId() for stage in stages()), -1)
     action()
     ran = takewhile(lambda stage: stage.stageId() > latest, stages())
-    return sum(stage.inputRecords() for stage in ran)
+    return sum(getattr(stage, metric)() for stage in ran)
 
 
 def random_csv_texts(count: int, longest: int) -> list[str]:

@@ -6,8 +6,9 @@ The skewed tables are made up for the test.
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import executed_plans, final_plan, rows_read_by
+from tests.support import assert_same_rows, executed_plans, final_plan, rows_read_by, stage_total
 from tillhouse.feeds import queries as feed_queries
 from tillhouse.feeds.loading import as_loaded
 from tillhouse.feeds.screening import judge
@@ -275,3 +276,24 @@ def test_the_fact_is_shuffled_without_its_z_order_and_stored_densely(skewed):
     above, below = final_plan(rebuilt_fact(skewed)).split("REBALANCE_PARTITIONS_BY_COL")
     assert "z_order" in above and "z_order" not in below
     assert all(file.endswith(".zstd.parquet") for file in skewed["fact_sales"].inputFiles())
+
+
+def test_totals_by_buyer_and_product_shuffle_less_than_a_plain_grouping(
+    spark, years_of_sales, large_tables
+):
+    sales, by = WarehouseSales(years_of_sales), ("product_name", "full_name", "year", "month")
+
+    def shuffled(totals):
+        return stage_total(spark, lambda: totals()[[*by, "revenue"]].tail(1), "shuffleWriteBytes")
+
+    plain = shuffled(lambda: sales.lines(*by).groupBy(*by).agg(F.expr("sum(sales_amount) revenue")))
+    assert shuffled(lambda: sales.totals(*by)) < 0.9 * plain
+
+
+def test_the_totals_of_a_great_buyer_are_right_and_shared_out(skewed, large_tables, monkeypatch):
+    monkeypatch.setattr("tillhouse.reports.sales._GREAT_BUYER_LINES", 1000)
+    by = ("product_name", "full_name", "year", "month")
+    totals = WarehouseSales(skewed).totals(*by)
+    assert_same_rows(totals, OperationalSales(skewed).totals(*by))
+    tasks = totals.where("full_name = 'A 0'").selectExpr("spark_partition_id()").distinct()
+    assert tasks.count() == 16

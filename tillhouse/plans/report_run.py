@@ -8,6 +8,7 @@ from tillhouse.reports.catalog import (
     LISTINGS,
     Grain,
     business_reports,
+    measures_of,
     reports_by_grain,
 )
 from tillhouse.reports.sales import WarehouseSales
@@ -16,7 +17,7 @@ from tillhouse.sources.store import Store
 
 
 def write_reports(store: Store, output: str, product_name: str = DEFAULT_PRODUCT) -> dict[str, int]:
-    """Write the thirty business reports from one version of the warehouse, in four fact scans.
+    """Write the thirty business reports from one version of the warehouse, sharing summaries.
 
     ``output`` becomes a store with a table per report, so a later run replaces the set as a whole.
     ``product_name`` is the product whose demand is traced. Returns the rows of each report.
@@ -26,9 +27,12 @@ def write_reports(store: Store, output: str, product_name: str = DEFAULT_PRODUCT
     draft = Store(store.spark, output).draft()
 
     def write_group(grain: Grain) -> None:
-        sales = warehouse.summarized(grain) if grain else warehouse
-        reports = groups[grain]
-        concurrently(store.spark, lambda name: draft.replace(name, reports[name](sales)), reports)
+        sales = warehouse.summarized(grain, measures_of(grain)) if grain else warehouse
+
+        def write(name: str) -> None:
+            draft.replace(name, groups[grain][name](sales), dense=True)
+
+        concurrently(store.spark, write, groups[grain])
 
     concurrently(store.spark, write_group, groups)
     return report_rows(draft.publish(), business_reports())

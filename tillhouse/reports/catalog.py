@@ -13,12 +13,14 @@ from tillhouse.schema import OPERATIONAL_TABLES
 
 Report = Callable[[Sales], DataFrame]
 
-# The columns to which sales can be summed without changing a report; None if they cannot be.
+# The columns to which sales can be summed without changing a report; None for no summary.
 Grain = tuple[str, ...] | None
 
 # The product whose demand is traced unless the caller names another.
 DEFAULT_PRODUCT = "Statement"
 
+_SEASONS = ("product_key", "month")
+
 LISTINGS: dict[str, Callable[[Frames], DataFrame]] = {
     **{name: itemgetter(name) for name in OPERATIONAL_TABLES},
     "sales_detail": overview.sales_detail,
@@ -44,11 +46,9 @@ def reports_by_grain(product_name: str = DEFAULT_PRODUCT) -> dict[Grain, dict[st
     )
     by_product = _named(
         products.top_products,
-        products.top_products_latest_year,
         products.product_revenue,
         products.slow_moving_products,
         products.product_avg_price,
-        products.product_seasonality,
         categories.category_gap,
         categories.category_share,
     )
@@ -62,14 +62,26 @@ def reports_by_grain(product_name: str = DEFAULT_PRODUCT) -> dict[Grain, dict[st
         places.sales_by_location,
         places.region_performance,
     )
+    # These read one year or one product, which costs less than a summary that is fine enough.
+    selective = _named(products.top_products_latest_year) | demand
+    unsummed = _named(summaries.sales_by_product_customer_month, overview.total_invoiced)
     return {
-        None: _named(summaries.sales_by_product_customer_month, overview.total_invoiced),
+        None: unsummed | selective,
         ("full_date", "year", "quarter", "month"): by_period,
         ("customer_key", "location_key"): by_buyer,
-        ("product_key", "year", "month"): by_product | demand,
+        ("product_key",): by_product,
+        _SEASONS: _named(products.product_seasonality),
     }
 
 
+def measures_of(grain: tuple[str, ...]) -> list[str]:
+    """The measures that the reports of a grain read from their summary."""
+    if grain == _SEASONS:
+        return ["units"]
+    prices = ["unit_price_sum"] if "product_key" in grain else []
+    return ["line_count", "units", "revenue", *prices]
+
+
 def business_reports(product_name: str = DEFAULT_PRODUCT) -> dict[str, Report]:
     """Every report by name, as a function of the sales alone."""
     groups = reports_by_grain(product_name).values()

@@ -297,3 +297,12 @@ def test_the_totals_of_a_great_buyer_are_right_and_shared_out(skewed, large_tabl
     assert_same_rows(totals, OperationalSales(skewed).totals(*by))
     tasks = totals.where("full_name = 'A 0'").selectExpr("spark_partition_id()").distinct()
     assert tasks.count() == 16
+
+
+def test_the_foreign_key_check_drops_repeats_and_counts_ids_in_separate_tasks(spark, awkward_dir):
+    settings = {"spark.sql.maxMetadataStringLength": "1000"}
+    with scoped_settings(spark, settings), executed_plans(spark) as plans:
+        feed_queries.check_foreign_keys(spark, awkward_dir).collect()
+    for name in FEEDS:
+        (reading,) = (plan for plan in plans if f"feed_{name}.parquet" in plan)
+        assert "missing_id" not in reading

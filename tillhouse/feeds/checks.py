@@ -21,11 +21,19 @@ from tillhouse.functions.text import quoted_name
 from tillhouse.operators.constraints import missing_parents, repeated_keys
 from tillhouse.operators.frames import Frames, labelled_union, union_all
 from tillhouse.schema import FEEDS, ORDER_DETAILS, Feed
+from tillhouse.scratch import materialized
 from tillhouse.session import concurrently
 
 # The rule of the lines table, and the rule that keeps a loaded line out of the sales fact.
 _LINE_RULES = {**ORDER_DETAILS.rules, "amount_negative": "total_price < 0"}
 
+# Each foreign key as the referring feed, its column and the parent feed.
+_REFERENCES = [
+    (name, column, parent)
+    for name, feed in FEEDS.items()
+    for column, parent in feed.table.foreign_keys.items()
+]
+
 # Aggregates over the cleaned values of a column. The sketch has a standard error of 0.8%.
 _MISSING_ROWS = "count(*) - count({column}) AS missing_rows"
 _DISTINCT_VALUES = "hll_sketch_estimate(hll_sketch_agg(string({column}), 14)) AS distinct_values"
@@ -48,16 +56,15 @@ def key_conflicts(feeds: Frames) -> DataFrame:
 
 def orphans(feeds: Frames) -> DataFrame:
     """The ids that loaded rows point to and that no loaded parent has, with the number of rows."""
-    loaded = _per_feed(feeds, load)
-    named, held = [], []
-    for name, feed in FEEDS.items():
-        if columns := list(feed.table.foreign_keys):
-            labelled = loaded[name].withColumn("feed", F.lit(name))
-            named.append(labelled.unpivot("feed", columns, "column_name", "missing_id"))
-        for column, parent in feed.table.foreign_keys.items():
-            ids = loaded[parent].select(F.lit(name), F.lit(column), FEEDS[parent].table.key)
-            held.append(ids.toDF("feed", "column_name", "missing_id"))
-    return missing_parents(union_all(named), union_all(held))
+    mentions = _per_feed({name: feeds[name] for name in FEEDS}, _mentioned_ids)
+    labels = ", ".join(
+        f"struct('{name}' AS feed, '{column}' AS column_name)" for name, column, _ in _REFERENCES
+    )
+    return (
+        missing_parents(union_all(mentions.values()), "is_held")
+        .withColumn("label", F.expr(f"array({labels})[reference]"))
+        .select("label.*", "missing_id", "row_count")
+    )
 
 
 def missing_required_values(feeds: Frames) -> DataFrame:
@@ -109,6 +116,23 @@ def _audit(raw: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def _mentioned_ids(raw: DataFrame, feed: Feed) -> DataFrame:
+    """Every id that a loaded row names or holds, with the number of its ``reference``.
+
+    The ids are stored first. Otherwise one task would keep the text of its rows, to drop repeats,
+    and the counts of their ids in memory at the same time.
+    """
+    mentions = []
+    for number, (child, column, parent) in enumerate(_REFERENCES):
+        if feed.name == child:
+            mentions.append((number, column, False))
+        if feed.name == parent:
+            mentions.append((number, feed.table.key, True))
+    ids = materialized(load(raw, feed).select(sorted({column for _, column, _ in mentions})))
+    rows = ", ".join(f"{number}, {column}, {is_held}" for number, column, is_held in mentions)
+    return ids.selectExpr(f"stack({len(mentions)}, {rows}) AS (reference, missing_id, is_held)")
+
+
 def _missing_required_values(raw: DataFrame, feed: Feed) -> DataFrame:
     measures = ["count(*) AS rows_checked", _MISSING_ROWS]
     return _per_column(clean_values(raw, feed), feed.required, measures)

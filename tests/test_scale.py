@@ -306,3 +306,13 @@ def test_the_foreign_key_check_drops_repeats_and_counts_ids_in_separate_tasks(sp
     for name in FEEDS:
         (reading,) = (plan for plan in plans if f"feed_{name}.parquet" in plan)
         assert "missing_id" not in reading
+
+
+def test_only_ids_are_shuffled_to_find_contested_keys(spark, skewed):
+    feed = FEEDS["orders"]
+    orders = as_loaded(skewed["orders"], feed)
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        sent = stage_total(
+            spark, lambda: judge(orders, feed, [], {}).collect(), "shuffleWriteRecords"
+        )
+    assert sent == orders.count()

@@ -23,7 +23,7 @@ _SPARK_TYPES = {
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table of a data folder."""
     connection = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in {*TABLE_NAMES, *(path.stem for path in Path(data_dir).glob("*.parquet"))}:
         connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
     return connection
 
